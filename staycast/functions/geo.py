@@ -69,9 +69,9 @@ def _arc_km(lat_gap: Column, lon_gap: Column, lat_a: Column, lat_b: Column) -> C
     narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
     haversine = _haversine(lat_gap) + narrowing * _haversine(lon_gap)
     # Rounding can lift the haversine of two antipodes just above 1, where asin is undefined.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when((lat_gap + lon_gap).isNotNull(), EARTH_RADIUS_KM * angle)
 
 
 def _haversine(degrees: Column) -> Column:
-    half_sine = F.sin(F.radians(degrees) / 2)
-    return half_sine * half_sine
+    return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.models.features import Encoding, feature_vector
+from staycast.models.features import VECTOR, Encoding, feature_vector
 from staycast.models.training_sets import TrainingSet
 
 
@@ -88,7 +88,21 @@ def best_point(losses: Sequence[float], patience: int | None) -> tuple[int, bool
 
 def score(rows: DataFrame, model: BoostedModel | None, output: str) -> DataFrame:
     """Add one model's prediction to every row, or null if there is no model."""
-    return score_by(rows, {0: model} if model else {}, F.lit(0), output)
+    return score_each(rows, {output: model})
+
+
+def score_each(rows: DataFrame, models: Mapping[str, BoostedModel | None]) -> DataFrame:
+    """Add a named column for each model. Models in a row with the same encoding share one vector."""
+    scored, encoding, predictions = rows, None, []
+    for position, (output, model) in enumerate(models.items()):
+        prediction = F.lit(None).cast("double")
+        if model:
+            if model.encoding != encoding:
+                encoding = model.encoding
+                scored = scored.withColumn(VECTOR, feature_vector({0: encoding}, F.lit(0)))
+            scored, prediction = _apply(model, scored, f"_prediction{position}")
+        predictions.append(prediction.alias(output))
+    return scored.select(*rows.drop(*models).columns, *predictions)
 
 
 def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column, output: str) -> DataFrame:
@@ -101,7 +115,7 @@ def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column
     if not models:
         return rows.withColumn(output, prediction)
     encodings = {group: model.encoding for group, model in models.items()}
-    scored = rows.withColumn("_features", feature_vector(encodings, key))
+    scored = rows.withColumn(VECTOR, feature_vector(encodings, key))
     for position, (group, model) in enumerate(models.items()):
         scored, value = _apply(model, scored, f"_prediction{position}")
         prediction = F.when(key == group, value).otherwise(prediction)
@@ -109,17 +123,17 @@ def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column
 
 
 def _apply(model: BoostedModel, rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    ensemble = model.ensemble.copy().setFeaturesCol("_features")
     if model.is_classifier:
-        ensemble = ensemble.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
+        ensemble = model.ensemble.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
         return ensemble.transform(rows), vector_to_array(F.col(column))[1]
-    return ensemble.setPredictionCol(column).transform(rows), F.col(column)
+    return model.ensemble.setPredictionCol(column).transform(rows), F.col(column)
 
 
 def _fit(learner: type, training: TrainingSet, target: str, params: BoostParams) -> BoostedModel:
     """MLlib cannot resume a fit, so patience is served by doubling the number of trees until it runs out."""
     fitted, validation = training.set_aside_validation()
     estimator = learner(
+        featuresCol=VECTOR,
         maxDepth=params.depth,
         # MLlib's gradient of the squared loss is twice the residual.
         stepSize=params.rate / 2,
@@ -149,4 +163,5 @@ def _first_trees(ensemble: GBTRegressionModel | GBTClassificationModel, count: i
     original = ensemble._java_obj
     constructor = getattr(SparkSession.active().sparkContext._jvm, original.getClass().getName())
     trees, weights = original.trees()[:count], original.treeWeights()[:count]
-    return type(ensemble)(constructor(ensemble.uid, trees, weights, ensemble.numFeatures))
+    shortened = constructor(ensemble.uid, trees, weights, ensemble.numFeatures).setFeaturesCol(VECTOR)
+    return type(ensemble)(shortened).setFeaturesCol(VECTOR)

@@ -15,6 +15,9 @@ MISSING = -999
 # A feature with more categories than this is used as a plain number. That bounds an encoding's size.
 MAX_CATEGORIES = 256
 
+# The column in which MLlib finds the feature vector.
+VECTOR = "_features"
+
 
 @dataclass(frozen=True)
 class FeatureSet:

@@ -1,7 +1,6 @@
 """Stored models, addressed by country, target and parameters."""
 
 import json
-from collections.abc import Mapping
 from dataclasses import asdict
 from urllib.parse import quote, unquote
 
@@ -35,7 +34,7 @@ class ModelRegistry:
     def has(self, country: str, target: str, params: BoostParams) -> bool:
         return self._files.exists(f"{self.path(country, target, params)}/{_CARD}")
 
-    def save(self, country: str, model: BoostedModel, metrics: Mapping[str, float | None] | None = None) -> None:
+    def save(self, country: str, model: BoostedModel) -> None:
         """Store a model in place of any earlier one at its address."""
         path = self.path(country, model.target, model.params)
         model.ensemble.write().overwrite().save(path)
@@ -44,7 +43,6 @@ class ModelRegistry:
             "encoding": asdict(model.encoding),
             "params": asdict(model.params),
             "validation_losses": list(model.validation_losses),
-            "metrics": dict(metrics or {}),
         }
         self._files.write_line(f"{path}/{_CARD}", json.dumps(card))
 

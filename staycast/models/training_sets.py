@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_jobs
-from staycast.models.features import Encoding, FeatureSet, feature_vector, fit_encodings
+from staycast.models.features import VECTOR, Encoding, FeatureSet, feature_vector, fit_encodings
 from staycast.sources.scratch import enable_checkpoints
 
 # Every level of every tree is one task per partition, so partitions should be neither tiny nor huge.
@@ -20,7 +20,7 @@ _MAX_PARTITION_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``features``, targets, ``fold`` and ``validation``, and their counts by the last two."""
+    """Rows with a feature vector, targets, ``fold`` and ``validation``, and their counts by the last two."""
 
     rows: DataFrame
     encoding: Encoding
@@ -52,8 +52,8 @@ class TrainingSet:
         return replace(self, rows=self.rows.withColumn("validation", F.lit(False)), counts=counts)
 
     def labelled(self, target: str) -> DataFrame:
-        """The ``features`` and ``label`` columns that MLlib expects."""
-        features = F.col("features").alias("features", metadata=self.encoding.attributes(self.n_rows))
+        """The vector and ``label`` columns that MLlib expects."""
+        features = F.col(VECTOR).alias(VECTOR, metadata=self.encoding.attributes(self.n_rows))
         return self.rows.select(features, F.col(target).cast("double").alias("label"))
 
     def _divide(self, column: str, value: int | bool) -> tuple["TrainingSet", "TrainingSet"]:
@@ -97,7 +97,7 @@ def training_sets(
                 rows.where(F.col(by) == group)
                 .repartition(_partitions_for(sum(counts[group].values()), spark.sparkContext.defaultParallelism), row_key)
                 .sortWithinPartitions(row_key)
-                .select(vector.alias("features"), *targets, *defaults)
+                .select(vector.alias(VECTOR), *targets, *defaults)
             )
             sets[group] = TrainingSet(encoded.persist(), encodings[group], counts[group])
         yield sets

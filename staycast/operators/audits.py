@@ -68,7 +68,7 @@ def ledger_totals_check(properties: DataFrame, bookings: DataFrame, years: Seque
     for year in years:
         first = F.greatest("arrival_date", F.to_date(F.lit(f"{year}-01-01")))
         last = F.least("last_night", F.to_date(F.lit(f"{year}-12-31")))
-        nights = F.when(first <= last, days_from_to(first, last))
+        nights = F.when((F.col("arrival_date") <= F.col("last_night")) & (first <= last), days_from_to(first, last))
         sums += [F.sum(nights).alias(f"nights{year}"), F.sum(nights * F.col("nightly_revenue")).alias(f"revenue{year}")]
     yearly = [
         F.struct(
@@ -80,7 +80,7 @@ def ledger_totals_check(properties: DataFrame, bookings: DataFrame, years: Seque
         for year in years
     ]
     return (
-        properties.join(stays.stays(bookings).groupBy(CODE).agg(*sums), CODE, "left")
+        properties.join(stays.stay_ranges(bookings).groupBy(CODE).agg(*sums), CODE, "left")
         .select(CODE, F.inline(F.array(*yearly)))
         .withColumn("ratio", F.try_divide("booked_revenue", "ledger_total"))
     )

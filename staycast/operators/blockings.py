@@ -9,7 +9,7 @@ from staycast.functions.codes import CODE
 from staycast.functions.dates import day_first_date, day_number, days_from_to, each_block, each_day
 from staycast.functions.numbers import sum_or_zero
 from staycast.operators.rows import attach
-from staycast.operators.stays import stays
+from staycast.operators.stays import stay_ranges
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -82,7 +82,7 @@ def stays_on_blocked_days(bookings: DataFrame, blockings: DataFrame, as_of: date
     meets one mask per block of days, not every period of its property.
     """
     blocked = _day_masks(blocked_periods(blockings, as_of), F.col("first_day"), F.col("last_day"), [CODE])
-    booked = _day_masks(stays(bookings), F.col("arrival_date"), F.col("last_night"), [CODE, "booking_id"])
+    booked = _day_masks(stay_ranges(bookings), F.col("arrival_date"), F.col("last_night"), [CODE, "booking_id"])
     clash = F.col("mask").bitwiseAND(F.col("blocked_mask"))
     return (
         attach(booked, blocked.withColumnRenamed("mask", "blocked_mask"), [CODE, "block"])

@@ -36,14 +36,22 @@ CELL_CAPACITY = 512
 _REFINEMENT = 8
 _FINEST_SCALE = 2.0**25
 
-# From 128-degree cells down to cells with a diagonal of at most 615 m.
-_WORLD_SCALES = tuple(_REFINEMENT**level / 128 for level in range(6))
+# The unlimited search takes whole tiles of spots through cells of 16, 2 and 1/4 degrees, and then single
+# spots down to cells with a diagonal of at most 615 m.
+_TILE_SCALES = (1 / 16, 1 / 2, 4.0)
+_SPOT_SCALES = (32.0, 256.0)
+# No spot is more than 10 km from the centre of its tile of 1/8 degree.
+_TILES_PER_DEGREE = 8
+_TILE_RADIUS_KM = 10.0
 # Moving a spot to the nearest 1/512 degree changes its distance by at most 155 m.
-_SNAP_SCALE = 512
+_SPOTS_PER_DEGREE = 512
 # A cell is not searched if it cannot improve on the best distance by more than either of these.
 _SLACK_KM = 0.6
 _SLACK_SHARE = 0.015
 
+# Added to bounds, so that rounding never drops a cell that holds the nearest vertex.
+_ROUNDING_KM = 1e-6
+
 _SPOT = ["latitude", "longitude"]
 _CELL = ["cell_y", "cell_x"]
 
@@ -124,18 +132,33 @@ def count_points_in_range(
 def approx_coast_distance(properties: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``is_located`` and ``distance_km`` to the nearest coast point on earth, within 1 km or 2 percent.
 
-    Every spot starts with the eight cells that cover the globe and follows only those that could hold
-    a clearly nearer vertex than the best one it has seen.
+    The search starts with the 299 coarse cells that cover the globe. Its first steps are taken once per
+    tile, so their cost is bounded by the area that has properties, however many there are.
     """
     located = is_on_earth(*_spot())
-    snapped = {f"snapped_{name}": F.when(located, F.rint(F.col(name) * _SNAP_SCALE) / _SNAP_SCALE) for name in _SPOT}
+    snapped = {f"snapped_{name}": F.when(located, _snap(name, _SPOTS_PER_DEGREE)) for name in _SPOT}
     placed = properties.withColumns({"is_located": located, **snapped})
-    spots = placed.where("is_located").select(*snapped).distinct().toDF(*_SPOT)
+    tile = {f"tile_{name}": _snap(name, _TILES_PER_DEGREE) for name in _SPOT}
+    spots = placed.where("is_located").select(*snapped).toDF(*_SPOT)
+    *tile_levels, spot_level, finest = _cell_summaries(_as_vertices(points.where(located)), _TILE_SCALES + _SPOT_SCALES)
+
     globe = Box(*map(F.lit, (-90.0, 90.0, -180.0, 180.0)))
-    frontier = _covering_cells(spots, globe, _WORLD_SCALES[0]).withColumn("best", F.lit(math.inf))
-    for cells in _cell_summaries(_as_vertices(points.where(located)), _WORLD_SCALES):
-        frontier = _cells_that_may_be_clearly_nearer(frontier, cells)
-    distances = frontier.groupBy(*_SPOT).agg(F.min("best")).toDF(*snapped, "distance_km")
+    tiles = _distinct_spots(spots.select(*tile.values()).toDF(*_SPOT))
+    frontier = _covering_cells(tiles, globe, _TILE_SCALES[0]).withColumn("best", F.lit(math.inf))
+    for cells in tile_levels:
+        frontier = _cells_within_reach(frontier, cells, 2 * _TILE_RADIUS_KM).select(*_SPOT, *_CELL, "best")
+
+    of_tile = frontier.toDF(*tile, *_CELL, "best").withColumn("best", F.col("best") + _TILE_RADIUS_KM)
+    frontier = _distinct_spots(spots).withColumns(tile).join(materialize(of_tile), list(tile))
+    slack = F.greatest(F.lit(_SLACK_KM), F.col("possible") * _SLACK_SHARE)
+    distances = (
+        _cells_within_reach(frontier, spot_level, _ROUNDING_KM)
+        .where((F.col("known") == F.col("best")) | (F.col("possible") + slack < F.col("best")))
+        .join(finest, _CELL)
+        .groupBy(*_SPOT)
+        .agg(F.min(F.least("best", haversine_km(*_spot(), *_vertex()))))
+        .toDF(*snapped, "distance_km")
+    )
     return placed.join(distances, list(snapped), "left").select(*properties.columns, "is_located", "distance_km")
 
 
@@ -149,18 +172,16 @@ def _cells_that_may_be_nearest(frontier: DataFrame, cells: DataFrame) -> DataFra
         known.alias("known"),
         least_possible_km(*_spot(), extent).alias("possible"),
     )
-    rounding_km = 1e-9
     return (
         children.withColumn("best", F.min("known").over(Window.partitionBy(*_SPOT)))
-        .where(F.col("possible") <= F.col("best") + rounding_km)
+        .where(F.col("possible") <= F.col("best") + _ROUNDING_KM)
         .select(*_SPOT, *_CELL, "box")
     )
 
 
-def _cells_that_may_be_clearly_nearer(frontier: DataFrame, cells: DataFrame) -> DataFrame:
-    """Descend, keeping the cell of the best vertex so far and those that could beat it by the slack."""
-    best, possible = F.col("best"), F.col("possible")
-    promising = (F.col("known") <= best) | (possible + F.greatest(F.lit(_SLACK_KM), possible * _SLACK_SHARE) < best)
+def _cells_within_reach(frontier: DataFrame, cells: DataFrame, margin_km: float) -> DataFrame:
+    """Descend, keeping the cells that may come within a margin of the ``best`` distance to a witness."""
+    within_reach = F.col("possible") <= F.col("best") + margin_km
     children = _descend(
         frontier.join(cells, _CELL),
         "best",
@@ -169,10 +190,9 @@ def _cells_that_may_be_clearly_nearer(frontier: DataFrame, cells: DataFrame) ->
     )
     # The first filter uses the bound of the level above, which thins the rows ahead of the window.
     return (
-        children.where(promising)
+        children.where(within_reach)
         .withColumn("best", F.min("known").over(Window.partitionBy(*_SPOT)))
-        .where(promising)
-        .select(*_SPOT, *_CELL, "best")
+        .where(within_reach)
     )
 
 
@@ -195,35 +215,42 @@ def _scales_for(vertices: DataFrame, km: float, cell_capacity: int) -> list[floa
 def _cell_summaries(vertices: DataFrame, scales: Sequence[float]) -> list[DataFrame]:
     """For each scale, its occupied cells under the keys of their parents at the scale before.
 
-    A summary has the ``child`` cell's own key, the ``extent`` of its vertices, and its southernmost
-    vertex as a witness of what the cell holds. That vertex is also the witness of one of its children.
+    A summary has the ``child`` cell's own key, the ``extent`` of its vertices, and a southernmost vertex
+    as a witness of what the cell holds.
     """
-    as_extents = vertices.withColumn("extent", _as_struct(Box(*map(F.col, ["vertex_lat"] * 2 + ["vertex_lon"] * 2))))
-    finest = materialize(_merge_extents(as_extents, scales[-1]))
-    summaries = []
-    for parent_scale, scale in zip([scales[0], *scales], scales):
-        cells = finest if scale == scales[-1] else _merge_extents(finest, scale)
-        summaries.append(_in_cells(cells.withColumn("child", F.struct(*_CELL)), parent_scale))
-    return summaries
-
-
-def _merge_extents(parts: DataFrame, scale: float) -> DataFrame:
-    part = _box("extent")
-    extent = Box(F.min(part.south), F.max(part.north), F.min(part.west), F.max(part.east))
-    return (
-        _in_cells(parts, scale)
-        .groupBy(*_CELL)
-        .agg(_as_struct(extent).alias("extent"), F.min(F.struct("vertex_lat", "vertex_lon")).alias("witness"))
-        .select(*_CELL, "extent", "witness.*")
-    )
+    latitude, longitude = _vertex()
+    extent = Box(F.min(latitude), F.max(latitude), F.min(longitude), F.max(longitude))
+    cells = materialize(
+        _in_cells(vertices.withColumn("scale", F.explode(F.lit(list(scales)))), F.col("scale"))
+        .groupBy("scale", *_CELL)
+        .agg(
+            _as_struct(extent).alias("extent"),
+            F.min(latitude).alias("vertex_lat"),
+            F.min_by(longitude, latitude).alias("vertex_lon"),
+        )
+    ).withColumn("child", F.struct(*_CELL))
+    return [
+        _in_cells(cells.where(F.col("scale") == scale).drop("scale"), parent_scale)
+        for parent_scale, scale in zip([scales[0], *scales], scales)
+    ]
 
 
 def _descend(matches: DataFrame, *kept: Column | str) -> DataFrame:
     return matches.select(*_SPOT, "child.*", *kept)
 
 
+def _distinct_spots(properties: DataFrame) -> DataFrame:
+    """Spots are tiny rows with much work each, so their partitions must not be merged by size."""
+    partitions = int(properties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return properties.select(*_SPOT).distinct().repartition(partitions, *_SPOT)
+
+
 def _boxed_spots(properties: DataFrame, km: float) -> DataFrame:
-    return _with_box(properties.where(has_search_box(*_spot())).select(*_SPOT).distinct(), km)
+    return _with_box(_distinct_spots(properties.where(has_search_box(*_spot()))), km)
+
+
+def _snap(degrees: str, steps_per_degree: int) -> Column:
+    return F.floor(F.col(degrees) * steps_per_degree + 0.5) / steps_per_degree
 
 
 def _with_box(spots: DataFrame, km: float) -> DataFrame:
@@ -236,7 +263,7 @@ def _covering_cells(spots: DataFrame, box: Box, scale: float) -> DataFrame:
     return spots.withColumn("cell_y", F.explode(rows)).withColumn("cell_x", F.explode(columns))
 
 
-def _in_cells(vertices: DataFrame, scale: float) -> DataFrame:
+def _in_cells(vertices: DataFrame, scale: float | Column) -> DataFrame:
     return vertices.withColumns({name: F.floor(degrees * scale) for name, degrees in zip(_CELL, _vertex())})
 
 

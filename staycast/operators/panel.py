@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE, country_of
 from staycast.functions.numbers import or_zero
-from staycast.operators.rows import restrict_to_keys
 from staycast.operators.stays import WEEK_KEY
+from staycast.operators.week_masks import week_masks, with_week_status
 
 FIGURES = ("revenue", "days_booked", "occupancy")
 ROW_KEY = ("country", *WEEK_KEY, "line_id")
@@ -20,7 +20,7 @@ def with_availability(weekly: DataFrame, availability: DataFrame) -> DataFrame:
     """
     booked = weekly.select(*WEEK_KEY, *FIGURES)
     listed = availability.join(booked, list(WEEK_KEY), "left")
-    unlisted = restrict_to_keys(booked, availability, WEEK_KEY, keep=False)
+    unlisted = _unlisted(booked, availability)
     return listed.unionByName(unlisted, allowMissingColumns=True).select(
         country_of().alias("country"),
         *WEEK_KEY,
@@ -43,7 +43,7 @@ def booked_weeks_panel(weekly: DataFrame, availability: DataFrame, properties: D
     """Only the booked weeks of known properties, once per availability line. Nothing is filled."""
     lines = availability.join(weekly, list(WEEK_KEY))
     # As a left join from the weeks, the many lines of one hot week could not be split between tasks.
-    unlisted = restrict_to_keys(weekly, availability, WEEK_KEY, keep=False)
+    unlisted = _unlisted(weekly, availability)
     return _key_first(with_attributes(lines.unionByName(unlisted, allowMissingColumns=True), properties, "inner"))
 
 
@@ -57,6 +57,10 @@ def listed_weeks(availability: DataFrame) -> DataFrame:
     )
 
 
+def _unlisted(weekly: DataFrame, availability: DataFrame) -> DataFrame:
+    return with_week_status(weekly, week_masks(availability)).where(~F.col("listed")).select(*weekly.columns)
+
+
 def _key_first(panel: DataFrame) -> DataFrame:
     leading = (*ROW_KEY, "availability", *FIGURES)
     return panel.select(*leading, *panel.drop(*leading).columns)

@@ -48,19 +48,23 @@ def rejected_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
-def stays(bookings: DataFrame) -> DataFrame:
-    """The stays with real dates, ``country``, ``last_night`` and ``nightly_revenue``."""
-    dated = (
+def stay_ranges(bookings: DataFrame) -> DataFrame:
+    """The confirmed rows with a code, with real dates, ``country``, ``last_night`` and ``nightly_revenue``.
+
+    Those that are not stays have an empty or null range of nights and vanish when it is expanded. A
+    filter for them would be pushed below the projection and parse every date a second time.
+    """
+    return (
         confirmed_bookings(bookings)
         .where(F.col(CODE).isNotNull())
         .withColumns({name: iso_date(F.col(name)) for name in DATE_COLUMNS})
-    )
-    return dated.where(F.col("departure_date") > F.col("arrival_date")).withColumns(
-        {
-            "country": country_of(),
-            "last_night": F.date_sub("departure_date", 1),
-            "nightly_revenue": F.try_divide("gbv", F.datediff("departure_date", "arrival_date")),
-        }
+        .withColumns(
+            {
+                "country": country_of(),
+                "last_night": F.date_sub("departure_date", 1),
+                "nightly_revenue": F.try_divide("gbv", F.datediff("departure_date", "arrival_date")),
+            }
+        )
     )
 
 
@@ -68,7 +72,7 @@ def booking_nights(bookings: DataFrame, carry: Sequence[str] = DATE_COLUMNS) ->
     """One row per stay and night, with an even share of the stay's value and its ``carry`` columns."""
     day = F.explode(each_day(F.col("arrival_date"), F.col("last_night")))
     return (
-        stays(bookings)
+        stay_ranges(bookings)
         .withColumn("day", day)
         .select(
             "country",
@@ -105,10 +109,11 @@ def stay_weeks(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
     blocks turns the range join into an equi-join: a stay looks in the blocks where its weeks can start.
     """
     weeks = calendar.select("year", "week", "week_start", block_of("week_start", DAYS_PER_WEEK).alias("block"))
+    weeks = weeks.where(F.col("year").isNotNull() & F.col("week").isNotNull())
     earliest_start = F.date_sub("arrival_date", DAYS_PER_WEEK - 1)
     days_booked = days_from_to(F.greatest("arrival_date", "week_start"), F.least("last_night", _last_day_of_week()))
     return (
-        stays(bookings)
+        stay_ranges(bookings)
         .withColumn("block", F.explode(each_block(earliest_start, F.col("last_night"), DAYS_PER_WEEK)))
         .join(_broadcast_calendar(weeks), "block")
         .withColumn("days_booked", days_booked)

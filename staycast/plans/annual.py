@@ -126,6 +126,11 @@ def actual_vs_predicted_histogram(spark: SparkSession, data_dir: str, bins: int
     return profile.histogram(scored, ["actual", "predicted"], bins, _COUNTRY, label="series").drop("bin_low")
 
 
+def annual_error_histograms(spark: SparkSession, data_dir: str, bins: int = 2000) -> DataFrame:
+    """Distributions of the list-price forecast's ratios and relative errors, per country."""
+    return profile.histogram(_list_price_forecast(Inputs(spark, data_dir)), ["ratio", "rel_error"], bins, _COUNTRY)
+
+
 def _list_price_forecast(inputs: Inputs) -> DataFrame:
     scored = list_price_baseline(cohort(inputs["accommodations"]))
     return evaluation.prediction_errors(scored, "predicted", "target", ZeroActual.ZERO)

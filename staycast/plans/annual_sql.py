@@ -77,3 +77,16 @@ SELECT country, series, if(lo = hi, 0, least(99, floor(100 * (x - lo) / (hi - lo
        lo AS range_low, hi AS range_high, count(*) AS n_values
 FROM ranged GROUP BY ALL
 """
+
+ANNUAL_ERROR_HISTOGRAMS = f"""
+WITH measures AS (
+    SELECT country, unnest(['ratio', 'rel_error']) AS measure, unnest([ratio, rel_error]) AS x
+    FROM ({_LIST_PRICE_FORECAST})),
+ranged AS (
+    SELECT *, min(x) OVER peers AS lo, max(x) OVER peers AS hi FROM measures WHERE x IS NOT NULL
+    WINDOW peers AS (PARTITION BY country, measure)),
+binned AS (SELECT *, if(lo = hi, 0, least(1999, floor(2000 * (x - lo) / (hi - lo))))::INT AS bin FROM ranged)
+SELECT country, measure, bin, lo AS range_low, hi AS range_high, count(*) AS n_values,
+       lo + bin * (hi - lo) / 2000 AS bin_low
+FROM binned GROUP BY ALL
+"""

@@ -1,11 +1,13 @@
 """The seasonal yardstick for weekly models, and the error reports that every forecast is judged by."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE
 from staycast.functions.errors import ZeroActual
 from staycast.operators import baselines, evaluation
 from staycast.operators.panel import ROW_KEY
+from staycast.operators.rows import drill_down
 from staycast.plans.panel import TARGETS, modelling_rows
 from staycast.sources.inputs import Inputs
 from staycast.sources.scratch import materialize
@@ -42,6 +44,18 @@ def annual_revenue_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.annual_ratios(_forecast(spark, data_dir, CODE), "revenue")
 
 
+def property_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's own seasonal curve: actual and predicted revenue per week number."""
+    return evaluation.property_totals(_forecast(spark, data_dir, CODE), "revenue", ["country"], per_week=True)
+
+
+def large_error_weeks(spark: SparkSession, data_dir: str, min_error: float = 1000) -> DataFrame:
+    """The weeks whose revenue the forecast misses by more than a threshold, for a closer look."""
+    errors = evaluation.prediction_errors(_forecast(spark, data_dir, *ROW_KEY), "predicted_revenue", "revenue")
+    missed = drill_down(errors, where=F.abs("error") > min_error)
+    return missed.select(*ROW_KEY, "revenue", "predicted_revenue", "error", "ratio")
+
+
 def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of weekly revenue errors and ratios per country, in 1000 equal bins."""
     return evaluation.error_histograms(_forecast(spark, data_dir), "revenue", ["country"]).drop("bin_low")

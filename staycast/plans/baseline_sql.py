@@ -55,6 +55,17 @@ SELECT *, count(*) OVER peers AS country_rows, avg(ratio) OVER peers AS country_
 FROM years WINDOW peers AS (PARTITION BY country)
 """
 
+PROPERTY_WEEK_TOTALS = f"""
+SELECT country, accommodation_code, week, count(*) AS n_rows, sum(f.revenue) AS revenue,
+       sum(f.predicted_revenue) AS predicted_revenue, sqrt(avg((f.predicted_revenue - f.revenue) ^ 2)) AS rmse
+FROM ({SEASONAL_BASELINE_FORECAST}) f GROUP BY ALL
+"""
+
+LARGE_ERROR_WEEKS = f"""
+SELECT country, accommodation_code, year, week, line_id, revenue, predicted_revenue, error, ratio_skip AS ratio
+FROM ({PREDICTION_ERRORS}) WHERE abs(error) > 1000
+"""
+
 ERROR_HISTOGRAMS = f"""
 WITH measures AS (
     SELECT country, unnest(['error', 'ratio']) AS measure,

@@ -30,6 +30,15 @@ def rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).write(REJECTED_BOOKINGS, stays.rejected_bookings(Inputs(spark, data_dir)["bookings"]))
 
 
+def nights_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booked night with the calendar weeks that hold it, to see which are lost or counted twice."""
+    inputs = Inputs(spark, data_dir)
+    nights = stays.booking_nights(inputs["bookings"], carry=())
+    return stays.assign_weeks(nights, inputs["week_calendar"]).select(
+        *nights.columns, "year", "week", "week_start", "week_end"
+    )
+
+
 def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each property earned, and how full it was, in each week of the business calendar."""
     inputs = Inputs(spark, data_dir)

@@ -6,9 +6,12 @@ from staycast.sources.schemas import SCHEMAS
 
 
 def rows_of(table: str) -> str:
-    """SQL for a table with null in place of NaN."""
+    """SQL for a table with null in place of NaN.
+
+    The test is on the text, as DuckDB rules out NaN wherever the Parquet statistics don't mention it.
+    """
     doubles = [field.name for field in SCHEMAS[table] if field.dataType == DoubleType()]
-    replacements = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    replacements = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in doubles)
     return f"SELECT * REPLACE ({replacements}) FROM {table}"
 
 
@@ -54,6 +57,11 @@ SELECT n.*, c.year, c.week
 FROM ({RECORDED_NIGHTS}) n JOIN week_calendar c ON n.night BETWEEN c.week_start AND c.week_start + 6
 """
 
+NIGHTS_BY_WEEK = f"""
+SELECT country, accommodation_code, booking_id, night, revenue, year, week, week_start, week_start + 7 AS week_end
+FROM ({RECORDED_NIGHTS}) LEFT JOIN week_calendar ON night BETWEEN week_start AND week_start + 6
+"""
+
 WEEKLY_PERFORMANCE = f"""
 SELECT country, accommodation_code, year, week,
        coalesce(sum(revenue), 0) AS revenue, count(*) AS days_booked, count(*) / 7 AS occupancy

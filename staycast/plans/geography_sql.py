@@ -1,6 +1,6 @@
 """The geographic reports in DuckDB SQL, with a plain range join in place of any grid."""
 
-from staycast.plans.bookings_sql import PROPERTY_ROWS
+from staycast.plans.bookings_sql import PROPERTY_ROWS, rows_of
 
 _NUMBER = r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
 
@@ -90,9 +90,8 @@ WITH cells AS (
            CASE WHEN located THEN floor(latitude * 1200 + 0.5)::INT END AS lat_idx,
            CASE WHEN located THEN floor(longitude * 1200 + 0.5)::INT END AS lon_idx
     FROM ({PROPERTY_ROWS}))
-SELECT accommodation_code, cells.lat_idx, cells.lon_idx, grid.lat_idx IS NOT NULL AS in_grid,
-       nullif(elevation, 'NaN') AS elevation
-FROM cells LEFT JOIN (SELECT DISTINCT * FROM elevation_grid) grid
+SELECT accommodation_code, cells.lat_idx, cells.lon_idx, grid.lat_idx IS NOT NULL AS in_grid, elevation
+FROM cells LEFT JOIN (SELECT DISTINCT * FROM ({rows_of("elevation_grid")})) grid
   ON grid.lat_idx = cells.lat_idx AND grid.lon_idx = cells.lon_idx
 """
 

@@ -8,7 +8,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.concurrency import run_jobs
 from staycast.functions.codes import CODE, country_of
 from staycast.models.features import MISSING, WEEKLY, WEEKLY_EXTENDED, category_dictionary
 from staycast.operators import panel, quality, splits, stays
@@ -49,6 +48,7 @@ _ATTRIBUTES = (
     "total2019",
 )
 PANEL_COLUMNS = (*ROW_KEY, "availability", *FIGURES, *_ATTRIBUTES)
+_QUARANTINE_COLUMNS = (*ROW_KEY, "reason", "availability", *TARGETS, "total2018", "total2019")
 
 
 def model_properties(inputs: Inputs, enrich: Enrichment, countries: Countries = None) -> DataFrame:
@@ -75,13 +75,13 @@ def modelling_rows(inputs: Inputs, countries: Countries = None, properties: Data
 
 def build_panel(inputs: Inputs, store: Store, countries: Countries = None) -> DataFrame:
     """Store the countries' nights and panel in place of any earlier ones, and return the panel."""
-    # The nights come first, so that a finished panel implies finished nights.
-    store_nights(inputs, store, countries)
-    return store.write_countries(PANEL, weekly_panel(inputs, countries), countries)
+    stages = {NIGHTS: _nights(inputs, countries), PANEL: weekly_panel(inputs, countries)}
+    return store.write_countries_together(stages, countries)[-1]
 
 
 def store_nights(inputs: Inputs, store: Store, countries: Countries = None) -> DataFrame:
-    return store.write_countries(NIGHTS, stays.booking_nights(filter_countries(inputs["bookings"], countries)), countries)
+    """Store just the countries' nights, in place of any earlier ones."""
+    return store.write_countries(NIGHTS, _nights(inputs, countries), countries)
 
 
 def build_missing_panels(inputs: Inputs, store: Store, countries: Countries = None) -> set[str]:
@@ -102,7 +102,8 @@ def store_booked_panel(
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the panel of booked weeks, marked with ``is_clean``, and its clean rows."""
     booked = panel.booked_weeks_panel(*_panel_sources(inputs, countries, properties))
-    marked = booked.withColumn("is_clean", quality.is_clean(quality.BOOKED_WEEK_RULES))
+    geography = [name for name in _GEOGRAPHY if name in booked.columns]
+    marked = booked.select(*PANEL_COLUMNS, *geography, quality.is_clean(quality.BOOKED_WEEK_RULES).alias("is_clean"))
     stored = store.write_countries(BOOKED_PANEL, marked, countries)
     return stored, store.write_countries(CLEAN_BOOKED_ROWS, stored.where("is_clean").drop("is_clean"), countries)
 
@@ -110,21 +111,18 @@ def store_booked_panel(
 def export_train_test(
     weeks: DataFrame, store: Store, countries: Countries = None, seed: int = splits.SIDE_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Split stored modelling rows by property, and store and return the train and the test rows."""
+    """Split modelling rows by property, and store and return the train and the test rows."""
     columns = dict.fromkeys((*ROW_KEY, *WEEKLY.names, *TARGETS))
     sided = splits.group_split(weeks.select(*columns), seed=seed)
-    train, test = run_jobs(
-        store.spark,
-        lambda: store.write_countries(TRAIN, sided.where(F.col("side") == "train"), countries),
-        lambda: store.write_countries(TEST, sided.where(F.col("side") == "test"), countries),
-    )
+    sides = {side: sided.where(F.col("side") == side) for side in (TRAIN, TEST)}
+    train, test = store.write_countries_together(sides, countries)
     return train, test
 
 
 def prepare_train_test(inputs: Inputs, store: Store, seed: int = splits.SIDE_SEED) -> tuple[DataFrame, DataFrame]:
     """``export_train_test`` straight from the exports, without storing the stages in between."""
     weeks = modelling_rows(inputs, properties=model_properties(inputs, with_elevation))
-    return export_train_test(materialize(weeks.drop("days_booked", "price", "total2018", "total2019")), store, seed=seed)
+    return export_train_test(weeks, store, seed=seed)
 
 
 def weekly_panel_build(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
@@ -135,7 +133,7 @@ def weekly_panel_build(spark: SparkSession, data_dir: str, countries: Countries
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that break a business rule, set aside once per broken rule."""
     stored = store_corrupt_rows(weekly_panel(Inputs(spark, data_dir)), Store.scratch(spark))
-    return stored.select(*ROW_KEY, "reason", "availability", *TARGETS, "total2018", "total2019")
+    return stored.select(*_QUARANTINE_COLUMNS)
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +145,14 @@ def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_weeks_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of just the booked weeks of known properties, with its corrupt rows marked."""
-    stored, _ = store_booked_panel(Inputs(spark, data_dir), Store.scratch(spark))
-    return stored.select(*PANEL_COLUMNS, "is_clean")
+    return store_booked_panel(Inputs(spark, data_dir), Store.scratch(spark))[0]
+
+
+def booked_weeks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked weeks of known properties that break a business rule, once per broken rule."""
+    booked = panel.booked_weeks_panel(*_panel_sources(Inputs(spark, data_dir), None, None))
+    stored = Store.scratch(spark).write_countries(CORRUPT_ROWS, quality.corrupt_rows(booked, quality.BOOKED_WEEK_RULES))
+    return stored.select(*_QUARANTINE_COLUMNS)
 
 
 def train_test_export(spark: SparkSession, data_dir: str, seed: int = splits.SIDE_SEED) -> DataFrame:
@@ -209,6 +213,10 @@ def weekly_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).write(FEATURE_DICTIONARY, category_dictionary(weeks, WEEKLY_EXTENDED))
 
 
+def _nights(inputs: Inputs, countries: Countries) -> DataFrame:
+    return stays.booking_nights(filter_countries(inputs["bookings"], countries))
+
+
 def _panel_sources(
     inputs: Inputs, countries: Countries, properties: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -45,6 +45,14 @@ JOIN ({PROPERTY_ROWS}) USING (country, accommodation_code)
 LEFT JOIN ({AVAILABILITY_ROWS}) USING (accommodation_code, year, week)
 """
 
+BOOKED_WEEKS_QUARANTINE = f"""
+WITH panel AS MATERIALIZED ({BOOKED_WEEKS_PANEL})
+SELECT country, accommodation_code, year, week, line_id, reason, availability, revenue, occupancy, total2018, total2019
+FROM (SELECT *, 'booked_while_closed' AS reason FROM panel WHERE {_BOOKED_WHILE_CLOSED}
+      UNION ALL SELECT *, 'exceeds_totals' FROM panel WHERE {_EXCEEDS_TOTALS}
+      UNION ALL SELECT *, 'no_availability' FROM panel WHERE availability IS NULL)
+"""
+
 PANEL_QUALITY_SUMMARY = f"""
 SELECT country, year, count(*) AS panel_rows,
        count(*) FILTER ({_BOOKED_WHILE_CLOSED}) AS booked_while_closed,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staycast.concurrency import run_jobs
 from staycast.functions.errors import ZeroActual, relative_error
 from staycast.models import fitting
-from staycast.models.boosting import BoostedModel, BoostParams, fit_classifier, score, score_by
+from staycast.models.boosting import BoostedModel, BoostParams, fit_classifier, score, score_by, score_each
 from staycast.models.features import WEEKLY, WEEKLY_EXTENDED
 from staycast.models.training_sets import training_sets
 from staycast.operators import evaluation, quality, splits
@@ -224,6 +224,4 @@ def _fit_on_train_side(sided: DataFrame, country: str, params: ParamsPerTarget)
 
 
 def _score_targets(rows: DataFrame, models: Mapping[str, BoostedModel | None]) -> DataFrame:
-    for target, model in models.items():
-        rows = score(rows, model, prediction_of(target))
-    return rows
+    return score_each(rows, {prediction_of(target): model for target, model in models.items()})

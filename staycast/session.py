@@ -1,36 +1,42 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The Spark settings that the jobs are designed for."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# None of these changes a result.
+TUNING = {
     # One holiday park can hold a large share of all rows. Split its join partitions even where a
     # later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the availability lines a sort whenever every partition of the other side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The streams never drop a late row, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own take precedence over SQL_DEFAULTS."""
-    conf = SparkConf().setAppName("staycast").setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if not configured.contains(key) and not conf.contains(key):
+    """Start a tuned session, or join the running one."""
+    builder = SparkSession.builder.appName("staycast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those ``TUNING`` settings for which the session has no value of its own."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -14,7 +14,7 @@ from staycast.concurrency import map_jobs
 from staycast.functions.dates import iso_date
 from staycast.functions.numbers import nan_to_null
 from staycast.sources.files import Files
-from staycast.sources.schemas import FREE_TEXT_COLUMNS, HEADER_ALIASES
+from staycast.sources.schemas import HEADER_ALIASES
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and white space is data.
 CSV_READ_OPTIONS = {
@@ -74,15 +74,20 @@ def _read_layout(spark: SparkSession, paths: list[str], names: list[str], schema
     if repeated := [name for name in schema.names if names.count(name) > 1]:
         raise ExportError(f"{paths[0]} has several columns for {', '.join(repeated)}")
     as_text = StructType([StructField(f"field_{position}", StringType()) for position in range(len(names))])
-    # A file with line breaks inside values cannot be split between tasks, so allow them only where needed.
-    multi_line = not FREE_TEXT_COLUMNS.isdisjoint(names)
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    fields = spark.read.options(**CSV_READ_OPTIONS).csv(literal_paths, as_text, sep=sep, multiLine=multi_line)
+    reader = spark.read.options(**CSV_READ_OPTIONS, sep=sep, multiLine=_has_quoted_line_breaks(spark, literal_paths))
+    fields = reader.csv(literal_paths, as_text)
     return fields.select(
         *[_typed(fields[names.index(field.name)], field.dataType).alias(field.name) for field in schema]
     )
 
 
+def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether a line ends within quotes. If none does, large files can be split between tasks."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(paths).where(quotes % 2 == 1).limit(1).count() > 0
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.when(text != "", text)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.numbers import nan_to_null
+from staycast.session import tune
 from staycast.sources.delimited import read_delimited
 from staycast.sources.files import Files
 from staycast.sources.schemas import SCHEMAS
@@ -24,6 +25,9 @@ class Inputs:
     folder: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return without_nan(self.overrides[table])

@@ -134,6 +134,3 @@ HEADER_ALIASES = {
     "max": "max_total",
     "unnamed_0": "row_no",
 }
-
-# Free-text columns, whose values may hold line breaks.
-FREE_TEXT_COLUMNS = frozenset({"remarks", "acco_description", "body"})

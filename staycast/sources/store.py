@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.concurrency import map_jobs
+from staycast.session import tune
 from staycast.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
@@ -16,14 +17,12 @@ from staycast.sources.scratch import scratch_path
 
 _SCHEMA_FILE = "_schema.json"
 
-# Written into a country's folder once its rows are committed. A folder without it is half-written.
-_STATE_FILE = "_state"
-_COMPLETE = "complete"
-_WITHOUT_ROWS = "without rows"
+# Put into a country's folder once its rows are committed. A folder without it is half-written.
+_FINISHED = "_FINISHED"
+# Put there as well if the country's latest write had no rows, as Spark then leaves the old files alone.
+_OUTDATED = "_OUTDATED"
 
-# Folder names for a null and for an empty country, which Spark on its own would not tell apart.
 _NULL_COUNTRY = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_COUNTRY = "__EMPTY__"
 
 
 class Store:
@@ -32,7 +31,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"a store holds parquet or csv, not {file_format!r}")
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = root.rstrip("/")
         self.file_format = file_format
         self._files = Files(spark)
@@ -78,27 +77,25 @@ class Store:
         The files of other countries are not touched. Rows are not shuffled by country first, so a
         large country is written by as many tasks as hold its rows.
         """
-        if countries is not None:
-            rows = rows.where(F.col("country").isin(list(countries)))
-        earlier_file = {folder: self._files.any_name_in(folder) for folder in self._folders(table, countries).values()}
-        (
-            self._writer(to_country_folders(rows))
-            .partitionBy("country")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .save(self.path(table))
-        )
-        self.record_schema(table, rows.schema)
-        for folder in self._folders(table, countries).values():
-            # Spark leaves the folder of a country alone if that country has no rows this time.
-            outdated = earlier_file.get(folder) and self._files.exists(f"{folder}/{earlier_file[folder]}")
-            self._files.write_line(f"{folder}/{_STATE_FILE}", _WITHOUT_ROWS if outdated else _COMPLETE)
-        return self.read_countries(table, countries)
+        return self.write_countries_together({table: rows}, countries)[0]
+
+    def write_countries_together(
+        self, tables: Mapping[str, DataFrame], countries: Collection[str] | None = None
+    ) -> list[DataFrame]:
+        """``write_countries`` for several tables side by side. None counts as finished before all are."""
+        markers = map_jobs(self.spark, lambda table: self._replace_countries(table, tables[table], countries), tables)
+        for of_table in markers:
+            map_jobs(self.spark, self._mark_finished, of_table)
+        return [self.read_countries(table, countries) for table in tables]
 
     def read_countries(self, table: str, countries: Collection[str] | None = None) -> DataFrame:
         """The rows of the listed countries, or of all, as far as they are completely written."""
-        folders = [folder for folder in self._folders(table, countries).values() if self._state(folder) == _COMPLETE]
         schema = self._schema(table)
+        folders = [
+            folder
+            for folder in self._folders(table, countries).values()
+            if self._is_marked(folder, _FINISHED) and not self._is_marked(folder, _OUTDATED)
+        ]
         if not folders:
             return figures_table(self.spark, [], schema)
         rows = self._reader(schema).option("basePath", self.path(table)).load(folders)
@@ -106,7 +103,7 @@ class Store:
 
     def finished_countries(self, table: str) -> set[str | None]:
         """The countries whose last write ran to its end."""
-        return {country for country, folder in self._folders(table).items() if self._state(folder)}
+        return {country for country, folder in self._folders(table).items() if self._is_marked(folder, _FINISHED)}
 
     def record_schema(self, table: str, schema: StructType) -> None:
         """Declare a table's columns, so that it is read without inference, even while it has no rows."""
@@ -117,14 +114,39 @@ class Store:
         for name in self._files.names_in(self.path(table)):
             if name.startswith("country="):
                 value = unquote(name.removeprefix("country="))
-                country = {_NULL_COUNTRY: None, _EMPTY_COUNTRY: ""}.get(value, value)
+                country = None if value == _NULL_COUNTRY else value.removeprefix("_")
                 if countries is None or country in countries:
                     folders[country] = f"{self.path(table)}/{name}"
         return folders
 
-    def _state(self, folder: str) -> str | None:
-        path = f"{folder}/{_STATE_FILE}"
-        return self._files.first_line(path) if self._files.exists(path) else None
+    def _replace_countries(
+        self, table: str, rows: DataFrame, countries: Collection[str] | None
+    ) -> list[tuple[str, bool]]:
+        """Write the rows, and return the countries' folders, each with whether it kept its old files."""
+        if countries is not None:
+            rows = rows.where(F.col("country").isin(list(countries)))
+        old_file = {folder: self._files.any_name_in(folder) for folder in self._folders(table, countries).values()}
+        (
+            self._writer(to_country_folders(rows))
+            .partitionBy("country")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .save(self.path(table))
+        )
+        self.record_schema(table, rows.schema)
+        return [
+            (folder, bool(old_file.get(folder)) and self._files.exists(f"{folder}/{old_file[folder]}"))
+            for folder in self._folders(table, countries).values()
+        ]
+
+    def _mark_finished(self, written: tuple[str, bool]) -> None:
+        folder, outdated = written
+        if outdated:
+            self._files.write_line(f"{folder}/{_OUTDATED}")
+        self._files.write_line(f"{folder}/{_FINISHED}")
+
+    def _is_marked(self, folder: str, marker: str) -> bool:
+        return self._files.exists(f"{folder}/{marker}")
 
     def _schema(self, table: str) -> StructType:
         if not self.has(table):
@@ -141,10 +163,13 @@ class Store:
 
 
 def to_country_folders(rows: DataFrame) -> DataFrame:
-    """Prepare rows for a write that is partitioned by country."""
-    return rows.replace("", _EMPTY_COUNTRY, subset=["country"])
+    """Escape the empty country with an underscore, as Spark would store it in the folder for null."""
+    country = F.col("country")
+    needs_escape = (country == "") | country.startswith("_")
+    return rows.withColumn("country", F.when(needs_escape, F.concat(F.lit("_"), country)).otherwise(country))
 
 
 def from_country_folders(rows: DataFrame) -> DataFrame:
     """Undo ``to_country_folders`` on rows that were read back."""
-    return rows.replace(_EMPTY_COUNTRY, "", subset=["country"])
+    country = F.col("country")
+    return rows.withColumn("country", F.when(country.startswith("_"), F.substr(country, F.lit(2))).otherwise(country))

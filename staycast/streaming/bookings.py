@@ -1,13 +1,13 @@
 """Streams over the booking feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.functions.codes import CODE
-from staycast.functions.numbers import or_zero
 from staycast.operators import stays
 from staycast.operators.rows import restrict_to_keys
+from staycast.operators.week_masks import week_masks, with_week_status
 from staycast.plans.current_weeks import quarter_section
 from staycast.sources.merged import MergedTable
 from staycast.sources.store import Store
@@ -23,7 +23,6 @@ ALERTS = "closed_week_alerts"
 _STATE_KEY = ["booking_id", "recorded_at"]
 _STATE_VALUES = (CODE, "arrival_date", "departure_date", "gbv", "booking_status")
 _ALERT_KEY = [*_STATE_KEY, "year", "week"]
-_MASK_KEY = [CODE, "year", "mask_no"]
 
 
 def start_nights(feed: Feed, store: Store) -> tuple[StreamingQuery, StreamingQuery]:
@@ -77,16 +76,20 @@ def start_closed_week_alerts(feed: Feed, calendar: DataFrame, availability: Data
     Availability is first condensed to bit masks of weeks, one row per property and year, and a batch
     joins only the masks that it needs. Copies of a row are recognised by the alerts already stored.
     """
-    masks = store.write(WEEK_MASKS, _week_masks(availability))
-    weeks = stays.stay_weeks(feed.read(store.spark, "bookings"), calendar).select(
-        *_STATE_KEY, *stays.WEEK_KEY, F.col("days_booked").alias("n_nights"), _mask_no().alias("mask_no")
-    )
+    masks = store.write(WEEK_MASKS, week_masks(availability))
+    weeks = stays.stay_weeks(feed.read(store.spark, "bookings"), calendar)
+    weeks = weeks.select(*_STATE_KEY, *stays.WEEK_KEY, "days_booked")
     store.record_schema(ALERTS, _alerts(weeks, masks).withColumn("batch", F.lit(0).cast("long")).schema)
 
     def append_new_alerts(batch: DataFrame, batch_id: int) -> None:
-        alerts = _alerts(batch, restrict_to_keys(masks, batch, _MASK_KEY)).distinct()
-        earlier = store.read(ALERTS).where(F.col("batch") < batch_id)
-        alerts.join(earlier, _ALERT_KEY, "left_anti").write.mode("overwrite").parquet(store.path(f"{ALERTS}/batch={batch_id}"))
+        # Once cached, the batch has a known size, and a small one is broadcast to the scan of the masks.
+        batch.persist().count()
+        try:
+            alerts = _alerts(batch, restrict_to_keys(masks, batch, [CODE, "year"])).distinct()
+            new_alerts = alerts.join(store.read(ALERTS).where(F.col("batch") < batch_id), _ALERT_KEY, "left_anti")
+            new_alerts.write.mode("overwrite").parquet(store.path(f"{ALERTS}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     return feed.for_each_batch(store, ALERTS, weeks, append_new_alerts)
 
@@ -104,26 +107,10 @@ def _latest_states(histories: DataFrame) -> DataFrame:
     return latest.select("booking_id", "state.*", "first_recorded_at", "n_states")
 
 
-def _week_masks(availability: DataFrame) -> DataFrame:
-    return availability.groupBy(CODE, "year", _mask_no().alias("mask_no")).agg(
-        F.bit_or(_week_bit()).alias("listed"),
-        F.bit_or(F.when(or_zero("availability") == 0, _week_bit())).alias("closed"),
-    )
-
-
 def _alerts(stay_weeks: DataFrame, masks: DataFrame) -> DataFrame:
-    listed, closed = (or_zero(mask).bitwiseAND(_week_bit()) != 0 for mask in ("listed", "closed"))
-    reason = F.when(~listed, "not_listed").when(closed, "closed")
+    reason = F.when(F.col("closed"), "closed").otherwise("not_listed")
     return (
-        stay_weeks.join(masks, _MASK_KEY, "left")
-        .select(*_STATE_KEY, *stays.WEEK_KEY, reason.alias("reason"), "n_nights")
-        .where(F.col("reason").isNotNull())
+        with_week_status(stay_weeks, masks)
+        .where(F.col("closed") | ~F.col("listed"))
+        .select(*_STATE_KEY, *stays.WEEK_KEY, reason.alias("reason"), F.col("days_booked").alias("n_nights"))
     )
-
-
-def _mask_no() -> Column:
-    return F.shiftright("week", 6)
-
-
-def _week_bit() -> Column:
-    return F.expr("shiftleft(1L, week & 63)")

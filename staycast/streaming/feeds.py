@@ -42,7 +42,9 @@ class Feed:
         """Merge the changes of each batch as one delivery, so that a replayed batch changes nothing."""
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            table.merge(f"batch-{batch_id}", changes_of(batch))
+            if not table.merge(f"batch-{batch_id}", changes_of(batch)):
+                # The stream's own state advances only if the batch is read, merged before or not.
+                batch.write.format("noop").mode("append").save()
 
         return self.for_each_batch(store, table.path.rsplit("/", 1)[-1], rows, merge)
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,6 +21,24 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def file_states(folder: str) -> dict[Path, int]:
+    """When each data file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def rank_correlation(left: pd.Series, right: pd.Series) -> float:
+    return left.rank().corr(right.rank())
+
+
+def rmse(actual: pd.Series, predicted: pd.Series | float) -> float:
+    return float(np.sqrt(((predicted - actual) ** 2).mean()))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, with doubles equal up to rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
