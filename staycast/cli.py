@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+import staycast
 from staycast.models.boosting import BoostParams
 from staycast.models.fitting import parameter_grid
 from staycast.plans import (
@@ -212,7 +213,7 @@ def _params(args: argparse.Namespace, defaults: BoostParams) -> BoostParams:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staycast", description="Revenue and occupancy estimation for holiday rentals.")
+    parser = argparse.ArgumentParser(prog="staycast", description=staycast.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, **folders: bool) -> argparse.ArgumentParser:

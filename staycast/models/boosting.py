@@ -47,6 +47,13 @@ class BoostedModel:
     def is_classifier(self) -> bool:
         return isinstance(self.ensemble, GBTClassificationModel)
 
+    def predict(self, encoded: DataFrame, output: str) -> DataFrame:
+        """Add the prediction to rows that already have their vectors under this model's encoding."""
+        if not self.is_classifier:
+            return self.ensemble.setPredictionCol(output).transform(encoded)
+        classifier = self.ensemble.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
+        return classifier.transform(encoded).withColumn(output, vector_to_array(F.col(output))[1])
+
     def losses(self, rows: TrainingSet, loss: str = "squared") -> list[float]:
         """The mean loss on the rows after each tree, from one pass over them."""
         arguments = () if self.is_classifier else (loss,)
@@ -93,16 +100,16 @@ def score(rows: DataFrame, model: BoostedModel | None, output: str) -> DataFrame
 
 def score_each(rows: DataFrame, models: Mapping[str, BoostedModel | None]) -> DataFrame:
     """Add a named column for each model. Models in a row with the same encoding share one vector."""
-    scored, encoding, predictions = rows, None, []
-    for position, (output, model) in enumerate(models.items()):
-        prediction = F.lit(None).cast("double")
-        if model:
-            if model.encoding != encoding:
-                encoding = model.encoding
-                scored = scored.withColumn(VECTOR, feature_vector({0: encoding}, F.lit(0)))
-            scored, prediction = _apply(model, scored, f"_prediction{position}")
-        predictions.append(prediction.alias(output))
-    return scored.select(*rows.drop(*models).columns, *predictions)
+    encoding = None
+    for output, model in models.items():
+        if model is None:
+            rows = rows.withColumn(output, F.lit(None).cast("double"))
+            continue
+        if model.encoding != encoding:
+            encoding = model.encoding
+            rows = encoding.apply(rows)
+        rows = model.predict(rows, output)
+    return rows.drop(VECTOR)
 
 
 def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column, output: str) -> DataFrame:
@@ -117,16 +124,9 @@ def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column
     encodings = {group: model.encoding for group, model in models.items()}
     scored = rows.withColumn(VECTOR, feature_vector(encodings, key))
     for position, (group, model) in enumerate(models.items()):
-        scored, value = _apply(model, scored, f"_prediction{position}")
-        prediction = F.when(key == group, value).otherwise(prediction)
-    return scored.select(*rows.drop(output).columns, prediction.alias(output))
-
-
-def _apply(model: BoostedModel, rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    if model.is_classifier:
-        ensemble = model.ensemble.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
-        return ensemble.transform(rows), vector_to_array(F.col(column))[1]
-    return model.ensemble.setPredictionCol(column).transform(rows), F.col(column)
+        scored = model.predict(scored, f"_prediction{position}")
+        prediction = F.when(key == group, F.col(f"_prediction{position}")).otherwise(prediction)
+    return scored.select(*rows.columns, prediction.alias(output))
 
 
 def _fit(learner: type, training: TrainingSet, target: str, params: BoostParams) -> BoostedModel:
@@ -147,7 +147,8 @@ def _fit(learner: type, training: TrainingSet, target: str, params: BoostParams)
     stops_early = params.patience is not None and validation.n_rows > 0
     budget = min(params.trees, 2 * params.patience) if stops_early else params.trees
     while True:
-        model = BoostedModel(estimator.setMaxIter(budget).fit(fitted.labelled(target)), training.encoding, target, params)
+        ensemble = estimator.setMaxIter(budget).fit(fitted.labelled(target))
+        model = BoostedModel(ensemble, training.encoding, target, params)
         if not validation.n_rows:
             return model
         losses = model.losses(validation, params.validation_loss)

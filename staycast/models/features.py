@@ -55,6 +55,10 @@ class Encoding:
     names: Sequence[str]
     categories: Mapping[str, Sequence[int]]
 
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add each row's feature vector."""
+        return rows.withColumn(VECTOR, feature_vector({"": self}, F.lit("")))
+
     def attributes(self, n_rows: int) -> dict:
         """Column metadata that tells MLlib which entries are categories.
 
@@ -72,7 +76,7 @@ class Encoding:
 
 def category_dictionary(rows: DataFrame, features: FeatureSet, by: str = "country") -> DataFrame:
     """Per group, categorical ``feature`` and ``category``: its index by rising value, and its rows."""
-    values = rows.select(by, *[F.coalesce(name, F.lit(MISSING)).cast("int").alias(name) for name in features.categorical])
+    values = rows.select(by, *[_filled(name).cast("int").alias(name) for name in features.categorical])
     of_feature = Window.partitionBy(by, "feature")
     return (
         values.unpivot(by, list(features.categorical), "feature", "category")
@@ -91,11 +95,17 @@ def category_dictionary(rows: DataFrame, features: FeatureSet, by: str = "countr
 
 def fit_encodings(rows: DataFrame, features: FeatureSet, by: str = "country") -> Mapping[str, Encoding]:
     """The encoding of every group, from one pass over all rows."""
+    if not features.categorical:
+        return defaultdict(lambda: Encoding(features.names, {}))
+    return read_encodings(category_dictionary(rows, features, by), features, by)
+
+
+def read_encodings(dictionary: DataFrame, features: FeatureSet, by: str = "country") -> Mapping[str, Encoding]:
+    """The encodings that a ``category_dictionary``, fresh or stored, describes."""
     encodings = defaultdict(lambda: Encoding(features.names, {}))
-    if features.categorical:
-        entries = category_dictionary(rows, features, by).where(F.col("n_categories") <= MAX_CATEGORIES).collect()
-        for entry in sorted(entries, key=lambda entry: entry.category_index):
-            encodings[entry[by]].categories.setdefault(entry.feature, []).append(entry.category)
+    entries = dictionary.where(F.col("n_categories") <= MAX_CATEGORIES).collect()
+    for entry in sorted(entries, key=lambda entry: entry.category_index):
+        encodings[entry[by]].categories.setdefault(entry.feature, []).append(entry.category)
     return encodings
 
 
@@ -106,11 +116,15 @@ def feature_vector(encodings: Mapping[object, Encoding], key: Column) -> Column:
     """
     entries = []
     for name in next(iter(encodings.values())).names:
-        value = F.coalesce(name, F.lit(MISSING))
-        known = {str(group): encoding.categories[name] for group, encoding in encodings.items() if name in encoding.categories}
-        if known:
-            lookup = F.from_json(F.lit(json.dumps(known)), "map<string, array<int>>")
-            categories = F.try_element_at(lookup, key.cast("string"))
-            value = F.coalesce(F.array_position(categories, value.cast("int")) - 1, value)
+        value = _filled(name)
+        categories = {str(group): encoding.categories.get(name) for group, encoding in encodings.items()}
+        if any(categories.values()):
+            lookup = F.from_json(F.lit(json.dumps(categories)), "map<string, array<int>>")
+            index = F.array_position(F.try_element_at(lookup, key.cast("string")), value.cast("int")) - 1
+            value = F.coalesce(index, value)
         entries.append(value.cast("double"))
     return array_to_vector(F.array(*entries))
+
+
+def _filled(feature: str) -> Column:
+    return F.coalesce(feature, F.lit(MISSING))

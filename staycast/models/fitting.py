@@ -22,15 +22,15 @@ def fit_per_country(
     rows: DataFrame, features: FeatureSet, params: Mapping[str, BoostParams], row_key: str
 ) -> dict[str, dict[str, BoostedModel]]:
     """For each target in ``params``, one regressor per country that has rows."""
-    models = {target: {} for target in params}
     with training_sets(rows, features, list(params), row_key) as sets:
 
-        def fit(task: tuple[str, str]) -> None:
+        def fit(task: tuple[str, str]) -> BoostedModel:
             country, target = task
-            models[target][country] = fit_regressor(sets[country], target, params[target])
+            return fit_regressor(sets[country], target, params[target])
 
-        map_jobs(rows.sparkSession, fit, itertools.product(sets, params))
-    return models
+        tasks = list(itertools.product(sets, params))
+        models = dict(zip(tasks, map_jobs(rows.sparkSession, fit, tasks)))
+        return {target: {country: models[country, target] for country in sets} for target in params}
 
 
 def fit_per_fold(
@@ -48,11 +48,14 @@ def score_out_of_fold(rows: DataFrame, models: Mapping[int, BoostedModel], outpu
     if not models:
         return score_by(rows, models, fold, output)
     for_each_model = rows.where(fold.isNull()).withColumn("_model", F.explode(F.lit(list(models))))
-    averaged = score_by(for_each_model, models, F.col("_model"), output).groupBy(*rows.columns).agg(F.avg(output).alias(output))
+    by_each_model = score_by(for_each_model, models, F.col("_model"), output)
+    averaged = by_each_model.groupBy(*rows.columns).agg(F.avg(output).alias(output))
     return score_by(rows.where(fold.isNotNull()), models, fold, output).unionByName(averaged)
 
 
-def cv_curves(spark: SparkSession, training: TrainingSet | None, params: Mapping[str, BoostParams], folds: int) -> DataFrame:
+def cv_curves(
+    spark: SparkSession, training: TrainingSet | None, params: Mapping[str, BoostParams], folds: int
+) -> DataFrame:
     """Per target and ``iter``, the folds' mean and sample deviation of the RMSE after ``iter + 1`` trees.
 
     ``train_`` figures are on the fitted rows and ``test_`` ones on the left-out rows. There are no rows

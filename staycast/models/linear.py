@@ -19,6 +19,8 @@ from staycast.operators.rows import attach
 
 INTERCEPT = "intercept"
 
+_FIT_COLUMNS = "fold int, n_rows long, unique boolean, weights array<double>"
+
 
 def coefficients(rows: DataFrame, features: Sequence[str], target: str, by: str) -> DataFrame:
     """Per group and ``term``, its ``coefficient`` in the fit on the group's ``n_rows`` complete rows.
@@ -41,7 +43,8 @@ def fold_fits(rows: DataFrame, features: Sequence[str], target: str, by: str) ->
 def score_out_of_fold(rows: DataFrame, fits: DataFrame, features: Sequence[str], by: str, output: str) -> DataFrame:
     """Score each row by the ``fold_fits`` row of its fold; null if a feature or the fit is missing."""
     weights = F.col("weights")
-    prediction = sum((F.col(name) * weights[position] for position, name in enumerate(features)), weights[len(features)])
+    terms = [F.col(name) * weights[position] for position, name in enumerate(features)]
+    prediction = sum(terms, start=weights[len(features)])
     return attach(rows, fits.select(by, "fold", "weights"), [by, "fold"]).withColumn(output, prediction).drop("weights")
 
 
@@ -59,7 +62,7 @@ def _fits(rows: DataFrame, features: Sequence[str], target: str, by: str, leave_
     complete = reduce(and_, (F.col(name).isNotNull() for name in columns))
     # Incomplete rows are blanked and not dropped, so that their group and fold still get a fit.
     blanked = rows.select(by, "fold", *[F.when(complete, F.col(name)).alias(name) for name in columns])
-    result = StructType([rows.schema[by], *StructType.fromDDL("fold int, n_rows long, unique boolean, weights array<double>")])
+    result = StructType([rows.schema[by], *StructType.fromDDL(_FIT_COLUMNS)])
     solver = _group_solver(len(columns), leave_out, result.names)
     return pair_moments(blanked, columns, [by, "fold"]).groupBy(by).applyInPandas(solver, result)
 
@@ -71,6 +74,8 @@ def _group_solver(size: int, leave_out: bool, names: list[str]) -> Callable[[tup
         total = int(counts.sum())
         if not total:
             return 0, False, None
+        # Pool the folds: the covariance within them plus that of their means. Working with offsets from
+        # the first fold keeps the variance of a constant feature at exactly 0.
         shares, offsets = counts / total, means - means[0]
         mean, spread = means[0] + shares @ offsets, offsets - shares @ offsets
         pooled = np.tensordot(shares, covariances, 1) + (spread.T * shares) @ spread
@@ -86,9 +91,13 @@ def _group_solver(size: int, leave_out: bool, names: list[str]) -> Callable[[tup
         occupied = moments[moments["n_pairs"] > 0]
         folds, slot = np.unique(occupied["fold"], return_inverse=True)
         a, b = occupied["a"].to_numpy(), occupied["b"].to_numpy()
-        counts, means, covariances = np.zeros(len(folds)), np.zeros((len(folds), size)), np.zeros((len(folds), size, size))
-        counts[slot], means[slot, a] = occupied["n_pairs"], occupied["mean_a"]
-        covariances[slot, a, b] = covariances[slot, b, a] = np.where(a == b, occupied["variance_a"], occupied["covariance"])
+        counts = np.zeros(len(folds))
+        counts[slot] = occupied["n_pairs"]
+        means = np.zeros((len(folds), size))
+        means[slot, a] = occupied["mean_a"]
+        covariances = np.zeros((len(folds), size, size))
+        entries = np.where(a == b, occupied["variance_a"], occupied["covariance"])
+        covariances[slot, a, b] = covariances[slot, b, a] = entries
         fits = []
         for fold in sorted(moments["fold"].unique()):
             used = (folds != fold) if leave_out else (folds == fold)

@@ -1,6 +1,7 @@
 """Stored models, addressed by country, target and parameters."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 from urllib.parse import quote, unquote
 
@@ -55,7 +56,9 @@ class ModelRegistry:
         encoding, stored_params = Encoding(**card["encoding"]), BoostParams(**card["params"])
         return BoostedModel(ensemble, encoding, target, stored_params, card["validation_losses"])
 
-    def load_countries(self, target: str, params: BoostParams, countries: list[str] | None = None) -> dict[str, BoostedModel]:
+    def load_countries(
+        self, target: str, params: BoostParams, countries: Sequence[str] | None = None
+    ) -> dict[str, BoostedModel]:
         """The models of the listed countries, each of which must have one, or of all that have one."""
         if countries is None:
             known = [unquote(name.removeprefix("country=")) for name in self._files.names_in(self.root)]

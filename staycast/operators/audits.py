@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE, country_of, is_well_formed
-from staycast.functions.dates import days_from_to
+from staycast.functions.dates import day_number, days_from_to, each_day, iso_date
 from staycast.functions.numbers import or_zero, sum_or_zero
 from staycast.operators import stays
 from staycast.operators.rows import drill_down
@@ -41,24 +41,29 @@ def bookings_behind_week(bookings: DataFrame, calendar: DataFrame, code: str | N
 def revenue_reconciliation(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per country, where confirmed value goes: weekly = confirmed - rejected - outside + overlap.
 
-    Each figure comes from the operator that it describes, so that the equation is a real check.
+    The right side is traced night by night and the left is taken from the weeks of the stays, so that
+    the equation is a real check. Only sums per country cross a shuffle.
     """
-    country = country_of().alias("country")
-    weeks_per_day = stays.calendar_days(calendar).groupBy("night").agg(F.count("*").alias("n_weeks"))
-    revenue, n_weeks = F.col("revenue"), F.col("n_weeks")
-    amounts = [
-        stays.confirmed_bookings(bookings).select(country, F.col("gbv").alias("confirmed_gbv")),
-        stays.rejected_bookings(bookings).select(country, F.col("gbv").alias("rejected_gbv")),
-        stays.booking_nights(bookings)
-        .join(weeks_per_day, "night", "left")
+    weeks_per_day = stays.calendar_days(calendar).groupBy(day_number("night").alias("day")).count()
+    dates = {name: iso_date(F.col(name)) for name in stays.DATE_COLUMNS}
+    days = F.when(F.col(CODE).isNotNull(), each_day(F.col("arrival_date"), F.date_sub("departure_date", 1)))
+    nightly = F.try_divide("gbv", F.datediff("departure_date", "arrival_date"))
+    is_stay, n_weeks = F.col("day").isNotNull(), or_zero("count")
+    traced = (
+        stays.confirmed_bookings(bookings)
+        .withColumns(dates)
+        .select("*", F.posexplode_outer(days).alias("position", "day"))
+        .join(stays.broadcast_calendar(weeks_per_day), "day", "left")
         .select(
-            "country",
-            F.when(n_weeks.isNull(), revenue).alias("outside_revenue"),
-            F.when(n_weeks > 1, revenue * (n_weeks - 1)).alias("overlap_revenue"),
-        ),
-        stays.stay_weeks(bookings, calendar).select("country", revenue.alias("weekly_revenue")),
-    ]
-    ledger = _stack(amounts)
+            country_of().alias("country"),
+            F.when(or_zero("position") == 0, F.col("gbv")).alias("confirmed_gbv"),
+            F.when(~is_stay, F.col("gbv")).alias("rejected_gbv"),
+            F.when(is_stay & (n_weeks == 0), nightly).alias("outside_revenue"),
+            F.when(n_weeks > 1, nightly * (n_weeks - 1)).alias("overlap_revenue"),
+        )
+    )
+    weekly = stays.stay_weeks(bookings, calendar).select("country", F.col("revenue").alias("weekly_revenue"))
+    ledger = _stack([traced, weekly])
     return ledger.groupBy("country").agg(*[sum_or_zero(name).alias(name) for name in ledger.drop("country").columns])
 
 

@@ -22,7 +22,8 @@ def seasonal_baseline(weeks: DataFrame, forecast_year: int = 2019) -> DataFrame:
             F.avg("occupancy").alias("predicted_occupancy"),
         )
     )
-    return attach(weeks, peers, PEER_GROUP).withColumns({name: or_zero(name) for name in peers.drop(*PEER_GROUP).columns})
+    figures = peers.drop(*PEER_GROUP).columns
+    return attach(weeks, peers, PEER_GROUP).withColumns({name: or_zero(name) for name in figures})
 
 
 def list_price_baseline(properties: DataFrame, nights_per_week: float = 2) -> DataFrame:
@@ -74,7 +75,8 @@ def _opening_patterns(weeks: DataFrame) -> DataFrame:
 
 def _next_indexes(patterns: DataFrame, by_week: DataFrame, indexes: DataFrame) -> DataFrame:
     """One iteration, in one scan of the patterns: levels are computed within a row and never stored."""
-    curves = indexes.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("week", "index"))).alias("curve"))
+    index_by_week = F.map_from_entries(F.collect_list(F.struct("week", "index")))
+    curves = indexes.groupBy("country").agg(index_by_week.alias("curve"))
     summed_indexes = F.aggregate(
         "open_weeks", F.lit(0.0), lambda total, entry: total + entry.n_rows * F.col("curve")[entry.week]
     )

@@ -24,9 +24,9 @@ def blocked_periods(blockings: DataFrame, as_of: datetime.date) -> DataFrame:
     """
     horizon = F.add_months(F.lit(as_of), 12)
     start, end = F.col("first_day"), F.col("last_day")
-    return blockings.withColumns(
-        {"first_day": day_first_date(F.col("start_date")), "last_day": day_first_date(F.col("end_date"))}
-    ).withColumns({"first_day": F.when(start < horizon, start), "last_day": F.when(end > horizon, horizon).otherwise(end)})
+    parsed = {"first_day": day_first_date(F.col("start_date")), "last_day": day_first_date(F.col("end_date"))}
+    cut = {"first_day": F.when(start < horizon, start), "last_day": F.when(end > horizon, horizon).otherwise(end)}
+    return blockings.withColumns(parsed).withColumns(cut)
 
 
 def blocked_days(blockings: DataFrame, as_of: datetime.date) -> DataFrame:

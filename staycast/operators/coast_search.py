@@ -1,14 +1,10 @@
-"""Spatial joins between properties and coast points, as equi-joins on the cells of nested grids.
+"""Spatial joins between properties and the coast.
 
-Properties are first reduced to distinct *spots* and the coast to distinct *vertices*, so that copies
-on either side cost nothing. A spot starts with the cells that its search box touches. Where a cell
-holds many vertices the search descends to finer grids, and at each step drops the cells that cannot
-matter. A grid is known by its *scale*, the cells per degree; scales are powers of two, which makes
-every cell lie exactly within its parent.
+Copies on either side are merged first. Each search then descends through nested grids and drops the
+cells that cannot matter, so that a spot meets only a few vertices however dense the coastline is.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,37 +20,34 @@ from staycast.functions.geo import (
     search_box,
 )
 from staycast.functions.numbers import or_zero
+from staycast.operators import grids
 from staycast.operators.coastline import coastline_vertices, distinct_shapes
+from staycast.operators.grids import CELL, SPOT, spot, unpack, vertex
 from staycast.sources.scratch import materialize
 
 SEARCH_KM = 30.0
 COAST_COLUMNS = ("if_near_coast", "distance_from_coast", "nearest_coastal_longitude", "nearest_coastal_latitude")
+BOX_COLUMNS = ("min_latitude", "max_latitude", "min_longitude", "max_longitude")
 
-# A spot is compared with single vertices only in cells that hold no more than this many.
-CELL_CAPACITY = 512
+# The grids are refined until no cell holds more vertices than this. It affects speed, never a result.
+CELL_CAPACITY = 256
 
-_REFINEMENT = 8
-_FINEST_SCALE = 2.0**25
+# Added to bounds, so that rounding never drops the cell of the nearest vertex.
+_ROUNDING_KM = 1e-6
 
-# The unlimited search takes whole tiles of spots through cells of 16, 2 and 1/4 degrees, and then single
-# spots down to cells with a diagonal of at most 615 m.
-_TILE_SCALES = (1 / 16, 1 / 2, 4.0)
+# The unlimited search takes whole tiles of spots from 128-degree cells down to 1/4 degree, and then
+# single spots down to cells with a diagonal of at most 615 m.
+_TILE_SCALES = (1 / 128, 1 / 16, 1 / 2, 4.0)
 _SPOT_SCALES = (32.0, 256.0)
 # No spot is more than 10 km from the centre of its tile of 1/8 degree.
 _TILES_PER_DEGREE = 8
 _TILE_RADIUS_KM = 10.0
 # Moving a spot to the nearest 1/512 degree changes its distance by at most 155 m.
 _SPOTS_PER_DEGREE = 512
-# A cell is not searched if it cannot improve on the best distance by more than either of these.
+# The last step skips a cell that cannot improve on the best distance by more than both of these.
 _SLACK_KM = 0.6
 _SLACK_SHARE = 0.015
 
-# Added to bounds, so that rounding never drops a cell that holds the nearest vertex.
-_ROUNDING_KM = 1e-6
-
-_SPOT = ["latitude", "longitude"]
-_CELL = ["cell_y", "cell_x"]
-
 
 def nearest_coast(
     properties: DataFrame, points: DataFrame, km: float = SEARCH_KM, cell_capacity: int = CELL_CAPACITY
@@ -64,228 +57,145 @@ def nearest_coast(
     The result is exact. Ties go to the lowest longitude and then latitude. In the corners of the box
     the distance exceeds ``km``.
     """
-    vertices = materialize(_as_vertices(points).distinct())
-    scales = _scales_for(vertices, km, cell_capacity)
-    frontier = _covering_cells(_boxed_spots(properties, km), _box("box"), scales[0])
-    if len(scales) > 1:
-        for cells in _cell_summaries(vertices, scales):
-            frontier = _cells_that_may_be_nearest(frontier, cells)
-    distance = haversine_km(*_spot(), *_vertex())
+    vertices = materialize(grids.as_vertices(points.select(*SPOT)).distinct())
+    scales = grids.scales_until_sparse(vertices, _scale_for_reach(km), cell_capacity)
+    box, distance = unpack("box"), haversine_km(*spot(), *vertex())
+    frontier = _cells_in_box(grids.distinct_spots(properties), km)
+    for children in grids.child_cells(vertices, scales):
+        cells = grids.descend(frontier, children).where(box.overlaps(unpack("extent")))
+        witness_in_box = F.when(box.holds(*vertex()), distance).otherwise(math.inf)
+        frontier = _near_best(_bounded(cells, witness_in_box), _ROUNDING_KM).select(*SPOT, *CELL, "box")
     nearest = (
         _vertices_in_box(frontier, vertices, scales[-1])
-        .groupBy(*_SPOT)
-        .agg(F.min(F.struct(distance.alias("km"), "vertex_lon", "vertex_lat")).alias("nearest"))
+        .withColumn("km", distance)
+        .groupBy(*SPOT)
+        .agg(F.min(F.struct("km", "vertex_lon", "vertex_lat")).alias("nearest"))
+    )
+    return (
+        properties.join(nearest, SPOT, "left")
+        .select(*properties.columns, F.col("nearest").isNotNull().cast("int"), "nearest.*")
+        .toDF(*properties.columns, *COAST_COLUMNS)
     )
-    values = (F.col("nearest").isNotNull().cast("int"), "nearest.km", "nearest.vertex_lon", "nearest.vertex_lat")
-    found = properties.join(nearest, _SPOT, "left").select(*properties.columns, *values)
-    return found.toDF(*properties.columns, *COAST_COLUMNS)
 
 
 def points_in_range(properties: DataFrame, points: DataFrame, km: float = SEARCH_KM) -> DataFrame:
     """One row per property and coast point in its search box, as ``vertex_lat`` and ``vertex_lon``."""
-    scale = _scale_for_reach(km)
-    boxed = _with_box(properties.where(has_search_box(*_spot())), km)
-    vertices = _as_vertices(points, *points.drop(*_SPOT).columns)
-    pairs = _vertices_in_box(_covering_cells(boxed, _box("box"), scale), vertices, scale)
+    vertices = grids.as_vertices(points)
+    pairs = _vertices_in_box(_cells_in_box(properties, km), vertices, _scale_for_reach(km))
     return pairs.select(*properties.columns, *vertices.columns)
 
 
 def count_points_in_range(
     properties: DataFrame, shapes: DataFrame, km: float = SEARCH_KM, cell_capacity: int = CELL_CAPACITY
 ) -> DataFrame:
-    """Add the bounds of the search box, and the exact numbers of coast points and shapes inside it.
+    """Add ``BOX_COLUMNS``, and the exact numbers of coast points and of shapes inside that box.
 
-    Repeated shapes are searched once and weighted. A crowded cell that lies wholly in a box is counted
-    as a whole, so that only cells on the edge of the box are opened.
+    Repeated shapes are searched once and weighted. A cell that lies wholly in a box is counted as a
+    whole, so that only the cells on the edge of the box are opened.
     """
     shape = ["shape_id", "copies"]
+    repeats = F.sum("repeats").alias("repeats")
     vertices = materialize(
-        _as_vertices(coastline_vertices(distinct_shapes(shapes)), *shape)
-        .groupBy(*shape, "vertex_lat", "vertex_lon")
+        grids.as_vertices(coastline_vertices(distinct_shapes(shapes)))
+        .groupBy(*shape, *vertex())
         .agg(F.count("*").alias("repeats"))
     )
-    scales = _scales_for(vertices, km, cell_capacity)
-    frontier = _covering_cells(_boxed_spots(properties, km), _box("box"), scales[0])
+    scales = grids.scales_until_sparse(vertices, _scale_for_reach(km), cell_capacity)
+    box, extent = unpack("box"), unpack("extent")
+    frontier = _cells_in_box(grids.distinct_spots(properties), km)
     hits = []
-    if len(scales) > 1:
-        for scale, cells in zip(scales, _cell_summaries(vertices, scales)):
-            touched = frontier.join(cells, _CELL).where(_box("box").overlaps(_box("extent")))
-            touched = materialize(_descend(touched, "box", _box("box").contains(_box("extent")).alias("whole")))
-            totals = _in_cells(vertices, scale).groupBy(*_CELL, *shape).agg(F.sum("repeats").alias("repeats"))
-            hits.append(touched.where("whole").join(totals, _CELL))
-            frontier = touched.where(~F.col("whole")).drop("whole")
+    for scale, children in zip(scales[1:], grids.child_cells(vertices, scales)):
+        cells = grids.descend(frontier, children)
+        cell_totals = grids.in_cells(vertices, scale).groupBy(*CELL, *shape).agg(repeats)
+        hits.append(cells.where(box.contains(extent)).join(cell_totals, CELL))
+        frontier = cells.where(box.overlaps(extent) & ~box.contains(extent)).select(*SPOT, *CELL, "box")
     hits.append(_vertices_in_box(frontier, vertices, scales[-1]))
     counts = (
-        reduce(DataFrame.unionByName, [hit.select(*_SPOT, *shape, "repeats") for hit in hits])
-        .groupBy(*_SPOT, *shape)
-        .agg(F.sum("repeats").alias("repeats"))
-        .groupBy(*_SPOT)
+        reduce(DataFrame.unionByName, [hit.select(*SPOT, *shape, "repeats") for hit in hits])
+        .groupBy(*SPOT, *shape)
+        .agg(repeats)
+        .groupBy(*SPOT)
         .agg(F.sum(F.col("repeats") * F.col("copies")).alias("n_points"), F.sum("copies").alias("n_shapes"))
     )
-    names = ("min_latitude", "max_latitude", "min_longitude", "max_longitude")
-    bounds = [F.when(has_search_box(*_spot()), bound).alias(name) for name, bound in zip(names, search_box(*_spot(), km))]
-    return properties.join(counts, _SPOT, "left").select(
-        *properties.columns, *bounds, or_zero("n_points").alias("n_points"), or_zero("n_shapes").alias("n_shapes")
+    bounds = [F.when(has_search_box(*spot()), bound) for bound in search_box(*spot(), km)]
+    return (
+        properties.join(counts, SPOT, "left")
+        .select(*properties.columns, *bounds, or_zero("n_points"), or_zero("n_shapes"))
+        .toDF(*properties.columns, *BOX_COLUMNS, "n_points", "n_shapes")
     )
 
 
 def approx_coast_distance(properties: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``is_located`` and ``distance_km`` to the nearest coast point on earth, within 1 km or 2 percent.
 
-    The search starts with the 299 coarse cells that cover the globe. Its first steps are taken once per
-    tile, so their cost is bounded by the area that has properties, however many there are.
+    The search starts with the eight cells that cover the globe. Its first steps are taken once per tile,
+    so their cost is bounded by the area that has properties, however many there are.
     """
-    located = is_on_earth(*_spot())
-    snapped = {f"snapped_{name}": F.when(located, _snap(name, _SPOTS_PER_DEGREE)) for name in _SPOT}
+    located = is_on_earth(*spot())
+    snapped = {f"snapped_{name}": F.when(located, _snap(name, _SPOTS_PER_DEGREE)) for name in SPOT}
     placed = properties.withColumns({"is_located": located, **snapped})
-    tile = {f"tile_{name}": _snap(name, _TILES_PER_DEGREE) for name in _SPOT}
-    spots = placed.where("is_located").select(*snapped).toDF(*_SPOT)
-    *tile_levels, spot_level, finest = _cell_summaries(_as_vertices(points.where(located)), _TILE_SCALES + _SPOT_SCALES)
+    spots = placed.where("is_located").select(*snapped).toDF(*SPOT)
+    vertices = grids.as_vertices(points.where(located))
+    *tile_steps, spot_step, last_step = grids.child_cells(vertices, _TILE_SCALES + _SPOT_SCALES)
 
-    globe = Box(*map(F.lit, (-90.0, 90.0, -180.0, 180.0)))
-    tiles = _distinct_spots(spots.select(*tile.values()).toDF(*_SPOT))
-    frontier = _covering_cells(tiles, globe, _TILE_SCALES[0]).withColumn("best", F.lit(math.inf))
-    for cells in tile_levels:
-        frontier = _cells_within_reach(frontier, cells, 2 * _TILE_RADIUS_KM).select(*_SPOT, *_CELL, "best")
-
-    of_tile = frontier.toDF(*tile, *_CELL, "best").withColumn("best", F.col("best") + _TILE_RADIUS_KM)
-    frontier = _distinct_spots(spots).withColumns(tile).join(materialize(of_tile), list(tile))
-    slack = F.greatest(F.lit(_SLACK_KM), F.col("possible") * _SLACK_SHARE)
+    tile = {f"tile_{name}": _snap(name, _TILES_PER_DEGREE) for name in SPOT}
+    of_tiles = _search_tiles(spots.select(*tile.values()).toDF(*SPOT), tile_steps).toDF(*tile, *CELL, "best")
+    frontier = grids.distinct_spots(spots).withColumns(tile).join(of_tiles, list(tile))
+
+    best, possible = F.col("best"), F.col("possible")
+    slack = F.greatest(F.lit(_SLACK_KM), possible * _SLACK_SHARE)
     distances = (
-        _cells_within_reach(frontier, spot_level, _ROUNDING_KM)
-        .where((F.col("known") == F.col("best")) | (F.col("possible") + slack < F.col("best")))
-        .join(finest, _CELL)
-        .groupBy(*_SPOT)
-        .agg(F.min(F.least("best", haversine_km(*_spot(), *_vertex()))))
+        _descend_near_best(frontier, spot_step, _ROUNDING_KM)
+        .where((F.col("known") == best) | (possible + slack < best))
+        .join(last_step, CELL)
+        .groupBy(*SPOT)
+        .agg(F.min(F.least(best, haversine_km(*spot(), *vertex()))))
         .toDF(*snapped, "distance_km")
     )
     return placed.join(distances, list(snapped), "left").select(*properties.columns, "is_located", "distance_km")
 
 
-def _cells_that_may_be_nearest(frontier: DataFrame, cells: DataFrame) -> DataFrame:
-    """Descend, dropping cells that lie outside the box or farther off than a vertex known to be in it."""
-    box, extent = _box("box"), _box("extent")
-    known = F.when(box.holds(*_vertex()), haversine_km(*_spot(), *_vertex())).otherwise(math.inf)
-    children = _descend(
-        frontier.join(cells, _CELL).where(box.overlaps(extent)),
-        "box",
-        known.alias("known"),
-        least_possible_km(*_spot(), extent).alias("possible"),
-    )
-    return (
-        children.withColumn("best", F.min("known").over(Window.partitionBy(*_SPOT)))
-        .where(F.col("possible") <= F.col("best") + _ROUNDING_KM)
-        .select(*_SPOT, *_CELL, "box")
-    )
-
-
-def _cells_within_reach(frontier: DataFrame, cells: DataFrame, margin_km: float) -> DataFrame:
-    """Descend, keeping the cells that may come within a margin of the ``best`` distance to a witness."""
-    within_reach = F.col("possible") <= F.col("best") + margin_km
-    children = _descend(
-        frontier.join(cells, _CELL),
-        "best",
-        haversine_km(*_spot(), *_vertex()).alias("known"),
-        least_possible_km(*_spot(), _box("extent")).alias("possible"),
-    )
-    # The first filter uses the bound of the level above, which thins the rows ahead of the window.
-    return (
-        children.where(within_reach)
-        .withColumn("best", F.min("known").over(Window.partitionBy(*_SPOT)))
-        .where(within_reach)
-    )
-
+def _search_tiles(centres: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """Per tile: the cells that may hold the nearest vertex of any of its spots, and a bound on its distance."""
+    globe = Box(*map(F.lit, (-90.0, 90.0, -180.0, 180.0)))
+    frontier = grids.covering_cells(grids.distinct_spots(centres), globe, _TILE_SCALES[0])
+    frontier = frontier.withColumn("best", F.lit(math.inf))
+    for children in steps:
+        frontier = _descend_near_best(frontier, children, 2 * _TILE_RADIUS_KM)
+    return materialize(frontier.select(*SPOT, *CELL, (F.col("best") + _TILE_RADIUS_KM).alias("best")))
 
-def _scale_for_reach(km: float) -> float:
-    """A scale at which a search box touches only a few cells."""
-    return 2.0 ** -math.ceil(math.log2(math.degrees(km / EARTH_RADIUS_KM)))
 
+def _descend_near_best(frontier: DataFrame, children: DataFrame, margin_km: float) -> DataFrame:
+    cells = _bounded(grids.descend(frontier, children), haversine_km(*spot(), *vertex()))
+    # The best distance of the step before already thins the rows ahead of the shuffle.
+    return _near_best(cells.where(F.col("possible") <= F.col("best") + margin_km), margin_km)
 
-def _scales_for(vertices: DataFrame, km: float, cell_capacity: int) -> list[float]:
-    """Ever finer scales, down to the first at which no cell is crowded."""
-    scales = [_scale_for_reach(km)]
-    while scales[-1] < _FINEST_SCALE:
-        fullest = _in_cells(vertices, scales[-1]).groupBy(*_CELL).count().agg(F.max("count")).first()[0]
-        if fullest is None or fullest <= cell_capacity:
-            break
-        scales.append(scales[-1] * _REFINEMENT)
-    return scales
 
+def _bounded(cells: DataFrame, known: Column) -> DataFrame:
+    """Replace each cell's extent and witness by a ``known`` distance and the least ``possible`` one."""
+    possible = least_possible_km(*spot(), unpack("extent"))
+    return cells.withColumns({"known": known, "possible": possible}).drop("extent", *vertex())
 
-def _cell_summaries(vertices: DataFrame, scales: Sequence[float]) -> list[DataFrame]:
-    """For each scale, its occupied cells under the keys of their parents at the scale before.
 
-    A summary has the ``child`` cell's own key, the ``extent`` of its vertices, and a southernmost vertex
-    as a witness of what the cell holds.
-    """
-    latitude, longitude = _vertex()
-    extent = Box(F.min(latitude), F.max(latitude), F.min(longitude), F.max(longitude))
-    cells = materialize(
-        _in_cells(vertices.withColumn("scale", F.explode(F.lit(list(scales)))), F.col("scale"))
-        .groupBy("scale", *_CELL)
-        .agg(
-            _as_struct(extent).alias("extent"),
-            F.min(latitude).alias("vertex_lat"),
-            F.min_by(longitude, latitude).alias("vertex_lon"),
-        )
-    ).withColumn("child", F.struct(*_CELL))
-    return [
-        _in_cells(cells.where(F.col("scale") == scale).drop("scale"), parent_scale)
-        for parent_scale, scale in zip([scales[0], *scales], scales)
-    ]
+def _near_best(cells: DataFrame, margin_km: float) -> DataFrame:
+    """Keep the cells that may come within a margin of their spot's ``best`` known distance."""
+    best = F.min("known").over(Window.partitionBy(*SPOT))
+    return cells.withColumn("best", best).where(F.col("possible") <= F.col("best") + margin_km)
 
 
-def _descend(matches: DataFrame, *kept: Column | str) -> DataFrame:
-    return matches.select(*_SPOT, "child.*", *kept)
+def _scale_for_reach(km: float) -> float:
+    """A scale at which a search box touches only a few cells."""
+    return 2.0 ** -math.ceil(math.log2(math.degrees(km / EARTH_RADIUS_KM)))
 
 
-def _distinct_spots(properties: DataFrame) -> DataFrame:
-    """Spots are tiny rows with much work each, so their partitions must not be merged by size."""
-    partitions = int(properties.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return properties.select(*_SPOT).distinct().repartition(partitions, *_SPOT)
+def _cells_in_box(spots: DataFrame, km: float) -> DataFrame:
+    boxed = spots.where(has_search_box(*spot())).withColumn("box", grids.pack(search_box(*spot(), km)))
+    return grids.covering_cells(boxed, unpack("box"), _scale_for_reach(km))
 
 
-def _boxed_spots(properties: DataFrame, km: float) -> DataFrame:
-    return _with_box(_distinct_spots(properties.where(has_search_box(*_spot()))), km)
+def _vertices_in_box(frontier: DataFrame, vertices: DataFrame, scale: float) -> DataFrame:
+    return frontier.join(grids.in_cells(vertices, scale), CELL).where(unpack("box").holds(*vertex()))
 
 
 def _snap(degrees: str, steps_per_degree: int) -> Column:
     return F.floor(F.col(degrees) * steps_per_degree + 0.5) / steps_per_degree
-
-
-def _with_box(spots: DataFrame, km: float) -> DataFrame:
-    return spots.withColumn("box", _as_struct(search_box(*_spot(), km)))
-
-
-def _covering_cells(spots: DataFrame, box: Box, scale: float) -> DataFrame:
-    rows = F.sequence(F.floor(box.south * scale), F.floor(box.north * scale))
-    columns = F.sequence(F.floor(box.west * scale), F.floor(box.east * scale))
-    return spots.withColumn("cell_y", F.explode(rows)).withColumn("cell_x", F.explode(columns))
-
-
-def _in_cells(vertices: DataFrame, scale: float | Column) -> DataFrame:
-    return vertices.withColumns({name: F.floor(degrees * scale) for name, degrees in zip(_CELL, _vertex())})
-
-
-def _vertices_in_box(frontier: DataFrame, vertices: DataFrame, scale: float) -> DataFrame:
-    return frontier.join(_in_cells(vertices, scale), _CELL).where(_box("box").holds(*_vertex()))
-
-
-def _as_vertices(points: DataFrame, *kept: str) -> DataFrame:
-    return points.select(*kept, F.col("latitude").alias("vertex_lat"), F.col("longitude").alias("vertex_lon"))
-
-
-def _spot() -> tuple[Column, Column]:
-    return F.col("latitude"), F.col("longitude")
-
-
-def _vertex() -> tuple[Column, Column]:
-    return F.col("vertex_lat"), F.col("vertex_lon")
-
-
-def _box(column: str) -> Box:
-    return Box(*[F.col(column)[side] for side in Box._fields])
-
-
-def _as_struct(box: Box) -> Column:
-    return F.struct(*[bound.alias(side) for side, bound in box._asdict().items()])

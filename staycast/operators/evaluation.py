@@ -52,8 +52,12 @@ def regression_metrics(
 def metrics_per_target(scored: DataFrame, targets: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``regression_metrics`` of several targets in one pass, one row per group and ``target``."""
     outcomes = [
-        F.struct(F.lit(name).alias("target"), F.col(name).alias("actual"), F.col(prediction_of(name)).alias("predicted"))
-        for name in targets
+        F.struct(
+            F.lit(target).alias("target"),
+            F.col(target).alias("actual"),
+            F.col(prediction_of(target)).alias("predicted"),
+        )
+        for target in targets
     ]
     return regression_metrics(scored.select(*by, F.inline(F.array(*outcomes))), "predicted", "actual", [*by, "target"])
 

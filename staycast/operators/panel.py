@@ -49,11 +49,18 @@ def booked_weeks_panel(weekly: DataFrame, availability: DataFrame, properties: D
 
 def listed_weeks(availability: DataFrame) -> DataFrame:
     """Per property: its lines, its distinct weeks, its closed lines and its mean availability."""
-    return availability.groupBy(CODE).agg(
-        F.count("*").alias("listed_weeks"),
-        F.count_distinct("year", "week").alias("distinct_weeks"),
+    years = week_masks(
+        availability,
+        F.count("*").alias("lines"),
         F.count_if(F.col("availability") == 0).alias("closed_lines"),
-        F.avg("availability").alias("mean_availability"),
+        F.count("availability").alias("lines_with_value"),
+        F.sum("availability").alias("total"),
+    )
+    return years.groupBy(CODE).agg(
+        F.sum("lines").alias("listed_weeks"),
+        F.sum(F.bit_count("listed")).alias("distinct_weeks"),
+        F.sum("closed_lines").alias("closed_lines"),
+        F.try_divide(F.sum("total"), F.sum("lines_with_value")).alias("mean_availability"),
     )
 
 

@@ -85,6 +85,11 @@ def booking_nights(bookings: DataFrame, carry: Sequence[str] = DATE_COLUMNS) ->
     )
 
 
+def broadcast_calendar(calendar_rows: DataFrame) -> DataFrame:
+    """The calendar has at most 53 weeks a year, however many properties and bookings there are."""
+    return F.broadcast(calendar_rows)
+
+
 def calendar_days(calendar: DataFrame) -> DataFrame:
     """Seven rows per week, one for each ``night``. ``week_end`` is the first day after the week."""
     day = F.explode(each_day(F.col("week_start"), _last_day_of_week()))
@@ -99,7 +104,7 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
 
 def assign_weeks(nights: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each night once per week that it belongs to, or once with a null week outside the calendar."""
-    return nights.join(_broadcast_calendar(calendar_days(calendar)), "night", "left")
+    return nights.join(broadcast_calendar(calendar_days(calendar)), "night", "left")
 
 
 def stay_weeks(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def stay_weeks(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         stay_ranges(bookings)
         .withColumn("block", F.explode(each_block(earliest_start, F.col("last_night"), DAYS_PER_WEEK)))
-        .join(_broadcast_calendar(weeks), "block")
+        .join(broadcast_calendar(weeks), "block")
         .withColumn("days_booked", days_booked)
         .where(F.col("days_booked") > 0)
         .withColumn("revenue", F.col("nightly_revenue") * F.col("days_booked"))
@@ -144,8 +149,3 @@ def weekly_performance(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _last_day_of_week() -> Column:
     return F.date_add("week_start", DAYS_PER_WEEK - 1)
-
-
-def _broadcast_calendar(calendar_rows: DataFrame) -> DataFrame:
-    """The calendar has at most 53 weeks a year, however many properties and bookings there are."""
-    return F.broadcast(calendar_rows)

@@ -10,11 +10,15 @@ from staycast.functions.codes import CODE
 from staycast.functions.numbers import or_zero
 
 
-def week_masks(availability: DataFrame) -> DataFrame:
-    """A week is listed if it has a line, and closed if any of its lines is 0 or lacks a value."""
+def week_masks(availability: DataFrame, *further: Column) -> DataFrame:
+    """The masks, with any ``further`` aggregates of the same lines.
+
+    A week is listed if it has a line, and closed if any of its lines is 0 or lacks a value.
+    """
     return availability.groupBy(CODE, "year", _mask_no().alias("mask_no")).agg(
         F.bit_or(_week_bit()).alias("listed"),
         F.bit_or(F.when(or_zero("availability") == 0, _week_bit())).alias("closed"),
+        *further,
     )
 
 

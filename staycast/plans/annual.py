@@ -33,12 +33,14 @@ _COUNTRY = ["country"]
 
 def on_offer(properties: DataFrame) -> DataFrame:
     """The properties of a known country that were on offer in 2019 and have that year's total."""
-    return properties.where(F.col("country").isNotNull() & (F.col("weeks_in_2019") > 0) & F.col("total2019").isNotNull())
+    return properties.where(
+        F.col("country").isNotNull() & (F.col("weeks_in_2019") > 0) & F.col("total2019").isNotNull()
+    )
 
 
 def cohort_and_bounds(properties: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The properties on offer with ``holdout``, and outlier bounds on which the holdout has no influence."""
-    members = splits.tail_holdout(on_offer(properties), HOLDOUT_SIZE, FILE_ORDER, _COUNTRY)
+    members = _with_holdout(properties)
     return members, outliers.outlier_bounds(members.where(~F.col("holdout")), "total2019", _COUNTRY)
 
 
@@ -75,7 +77,8 @@ def annual_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's clipping bounds for annual revenue, and how many properties lie outside them."""
-    report = outliers.outlier_report(*cohort_and_bounds(Inputs(spark, data_dir)["accommodations"]), "total2019", _COUNTRY)
+    members, bounds = cohort_and_bounds(Inputs(spark, data_dir)["accommodations"])
+    report = outliers.outlier_report(members, bounds, "total2019", _COUNTRY)
     share = (F.col("n_below") + F.col("n_above")) / F.col("n_values")
     return report.withColumn("outlier_share", share).withColumnRenamed("n_values", "n_properties")
 
@@ -89,7 +92,7 @@ def annual_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_fold_assignment(spark: SparkSession, data_dir: str, seed: int = splits.FOLD_SEED) -> DataFrame:
     """Each country's training properties dealt into ten shuffled folds of equal size."""
-    members = splits.tail_holdout(on_offer(Inputs(spark, data_dir)["accommodations"]), HOLDOUT_SIZE, FILE_ORDER, _COUNTRY)
+    members = _with_holdout(Inputs(spark, data_dir)["accommodations"])
     training = members.where(~F.col("holdout")).select("country", CODE)
     return splits.equal_folds(training, CODE, FOLDS, _COUNTRY, seed).withColumnRenamed("group_size", "n_properties")
 
@@ -105,7 +108,8 @@ def annual_hit_rates(spark: SparkSession, data_dir: str, error_threshold: float
     ratios = profile.summary_stats(scored, "ratio", _COUNTRY).select(
         "country", *[F.col(name).alias(f"{name}_ratio") for name in ("mean", "median", "std")]
     )
-    return evaluation.hit_rates(scored, hits, _COUNTRY).withColumnRenamed("n_rows", "n_properties").join(ratios, "country")
+    rates = evaluation.hit_rates(scored, hits, _COUNTRY).withColumnRenamed("n_rows", "n_properties")
+    return rates.join(ratios, "country")
 
 
 def annual_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,8 @@ def annual_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties whose list price promises more than twice what they earned."""
     inputs = Inputs(spark, data_dir)
-    return Store.scratch(spark).write(ANOMALIES, evaluation.anomalies(_list_price_forecast(inputs), inputs["accommodations"]))
+    suspects = evaluation.anomalies(_list_price_forecast(inputs), inputs["accommodations"])
+    return Store.scratch(spark).write(ANOMALIES, suspects)
 
 
 def actual_vs_predicted_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
@@ -131,6 +136,10 @@ def annual_error_histograms(spark: SparkSession, data_dir: str, bins: int = 2000
     return profile.histogram(_list_price_forecast(Inputs(spark, data_dir)), ["ratio", "rel_error"], bins, _COUNTRY)
 
 
+def _with_holdout(properties: DataFrame) -> DataFrame:
+    return splits.tail_holdout(on_offer(properties), HOLDOUT_SIZE, FILE_ORDER, _COUNTRY)
+
+
 def _list_price_forecast(inputs: Inputs) -> DataFrame:
     scored = list_price_baseline(cohort(inputs["accommodations"]))
     return evaluation.prediction_errors(scored, "predicted", "target", ZeroActual.ZERO)

@@ -72,7 +72,9 @@ ACTUAL_VS_PREDICTED_HISTOGRAM = f"""
 WITH amounts AS (
     SELECT country, unnest(['actual', 'predicted']) AS series, unnest([target, predicted]) AS x
     FROM ({_LIST_PRICE_FORECAST})),
-ranged AS (SELECT *, min(x) OVER peers AS lo, max(x) OVER peers AS hi FROM amounts WINDOW peers AS (PARTITION BY country, series))
+ranged AS (
+    SELECT *, min(x) OVER peers AS lo, max(x) OVER peers AS hi FROM amounts
+    WINDOW peers AS (PARTITION BY country, series))
 SELECT country, series, if(lo = hi, 0, least(99, floor(100 * (x - lo) / (hi - lo))))::INT AS bin,
        lo AS range_low, hi AS range_high, count(*) AS n_values
 FROM ranged GROUP BY ALL

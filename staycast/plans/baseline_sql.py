@@ -5,7 +5,8 @@ from staycast.plans.panel_sql import MODELLING_ROWS
 SEASONAL_BASELINE_FORECAST = f"""
 WITH weeks AS MATERIALIZED ({MODELLING_ROWS}),
 peers AS (
-    SELECT country, accommodation_type, week, count(*) AS n, avg(revenue) AS mean_revenue, avg(occupancy) AS mean_occupancy
+    SELECT country, accommodation_type, week, count(*) AS n,
+           avg(revenue) AS mean_revenue, avg(occupancy) AS mean_occupancy
     FROM weeks WHERE year < 2019 GROUP BY ALL)
 SELECT country, accommodation_code, year, week, line_id, accommodation_type, availability, revenue, occupancy,
        coalesce(n, 0) AS n_peers, coalesce(mean_revenue, 0) AS predicted_revenue,
@@ -71,7 +72,9 @@ WITH measures AS (
     SELECT country, unnest(['error', 'ratio']) AS measure,
            unnest([predicted_revenue - revenue, coalesce(predicted_revenue / nullif(revenue, 0), -1)]) AS x
     FROM ({SEASONAL_BASELINE_FORECAST})),
-ranged AS (SELECT *, min(x) OVER peers AS lo, max(x) OVER peers AS hi FROM measures WINDOW peers AS (PARTITION BY country, measure))
+ranged AS (
+    SELECT *, min(x) OVER peers AS lo, max(x) OVER peers AS hi FROM measures
+    WINDOW peers AS (PARTITION BY country, measure))
 SELECT country, measure, if(lo = hi, 0, least(999, floor(1000 * (x - lo) / (hi - lo))))::INT AS bin,
        lo AS range_low, hi AS range_high, count(*) AS n_values
 FROM ranged GROUP BY ALL

@@ -147,7 +147,6 @@ def elevation_lookup_status(
 ) -> DataFrame:
     """Where an interrupted collection of elevations stands, so that only open properties are asked for."""
     inputs = Inputs(spark, data_dir)
-    properties, responses = (
-        filter_countries(inputs[table], exclude=finished_countries) for table in ("accommodations", "elevation_responses")
-    )
+    properties = filter_countries(inputs["accommodations"], exclude=finished_countries)
+    responses = filter_countries(inputs["elevation_responses"], exclude=finished_countries)
     return elevation.lookup_status(properties, responses)

@@ -97,7 +97,8 @@ FROM cells LEFT JOIN (SELECT DISTINCT * FROM ({rows_of("elevation_grid")})) grid
 
 ELEVATION_LOOKUP_STATUS = f"""
 SELECT string_split(accommodation_code, '-')[1] AS country, accommodation_code,
-       CASE WHEN count(request_id) = 0 THEN 'never_asked' WHEN count(elevation) = 0 THEN 'failed' ELSE 'done' END AS status,
+       CASE WHEN count(request_id) = 0 THEN 'never_asked'
+            WHEN count(elevation) = 0 THEN 'failed' ELSE 'done' END AS status,
        count(request_id) AS n_requests, count(request_id) - count(elevation) AS n_failed,
        max(requested_at) AS last_requested_at
 FROM (SELECT accommodation_code FROM accommodations) LEFT JOIN ({PARSED_REPLIES}) USING (accommodation_code)

@@ -86,9 +86,12 @@ def store_nights(inputs: Inputs, store: Store, countries: Countries = None) -> D
 
 def build_missing_panels(inputs: Inputs, store: Store, countries: Countries = None) -> set[str]:
     """Build the countries that lack a completely stored panel, leave the others alone, and name the former."""
-    wanted = set(_countries_with_rows(inputs) if countries is None else countries)
-    missing = wanted - store.finished_countries(PANEL)
-    if missing or not store.has(PANEL):
+    finished = store.finished_countries(PANEL)
+    if not finished:
+        build_panel(inputs, store, countries)
+        return store.finished_countries(PANEL)
+    missing = set(_countries_with_rows(inputs) if countries is None else countries) - finished
+    if missing:
         build_panel(inputs, store, missing)
     return missing
 
@@ -222,9 +225,11 @@ def _panel_sources(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     weekly = stays.weekly_performance(filter_countries(inputs["bookings"], countries), inputs["week_calendar"])
     availability = filter_countries(inputs["weekly_availability"], countries)
-    return weekly, availability, filter_countries(inputs["accommodations"] if properties is None else properties, countries)
+    properties = inputs["accommodations"] if properties is None else properties
+    return weekly, availability, filter_countries(properties, countries)
 
 
 def _countries_with_rows(inputs: Inputs) -> list[str]:
     booked = stays.stay_weeks(inputs["bookings"], inputs["week_calendar"]).select("country")
-    return [row.country for row in booked.union(inputs["weekly_availability"].select(country_of())).distinct().collect()]
+    listed = inputs["weekly_availability"].select(country_of())
+    return [row.country for row in booked.union(listed).distinct().collect()]

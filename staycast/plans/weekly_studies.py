@@ -40,10 +40,12 @@ CLASSIFIER_PARAMS = BoostParams(trees=1000, depth=6, seed=42)
 QUICK_PARAMS = BoostParams(trees=8, depth=5, rate=0.5, min_leaf_rows=40, seed=42)
 QUICK_PER_TARGET = dict.fromkeys(TARGETS, QUICK_PARAMS)
 
-_PREDICTIONS = tuple(map(prediction_of, TARGETS))
+_OUTCOME = ("availability", *TARGETS, *map(prediction_of, TARGETS))
 
 
-def study_open_weeks(inputs: Inputs, store: Store, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS) -> DataFrame:
+def study_open_weeks(
+    inputs: Inputs, store: Store, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS
+) -> DataFrame:
     """Model one country's open weeks, booked or not. Stores its stages and reports on its test side."""
     countries = [country]
     properties = panel.model_properties(inputs, with_geography, countries)
@@ -82,7 +84,9 @@ def study_booked_weeks(
     return scored
 
 
-def study_transfer(inputs: Inputs, store: Store, country: str, params: ParamsPerTarget = BOOKED_WEEKS_PARAMS) -> DataFrame:
+def study_transfer(
+    inputs: Inputs, store: Store, country: str, params: ParamsPerTarget = BOOKED_WEEKS_PARAMS
+) -> DataFrame:
     """Score the cleaned panel of all other countries with one country's models of booked weeks."""
     properties = panel.model_properties(inputs, with_geography)
     _, clean = panel.store_booked_panel(inputs, store, [country], properties)
@@ -92,9 +96,7 @@ def study_transfer(inputs: Inputs, store: Store, country: str, params: ParamsPer
     )
     errors = [(F.col(prediction_of(name)) - F.col(name)).alias(f"{name}_error") for name in TARGETS]
     rel_error = relative_error(F.col("predicted_revenue"), F.col("revenue"), ZeroActual.SENTINEL).alias("rel_error")
-    scored = store.write(
-        SCORED_WEEKS, _score_targets(abroad, models).select(*ROW_KEY, "availability", *TARGETS, *_PREDICTIONS, *errors, rel_error)
-    )
+    scored = store.write(SCORED_WEEKS, _score_targets(abroad, models).select(*ROW_KEY, *_OUTCOME, *errors, rel_error))
     store.write_all(
         {
             "reports/errors": evaluation.regression_metrics(
@@ -106,7 +108,9 @@ def study_transfer(inputs: Inputs, store: Store, country: str, params: ParamsPer
     return scored
 
 
-def study_booking_chance(inputs: Inputs, store: Store, params: BoostParams = CLASSIFIER_PARAMS, folds: int = 3) -> DataFrame:
+def study_booking_chance(
+    inputs: Inputs, store: Store, params: BoostParams = CLASSIFIER_PARAMS, folds: int = 3
+) -> DataFrame:
     """Classify all countries' open weeks as booked or not, and report the cross-validated accuracy."""
     weeks = splits.group_split(panel.modelling_rows(inputs, properties=panel.model_properties(inputs, with_elevation)))
     label = (F.col("occupancy") > 0).cast("int").alias("label")
@@ -183,7 +187,9 @@ def cross_validate_open_weeks(
     )
 
 
-def weekly_feature_importance(spark: SparkSession, data_dir: str, params: ParamsPerTarget = QUICK_PER_TARGET) -> DataFrame:
+def weekly_feature_importance(
+    spark: SparkSession, data_dir: str, params: ParamsPerTarget = QUICK_PER_TARGET
+) -> DataFrame:
     """What drives weekly revenue and occupancy in each country's models, ranked."""
     inputs = Inputs(spark, data_dir)
     models = fit_on_all_open_weeks(inputs, panel.model_properties(inputs, with_geography), params)
@@ -196,7 +202,8 @@ def fit_on_all_open_weeks(
 ) -> dict[str, dict[str, BoostedModel]]:
     """Per target and country, a model of all its modelling rows, for uses that need no test side."""
     weeks = _model_columns(panel.modelling_rows(inputs, properties=properties))
-    return fitting.fit_per_country(Store.scratch(inputs.spark).write_countries("weeks", weeks), WEEKLY_EXTENDED, params, "line_id")
+    stored = Store.scratch(inputs.spark).write_countries("weeks", weeks)
+    return fitting.fit_per_country(stored, WEEKLY_EXTENDED, params, "line_id")
 
 
 def _model_columns(weeks: DataFrame) -> DataFrame:
@@ -210,7 +217,7 @@ def _fit_and_score(weeks: DataFrame, store: Store, country: str, params: ParamsP
     trained = {target: model for target, model in models.items() if model}
     store.write_all(
         {
-            SCORED_WEEKS: _score_targets(sided, models).select(*ROW_KEY, "side", "availability", *TARGETS, *_PREDICTIONS),
+            SCORED_WEEKS: _score_targets(sided, models).select(*ROW_KEY, "side", *_OUTCOME),
             "reports/importances": fitting.importance_table(store.spark, trained, "model string").drop("model"),
         }
     )

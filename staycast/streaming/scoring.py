@@ -33,4 +33,5 @@ def forecast_lines(lines: DataFrame, properties: DataFrame, models: Mapping[str,
 def start_forecasts(feed: Feed, properties: DataFrame, store: Store, params: BoostParams) -> StreamingQuery:
     """Load each country's stored revenue model, and append forecasts for arriving lines per country."""
     models = model_registry(store).load_countries("revenue", params)
-    return feed.append_to(store, FORECASTS, forecast_lines(feed.read(store.spark, "weekly_availability"), properties, models))
+    lines = feed.read(store.spark, "weekly_availability")
+    return feed.append_to(store, FORECASTS, forecast_lines(lines, properties, models))

@@ -42,7 +42,7 @@ def rmse(actual: pd.Series, predicted: pd.Series | float) -> float:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, with doubles equal up to rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:

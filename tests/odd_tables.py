@@ -16,7 +16,17 @@ PARK = "FR-00000-01"
 ORDINARY_CODES = [
     f"{country}-{number:05d}-01" for country, count in (("DE", 16), ("FR", 12), ("AT", 5)) for number in range(count)
 ]
-ODD_CODES = ["de-00001-01", "DE-00001-01 ", " DE-00002-01", "DEU-00001-01", "NODASH", "-00001-01", "", "A/B=%-1", "007-1"]
+ODD_CODES = [
+    "de-00001-01",
+    "DE-00001-01 ",
+    " DE-00002-01",
+    "DEU-00001-01",
+    "NODASH",
+    "-00001-01",
+    "",
+    "A/B=%-1",
+    "007-1",
+]
 
 _EPOCH = datetime(2019, 1, 1, tzinfo=timezone.utc)
 _AWKWARD_TEXTS = [
@@ -113,7 +123,9 @@ def _bookings(rng: random.Random) -> list[dict]:
     odd_dates += ["2019-01-05T16:00", "2019-01-051", "２０１９-01-05"]
     rows = []
     for number in range(600):
-        season = rng.choice([date(2018, 7, 30), date(2018, 12, 5), date(2018, 12, 28), date(2019, 7, 30), date(2019, 12, 25)])
+        season = rng.choice(
+            [date(2018, 7, 30), date(2018, 12, 5), date(2018, 12, 28), date(2019, 7, 30), date(2019, 12, 25)]
+        )
         arrival = season + timedelta(rng.randint(0, 20))
         departure = arrival + timedelta(rng.choice([-2, 0, 1, 2, 3, 7, 7, 7, 14, 400 if number % 20 == 0 else 5]))
         rows.append(
@@ -135,21 +147,32 @@ def _bookings(rng: random.Random) -> list[dict]:
 def _availability(rng: random.Random, calendar: list[dict]) -> list[dict]:
     weeks = [(week["year"], week["week"]) for week in calendar] + [(2019, 0), (2019, 65), (2019, -63), (2021, 1)]
     lines = [
-        {"accommodation_code": code, "year": year, "week": week, "availability": rng.choice([1.0] * 9 + [0.5, -0.1, 1.2])}
+        {
+            "accommodation_code": code,
+            "year": year,
+            "week": week,
+            "availability": rng.choice([1.0] * 9 + [0.5, -0.1, 1.2]),
+        }
         for code in ORDINARY_CODES + ODD_CODES[3:]
         for year, week in weeks
         for _ in range(15 if code == PARK else rng.choice([0, 1, 1, 1, 1, 1, 2]))
     ]
     rng.shuffle(lines)
     return [
-        {**line, "line_id": number, "availability": _dirty(rng, line["availability"])} for number, line in enumerate(lines)
+        {**line, "line_id": number, "availability": _dirty(rng, line["availability"])}
+        for number, line in enumerate(lines)
     ]
 
 
 def _blockings(rng: random.Random) -> list[dict]:
     periods = [("1-2-2019", "3-2-2019"), ("15-02-2021", "31-12-9999"), ("01-03-2021", "05-03-2021"), (None, "1-1-2019")]
     periods += [("28-02-2021", "01-03-2021"), ("30-02-2019", "05-03-2019"), ("05-01-2019", "04-01-2019"), ("", "")]
-    periods += [("2019-01-01", "2019-01-05"), ("01-01-2019\n", "05-01-2019"), ("01-01-19", "05-01-19"), ("1-1-2019", None)]
+    periods += [
+        ("2019-01-01", "2019-01-05"),
+        ("01-01-2019\n", "05-01-2019"),
+        ("01-01-19", "05-01-19"),
+        ("1-1-2019", None),
+    ]
     periods += [("20-12-1969", "02-01-1970"), ("29-02-2020", "29-02-2020")]
     for _ in range(80):
         start = date(2018, 12, 1) + timedelta(rng.randint(0, 60))
@@ -181,7 +204,15 @@ def _coastline() -> list[dict]:
 
 
 def _replies(rng: random.Random) -> list[dict]:
-    failures = [None, "", '{"srtm3":12', '{"srtm3":null,"srtm3":5,}', '{"SRTM3":4,}', '{"srtm3":1e3,}', '{"status":"no"}']
+    failures = [
+        None,
+        "",
+        '{"srtm3":12',
+        '{"srtm3":null,"srtm3":5,}',
+        '{"SRTM3":4,}',
+        '{"srtm3":1e3,}',
+        '{"status":"no"}',
+    ]
     rows = []
     for number in range(120):
         height = rng.choice([rng.randint(-5, 900), " +12.5 ", -32768])
@@ -243,7 +274,13 @@ def _runs(rng: random.Random) -> list[dict]:
 
 def _logs(rng: random.Random) -> list[dict]:
     lines = [
-        {"run_id": run, "fold": fold, "log_name": name, "iter": step * stride, "rmse": _dirty(rng, rng.randint(1, 9) / 10)}
+        {
+            "run_id": run,
+            "fold": fold,
+            "log_name": name,
+            "iter": step * stride,
+            "rmse": _dirty(rng, rng.randint(1, 9) / 10),
+        }
         for run, stride in enumerate([1] * 9 + [300] * 3)
         for fold in ([0] if run % 2 else [1, 2, 3])
         for name in ("learn", "test", "TEST")

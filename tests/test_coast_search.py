@@ -42,7 +42,9 @@ SHAPE_OF_VERTEX = np.repeat(range(len(LINES)), [len(line) for line in LINES])
 
 
 def as_properties(spark, spots: np.ndarray):
-    return figures_table(spark, [(row, *spot) for row, spot in enumerate(spots)], "id int, latitude double, longitude double")
+    return figures_table(
+        spark, [(row, *spot) for row, spot in enumerate(spots)], "id int, latitude double, longitude double"
+    )
 
 
 @pytest.fixture
@@ -53,7 +55,9 @@ def shapes(spark):
 
 @pytest.mark.parametrize(("km", "cell_capacity"), [(30, 100_000), (30, 50), (4, 400)])
 def test_the_nearest_vertex_is_exact_at_any_depth(spark, shapes, km, cell_capacity):
-    found = coast_search.nearest_coast(as_properties(spark, SPOTS), coastline_vertices(shapes), km, cell_capacity).collect()
+    found = coast_search.nearest_coast(
+        as_properties(spark, SPOTS), coastline_vertices(shapes), km, cell_capacity
+    ).collect()
     assert sorted(row.id for row in found) == list(range(len(SPOTS)))
     for row in found:
         candidates = VERTICES[in_box(SPOTS[row.id], VERTICES, km)]
@@ -63,7 +67,9 @@ def test_the_nearest_vertex_is_exact_at_any_depth(spark, shapes, km, cell_capaci
 
 @pytest.mark.parametrize("cell_capacity", [100_000, 200])
 def test_counts_in_the_box_are_exact_at_any_depth(spark, shapes, cell_capacity):
-    found = coast_search.count_points_in_range(as_properties(spark, SPOTS), shapes, cell_capacity=cell_capacity).collect()
+    found = coast_search.count_points_in_range(
+        as_properties(spark, SPOTS), shapes, cell_capacity=cell_capacity
+    ).collect()
     assert len(found) == len(SPOTS)
     for row in found:
         inside = in_box(SPOTS[row.id], VERTICES, 30)

@@ -10,7 +10,9 @@ from staycast.sources.figures import figures_table
 
 
 def evaluate(spark, expression, values, kind="string"):
-    return [row[0] for row in figures_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0] for row in figures_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def test_iso_date_reads_only_real_padded_days(spark):

@@ -64,7 +64,9 @@ def test_streamed_current_bookings(odd_inputs, store, run_with_a_crash):
         "is_latest": F.col("recorded_at") == F.max("recorded_at").over(booking),
     }
     current = bookings.current_bookings(store).read()
-    assert_same_rows(current, odd_inputs["bookings"].distinct().withColumns(history).where("is_latest").select(*current.columns))
+    assert_same_rows(
+        current, odd_inputs["bookings"].distinct().withColumns(history).where("is_latest").select(*current.columns)
+    )
 
 
 def test_streamed_alerts_cover_the_weeks_booked_while_closed(odd_inputs, store, run_with_a_crash):

@@ -82,7 +82,9 @@ def test_a_hot_property_is_split_between_tasks_in_both_joins(spark, odd_inputs,
     code = F.concat(F.lit("FR-"), number).alias(CODE)
     week = F.lit(2019).alias("year"), (number * 0).cast("int").alias("week")
     lines = spark.range(90_000).select(
-        number.alias("line_id"), F.when(number % 3 == 0, "FR-0").otherwise(code).alias(CODE), *week, F.rand(1).alias("availability")
+        number.alias("line_id"), F.when(number % 3 == 0, "FR-0").otherwise(code).alias(CODE), *week, F.rand(1).alias(
+            "availability"
+        )
     )
     weekly = spark.range(1000).select(code, *week, *[number.alias(name) for name in panel_operators.FIGURES])
     properties = spark.range(1000).select(code, F.lit("FR").alias("country"), number.alias("price"))

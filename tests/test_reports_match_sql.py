@@ -17,9 +17,22 @@ from staycast.plans import (
 )
 from tests.compare import assert_same_rows, run_sql
 
-_MODULES = (annual_sql, baseline_sql, blockings_sql, bookings_sql, geography_sql, market_sql, panel_sql, properties_sql, runs_sql)
+_MODULES = (
+    annual_sql,
+    baseline_sql,
+    blockings_sql,
+    bookings_sql,
+    geography_sql,
+    market_sql,
+    panel_sql,
+    properties_sql,
+    runs_sql,
+)
 
-SQL = {name: getattr(module, name.upper()) for name in cli.reports() for module in _MODULES if hasattr(module, name.upper())}
+SQL = {
+    name: getattr(module, name.upper())
+    for name in cli.reports() for module in _MODULES if hasattr(module, name.upper())
+}
 SQL["weekly_panel_build"] = panel_sql.WEEKLY_PANEL
 
 

@@ -62,7 +62,10 @@ def test_the_holdout_is_each_group_s_tail(spark, size):
     group = F.when(F.col("id") < 4, "tiny").when(F.col("id") < 103, None).otherwise("large")
     rows = spark.range(10_000).select("id", group.alias("group"))
     held_out = splits.tail_holdout(rows, size, ["id"], ["group"]).where("holdout")
-    assert [number for number, in tuples(held_out.select("id"))] == [*range(103 - 19, 103), *range(10_000 - size, 10_000)]
+    assert [number for number, in tuples(held_out.select("id"))] == [
+        *range(103 - 19, 103),
+        *range(10_000 - size, 10_000),
+    ]
 
 
 def test_splits_do_not_depend_on_row_order(spark):
@@ -97,7 +100,9 @@ def test_a_split_by_year_shares_properties(spark, odd_dir):
                count(DISTINCT accommodation_code) FILTER (year = 2019) AS test_properties,
                train_properties + test_properties - properties AS shared_properties
         FROM ({panel_sql.MODELLING_ROWS}) GROUP BY 1"""
-    assert_same_rows(panel.split_leakage_audit(spark, odd_dir).where("split_name = 'by_year'"), run_sql(odd_dir, expected))
+    assert_same_rows(
+        panel.split_leakage_audit(spark, odd_dir).where("split_name = 'by_year'"), run_sql(odd_dir, expected)
+    )
 
 
 def test_a_fifth_of_the_training_rows_validate(spark, medium_dir):
@@ -116,4 +121,5 @@ def test_annual_folds_are_equal_with_the_first_ones_larger(spark, request, table
     for _, country in folds.groupby("country"):
         size, larger = divmod(len(country), 10)
         assert set(country["n_properties"]) == {len(country)}
-        assert [(country["fold"] == fold).sum() for fold in range(1, 11)] == [size + 1] * larger + [size] * (10 - larger)
+        sizes = [(country["fold"] == fold).sum() for fold in range(1, 11)]
+        assert sizes == [size + 1] * larger + [size] * (10 - larger)

@@ -29,7 +29,9 @@ def test_every_table_survives_a_round_trip_through_csv(spark, odd_inputs, tmp_pa
 def test_files_with_different_headers_make_one_table(store, tmp_path):
     folder = tmp_path / "export [1]"
     (folder / "older").mkdir(parents=True)
-    (folder / "older" / "a b%.csv").write_text("line_id,accommodation_code,year,week,availablity_fin\r\n1,DE-1,2018,5.0,0.5\r\n")
+    (folder / "older" / "a b%.csv").write_text(
+        "line_id,accommodation_code,year,week,availablity_fin\r\n1,DE-1,2018,5.0,0.5\r\n"
+    )
     newer = "\N{BYTE ORDER MARK}week,extra,ACCOMMODATION_CODE,availability,year,line_id\n6,x,,NaN,2019,9007199254740993\n"
     (folder / "newer.csv.gz").write_bytes(gzip.compress(newer.encode()))
     (folder / "empty.csv").touch()
@@ -41,7 +43,10 @@ def test_files_with_different_headers_make_one_table(store, tmp_path):
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [("year,week", "lacks the columns week_start"), ("year,week,WK_START,week_start", "several columns for week_start")],
+    [
+        ("year,week", "lacks the columns week_start"),
+        ("year,week,WK_START,week_start", "several columns for week_start"),
+    ],
 )
 def test_an_unfit_header_is_refused(spark, tmp_path, header, complaint):
     (tmp_path / "good.csv").write_text("year,week,WK_START\n2019,1,2019-01-01\n")
@@ -92,7 +97,9 @@ def per_country(spark, version: int, *countries: str | None):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_any_country_name_survives_as_a_folder(spark, tmp_path, file_format):
-    rows = per_country(spark, 1, "DE", "de", " DE", "", None, "007", "a/b=c%20", "x*[?]{}", "..", "ÖS", "海", "__EMPTY__")
+    rows = per_country(
+        spark, 1, "DE", "de", " DE", "", None, "007", "a/b=c%20", "x*[?]{}", "..", "ÖS", "海", "__EMPTY__"
+    )
     assert_same_rows(Store(spark, str(tmp_path), file_format).write_countries("table", rows), rows)
 
 

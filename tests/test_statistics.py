@@ -18,7 +18,9 @@ PERCENTS = (0, 1, 15, 50, 85, 99, 100)
 def values(spark):
     """A continuous group, one of few values, one with a dominant value, a null group and a single row."""
     number, draw = F.col("id"), uniform(1, "id")
-    group = F.when(number == 0, "single").otherwise(F.get(F.lit(["spread", "few", "dominant"]), (number % 4).cast("int")))
+    group = F.when(number == 0, "single").otherwise(
+        F.get(F.lit(["spread", "few", "dominant"]), (number % 4).cast("int"))
+    )
     value = (
         F.when(number % 101 == 1, None)
         .when(group == "few", F.floor(draw * 4))
@@ -55,7 +57,9 @@ def test_row_numbers_equal_those_of_one_sort(values):
 
 
 def test_a_running_minimum_carries_over_between_parts(values):
-    scanned = ordering.running_min(values.dropna(), "least", F.col("value"), ["group"], ["id"], F.floor(F.col("id") / 300))
+    scanned = ordering.running_min(
+        values.dropna(), "least", F.col("value"), ["group"], ["id"], F.floor(F.col("id") / 300)
+    )
     local = scanned.toPandas().sort_values("id")
     assert local["least"].equals(local.groupby("group")["value"].cummin())
 
@@ -67,7 +71,9 @@ def test_clipping_bounds_of_a_worked_example(spark):
     others = figures_table(spark, [(-50.0,), (5.0,), (31.0,), (None,)], "x double")
     clipped = outliers.clip_outliers(others, bounds, "x", "x", [])
     assert [x for x, in tuples(clipped)] == pytest.approx([None, -21.95, 5, 30.7])
-    assert tuples(outliers.outlier_report(others, bounds, "x", []).select("n_values", "n_below", "n_above")) == [(3, 1, 1)]
+    assert tuples(
+        outliers.outlier_report(others, bounds, "x", []).select("n_values", "n_below", "n_above")
+    ) == [(3, 1, 1)]
 
 
 def test_the_last_bin_is_closed_and_a_constant_fills_the_first(spark):
@@ -81,7 +87,9 @@ def test_the_last_bin_is_closed_and_a_constant_fills_the_first(spark):
 
 
 def test_a_constant_has_no_correlation_even_if_its_mean_is_inexact(spark):
-    rows = spark.range(1000, numPartitions=7).select("id", F.lit(0.1).alias("constant"), (-F.col("id")).alias("falling"))
+    rows = spark.range(1000, numPartitions=7).select(
+        "id", F.lit(0.1).alias("constant"), (-F.col("id")).alias("falling")
+    )
     found = {(a, b): value for a, b, _, value in profile.correlation_matrix(rows, rows.columns, []).collect()}
     assert len(found) == 9
     assert found["id", "constant"] is None and found["constant", "constant"] is None
@@ -115,8 +123,15 @@ def test_property_totals_merge_years(spark):
 
 def test_top_features_keep_their_folds_and_break_ties_by_name(spark):
     shares = [("b", 1, 0.5), ("b", 2, 0.25), ("a", 1, 0.25), ("a", 2, 0.5), ("c", 1, 0.25), ("c", 2, 0.25)]
-    top = evaluation.top_features(figures_table(spark, shares, "feature string, fold int, importance double"), [], top=2)
-    assert tuples(top.select("feature", "fold", "importance_rank")) == [("a", 1, 1), ("a", 2, 1), ("b", 1, 2), ("b", 2, 2)]
+    top = evaluation.top_features(
+        figures_table(spark, shares, "feature string, fold int, importance double"), [], top=2
+    )
+    assert tuples(top.select("feature", "fold", "importance_rank")) == [
+        ("a", 1, 1),
+        ("a", 2, 1),
+        ("b", 1, 2),
+        ("b", 2, 2),
+    ]
 
 
 @pytest.mark.parametrize(("minimize", "best"), [(True, 1), (False, 2)])
@@ -126,9 +141,8 @@ def test_the_best_iteration_is_the_earliest_of_equals(spark, minimize, best):
 
 
 def assert_near_position(ordered: np.ndarray, value: float, share: float) -> None:
-    first, last = np.searchsorted(ordered, value * (1 - 1e-12 * np.sign(value))), np.searchsorted(
-        ordered, value * (1 + 1e-12 * np.sign(value)), side="right"
-    )
+    first = np.searchsorted(ordered, value - abs(value) * 1e-12)
+    last = np.searchsorted(ordered, value + abs(value) * 1e-12, side="right")
     assert first < last, "the quantile must be one of the values"
     tolerance = 0.001 * len(ordered) + 1
     assert first + 1 - tolerance <= share * len(ordered) <= last + tolerance

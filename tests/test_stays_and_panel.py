@@ -29,7 +29,10 @@ def calendar(spark, *starts):
 def test_a_stay_is_shared_between_its_weeks(spark):
     weeks = calendar(spark, date(2018, 12, 31), date(2019, 1, 7))
     weekly = stays.weekly_performance(bookings(spark, ("2019-01-04", "2019-01-09", 500.0)), weeks)
-    assert tuples(weekly.select("week", "revenue", "days_booked", "occupancy")) == [(1, 300, 3, 3 / 7), (2, 200, 2, 2 / 7)]
+    assert tuples(weekly.select("week", "revenue", "days_booked", "occupancy")) == [
+        (1, 300, 3, 3 / 7),
+        (2, 200, 2, 2 / 7),
+    ]
 
 
 def test_nights_count_in_every_week_that_holds_them_and_in_none_outside(spark):
@@ -57,7 +60,9 @@ def test_all_confirmed_value_is_accounted_for(odd_inputs):
 
 
 def test_a_booked_week_without_a_line_counts_as_closed(spark, odd_inputs):
-    weekly = stays.weekly_performance(bookings(spark, ("2019-01-01", "2019-01-02", 9.0)), calendar(spark, date(2019, 1, 1)))
+    weekly = stays.weekly_performance(
+        bookings(spark, ("2019-01-01", "2019-01-02", 9.0)), calendar(spark, date(2019, 1, 1))
+    )
     lines = figures_table(spark, [(1, CODE, 2019, 65, 1.0)], SCHEMAS["weekly_availability"])
     flagged = quality.flag_corrupt(panel.weekly_panel(weekly, lines, odd_inputs["accommodations"]))
     assert tuples(flagged.select("week", "line_id", "availability", "revenue", "reasons")) == [
@@ -96,13 +101,22 @@ def test_clean_and_corrupt_rows_make_up_the_panel(odd_inputs):
 
 def test_a_panel_of_some_countries_is_their_part_of_the_whole(odd_inputs):
     countries = ["DE", ""]
-    assert_same_rows(weekly_panel(odd_inputs, countries), weekly_panel(odd_inputs).where(F.col("country").isin(countries)))
+    assert_same_rows(
+        weekly_panel(odd_inputs, countries), weekly_panel(odd_inputs).where(F.col("country").isin(countries))
+    )
 
 
 def test_blocked_days_are_cut_at_the_horizon_and_overlaps_count_twice(spark):
-    periods = [("25-02-2020", "2-3-2020"), ("01-03-2020", "01-03-2020"), ("27-02-2021", "31-12-9999"), ("01-03-2021", "09-03-2021")]
+    periods = [
+        ("25-02-2020", "2-3-2020"),
+        ("01-03-2020", "01-03-2020"),
+        ("27-02-2021", "31-12-9999"),
+        ("01-03-2021", "09-03-2021"),
+    ]
     rows = figures_table(spark, [(CODE, "owner", *period) for period in periods], SCHEMAS["blockings"])
-    months = {row.month_name: row.blocked_days for row in blockings.blocked_days_by_month(rows, date(2020, 3, 1)).collect()}
+    months = {
+        row.month_name: row.blocked_days for row in blockings.blocked_days_by_month(rows, date(2020, 3, 1)).collect()
+    }
     assert months == {**dict.fromkeys(blockings.MONTH_NAMES, 0), "Feb": 5 + 2, "Mar": 2 + 1 + 1}
 
 
@@ -111,4 +125,6 @@ def test_every_position_in_a_day_mask_is_found(spark):
     one_night_each = bookings(spark, *[(f"{first}", f"{second}", 1.0) for first, second in zip(days, days[1:])])
     always = figures_table(spark, [(CODE, "owner", "1-1-2018", "1-1-2020")], SCHEMAS["blockings"])
     clashes = blockings.stays_on_blocked_days(one_night_each, always, date(2020, 3, 1))
-    assert tuples(clashes.select("first_blocked", "last_blocked", "blocked_nights")) == [(day, day, 1) for day in days[:-1]]
+    assert tuples(clashes.select("first_blocked", "last_blocked", "blocked_nights")) == [
+        (day, day, 1) for day in days[:-1]
+    ]

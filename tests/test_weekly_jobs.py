@@ -31,7 +31,9 @@ def test_training_and_scoring_from_end_to_end(spark, medium_dir, store):
 
     logged = outcomes.query(f"country == 'DE' and target == 'revenue' and trees == {params.trees}").iloc[0]
     train, test = (store.read_countries(side, ["DE"]).toPandas() for side in (panel.TRAIN, panel.TEST))
-    assert sorted([*train["line_id"], *test["line_id"]]) == line_ids(medium_dir, panel_sql.MODELLING_ROWS, "country = 'DE'")
+    assert sorted([*train["line_id"], *test["line_id"]]) == line_ids(
+        medium_dir, panel_sql.MODELLING_ROWS, "country = 'DE'"
+    )
     assert (logged.train_rows, logged.test_rows) == (len(train), len(test))
     assert logged.baseline_rmse == pytest.approx(rmse(test["revenue"], train["revenue"].mean()))
 
@@ -79,7 +81,9 @@ def test_the_booked_weeks_study_learns_nothing_from_its_test_side(spark, medium_
 
 def test_models_carry_over_to_other_countries(spark, medium_dir, store):
     scored = weekly_studies.study_transfer(Inputs(spark, medium_dir), store, "DE", QUICK_PER_TARGET).toPandas()
-    assert sorted(scored["line_id"]) == line_ids(medium_dir, panel_sql.CLEANED_PANEL, "country <> 'DE' AND revenue >= 0")
+    assert sorted(scored["line_id"]) == line_ids(
+        medium_dir, panel_sql.CLEANED_PANEL, "country <> 'DE' AND revenue >= 0"
+    )
     booked = scored[scored["revenue"] > 0]
     assert rank_correlation(booked["predicted_revenue"], booked["revenue"]) > 0.4
     assert set(scored[scored["revenue"] == 0]["rel_error"]) == {-1}
@@ -158,6 +162,10 @@ def test_a_restart_builds_only_missing_and_half_written_countries(odd_inputs, od
 
 def test_a_country_with_only_test_rows_gets_no_model_but_is_logged(odd_inputs, store):
     only_test = odd_inputs["weekly_availability"].where((splits.side_of() == "test") & F.col(CODE).startswith("DE"))
-    outcomes = training.train_countries(odd_inputs.using(weekly_availability=only_test), store, grid=training.QUICK_GRID)
+    outcomes = training.train_countries(
+        odd_inputs.using(weekly_availability=only_test), store, grid=training.QUICK_GRID
+    )
     assert outcomes.count() == 6
-    assert outcomes.where("train_rows > 0 OR test_rows = 0 OR test_rmse IS NOT NULL OR baseline_rmse IS NOT NULL").isEmpty()
+    assert outcomes.where(
+        "train_rows > 0 OR test_rows = 0 OR test_rmse IS NOT NULL OR baseline_rmse IS NOT NULL"
+    ).isEmpty()
