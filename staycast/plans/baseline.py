@@ -1,4 +1,4 @@
-"""The seasonal yardstick for weekly models, and the error reports that every forecast is judged by."""
+"""The seasonal yardstick for weekly models, and the error reports that apply to any forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

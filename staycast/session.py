@@ -11,6 +11,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the availability lines a sort whenever every partition of the other side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Let a small cached batch have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams never drop a late row, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

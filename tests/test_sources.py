@@ -32,7 +32,8 @@ def test_files_with_different_headers_make_one_table(store, tmp_path):
     (folder / "older" / "a b%.csv").write_text(
         "line_id,accommodation_code,year,week,availablity_fin\r\n1,DE-1,2018,5.0,0.5\r\n"
     )
-    newer = "\N{BYTE ORDER MARK}week,extra,ACCOMMODATION_CODE,availability,year,line_id\n6,x,,NaN,2019,9007199254740993\n"
+    newer = "\N{BYTE ORDER MARK}week,extra,ACCOMMODATION_CODE,availability,year,line_id\n"
+    newer += "6,x,,NaN,2019,9007199254740993\n"
     (folder / "newer.csv.gz").write_bytes(gzip.compress(newer.encode()))
     (folder / "empty.csv").touch()
     assert tuples(ingest.ingest_availability(f"{tmp_path}/export*", store)) == [
