@@ -78,6 +78,7 @@ def reports() -> dict[str, Report]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     args = _parser().parse_args(argv)
     if args.run is _list_reports:
         _list_reports()

@@ -41,6 +41,7 @@ def is_on_earth(latitude: Column, longitude: Column) -> Column:
 
 
 def has_search_box(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are present and the point is clear of the poles."""
     return latitude.between(-MAX_BOX_LATITUDE, MAX_BOX_LATITUDE) & longitude.isNotNull()
 
 

@@ -36,6 +36,8 @@ class BoostParams:
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """A fitted ensemble with all that is needed to apply it to new rows."""
+
     ensemble: GBTRegressionModel | GBTClassificationModel
     encoding: Encoding
     target: str

@@ -21,6 +21,8 @@ VECTOR = "_features"
 
 @dataclass(frozen=True)
 class FeatureSet:
+    """The columns that a model learns from, and which of them are categories and not quantities."""
+
     names: tuple[str, ...]
     categorical: tuple[str, ...] = ()
 

@@ -23,6 +23,8 @@ class ModelNotFound(LookupError):
 
 
 class ModelRegistry:
+    """MLlib model folders under one root, each with a card of its encoding and parameters."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -48,6 +50,7 @@ class ModelRegistry:
         self._files.write_line(f"{path}/{_CARD}", json.dumps(card))
 
     def load(self, country: str, target: str, params: BoostParams) -> BoostedModel:
+        """Raises ``ModelNotFound`` unless the model was stored completely."""
         path = self.path(country, target, params)
         if not self.has(country, target, params):
             raise ModelNotFound(f"no model is stored at {path}")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_jobs
-from staycast.models.features import VECTOR, Encoding, FeatureSet, fit_encodings
+from staycast.models.features import VECTOR, Encoding, FeatureSet, feature_vector, fit_encodings
 from staycast.sources.scratch import enable_checkpoints
 
 # Every level of every tree is one task per partition, so partitions should be neither tiny nor huge.
-_MIN_PARTITION_ROWS = 100_000
+_MIN_PARTITION_ROWS = 50_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -90,12 +90,13 @@ def training_sets(
     for group, fold, validation, count in tallies:
         counts[group][fold, validation] = count
     sizes = {group: sum(of_group.values()) for group, of_group in counts.items()}
+    vector = feature_vector({group: encodings[group] for group in sizes}, F.col(by)) if sizes else None
     sets = {}
     try:
         for group in sorted(sizes, key=sizes.get, reverse=True):
             partitions = _partitions_for(sizes[group], spark.sparkContext.defaultParallelism)
             ordered = rows.where(F.col(by) == group).repartition(partitions, row_key).sortWithinPartitions(row_key)
-            encoded = encodings[group].apply(ordered).select(VECTOR, *targets, *defaults)
+            encoded = ordered.select(vector.alias(VECTOR), *targets, *defaults)
             sets[group] = TrainingSet(encoded.persist(), encodings[group], counts[group])
         yield sets
     finally:

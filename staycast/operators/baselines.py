@@ -38,10 +38,12 @@ def seasonal_index(weeks: DataFrame, iterations: int = 10) -> DataFrame:
     A plain weekly mean moves with the mix of properties that happen to be open; the index does not.
     Levels and indexes are fitted in turn, and each country's indexes are scaled to average 1.
     """
-    patterns = materialize(_opening_patterns(weeks))
     by_week = materialize(
-        weeks.groupBy("country", "week").agg(F.count("*").alias("n_rows"), F.sum("occupancy").alias("occupancy"))
+        weeks.groupBy("country", "week")
+        .agg(F.count("*").alias("n_rows"), F.sum("occupancy").alias("occupancy"))
+        .withColumn("slot", F.row_number().over(Window.partitionBy("country").orderBy("week")) - 1)
     )
+    patterns = materialize(_opening_patterns(weeks, by_week))
     indexes = by_week.withColumn("index", F.lit(1.0))
     for _ in range(iterations):
         indexes = _next_indexes(patterns, by_week, indexes)
@@ -54,41 +56,32 @@ def seasonal_index(weeks: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
-def _opening_patterns(weeks: DataFrame) -> DataFrame:
-    """The summed occupancy per country and pattern of ``open_weeks``: week numbers with row counts.
-
-    A pattern has one entry per week number. Properties that share one have the same divisor in every
-    iteration, so their levels can be fitted as one sum.
-    """
+def _opening_patterns(weeks: DataFrame, by_week: DataFrame) -> DataFrame:
+    """Per property: its summed occupancy, and ``open_weeks`` with one row count per week number."""
     return (
-        weeks.groupBy("country", CODE, "week")
+        weeks.join(by_week.select("country", "week", "slot"), ["country", "week"])
+        .groupBy("country", CODE, "slot")
         .agg(F.count("*").alias("n_rows"), F.sum("occupancy").alias("occupancy"))
         .groupBy("country", CODE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("week", "n_rows"))).alias("open_weeks"),
-            F.sum("occupancy").alias("occupancy"),
-        )
-        .groupBy("country", "open_weeks")
-        .agg(F.sum("occupancy").alias("occupancy"))
+        .agg(F.collect_list(F.struct("slot", "n_rows")).alias("open_weeks"), F.sum("occupancy").alias("occupancy"))
+        .drop(CODE)
     )
 
 
 def _next_indexes(patterns: DataFrame, by_week: DataFrame, indexes: DataFrame) -> DataFrame:
-    """One iteration, in one scan of the patterns: levels are computed within a row and never stored."""
-    index_by_week = F.map_from_entries(F.collect_list(F.struct("week", "index")))
-    curves = indexes.groupBy("country").agg(index_by_week.alias("curve"))
-    summed_indexes = F.aggregate(
-        "open_weeks", F.lit(0.0), lambda total, entry: total + entry.n_rows * F.col("curve")[entry.week]
-    )
+    """One iteration, in one scan of the patterns: levels are computed within a row and never shuffled."""
+    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "index")))
+    curves = indexes.groupBy("country").agg(in_slot_order["index"].alias("curve"))
+    summed_indexes = F.expr("aggregate(open_weeks, 0D, (total, week) -> total + week.n_rows * curve[week.slot])")
     summed_levels = (
         attach(patterns, curves, ["country"])
-        .withColumn("level", or_zero(F.try_divide("occupancy", summed_indexes)))
+        .select("country", "open_weeks", or_zero(F.try_divide("occupancy", summed_indexes)).alias("level"))
         .select("country", "level", F.inline("open_weeks"))
-        .select("country", "week", (F.col("n_rows") * F.col("level")).alias("levels"))
+        .selectExpr("country", "slot", "n_rows * level AS levels")
     )
     return (
         summed_levels.unionByName(by_week, allowMissingColumns=True)
-        .groupBy("country", "week")
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "occupancy", "levels")])
+        .groupBy("country", "slot")
+        .agg(*[F.max(name).alias(name) for name in ("week", "n_rows", "occupancy")], F.sum("levels").alias("levels"))
         .withColumn("index", or_zero(F.try_divide("occupancy", "levels")))
     )

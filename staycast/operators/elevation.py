@@ -8,6 +8,7 @@ from staycast.functions.geo import is_on_earth
 from staycast.functions.numbers import or_zero
 from staycast.functions.replies import reported_height
 from staycast.operators.rows import attach
+from staycast.sources.scratch import materialize
 
 # The height model has a cell every three seconds of arc.
 CELLS_PER_DEGREE = 1200
@@ -19,6 +20,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
 
 def usable_replies(responses: DataFrame) -> DataFrame:
+    """The replies that hold a height, with that as ``elevation``."""
     return parse_replies(responses).where(F.col("elevation").isNotNull())
 
 
@@ -57,6 +59,6 @@ def grid_elevation(properties: DataFrame, grid: DataFrame, cells_per_degree: int
     }
     placed = properties.withColumns(cell)
     # The grid is far larger than the cells in use, so it is narrowed down before its copies are merged.
-    used_cells = grid.join(placed.select(*cell).distinct(), list(cell), "left_semi")
+    used_cells = grid.join(materialize(placed.select(*cell).distinct()), list(cell), "left_semi")
     heights = used_cells.groupBy(*cell).agg(F.lit(True).alias("in_grid"), F.max("elevation").alias("elevation"))
     return attach(placed, heights, list(cell)).withColumn("in_grid", F.col("in_grid").isNotNull())

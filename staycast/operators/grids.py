@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.geo import Box
+from staycast.operators.rows import spread
 from staycast.sources.scratch import materialize
 
 SPOT = ["latitude", "longitude"]
@@ -45,12 +46,7 @@ def as_vertices(points: DataFrame) -> DataFrame:
 
 
 def distinct_spots(properties: DataFrame) -> DataFrame:
-    """The spots, spread evenly over the cluster.
-
-    They are tiny rows with much work each. Left to itself, Spark would merge their partitions by size.
-    """
-    partitions = max(properties.sparkSession.sparkContext.defaultParallelism, len(properties.inputFiles()))
-    return properties.select(*SPOT).distinct().repartition(partitions, F.xxhash64(*SPOT))
+    return spread(properties.select(*SPOT).distinct(), F.xxhash64(*SPOT))
 
 
 def covering_cells(spots: DataFrame, box: Box, scale: float) -> DataFrame:

@@ -33,6 +33,7 @@ def breaks(rule: str) -> Column:
 
 
 def is_clean(rules: Sequence[str] = ALL_RULES) -> Column:
+    """Whether a panel row breaks none of the rules."""
     return reduce(and_, (~breaks(rule) for rule in rules))
 
 
@@ -53,6 +54,7 @@ def corrupt_rows(panel: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFram
 
 
 def clean_rows(panel: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
+    """The panel without its corrupt rows. Rows are tested one by one, and closed empty weeks stay."""
     return panel.where(is_clean(rules))
 
 

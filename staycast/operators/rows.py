@@ -78,6 +78,15 @@ def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.join(stored, same_group, "left").drop(*[stored[name] for name in by])
 
 
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Partition by a unique key over at least all cores, ahead of a step that does much work per row.
+
+    Left to itself, Spark would merge the partitions of such small rows by their size.
+    """
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return rows.repartition(partitions, key)
+
+
 def stack_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str], label: str) -> DataFrame:
     """One row per non-null value of the numeric columns: ``by``, its column's name and ``value``."""
     numbers = rows.select(*by, *[F.col(name).cast("double").alias(name) for name in columns])

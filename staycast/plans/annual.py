@@ -54,7 +54,12 @@ def training_table(inputs: Inputs, countries: Collection[str] | None = None) ->
     properties = inputs["accommodations"]
     if countries is not None:
         properties = properties.where(F.col("country").isin(list(countries)))
-    located = fill_sentinels(with_geography(cohort(properties), inputs), {"distance_from_coast": INLAND_DISTANCE})
+    members, geography = run_jobs(
+        inputs.spark,
+        lambda: cohort(properties),
+        lambda: materialize(with_geography(on_offer(properties).select(CODE, "latitude", "longitude"), inputs)),
+    )
+    located = fill_sentinels(members.join(geography, CODE), {"distance_from_coast": INLAND_DISTANCE})
     return materialize(located.select("country", CODE, *ANNUAL.names, "target", "holdout"))
 
 

@@ -7,7 +7,6 @@ from staycast.functions.codes import country_of
 from staycast.functions.numbers import or_zero
 from staycast.operators import stays
 from staycast.operators.panel import FIGURES, ROW_KEY
-from staycast.operators.rows import conform
 from staycast.sources.inputs import Inputs
 from staycast.sources.merged import MergedTable
 from staycast.sources.store import Store
@@ -24,7 +23,7 @@ def quarter_section() -> Column:
 
 def current_weeks(store: Store) -> MergedTable:
     """One row per property-week: its bookings added up, and its availability line with the highest id."""
-    return MergedTable(store.spark, store.path(CURRENT_WEEKS), quarter_section(), _combine)
+    return MergedTable(store.spark, store.path(CURRENT_WEEKS), stays.WEEK_KEY, quarter_section(), _combine)
 
 
 def apply_delivery(delivery: Inputs, store: Store, name: str) -> bool:
@@ -35,8 +34,7 @@ def apply_delivery(delivery: Inputs, store: Store, name: str) -> bool:
     booked = stays.stay_weeks(delivery["bookings"], delivery["week_calendar"])
     booked = booked.select("country", *stays.WEEK_KEY, "revenue", "days_booked")
     listed = delivery["weekly_availability"].withColumns({"country": country_of(), "days_booked": F.lit(0)})
-    changes = conform(booked.unionByName(listed, allowMissingColumns=True), casts={"days_booked": "long"})
-    return current_weeks(store).merge(name, changes)
+    return current_weeks(store).merge(name, booked.unionByName(listed, allowMissingColumns=True))
 
 
 def _combine(rows: DataFrame) -> DataFrame:

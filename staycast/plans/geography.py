@@ -50,11 +50,13 @@ _MODEL_COLUMNS = (
 
 
 def with_elevation(properties: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add ``elevation`` from the stored service replies."""
     replies = elevation.usable_replies(inputs["elevation_responses"])
     return elevation.attach_elevation(properties, replies).drop("request_id")
 
 
 def with_coast(properties: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the coast columns from the coastline text."""
     return coast_search.nearest_coast(properties, coastline.coastline_vertices(inputs["coastline_shapes"]))
 
 
@@ -64,6 +66,7 @@ def with_geography(properties: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def store_coast_points(inputs: Inputs, store: Store) -> DataFrame:
+    """Store one row per vertex of the world's coastline."""
     return store.write(COAST_POINTS, coastline.coastline_vertices(inputs["coastline_shapes"]))
 
 

@@ -97,6 +97,7 @@ def build_missing_panels(inputs: Inputs, store: Store, countries: Countries = No
 
 
 def store_corrupt_rows(rows: DataFrame, store: Store, countries: Countries = None) -> DataFrame:
+    """Store a panel's corrupt rows with all their columns, once per ``reason``."""
     return store.write_countries(CORRUPT_ROWS, quality.corrupt_rows(rows), countries)
 
 

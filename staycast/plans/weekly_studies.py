@@ -37,7 +37,7 @@ BOOKED_WEEKS_PARAMS = dict.fromkeys(TARGETS, BoostParams(trees=2000, depth=10, s
 CLASSIFIER_PARAMS = BoostParams(trees=1000, depth=6, seed=42)
 
 # Small models, for a result within an interactive session.
-QUICK_PARAMS = BoostParams(trees=8, depth=5, rate=0.5, min_leaf_rows=40, seed=42)
+QUICK_PARAMS = BoostParams(trees=6, depth=4, rate=0.5, min_leaf_rows=40, seed=42)
 QUICK_PER_TARGET = dict.fromkeys(TARGETS, QUICK_PARAMS)
 
 _OUTCOME = ("availability", *TARGETS, *map(prediction_of, TARGETS))

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class Files:
+    """File operations through Hadoop's file systems, with the session's configuration."""
+
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +18,24 @@ _CONTENTS = "_contents.json"
 class MergedTable:
     """A table into which each named delivery is merged completely or not at all, and at most once.
 
-    ``combine`` reduces stored rows and changes, which have the same columns, to one row per key.
-    ``section`` is a whole number that follows from the key and has a modest range. A merge reads only
-    the sections that its changes touch and writes them to a new folder. They become current when an
-    empty commit file appears, so nothing that a reader may be using is ever changed or removed.
-    There must be only one writer at a time.
+    ``combine`` reduces changes to one row per ``key``, which is never null, and must accept its own
+    output as further changes. ``section`` is a whole number that follows from the key and has a
+    modest range. A merge reads only the sections that its changes touch and writes them to a new folder.
+    They become current when an empty commit file appears, so nothing that a reader may be using is ever
+    changed or removed. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, section: Column, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        section: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.spark = spark
         self.path = path
+        self._key = list(key)
         self._section = section
         self._combine = combine
         self._files = Files(spark)
@@ -37,6 +45,7 @@ class MergedTable:
         return [delivery for _, delivery in self._commits()]
 
     def read(self) -> DataFrame:
+        """The rows as of the latest merged delivery."""
         contents = self._contents()
         if contents is None:
             raise FileNotFoundError(f"nothing has been merged into {self.path}")
@@ -49,17 +58,15 @@ class MergedTable:
             return False
         sections = self._contents()["sections"] if earlier else {}
         version = f"{len(earlier):010d}-{uuid.uuid4().hex[:8]}"
-        changes.persist()
+        changes = self._combine(changes).persist()
         try:
             touched = [f"section={row[0]}" for row in changes.select(self._section).distinct().collect()]
-            stored = self._read([sections[name] for name in touched if name in sections], changes.schema)
-            merged = self._combine(stored.unionByName(changes))
-            by_section = merged.withColumn("section", self._section).hint("rebalance", "section")
-            by_section.write.partitionBy("section").parquet(f"{self.path}/{version}")
+            merged = self._apply(changes, [sections[name] for name in touched if name in sections])
+            merged.write.partitionBy("section").parquet(f"{self.path}/{version}")
         finally:
             changes.unpersist()
         sections.update({name: f"{version}/{name}" for name in touched})
-        contents = {"schema": merged.schema.jsonValue(), "sections": sections}
+        contents = {"schema": changes.schema.jsonValue(), "sections": sections}
         self._files.write_line(f"{self.path}/{version}/{_CONTENTS}", json.dumps(contents))
         self._files.write_line(f"{self.path}/{_COMMITS}/{version}+{quote(delivery, safe='')}")
         return True
@@ -75,6 +82,23 @@ class MergedTable:
         ]
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
+    def _apply(self, changes: DataFrame, folders: list[str]) -> DataFrame:
+        """The new rows of the touched sections.
+
+        The cached changes have a known size. If their keys are few enough to be broadcast, the stored
+        rows that they don't concern are copied without a shuffle.
+        """
+        if not folders:
+            return self._by_section(changes)
+        stored, keys = self._read(folders, changes.schema), changes.select(*self._key)
+        updated = self._combine(stored.join(keys, self._key, "left_semi").unionByName(changes))
+        unchanged = stored.join(keys, self._key, "left_anti").withColumn("section", self._section)
+        return self._by_section(updated).unionByName(unchanged)
+
+    def _by_section(self, rows: DataFrame) -> DataFrame:
+        """Gather each section into few files. A large one is split between tasks."""
+        return rows.withColumn("section", self._section).hint("rebalance", "section")
+
     def _commits(self) -> list[tuple[str, str]]:
         names = (name.split("+", 1) for name in self._files.names_in(f"{self.path}/{_COMMITS}"))
         return [(version, unquote(delivery)) for version, delivery in names]

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from staycast.sources.scratch import scratch_path
 
 _SCHEMA_FILE = "_schema.json"
 
+# Holds an empty file for each table that the store has created.
+_OWN_TABLES = "_tables"
+
 # Put into a country's folder once its rows are committed. A folder without it is half-written.
 _FINISHED = "_FINISHED"
 # Put there as well if the country's latest write had no rows, as Spark then leaves the old files alone.
@@ -26,7 +29,10 @@ _NULL_COUNTRY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Store:
-    """Named tables under ``root``, written whole, appended to, or kept in one folder per country."""
+    """Named tables under ``root``, written whole, appended to, or kept in one folder per country.
+
+    A write replaces only a table that the store itself created, never a folder that was there before.
+    """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in ("parquet", "csv"):
@@ -42,6 +48,7 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def child(self, name: str) -> "Store":
+        """A store of its own in a subfolder."""
         return Store(self.spark, self.path(name), self.file_format)
 
     def path(self, table: str) -> str:
@@ -52,11 +59,13 @@ class Store:
         return self._files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
 
     def read(self, table: str) -> DataFrame:
+        """The rows of a table that was written whole or appended to."""
         schema = self._schema(table)
         return self._reader(schema).load(self.path(table)).select(*schema.names)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
+        self._claim(table)
         self._writer(rows).mode("overwrite").save(self.path(table))
         self.record_schema(table, rows.schema)
         return self.read(table)
@@ -109,6 +118,14 @@ class Store:
         """Declare a table's columns, so that it is read without inference, even while it has no rows."""
         self._files.write_line(f"{self.path(table)}/{_SCHEMA_FILE}", schema.json())
 
+    def _claim(self, table: str) -> None:
+        claim = f"{self.root}/{_OWN_TABLES}/{quote(table, safe='')}"
+        if self._files.exists(claim):
+            return
+        if self._files.exists(self.path(table)):
+            raise FileExistsError(f"{self.path(table)} exists and was not created by this store")
+        self._files.write_line(claim)
+
     def _folders(self, table: str, countries: Collection[str] | None = None) -> dict[str | None, str]:
         folders = {}
         for name in self._files.names_in(self.path(table)):
@@ -123,7 +140,11 @@ class Store:
         self, table: str, rows: DataFrame, countries: Collection[str] | None
     ) -> list[tuple[str, bool]]:
         """Write the rows, and return the countries' folders, each with whether it kept its old files."""
+        self._claim(table)
         if countries is not None:
+            others = self.finished_countries(table) - set(countries)
+            if others and self._schema(table).simpleString() != rows.schema.simpleString():
+                raise ValueError(f"{table} is stored with other columns; rewrite all its countries to change them")
             rows = rows.where(F.col("country").isin(list(countries)))
         old_file = {folder: self._files.any_name_in(folder) for folder in self._folders(table, countries).values()}
         (

@@ -36,23 +36,23 @@ def start_nights(feed: Feed, store: Store) -> tuple[StreamingQuery, StreamingQue
 
 def weekly_performance(store: Store) -> MergedTable:
     """Each property-week's figures, with the time at which its latest stay was recorded."""
-    return MergedTable(store.spark, store.path(WEEKLY_PERFORMANCE), quarter_section(), _add_up_weeks)
+    return MergedTable(store.spark, store.path(WEEKLY_PERFORMANCE), stays.WEEK_KEY, quarter_section(), _add_up_weeks)
 
 
 def start_weekly_performance(feed: Feed, calendar: DataFrame, store: Store) -> StreamingQuery:
     """Add each batch's stays to the stored weeks. The table is the only state, so no week ever closes."""
-
-    def weeks_of(batch: DataFrame) -> DataFrame:
-        return _add_up_weeks(stays.stay_weeks(batch, calendar).withColumnRenamed("recorded_at", "last_recorded_at"))
-
-    return feed.merge_into(store, weekly_performance(store), feed.read(store.spark, "bookings"), weeks_of)
+    weeks = stays.stay_weeks(feed.read(store.spark, "bookings"), calendar)
+    shares = weeks.select(
+        "country", *stays.WEEK_KEY, "revenue", "days_booked", weeks.recorded_at.alias("last_recorded_at")
+    )
+    return feed.merge_into(store, WEEKLY_PERFORMANCE, weekly_performance(store), shares)
 
 
 def current_bookings(store: Store) -> MergedTable:
     """Each booking's latest state, with the number of its states and the time of its first."""
     # Ids rise with time, so runs of them keep a batch within few sections.
     section = F.pmod(F.shiftright("booking_id", 22), 1024)
-    return MergedTable(store.spark, store.path(CURRENT_BOOKINGS), section, _latest_states)
+    return MergedTable(store.spark, store.path(CURRENT_BOOKINGS), ["booking_id"], section, _latest_states)
 
 
 def start_current_bookings(feed: Feed, store: Store) -> StreamingQuery:
@@ -62,7 +62,7 @@ def start_current_bookings(feed: Feed, store: Store) -> StreamingQuery:
     """
     states = feed.read(store.spark, "bookings").select(*_STATE_KEY, *_STATE_VALUES).dropDuplicates(_STATE_KEY)
     as_history = {"first_recorded_at": F.col("recorded_at"), "n_states": F.lit(1).cast("long")}
-    return feed.merge_into(store, current_bookings(store), states, lambda batch: batch.withColumns(as_history))
+    return feed.merge_into(store, CURRENT_BOOKINGS, current_bookings(store), states.withColumns(as_history))
 
 
 def closed_week_alerts(store: Store) -> DataFrame:

@@ -17,12 +17,13 @@ def current_elevations(store: Store) -> MergedTable:
     """Per code: the height from its newest usable reply, and the numbers of its replies and failures."""
     # Heights are collected country by country, so a batch touches few sections.
     section = F.pmod(F.xxhash64(country_of()), 256)
-    return MergedTable(store.spark, store.path(CURRENT_ELEVATIONS), section, _newest_heights)
+    return MergedTable(store.spark, store.path(CURRENT_ELEVATIONS), [CODE], section, _newest_heights)
 
 
 def start_current_elevations(feed: Feed, store: Store) -> StreamingQuery:
     """Keep the table current. Neither a failure nor an older reply that comes late replaces a height."""
-    return feed.merge_into(store, current_elevations(store), feed.read(store.spark, "elevation_responses"), _as_tallies)
+    tallies = _as_tallies(feed.read(store.spark, "elevation_responses"))
+    return feed.merge_into(store, CURRENT_ELEVATIONS, current_elevations(store), tallies)
 
 
 def _as_tallies(responses: DataFrame) -> DataFrame:

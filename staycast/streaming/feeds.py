@@ -26,6 +26,7 @@ class Feed:
     """How often to look for files, like ``5 minutes``. With None, the stream ends once it has caught up."""
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The arriving rows with the table's declared schema, and with null in place of NaN."""
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return without_nan(reader.parquet(self.folder))
 
@@ -36,21 +37,20 @@ class Feed:
         writer = to_country_folders(rows).writeStream.partitionBy("country") if by_country else rows.writeStream
         return self._start(writer.format("parquet").option("path", store.path(table)), store, table)
 
-    def merge_into(
-        self, store: Store, table: MergedTable, rows: DataFrame, changes_of: Callable[[DataFrame], DataFrame]
-    ) -> StreamingQuery:
-        """Merge the changes of each batch as one delivery, so that a replayed batch changes nothing."""
+    def merge_into(self, store: Store, name: str, table: MergedTable, changes: DataFrame) -> StreamingQuery:
+        """Merge each batch of a stream as one delivery, so that a replayed batch changes nothing."""
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            if not table.merge(f"batch-{batch_id}", changes_of(batch)):
+            if not table.merge(f"batch-{batch_id}", batch):
                 # The stream's own state advances only if the batch is read, merged before or not.
                 batch.write.format("noop").mode("append").save()
 
-        return self.for_each_batch(store, table.path.rsplit("/", 1)[-1], rows, merge)
+        return self.for_each_batch(store, name, changes, merge)
 
     def for_each_batch(
         self, store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
+        """Hand each batch to ``handle``, which may be given the last one again after a stop."""
         return self._start(rows.writeStream.foreachBatch(handle), store, name)
 
     def _start(self, writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:

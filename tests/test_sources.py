@@ -115,6 +115,24 @@ def test_rewriting_some_countries_leaves_the_files_of_the_others(spark, store):
     assert tuples(store.read_countries("table")) == [("DE", 3)]
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, store):
+    notes = Path(store.path("table/notes.txt"))
+    notes.parent.mkdir(parents=True)
+    notes.touch()
+    for write in (store.write, store.write_countries):
+        with pytest.raises(FileExistsError):
+            write("table", per_country(spark, 1, "DE"))
+    assert list(notes.parent.iterdir()) == [notes]
+
+
+def test_some_countries_cannot_get_other_columns_than_the_rest(spark, store):
+    store.write_countries("table", per_country(spark, 1, "DE", "FR"))
+    wider = per_country(spark, 2, "DE", "FR").withColumn("extra", F.lit(1))
+    with pytest.raises(ValueError, match="other columns"):
+        store.write_countries("table", wider, ["DE"])
+    assert_same_rows(store.write_countries("table", wider, ["DE", "FR"]), wider)
+
+
 def test_a_failed_write_leaves_the_countries_as_they_were(spark, store):
     store.write_countries("table", per_country(spark, 1, "DE"))
     failing = spark.range(1).select(F.lit("DE").alias("country"), F.raise_error("stop").cast("int").alias("version"))
@@ -129,7 +147,7 @@ def totals(spark, tmp_path):
         checked = F.when(F.sum("amount") < 0, F.raise_error("stop")).otherwise(F.sum("amount"))
         return rows.groupBy("key").agg(checked.alias("amount"))
 
-    return MergedTable(spark, str(tmp_path / "totals"), F.floor(F.col("key") / 10), add_up)
+    return MergedTable(spark, str(tmp_path / "totals"), ["key"], F.floor(F.col("key") / 10), add_up)
 
 
 def amounts(spark, *rows):
