@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
 
+_CHANGES = "changes"
 _COMMITS = "_commits"
 _CONTENTS = "_contents.json"
 
@@ -58,39 +59,34 @@ class MergedTable:
             return False
         sections = self._contents()["sections"] if earlier else {}
         version = f"{len(earlier):010d}-{uuid.uuid4().hex[:8]}"
-        changes = self._combine(changes).persist()
-        try:
-            touched = [f"section={row[0]}" for row in changes.select(self._section).distinct().collect()]
-            merged = self._apply(changes, [sections[name] for name in touched if name in sections])
-            merged.write.partitionBy("section").parquet(f"{self.path}/{version}")
-        finally:
-            changes.unpersist()
-        sections.update({name: f"{version}/{name}" for name in touched})
+        changes = self._combine(changes)
+        merged = self._apply(changes, sections, version) if sections else self._by_section(changes)
+        merged.write.partitionBy("section").parquet(f"{self.path}/{version}")
+        sections.update({name: f"{version}/{name}" for name in self._sections_in(version)})
         contents = {"schema": changes.schema.jsonValue(), "sections": sections}
         self._files.write_line(f"{self.path}/{version}/{_CONTENTS}", json.dumps(contents))
         self._files.write_line(f"{self.path}/{_COMMITS}/{version}+{quote(delivery, safe='')}")
         return True
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions that the table no longer reads, for a retention policy to expire."""
-        current = set(self._contents()["sections"].values()) if self._commits() else set()
-        written = [
-            f"{version}/{name}"
-            for version, _ in self._commits()
-            for name in self._files.names_in(f"{self.path}/{version}")
-            if name.startswith("section=")
-        ]
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
-
-    def _apply(self, changes: DataFrame, folders: list[str]) -> DataFrame:
-        """The new rows of the touched sections.
-
-        The cached changes have a known size. If their keys are few enough to be broadcast, the stored
-        rows that they don't concern are copied without a shuffle.
+        """Folders of finished merges that the table no longer reads, for a retention policy to expire."""
+        versions = [version for version, _ in self._commits()]
+        current = self._contents()["sections"].values() if versions else ()
+        written = [f"{version}/{name}" for version in versions for name in self._sections_in(version)]
+        staged = [f"{_CHANGES}/{name}" for name in self._files.names_in(f"{self.path}/{_CHANGES}") if name in versions]
+        return [f"{self.path}/{folder}" for folder in written + staged if folder not in current]
+
+    def _apply(self, changes: DataFrame, sections: Mapping[str, str], version: str) -> DataFrame:
+        """The new rows of the sections that the changes touch.
+
+        The changes are stored first, which gives them a known size. If their keys are few enough to be
+        broadcast, the stored rows that they don't concern are copied without a shuffle.
         """
-        if not folders:
-            return self._by_section(changes)
-        stored, keys = self._read(folders, changes.schema), changes.select(*self._key)
+        changes.write.parquet(f"{self.path}/{_CHANGES}/{version}")
+        changes = self._read([f"{_CHANGES}/{version}"], changes.schema)
+        touched = [f"section={row[0]}" for row in changes.select(self._section).distinct().collect()]
+        stored = self._read([sections[name] for name in touched if name in sections], changes.schema)
+        keys = changes.select(*self._key)
         updated = self._combine(stored.join(keys, self._key, "left_semi").unionByName(changes))
         unchanged = stored.join(keys, self._key, "left_anti").withColumn("section", self._section)
         return self._by_section(updated).unionByName(unchanged)
@@ -99,6 +95,9 @@ class MergedTable:
         """Gather each section into few files. A large one is split between tasks."""
         return rows.withColumn("section", self._section).hint("rebalance", "section")
 
+    def _sections_in(self, version: str) -> list[str]:
+        return [name for name in self._files.names_in(f"{self.path}/{version}") if name.startswith("section=")]
+
     def _commits(self) -> list[tuple[str, str]]:
         names = (name.split("+", 1) for name in self._files.names_in(f"{self.path}/{_COMMITS}"))
         return [(version, unquote(delivery)) for version, delivery in names]

@@ -161,7 +161,9 @@ def test_a_delivery_is_merged_once_and_only_into_its_sections(spark, totals):
     assert totals.merge("nothing", amounts(spark))
     assert tuples(totals.read()) == [(-4, 5), (1, 16), (2, 5), (3, 10), (15, 5)]
     assert totals.deliveries() == ["first", "2020/01 late", "nothing"]
-    assert [Path(folder).name for folder in totals.superseded_folders()] == ["section=0"]
+    superseded = totals.superseded_folders()
+    assert [Path(folder).name for folder in superseded if "section" in Path(folder).name] == ["section=0"]
+    assert not any(folder in file for folder in superseded for file in totals.read().inputFiles())
 
 
 def test_a_stop_during_a_merge_changes_nothing(spark, totals):
