@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,15 @@ _INGEST_JOBS = {
     "accommodations": ingest.ingest_accommodations,
     "availability": ingest.ingest_availability,
 }
+_STUDIES = {
+    "open-weeks": (weekly_studies.study_open_weeks, weekly_studies.OPEN_WEEKS_PARAMS),
+    "booked-weeks": (weekly_studies.study_booked_weeks, weekly_studies.BOOKED_WEEKS_PARAMS),
+    "transfer": (weekly_studies.study_transfer, weekly_studies.BOOKED_WEEKS_PARAMS),
+}
+_CROSS_VALIDATIONS = {
+    "open-weeks": (weekly_studies.cross_validate_open_weeks, weekly_studies.OPEN_WEEKS_PARAMS),
+    "booked-weeks": (weekly_studies.cross_validate_booked_weeks, weekly_studies.BOOKED_WEEKS_PARAMS),
+}
 _MODEL_OPTIONS = {"rate": float, "trees": int, "depth": int, "min_leaf_rows": int}
 
 
@@ -141,15 +150,22 @@ def _study(args: argparse.Namespace) -> DataFrame:
     if args.kind == "classifier":
         weekly_studies.study_booking_chance(inputs, store, _params(args, weekly_studies.CLASSIFIER_PARAMS))
         return store.read("reports/accuracy")
-    job, defaults = {
-        "open-weeks": (weekly_studies.study_open_weeks, weekly_studies.OPEN_WEEKS_PARAMS),
-        "booked-weeks": (weekly_studies.study_booked_weeks, weekly_studies.BOOKED_WEEKS_PARAMS),
-        "transfer": (weekly_studies.study_transfer, weekly_studies.BOOKED_WEEKS_PARAMS),
-    }[args.kind]
-    job(inputs, store, _country(args), {target: _params(args, params) for target, params in defaults.items()})
+    job, defaults = _STUDIES[args.kind]
+    job(inputs, store, _country(args), _params_per_target(args, defaults))
     return store.read("reports/errors")
 
 
+def _tune(args: argparse.Namespace) -> DataFrame:
+    """Cross-validate a weekly study tree by tree, or search the annual model's parameters."""
+    inputs, country = _inputs(args), _country(args)
+    if args.kind == "annual":
+        results = annual_models.search_parameters(inputs, country, _params(args, annual_models.SEARCH_PARAMS))
+    else:
+        job, defaults = _CROSS_VALIDATIONS[args.kind]
+        results = job(inputs, country, _params_per_target(args, defaults))
+    return _store(args).write(f"tuning/{args.kind}/{country}", results)
+
+
 def _annual(args: argparse.Namespace) -> DataFrame:
     """Run a model of annual revenue."""
     inputs, store = _inputs(args), _store(args).child(f"annual/{args.kind}/{args.country or 'all'}")
@@ -213,6 +229,10 @@ def _params(args: argparse.Namespace, defaults: BoostParams) -> BoostParams:
     return replace(defaults, **{name: value for name in _MODEL_OPTIONS if (value := getattr(args, name)) is not None})
 
 
+def _params_per_target(args: argparse.Namespace, defaults: Mapping[str, BoostParams]) -> dict[str, BoostParams]:
+    return {target: _params(args, params) for target, params in defaults.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staycast", description=staycast.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -262,7 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     add_model_options(options)
 
     for name, run, kinds in (
-        ("study", _study, ("open-weeks", "booked-weeks", "transfer", "classifier")),
+        ("study", _study, (*_STUDIES, "classifier")),
+        ("tune", _tune, (*_CROSS_VALIDATIONS, "annual")),
         ("annual", _annual, ("boosted", "linear", "holdout")),
     ):
         options = command(name, run, data=True, store=True)

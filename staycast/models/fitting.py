@@ -3,7 +3,7 @@
 import itertools
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +80,11 @@ def cv_curves(
     return losses.groupBy("target", "iter").agg(*figures)
 
 
-def importance_table(spark: SparkSession, models: Mapping[object, BoostedModel], key: str) -> DataFrame:
-    """One row per model and feature. ``key`` declares the column for the mapping's keys, like ``fold int``."""
+def importance_table(spark: SparkSession, models: Iterable[tuple[object, BoostedModel]], key: str) -> DataFrame:
+    """One row per model and feature. ``key`` declares the column for each model's label, like ``fold int``."""
     shares = [
         (group, model.target, feature, share)
-        for group, model in models.items()
+        for group, model in models
         for feature, share in model.importances().items()
     ]
     return figures_table(spark, shares, f"{key}, target string, feature string, importance double")

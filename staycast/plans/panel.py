@@ -68,6 +68,11 @@ def weekly_panel(inputs: Inputs, countries: Countries = None, properties: DataFr
     return panel.weekly_panel(*_panel_sources(inputs, countries, properties))
 
 
+def booked_panel(inputs: Inputs, countries: Countries = None, properties: DataFrame | None = None) -> DataFrame:
+    """The panel of booked weeks as a lazy plan."""
+    return panel.booked_weeks_panel(*_panel_sources(inputs, countries, properties))
+
+
 def modelling_rows(inputs: Inputs, countries: Countries = None, properties: DataFrame | None = None) -> DataFrame:
     """The clean, open weeks of past years as a lazy plan."""
     return quality.modelling_rows(weekly_panel(inputs, countries, properties))
@@ -105,7 +110,7 @@ def store_booked_panel(
     inputs: Inputs, store: Store, countries: Countries = None, properties: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the panel of booked weeks, marked with ``is_clean``, and its clean rows."""
-    booked = panel.booked_weeks_panel(*_panel_sources(inputs, countries, properties))
+    booked = booked_panel(inputs, countries, properties)
     geography = [name for name in _GEOGRAPHY if name in booked.columns]
     marked = booked.select(*PANEL_COLUMNS, *geography, quality.is_clean(quality.BOOKED_WEEK_RULES).alias("is_clean"))
     stored = store.write_countries(BOOKED_PANEL, marked, countries)
@@ -154,7 +159,7 @@ def booked_weeks_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_weeks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked weeks of known properties that break a business rule, once per broken rule."""
-    booked = panel.booked_weeks_panel(*_panel_sources(Inputs(spark, data_dir), None, None))
+    booked = booked_panel(Inputs(spark, data_dir))
     stored = Store.scratch(spark).write_countries(CORRUPT_ROWS, quality.corrupt_rows(booked, quality.BOOKED_WEEK_RULES))
     return stored.select(*_QUARANTINE_COLUMNS)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,6 +138,29 @@ def study_booking_chance(
     return store.read(SCORED_WEEKS)
 
 
+def cross_validate_open_weeks(inputs: Inputs, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS) -> DataFrame:
+    """The three-fold loss curves of the open-weeks study's training side, beside the loss of a constant."""
+    properties = panel.model_properties(inputs, with_geography, [country])
+    return _cross_validate(panel.modelling_rows(inputs, [country], properties), country, params)
+
+
+def cross_validate_booked_weeks(
+    inputs: Inputs, country: str, params: ParamsPerTarget = BOOKED_WEEKS_PARAMS
+) -> DataFrame:
+    """The same curves for the booked-weeks study."""
+    booked = panel.booked_panel(inputs, [country], panel.model_properties(inputs, with_geography, [country]))
+    return _cross_validate(quality.clean_rows(booked, quality.BOOKED_WEEK_RULES), country, params)
+
+
+def fit_on_all_open_weeks(
+    inputs: Inputs, properties: DataFrame, params: ParamsPerTarget
+) -> dict[str, dict[str, BoostedModel]]:
+    """Per target and country, a model of all its modelling rows, for uses that need no test side."""
+    weeks = _model_columns(panel.modelling_rows(inputs, properties=properties))
+    stored = Store.scratch(inputs.spark).write_countries("weeks", weeks)
+    return fitting.fit_per_country(stored, WEEKLY_EXTENDED, params, "line_id")
+
+
 def open_weeks_model(
     spark: SparkSession, data_dir: str, country: str = "FR", params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
@@ -171,54 +193,41 @@ def weekly_cv_curve(spark: SparkSession, data_dir: str, country: str = "FR", tre
     return cross_validate_open_weeks(Inputs(spark, data_dir), country, params)
 
 
-def cross_validate_open_weeks(
-    inputs: Inputs, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS, folds: int = 3
-) -> DataFrame:
-    """The cross-validated loss curves of the open-weeks study's training side, beside a constant's loss."""
-    weeks = panel.modelling_rows(inputs, [country], panel.model_properties(inputs, with_geography, [country]))
-    dealt = splits.random_folds(_model_columns(weeks.where(splits.side_of() == "train")), "line_id", folds)
-    dealt = materialize(dealt)
-    with training_sets(dealt, WEEKLY_EXTENDED, list(params), "line_id") as sets:
-        curves = fitting.cv_curves(inputs.spark, sets.get(country), params, folds)
-    spreads = dealt.agg(*[F.stddev_pop(name).alias(name) for name in params])
-    best_first = Window.partitionBy("target").orderBy("test_mean", "iter")
-    return curves.join(spreads.unpivot([], list(params), "target", "baseline_rmse"), "target").withColumn(
-        "is_best", F.row_number().over(best_first) == 1
-    )
-
-
 def weekly_feature_importance(
     spark: SparkSession, data_dir: str, params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
     """What drives weekly revenue and occupancy in each country's models, ranked."""
     inputs = Inputs(spark, data_dir)
     models = fit_on_all_open_weeks(inputs, panel.model_properties(inputs, with_geography), params)
-    tables = [fitting.importance_table(spark, by_country, "country string") for by_country in models.values()]
-    return evaluation.top_features(reduce(DataFrame.unionByName, tables), ["country", "target"]).drop("mean_importance")
-
-
-def fit_on_all_open_weeks(
-    inputs: Inputs, properties: DataFrame, params: ParamsPerTarget
-) -> dict[str, dict[str, BoostedModel]]:
-    """Per target and country, a model of all its modelling rows, for uses that need no test side."""
-    weeks = _model_columns(panel.modelling_rows(inputs, properties=properties))
-    stored = Store.scratch(inputs.spark).write_countries("weeks", weeks)
-    return fitting.fit_per_country(stored, WEEKLY_EXTENDED, params, "line_id")
+    trained = [entry for by_country in models.values() for entry in by_country.items()]
+    importances = fitting.importance_table(spark, trained, "country string")
+    return evaluation.top_features(importances, ["country", "target"]).drop("mean_importance")
 
 
 def _model_columns(weeks: DataFrame) -> DataFrame:
     return weeks.select("country", "line_id", *WEEKLY_EXTENDED.names, *TARGETS)
 
 
+def _cross_validate(weeks: DataFrame, country: str, params: ParamsPerTarget, folds: int = 3) -> DataFrame:
+    train = _model_columns(weeks.where(splits.side_of() == "train"))
+    dealt = materialize(splits.random_folds(train, "line_id", folds))
+    with training_sets(dealt, WEEKLY_EXTENDED, list(params), "line_id") as sets:
+        curves = fitting.cv_curves(weeks.sparkSession, sets.get(country), params, folds)
+    spreads = dealt.agg(*[F.stddev_pop(name).alias(name) for name in params])
+    baselines = spreads.unpivot([], list(params), "target", "baseline_rmse")
+    best_first = Window.partitionBy("target").orderBy("test_mean", "iter")
+    return curves.join(baselines, "target").withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
 def _fit_and_score(weeks: DataFrame, store: Store, country: str, params: ParamsPerTarget) -> DataFrame:
     sided = splits.group_split(weeks)
     splits.require_no_leak(sided)
     models = _fit_on_train_side(sided, country, params)
-    trained = {target: model for target, model in models.items() if model}
+    trained = [(country, model) for model in models.values() if model]
     store.write_all(
         {
             SCORED_WEEKS: _score_targets(sided, models).select(*ROW_KEY, "side", *_OUTCOME),
-            "reports/importances": fitting.importance_table(store.spark, trained, "model string").drop("model"),
+            "reports/importances": fitting.importance_table(store.spark, trained, "country string"),
         }
     )
     return store.read(SCORED_WEEKS)

@@ -1,9 +1,12 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from staycast import cli
 from staycast.session import build_session
 from staycast.sources.inputs import Inputs
 from staycast.sources.store import Store
@@ -50,6 +53,28 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def running_reports(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
+    """Start the reports of all the module's selected tests at once. One alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return cli.reports()[name](spark, data_dir).toArrow()
+
+    pool, running = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.module is request.module and "report_rows" in test.fixturenames:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            running[test.nodeid] = pool.submit(run, name, request.getfixturevalue(tables))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def report_rows(request: pytest.FixtureRequest, running_reports: dict[str, Future]) -> pa.Table:
+    """What the test's report ``name`` returns on its ``tables``."""
+    return running_reports.pop(request.node.nodeid).result()
+
+
 @pytest.fixture
 def odd_inputs(spark: SparkSession, odd_dir: str) -> Inputs:
     return Inputs(spark, odd_dir)

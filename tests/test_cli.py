@@ -60,6 +60,12 @@ def test_a_stream_ends_once_it_has_caught_up(run, store, tmp_path):
     assert file_states(store.path("weekly_performance"))
 
 
+def test_booked_weeks_are_cross_validated_tree_by_tree(run, store):
+    run("tune", "booked-weeks", "--country", "DE", "--trees", "2", "--depth", "1")
+    curves = store.read("tuning/booked-weeks/DE")
+    assert (curves.count(), curves.where("is_best").count()) == (4, 2)
+
+
 def test_a_study_needs_its_country(run):
     with pytest.raises(SystemExit, match="needs --country"):
         run("study", "open-weeks")

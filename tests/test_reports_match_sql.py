@@ -3,7 +3,6 @@
 import pytest
 
 from staycast import cli
-from staycast.concurrency import map_jobs
 from staycast.plans import (
     annual_sql,
     baseline_sql,
@@ -36,14 +35,8 @@ SQL = {
 SQL["weekly_panel_build"] = panel_sql.WEEKLY_PANEL
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_report_matches_its_sql(spark, name, medium_dir, odd_dir, empty_dir):
-    def check(data_dir: str) -> None:
-        assert_same_rows(cli.reports()[name](spark, data_dir), run_sql(data_dir, SQL[name]))
-
-    map_jobs(spark, check, [medium_dir, odd_dir, empty_dir])
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_the_odd_tables_exercise_the_report(name, odd_dir):
-    assert run_sql(odd_dir, SQL[name]).num_rows > 0
+def test_report_matches_its_sql(request, report_rows, name, tables):
+    assert_same_rows(report_rows, run_sql(request.getfixturevalue(tables), SQL[name]))
+    assert report_rows.num_rows > 0 or tables == "empty_dir"
