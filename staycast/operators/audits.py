@@ -10,11 +10,16 @@ from staycast.functions.codes import CODE, country_of, is_well_formed
 from staycast.functions.dates import day_number, days_from_to, each_day, iso_date
 from staycast.functions.numbers import or_zero, sum_or_zero
 from staycast.operators import stays
+from staycast.operators.day_masks import cut_into_blocks
 from staycast.operators.rows import drill_down
+from staycast.sources.scratch import materialize
 
 # HyperLogLog sketches of 2**14 registers, whose estimates have a standard error below 1 percent.
 _SKETCH_LOG_SIZE = 14
 
+# Longer blocks mean fewer rows to screen, but more nights to list for each block that is overbooked.
+_SCREENED_DAYS = 21
+
 
 def busiest_code(bookings: DataFrame) -> str | None:
     """The code with the most booking rows, the first in code point order on ties."""
@@ -91,8 +96,20 @@ def ledger_totals_check(properties: DataFrame, bookings: DataFrame, years: Seque
     )
 
 
-def overbooked_nights(nights: DataFrame) -> DataFrame:
-    """The nights that a property has more than once: an ``overlap`` of bookings, or a ``repeat`` of one."""
+def overbooked_nights(bookings: DataFrame) -> DataFrame:
+    """The nights that a property has more than once: an ``overlap`` of bookings, or a ``repeat`` of one.
+
+    Nights are listed only for the few blocks of days in which a property has more nights than dates.
+    """
+    block = [CODE, "block"]
+    pieces = cut_into_blocks(stays.stay_ranges(bookings), "arrival_date", "last_night", _SCREENED_DAYS)
+    surplus = F.sum(F.bit_count("mask")) - F.bit_count(F.bit_or("mask"))
+    crowded = pieces.groupBy(*block).agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
+    nights = (
+        pieces.join(materialize(crowded), block, "left_semi")
+        .withColumn("day", F.explode(each_day(F.col("arrival_date"), F.col("last_night"))))
+        .withColumn("night", F.date_from_unix_date("day"))
+    )
     n_bookings = F.count_distinct("booking_id")
     return (
         nights.groupBy(CODE, "night")
@@ -102,7 +119,7 @@ def overbooked_nights(nights: DataFrame) -> DataFrame:
             F.min("booking_id").alias("first_booking_id"),
             F.max("booking_id").alias("last_booking_id"),
             F.when(n_bookings > 1, "overlap").otherwise("repeat").alias("cause"),
-            sum_or_zero("revenue").alias("revenue"),
+            sum_or_zero("nightly_revenue").alias("revenue"),
         )
         .where(F.col("n_rows") > 1)
     )

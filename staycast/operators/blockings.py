@@ -2,20 +2,18 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE
-from staycast.functions.dates import day_first_date, day_number, days_from_to, each_block, each_day
+from staycast.functions.dates import day_first_date, days_from_to, each_day
 from staycast.functions.numbers import sum_or_zero
+from staycast.operators.day_masks import MAX_BLOCK_DAYS, cut_into_blocks, first_day_in, last_day_in
 from staycast.operators.rows import attach
 from staycast.operators.stays import stay_ranges
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# Days per bit mask. One bit short of a long, so that masks are never negative.
-_MASK_DAYS = 63
-
 
 def blocked_periods(blockings: DataFrame, as_of: datetime.date) -> DataFrame:
     """Add ``first_day`` and ``last_day``, the latter cut at the horizon one year after ``as_of``.
@@ -81,8 +79,8 @@ def stays_on_blocked_days(bookings: DataFrame, blockings: DataFrame, as_of: date
     Both sides are first reduced to bit masks of days. Repeats and overlaps merge there, and a booking
     meets one mask per block of days, not every period of its property.
     """
-    blocked = _day_masks(blocked_periods(blockings, as_of), F.col("first_day"), F.col("last_day"), [CODE])
-    booked = _day_masks(stay_ranges(bookings), F.col("arrival_date"), F.col("last_night"), [CODE, "booking_id"])
+    blocked = _covered_days(blocked_periods(blockings, as_of), "first_day", "last_day", [CODE])
+    booked = _covered_days(stay_ranges(bookings), "arrival_date", "last_night", [CODE, "booking_id"])
     clash = F.col("mask").bitwiseAND(F.col("blocked_mask"))
     return (
         attach(booked, blocked.withColumnRenamed("mask", "blocked_mask"), [CODE, "block"])
@@ -90,26 +88,13 @@ def stays_on_blocked_days(bookings: DataFrame, blockings: DataFrame, as_of: date
         .agg(
             F.sum(F.bit_count("mask")).alias("n_nights"),
             F.sum(F.bit_count(clash)).alias("blocked_nights"),
-            F.min(_last_day_in(clash.bitwiseAND(-clash))).alias("first_blocked"),
-            F.max(_last_day_in(clash)).alias("last_blocked"),
+            F.min(first_day_in(clash, MAX_BLOCK_DAYS)).alias("first_blocked"),
+            F.max(last_day_in(clash, MAX_BLOCK_DAYS)).alias("last_blocked"),
         )
         .where(F.col("blocked_nights") > 0)
     )
 
 
-def _day_masks(ranges: DataFrame, first: Column, last: Column, by: list[str]) -> DataFrame:
-    """Per group and block of days, a ``mask`` whose bit i is set if a range covers the block's day i."""
-    block_start = F.col("block") * _MASK_DAYS
-    low = F.greatest(day_number(first) - block_start, F.lit(0))
-    high = F.least(day_number(last) - block_start, F.lit(_MASK_DAYS - 1))
-    return (
-        ranges.withColumn("block", F.explode(each_block(first, last, _MASK_DAYS)))
-        .select(*by, "block", low.alias("low"), high.alias("high"))
-        .groupBy(*by, "block")
-        .agg(F.bit_or(F.expr("shiftleft(-1L, low) & shiftrightunsigned(-1L, 63 - high)")).alias("mask"))
-    )
-
-
-def _last_day_in(mask: Column) -> Column:
-    highest_bit = F.length(F.bin(mask)) - 1
-    return F.when(mask != 0, F.date_from_unix_date(F.col("block") * _MASK_DAYS + highest_bit))
+def _covered_days(ranges: DataFrame, first: str, last: str, by: list[str]) -> DataFrame:
+    pieces = cut_into_blocks(ranges, first, last, MAX_BLOCK_DAYS)
+    return pieces.groupBy(*by, "block").agg(F.bit_or("mask").alias("mask"))

@@ -67,7 +67,7 @@ def ledger_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overbooked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that push occupancy above 1, telling overlapping bookings from repeated rows."""
-    return audits.overbooked_nights(booking_nights(spark, data_dir))
+    return audits.overbooked_nights(Inputs(spark, data_dir)["bookings"])
 
 
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

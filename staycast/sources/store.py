@@ -55,7 +55,7 @@ class Store:
         return f"{self.root}/{table}"
 
     def has(self, table: str) -> bool:
-        """Whether a write of the table has finished."""
+        """Whether the table can be read. One that is written whole counts only once that has finished."""
         return self._files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
 
     def read(self, table: str) -> DataFrame:
@@ -76,9 +76,8 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if need be."""
+        self.record_schema(table, rows.schema)
         self._writer(rows).mode("append").save(self.path(table))
-        if not self.has(table):
-            self.record_schema(table, rows.schema)
 
     def write_countries(self, table: str, rows: DataFrame, countries: Collection[str] | None = None) -> DataFrame:
         """Replace the listed countries, or all of them, and return their stored rows.
@@ -91,7 +90,7 @@ class Store:
     def write_countries_together(
         self, tables: Mapping[str, DataFrame], countries: Collection[str] | None = None
     ) -> list[DataFrame]:
-        """``write_countries`` for several tables side by side. None counts as finished before all are."""
+        """``write_countries`` for several tables side by side. No table is marked before all are written."""
         markers = map_jobs(self.spark, lambda table: self._replace_countries(table, tables[table], countries), tables)
         for of_table in markers:
             map_jobs(self.spark, self._mark_finished, of_table)
@@ -116,7 +115,9 @@ class Store:
 
     def record_schema(self, table: str, schema: StructType) -> None:
         """Declare a table's columns, so that it is read without inference, even while it has no rows."""
-        self._files.write_line(f"{self.path(table)}/{_SCHEMA_FILE}", schema.json())
+        path = f"{self.path(table)}/{_SCHEMA_FILE}"
+        if not self.has(table) or self._files.first_line(path) != schema.json():
+            self._files.write_line(path, schema.json())
 
     def _claim(self, table: str) -> None:
         claim = f"{self.root}/{_OWN_TABLES}/{quote(table, safe='')}"
