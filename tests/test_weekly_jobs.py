@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE
-from staycast.models.features import WEEKLY_EXTENDED
+from staycast.models.features import WEEKLY_EXTENDED, fit_encodings, read_encodings
+from staycast.models.fitting import fit_per_country
 from staycast.models.registry import ModelNotFound
 from staycast.operators import splits
 from staycast.plans import forecasts, panel, panel_sql, training, weekly_studies
+from staycast.plans.geography import with_coast
 from staycast.plans.weekly_studies import QUICK_PARAMS, QUICK_PER_TARGET
 from staycast.sources.inputs import Inputs
-from tests.compare import assert_same_rows, file_states, rank_correlation, rmse, run_sql
+from staycast.sources.scratch import materialize
+from tests.compare import assert_same_rows, file_states, rank_correlation, rmse, run_sql, tuples
 
 
 def line_ids(data_dir: str, rows: str, condition: str = "true") -> list[int]:
@@ -134,6 +137,26 @@ def test_full_year_scenarios_follow_the_accounts(spark, medium_dir):
     assert rank_correlation(weeks["annual_revenue"].first()[nearly_always_open.index], nearly_always_open) > 0.4
 
 
+def test_an_imagined_property_gets_a_forecast_for_every_week(spark, odd_inputs):
+    features = WEEKLY_EXTENDED.without("elevation", "if_near_coast", "distance_from_coast")
+    weeks = materialize(panel.modelling_rows(odd_inputs, ["DE"]))
+    models = fit_per_country(weeks, features, {"revenue": replace(QUICK_PARAMS, trees=1)}, "line_id")["revenue"]
+    unseen = {name: F.lit(99) for name in features.without("week", "year", "availability").names}
+    planned = spark.range(2).withColumns({**unseen, "country": F.when(F.col("id") == 0, "DE")})
+    forecast = forecasts.full_year_forecast(planned, "id", models, 2030)
+    assert tuples(forecast.groupBy("id").agg(F.count_distinct("week"), F.count("predicted_revenue"))) == [
+        (0, 52, 52),
+        (1, 52, 0),
+    ]
+
+
+def test_the_stored_dictionary_gives_the_encoding_of_training(spark, odd_dir, odd_inputs):
+    weeks = panel.modelling_rows(odd_inputs, properties=panel.model_properties(odd_inputs, with_coast))
+    stored = read_encodings(panel.weekly_feature_encoding(spark, odd_dir), WEEKLY_EXTENDED)
+    assert stored["DE"].categories["year"] == [2018, 2019]
+    assert stored == fit_encodings(weeks, WEEKLY_EXTENDED)
+
+
 def test_forecasts_for_another_agency_follow_what_it_earned(spark, medium_dir):
     houses = forecasts.agency_house_forecast(spark, medium_dir)
     expected = """
