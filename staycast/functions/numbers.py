@@ -1,5 +1,7 @@
 """Null-aware arithmetic and reproducible pseudo-random draws."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def is_finite(value: Column) -> Column:
+    """True for an ordinary number, false for NaN and the infinities, and null for null."""
+    return F.abs(value.cast("double")) < math.inf
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

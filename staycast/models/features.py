@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.numbers import is_finite
+
 # Stands in for a missing feature. It lies below all ordinary values, so one split sets it apart.
 MISSING = -999
 
@@ -114,7 +116,7 @@ def read_encodings(dictionary: DataFrame, features: FeatureSet, by: str = "count
 def feature_vector(encodings: Mapping[object, Encoding], key: Column) -> Column:
     """Each row's vector under the encoding that its ``key`` selects. All must have the same features.
 
-    No row is lost: a null becomes ``MISSING``, and a category that training never saw gets index -1.
+    No row is lost: what is not a finite number becomes ``MISSING``, and an unseen category gets index -1.
     """
     entries = []
     for name in next(iter(encodings.values())).names:
@@ -129,4 +131,5 @@ def feature_vector(encodings: Mapping[object, Encoding], key: Column) -> Column:
 
 
 def _filled(feature: str) -> Column:
-    return F.coalesce(feature, F.lit(MISSING))
+    value = F.col(feature)
+    return F.when(is_finite(value), value).otherwise(MISSING)

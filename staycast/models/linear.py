@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staycast.functions.numbers import is_finite
 from staycast.operators.profile import pair_moments
 from staycast.operators.rows import attach
 
@@ -59,7 +60,7 @@ def as_terms(fits: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _fits(rows: DataFrame, features: Sequence[str], target: str, by: str, leave_out: bool) -> DataFrame:
     columns = [*features, target]
-    complete = reduce(and_, (F.col(name).isNotNull() for name in columns))
+    complete = reduce(and_, (is_finite(F.col(name)) for name in columns))
     # Incomplete rows are blanked and not dropped, so that their group and fold still get a fit.
     blanked = rows.select(by, "fold", *[F.when(complete, F.col(name)).alias(name) for name in columns])
     result = StructType([rows.schema[by], *StructType.fromDDL(_FIT_COLUMNS)])

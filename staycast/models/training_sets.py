@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_jobs
+from staycast.functions.numbers import is_finite
 from staycast.models.features import VECTOR, Encoding, FeatureSet, feature_vector, fit_encodings
 from staycast.sources.scratch import enable_checkpoints
 
@@ -73,7 +74,8 @@ def training_sets(
     """One cached training set per group of ``rows``, the largest first, for the length of the block.
 
     ``rows`` are read more than once and should be stored, if possible per group. Their columns ``fold``
-    and ``validation`` are optional.
+    and ``validation`` are optional. Nothing can be learnt from a row whose targets are not all finite,
+    so it takes no part in the fits.
 
     Each set is spread over tasks by ``row_key`` and sorted by it. MLlib pairs rows with their residuals
     by position, so a partition that is rebuilt after the loss of an executor must have the same order.
@@ -83,6 +85,8 @@ def training_sets(
     enable_checkpoints(spark)
     defaults = {"fold": F.lit(0), "validation": F.lit(False)}
     rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+    for target in targets:
+        rows = rows.where(is_finite(F.col(target)))
     tallies, encodings = run_jobs(
         spark, rows.groupBy(by, *defaults).count().collect, lambda: fit_encodings(rows, features, by)
     )

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.codes import CODE, country_of, is_well_formed
-from staycast.functions.dates import day_number, days_from_to, each_day, iso_date
+from staycast.functions.codes import CODE, is_well_formed
+from staycast.functions.dates import day_number, days_from_to, each_day
 from staycast.functions.numbers import or_zero, sum_or_zero
 from staycast.operators import stays
 from staycast.operators.day_masks import cut_into_blocks
@@ -50,17 +50,14 @@ def revenue_reconciliation(bookings: DataFrame, calendar: DataFrame) -> DataFram
     the equation is a real check. Only sums per country cross a shuffle.
     """
     weeks_per_day = stays.calendar_days(calendar).groupBy(day_number("night").alias("day")).count()
-    dates = {name: iso_date(F.col(name)) for name in stays.DATE_COLUMNS}
-    days = F.when(F.col(CODE).isNotNull(), each_day(F.col("arrival_date"), F.date_sub("departure_date", 1)))
-    nightly = F.try_divide("gbv", F.datediff("departure_date", "arrival_date"))
-    is_stay, n_weeks = F.col("day").isNotNull(), or_zero("count")
+    days = F.when(F.col(CODE).isNotNull(), each_day(F.col("arrival_date"), F.col("last_night")))
+    is_stay, n_weeks, nightly = F.col("day").isNotNull(), or_zero("count"), F.col("nightly_revenue")
     traced = (
-        stays.confirmed_bookings(bookings)
-        .withColumns(dates)
+        stays.with_night_range(stays.confirmed_bookings(bookings))
         .select("*", F.posexplode_outer(days).alias("position", "day"))
         .join(stays.broadcast_calendar(weeks_per_day), "day", "left")
         .select(
-            country_of().alias("country"),
+            "country",
             F.when(or_zero("position") == 0, F.col("gbv")).alias("confirmed_gbv"),
             F.when(~is_stay, F.col("gbv")).alias("rejected_gbv"),
             F.when(is_stay & (n_weeks == 0), nightly).alias("outside_revenue"),
@@ -163,6 +160,7 @@ def key_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
         rows.select(*keys[name]).distinct().select(F.lit(name).alias("table_name"), F.lit(1).alias("keys"))
         for name, rows in tables.items()
     ]
+    # One row per name, so that an empty table is reported too.
     names = properties.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     code, n_rows = F.col(CODE), F.col("rows")
     return (

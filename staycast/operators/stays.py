@@ -48,24 +48,24 @@ def rejected_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
+def with_night_range(bookings: DataFrame) -> DataFrame:
+    """Parse the dates, and add ``country``, ``last_night`` and ``nightly_revenue``."""
+    return bookings.withColumns({name: iso_date(F.col(name)) for name in DATE_COLUMNS}).withColumns(
+        {
+            "country": country_of(),
+            "last_night": F.date_sub("departure_date", 1),
+            "nightly_revenue": F.try_divide("gbv", F.datediff("departure_date", "arrival_date")),
+        }
+    )
+
+
 def stay_ranges(bookings: DataFrame) -> DataFrame:
-    """The confirmed rows with a code, with real dates, ``country``, ``last_night`` and ``nightly_revenue``.
+    """The confirmed rows with a code, each with its range of nights.
 
-    Those that are not stays have an empty or null range of nights and vanish when it is expanded. A
-    filter for them would be pushed below the projection and parse every date a second time.
+    Those that are not stays have an empty or null range and vanish when it is expanded. A filter for
+    them would be pushed below the projection and parse every date a second time.
     """
-    return (
-        confirmed_bookings(bookings)
-        .where(F.col(CODE).isNotNull())
-        .withColumns({name: iso_date(F.col(name)) for name in DATE_COLUMNS})
-        .withColumns(
-            {
-                "country": country_of(),
-                "last_night": F.date_sub("departure_date", 1),
-                "nightly_revenue": F.try_divide("gbv", F.datediff("departure_date", "arrival_date")),
-            }
-        )
-    )
+    return with_night_range(confirmed_bookings(bookings).where(F.col(CODE).isNotNull()))
 
 
 def booking_nights(bookings: DataFrame, carry: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -114,6 +114,7 @@ def stay_weeks(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
     blocks turns the range join into an equi-join: a stay looks in the blocks where its weeks can start.
     """
     weeks = calendar.select("year", "week", "week_start", block_of("week_start", DAYS_PER_WEEK).alias("block"))
+    # Later joins would infer this filter for some consumers only, which then could not share a shuffle.
     weeks = weeks.where(F.col("year").isNotNull() & F.col("week").isNotNull())
     earliest_start = F.date_sub("arrival_date", DAYS_PER_WEEK - 1)
     days_booked = days_from_to(F.greatest("arrival_date", "week_start"), F.least("last_night", _last_day_of_week()))

@@ -1,6 +1,6 @@
 """Streams over the booking feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,10 +83,11 @@ def start_closed_week_alerts(feed: Feed, calendar: DataFrame, availability: Data
 
     def append_new_alerts(batch: DataFrame, batch_id: int) -> None:
         # Once cached, the batch has a known size, and a small one is broadcast to the scan of the masks.
-        batch.persist().count()
+        batch.persist()
         try:
+            earlier = store.read(ALERTS).where((F.col("batch") < batch_id) & _recorded_within(batch))
             alerts = _alerts(batch, restrict_to_keys(masks, batch, [CODE, "year"])).distinct()
-            new_alerts = alerts.join(store.read(ALERTS).where(F.col("batch") < batch_id), _ALERT_KEY, "left_anti")
+            new_alerts = alerts.join(earlier, _ALERT_KEY, "left_anti")
             new_alerts.write.mode("overwrite").parquet(store.path(f"{ALERTS}/batch={batch_id}"))
         finally:
             batch.unpersist()
@@ -107,6 +108,13 @@ def _latest_states(histories: DataFrame) -> DataFrame:
     return latest.select("booking_id", "state.*", "first_recorded_at", "n_states")
 
 
+def _recorded_within(batch: DataFrame) -> Column:
+    """Copies share their time of recording, so files of alerts from other times can be skipped."""
+    micros = F.unix_micros("recorded_at")
+    bounds = batch.agg(F.min(micros), F.max(micros)).first()
+    return F.col("recorded_at").between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds])
+
+
 def _alerts(stay_weeks: DataFrame, masks: DataFrame) -> DataFrame:
     reason = F.when(F.col("closed"), "closed").otherwise("not_listed")
     return (
