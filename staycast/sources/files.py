@@ -32,10 +32,13 @@ class Files:
         return entries.next().getPath().getName() if entries.hasNext() else None
 
     def write_line(self, path: str, line: str = "") -> None:
+        self.write_bytes(path, line.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         file_system, location = self._resolve(path)
         stream = file_system.create(location, True)
         try:
-            stream.write(line.encode())
+            stream.write(content)
         finally:
             stream.close()
 
