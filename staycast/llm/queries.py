@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import arrays, bpe, packing, quality_classifier, quality_rules, substrings, toxicity
+from staycast.llm import arrays, bpe, extraction, packing, quality_classifier, quality_rules, substrings, toxicity
+from staycast.llm.graph_search import search
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_duplicates import near_duplicate_groups
+from staycast.llm.neighbour_graph import build_index
 from staycast.llm.tables import read_table
 from staycast.llm.token_counts import count_tokens
 from staycast.llm.vocabularies import tokenizer_file
@@ -46,6 +48,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    asked = rows.where(F.col("vec_id") % 20 == 0).select(F.col("vec_id").alias("query_id"), "embedding")
+    return search(build_index(rows), asked, k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic counts of every document, whether it is too short or too repetitive, and whether all rules keep it."""
     docs = read_table(spark, data_dir, "documents")
