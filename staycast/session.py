@@ -13,7 +13,10 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Let a small cached batch have few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The streams never drop a late row, so their state must be able to outgrow the heap.
+}
+
+# The streams never drop a late row, so their state must be able to outgrow the heap.
+STATE_TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,9 +39,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those ``TUNING`` settings for which the session has no value of its own."""
-    for key, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those of the settings for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
