@@ -25,7 +25,10 @@ class Hint(IntFlag):
 
 
 _TAGS_BY_ROLE = {
-    Role.BOX: "address article aside center details dialog div fieldset figure footer form header hgroup main menu nav section",
+    Role.BOX: (
+        "address article aside center details dialog div fieldset figure footer form header hgroup main menu nav"
+        " section"
+    ),
     Role.TITLE: "h1",
     Role.HEADING: "h2 h3 h4 h5 h6 legend summary",
     Role.PARAGRAPH: "p",
@@ -39,16 +42,21 @@ _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg
 _CONTROLS = frozenset(("a", "button", "label"))
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 # Words of tag names, classes, ids and ARIA roles, and what each suggests.
 _HINT_PATTERNS = {
     Hint.FURNITURE: (
-        r"ads?|ad(vert|sense|slot|box|unit)\w*|alert\w*|aside|banner|breadcrumbs?|comments?(list)?|complementary|consent"
-        r"|contentinfo|cookie\w*|copyright|dialog|disclaimer|discussion|disqus|foot|\w*footer|form|gdpr|hidden|legal|login"
-        r"|\w*menu\w*|modal|\w*nav|navbar|navigation|newsletter|notice|notification|overlay|pager|pagination|paywall|popup"
-        r"|promo\w*|rail|recommend\w*|related|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|side|sidebar|signup|skip|social"
-        r"|sponsor\w*|subscri\w+|tags|toolbar|topbar|trending|widgets?"
+        r"ads?|ad(vert|sense|slot|box|unit)\w*|alert\w*|aside|banner|breadcrumbs?|comments?(list)?|complementary"
+        r"|consent|contentinfo|cookie\w*|copyright|dialog|disclaimer|discussion|foot|\w*footer|form|gdpr|hidden"
+        r"|legal|login|\w*menu\w*|modal|\w*nav|navbar|navigation|newsletter|notice|notification|overlay|pager"
+        r"|pagination|paywall|popup|promo\w*|rail|recommend\w*|related|repl(y|ies)|respon(d|ses)|search"
+        r"|shar(e|ing)|side|sidebar|signup|skip|social|sponsor\w*|subscri\w+|tags|toolbar|topbar|trending|widgets?"
     ),
     Hint.HEADER: r"byline|head|header|masthead|meta",
     Hint.ARTICLE: r"article|entry|post|story",
@@ -130,6 +138,10 @@ class _BlockReader(HTMLParser):
         while self._open:
             self._close_block()
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Read ``<![`` up to the next ``>`` as a comment, as browsers do. The base class would raise on most."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _UNSEEN:
             self._unseen.append(tag)
