@@ -61,7 +61,8 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, params: AdditiveParam
     coarse = _Grid(features, params.pair_bins, params)
     terms = newton_terms(logits, labels)
     strongest = sorted(combinations(places, 2), key=lambda pair: -coarse.interaction_strength(pair, terms))
-    return AdditiveModel(intercept, singles, coarse.boost(strongest[: params.pairs], logits, labels, params.pair_cycles))
+    pairs = coarse.boost(strongest[: params.pairs], logits, labels, params.pair_cycles)
+    return AdditiveModel(intercept, singles, pairs)
 
 
 class _Grid:
@@ -77,16 +78,20 @@ class _Grid:
         for _ in range(cycles):
             for places, table in tables.items():
                 histogram = self._histogram(places, newton_terms(logits, labels))
-                step = self._params.rate * self._tree(histogram, self._params.depth)
+                tree = self._tree(histogram, self._params.depth) if len(places) == 1 else self._pair_tree(histogram)
+                step = self._params.rate * tree
                 table += step
                 logits += step.ravel()[self._cells(places)]
         return Tables(self._bins, tables)
 
     def interaction_strength(self, pair: tuple[int, int], terms: tuple[np.ndarray, np.ndarray]) -> float:
         """The gain of the best division into four quadrants."""
-        corner = self._histogram(pair, terms).cumsum(axis=1).cumsum(axis=2)
+        return self._quadrant_gains(self._histogram(pair, terms)).max()
+
+    def _quadrant_gains(self, histogram: np.ndarray) -> np.ndarray:
+        corner = histogram.cumsum(axis=1).cumsum(axis=2)
         rows, columns, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-        return sum(map(self._gain, (corner, rows - corner, columns - corner, whole - rows - columns + corner))).max()
+        return sum(map(self._gain, (corner, rows - corner, columns - corner, whole - rows - columns + corner)))
 
     def _cells(self, places: tuple[int, ...]) -> np.ndarray:
         cells = self._binned[places[0]].astype(np.intp)
@@ -100,15 +105,20 @@ class _Grid:
         return sums[0] ** 2 / (sums[1] + self._params.leaf_penalty)
 
     def _tree(self, histogram: np.ndarray, depth: int) -> np.ndarray:
-        """The leaf value of a greedy regression tree for every cell of a histogram."""
-        whole = histogram.reshape(2, -1).sum(axis=1)
-        best_gain, best_split = self._gain(whole) + 1e-12, None
-        for axis in range(1, histogram.ndim) if depth else ():
-            left = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1).sum(axis=2).cumsum(axis=1)
-            gains = (self._gain(left) + self._gain(whole[:, None] - left))[:-1]
-            if len(gains) and gains.max() > best_gain:
-                best_gain, best_split = gains.max(), (axis, gains.argmax() + 1)
-        if best_split is None:
-            return np.full(histogram.shape[1:], whole[0] / (whole[1] + self._params.leaf_penalty))
-        axis, cut = best_split
-        return np.concatenate([self._tree(side, depth - 1) for side in np.split(histogram, [cut], axis)], axis - 1)
+        """The leaf value of a greedy regression tree for every bin of one feature."""
+        left = histogram.cumsum(axis=1)
+        whole = left[:, -1]
+        gains = self._gain(left) + self._gain(whole[:, None] - left)
+        if not depth or gains.max() <= gains[-1]:
+            return np.full(histogram.shape[1], whole[0] / (whole[1] + self._params.leaf_penalty))
+        cut = gains.argmax() + 1
+        return np.concatenate([self._tree(side, depth - 1) for side in np.split(histogram, [cut], axis=1)])
+
+    def _pair_tree(self, histogram: np.ndarray) -> np.ndarray:
+        """One cut in the first feature, and on each side one in the second.
+
+        The first is chosen with the second in view, since a pure interaction shows in no single cut.
+        """
+        cut = self._quadrant_gains(histogram)[:-1].max(axis=1).argmax() + 1
+        sides = np.split(histogram, [cut], axis=1)
+        return np.concatenate([np.tile(self._tree(side.sum(axis=1), 1), (side.shape[1], 1)) for side in sides])
