@@ -29,7 +29,8 @@ def content_defined_chunks(texts: Texts, radius: int) -> Spans:
     """Chunks of whole words. One ends at each word whose gear hash is below that of ``radius`` words on both sides.
 
     Unlike a cut at a bit pattern, this bounds chunks from below without depending on the cut before, and
-    makes long chunks very rare. They have ``2 * radius + 1`` words on average.
+    makes long chunks very rare. They have ``2 * radius + 1`` words on average, and at most four times as many:
+    a text that repeats a few words over and over has no lowest hash.
     """
     words = texts.words
     hashes = gear_hashes(texts.data)[words.ends - 1].astype(np.int32)
@@ -45,4 +46,7 @@ def content_defined_chunks(texts: Texts, radius: int) -> Spans:
     is_last = np.zeros(len(words), bool)
     is_last[radius : radius + inner] = lowest
     is_last[words.offsets[1:][words.per_text > 0] - 1] = True
+    places = np.arange(len(words))
+    words_so_far = places + 1 - np.maximum.accumulate(places * np.roll(is_last, 1))
+    is_last |= words_so_far % (4 * (2 * radius + 1)) == 0
     return texts.spans(words.starts[np.roll(is_last, 1)], words.ends[is_last])

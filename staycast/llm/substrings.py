@@ -19,13 +19,17 @@ from staycast.llm.tasks import Columns, map_texts, stored, text_of
 from staycast.llm.texts import SLICE_BYTES, SPANS_TYPE, Spans, Texts
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, radius: int = 4, margin_bytes: int = 320) -> DataFrame:
-    """Cut from each ``text`` the stretches of at least ``min_words`` words that repeat earlier text byte for byte.
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, radius: int = 4, margin_bytes: int = 320
+) -> DataFrame:
+    """Cut from each ``text`` the stretches of at least ``min_words`` words that repeat earlier text.
 
     Earlier means a smaller ``doc_id``, or further up in the same text, so one copy of every passage stays.
-    A passage is found if it holds one whole chunk. At 50 words, with chunks of nine, all but about one in
-    100,000 do. Adds ``removed_spans`` (code points of the old text, end excluded) and ``removed_chars``, and
-    replaces columns of those names. A passage takes the white space on one side with it.
+    Repeats that adjoin count as one stretch. A passage is found if it holds one whole chunk; at 50 words, with
+    chunks of nine, all but about one in 10,000 do, and longer ones are missed far less often.
+
+    Adds ``removed_spans`` (code points of the old text, end excluded) and ``removed_chars``, and replaces
+    columns of those names. A passage takes the white space on one side with it.
 
     Every row is returned, a wholly repeated one with an empty text. Null texts stay null. Rows without an id
     take no part, and rows that repeat both id and text count as one and come out alike.
@@ -64,7 +68,7 @@ def _chunks(texts: DataFrame, radius: int) -> DataFrame:
 
 
 def _matches(chunks: DataFrame) -> DataFrame:
-    """Byte ranges, ``start`` to ``end``, whose first and last chunks occur ``shift`` bytes further on in ``source_id``."""
+    """Byte ranges from ``start`` to ``end`` whose outer chunks occur ``shift`` bytes further on in ``source_id``."""
     originals = stored(
         chunks.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("count"))
@@ -81,10 +85,11 @@ def _matches(chunks: DataFrame) -> DataFrame:
 
 
 def _source_excerpts(matches: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Per ``doc_id``, the source ``bytes`` around each of its matches, and ``at`` which of its own bytes they belong."""
+    """Per ``doc_id``, the source ``bytes`` around each of its matches, and ``at`` which of its bytes they belong."""
     sources = texts.select(F.col("doc_id").alias("source_id"), F.col("text").cast("binary").alias("source"))
     at = F.greatest(F.col("start") - margin, -F.col("shift"), F.lit(0))
-    excerpt = F.struct(at.alias("at"), F.substring("source", at + F.col("shift") + 1, F.col("end") + margin - at).alias("bytes"))
+    content = F.substring("source", at + F.col("shift") + 1, F.col("end") + margin - at)
+    excerpt = F.struct(at.alias("at"), content.alias("bytes"))
     return matches.join(sources, "source_id").groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
 
 
@@ -98,19 +103,23 @@ def _cut_passages(texts: Texts, excerpts: pa.ListArray, min_words: int) -> pa.St
 
     kept = ~arrays.covered(passages.starts, passages.ends, len(texts.data))
     shortened = arrays.binary_array(texts.data[kept], arrays.offsets_of(texts.count(kept))).cast(pa.string())
-    return arrays.struct_array(text=pc.if_else(passages.per_text > 0, shortened, None), spans=texts.span_lists(passages))
+    changed = pc.if_else(passages.per_text > 0, shortened, None)
+    return arrays.struct_array(text=changed, spans=texts.span_lists(passages))
 
 
 def _equal_to_sources(texts: Texts, excerpts: pa.ListArray) -> np.ndarray:
-    """Flags for the bytes that agree with an excerpt, in a stretch too long to be chance."""
+    """Flags for the bytes that agree with whole words of an excerpt, in a stretch too long to be chance."""
     owners = arrays.owners_of(arrays.list_offsets(excerpts))
     at, content = excerpts.flatten().flatten()
     sources = Texts.of(content)
-    starts = texts.offsets[owners] + at.to_numpy()
-    sizes = np.clip(texts.offsets[owners + 1] - starts, 0, sources.sizes)
-    positions = arrays.ranges(starts, sizes)
-    equal = texts.data[positions] == sources.data[arrays.ranges(sources.offsets[:-1], sizes)]
-    firsts, ends = arrays.runs(equal, arrays.offsets_of(sizes))
+    positions = arrays.ranges(texts.offsets[owners] + at.to_numpy(), sources.sizes)
+    equal = positions < np.repeat(texts.offsets[owners + 1], sources.sizes)
+    equal[equal] = texts.data[positions[equal]] == sources.data[equal]
+
+    words = sources.words
+    differing = sources.holding(words, ~equal & ~sources.blanks)
+    equal[arrays.ranges(words.starts[differing], words.sizes[differing])] = False
+    firsts, ends = arrays.runs(equal, sources.offsets)
     telling = ends - firsts >= WINDOW_BYTES
     return arrays.covered(positions[firsts[telling]], positions[ends[telling] - 1] + 1, len(texts.data))
 
