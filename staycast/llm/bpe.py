@@ -123,7 +123,8 @@ def _pretokenise(chunks: DataFrame) -> DataFrame:
         starts = pretoken_starts(texts)
         offsets = starts.searchsorted(texts.offsets)
         shifts = np.repeat(batch["origin"].to_numpy() - texts.offsets[:-1], np.diff(offsets))
-        return {name: batch[name] for name in (*_PART_KEY, "text")} | {"boundaries": arrays.list_array(starts + shifts, offsets)}
+        boundaries = arrays.list_array(starts + shifts, offsets)
+        return {name: batch[name] for name in (*_PART_KEY, "text")} | {"boundaries": boundaries}
 
     return map_texts(chunks, split, f"{_PART_SCHEMA}, text binary, boundaries array<int>")
 

@@ -38,4 +38,5 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every id that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "id"))
-    return ends.groupBy("id").agg(F.min("side").alias("side"), F.count("*").alias("edges")).where("side = 0 AND edges > 1").isEmpty()
+    degrees = ends.groupBy("id").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
+    return degrees.where("side = 0 AND edges > 1").isEmpty()

@@ -82,7 +82,9 @@ class ChainModel:
         return table
 
 
-def fit_chain(features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, penalty: float = 0.1, steps: int = 60) -> ChainModel:
+def fit_chain(
+    features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, penalty: float = 0.1, steps: int = 60
+) -> ChainModel:
     """Maximise the likelihood of the tagged sequences, less ``penalty`` times half the squared weights."""
     used = np.zeros(1 << FEATURE_BITS, bool)
     used[features] = True

@@ -59,7 +59,8 @@ class _Layout:
                 "prose_share": self.prose_share[holders],
                 "apart_from_core": ~self._holds(holders, self.cores),
             }
-            columns |= {f"{hint.name}_{name}": np.where(holders != self.roots, trait, -1) for name, trait in traits.items()}
+            for name, trait in traits.items():
+                columns[f"{hint.name}_{name}"] = np.where(holders != self.roots, trait, -1)
         return columns | {"page_has_article": forest.subtree_sums(forest.hints & Hint.ARTICLE)[self.roots] > 0}
 
     def places(self) -> dict[str, np.ndarray]:

@@ -38,7 +38,8 @@ def fit_extractor(
     annotated = list(composed_pages(900)) if annotated is None else annotated
     forest = Forest.parse(html for html, _ in annotated)
     wanted = [set(text.split(BLOCK_SEPARATOR)) for _, text in annotated]
-    is_main = [bool(text) and text in wanted[page] for text, page in zip(forest.texts, arrays.owners_of(forest.page_offsets))]
+    owners = arrays.owners_of(forest.page_offsets)
+    is_main = [bool(text) and text in wanted[page] for text, page in zip(forest.texts, owners)]
     features, labels = node_features(forest), forest.subtree_sums(np.array(is_main, bool)) > 0
 
     own = bounded_sample(stored(_self_labelled_nodes(pages, sample_pages)), "features", max_nodes).toArrow()
@@ -53,7 +54,11 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     empty if the page is null or has no article. Pages are read one by one without a shuffle, so repeated rows
     stay repeated; a column named ``text`` is replaced.
     """
-    return with_text_columns(pages, lambda batch: {"text": main_texts(_parse(batch), model)}, "text string", source="html")
+
+    def extract(batch: Texts) -> Columns:
+        return {"text": main_texts(_parse(batch), model)}
+
+    return with_text_columns(pages, extract, "text string", source="html")
 
 
 def main_texts(forest: Forest, model: BoostedTrees) -> list[str]:
@@ -77,7 +82,7 @@ def _parse(batch: Texts) -> Forest:
 
 
 def _self_labelled_nodes(pages: DataFrame, sample_pages: int) -> DataFrame:
-    """``features`` and ``label`` of the nodes of sampled pages that have exactly one article, with nothing doubtful in it."""
+    """``features`` and ``label`` of the nodes of sampled pages with just one article and nothing doubtful in it."""
 
     def label(_: object, batch: Texts) -> Columns:
         forest = _parse(batch)
@@ -86,7 +91,8 @@ def _self_labelled_nodes(pages: DataFrame, sample_pages: int) -> DataFrame:
         own_chars = np.array([len(text) for text in forest.texts])
         doubtful = inside & ((forest.roles == Role.BOX) | (forest.hints > 0) | (2 * forest.control_chars > own_chars))
         titles, articles, doubts = (
-            arrays.sum_rows(flags, forest.page_offsets) for flags in (inside & (forest.roles == Role.TITLE), is_article, doubtful)
+            arrays.sum_rows(flags, forest.page_offsets)
+            for flags in (inside & (forest.roles == Role.TITLE), is_article, doubtful)
         )
         certain = ((titles == 1) & (articles == 1) & (doubts == 0))[arrays.owners_of(forest.page_offsets)]
         labels = forest.subtree_sums(inside * own_chars) > 0

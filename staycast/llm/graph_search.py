@@ -44,7 +44,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
     while not (moving := hops[-1].where(F.size("frontier") > 0)).isEmpty():
         hops.append(stored(_advance(moving, _score_neighbours(moving, index.graph), max(beam, finalists))))
     ended = reduce(DataFrame.unionByName, hops).where(F.size("frontier") == 0)
-    found = ended.select("walk", F.explode(F.array_union(F.slice("nodes", 1, finalists), F.array("walk"))).alias("node"))
+    best_nodes = F.array_union(F.slice("nodes", 1, finalists), F.array("walk"))
+    found = ended.select("walk", F.explode(best_nodes).alias("node"))
 
     # Of equal vectors, only those with the smallest ids can be among a query's results.
     eligible = _first_rows(index.vectors, Window.partitionBy("node").orderBy("vec_id"), k + 1).drop("rank")
@@ -57,7 +58,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
 
 
 def recall(index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200) -> float:
-    """The share of the true ``k`` nearest that ``found`` holds, by brute force over all rows for a sample of the queries."""
+    """The share of the true ``k`` nearest in ``found``, by brute force over all rows for a sample of the queries."""
     sample = bounded_sample(_usable_queries(index, queries), "query_id", max_queries).toArrow()
     if not len(sample):
         return 1.0
@@ -67,7 +68,8 @@ def recall(index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int,
         batch = batch.sort_by("vec_id")
         scores = np.einsum("qd,nd->qn", matrix, arrays.matrix_of(batch["embedding"], matrix.shape[1]))
         best = np.argsort(-scores, kind="stable")[:, : k + 1]
-        columns = np.repeat(query_ids, best.shape[1]), batch["vec_id"].take(best.ravel()), np.take_along_axis(scores, best, 1).ravel()
+        best_scores = np.take_along_axis(scores, best, axis=1)
+        columns = np.repeat(query_ids, best.shape[1]), batch["vec_id"].take(best.ravel()), best_scores.ravel()
         return [dict(zip(("query_id", "vec_id", "score"), columns))]
 
     truth = stored(_nearest(map_batches(index.vectors, best_of_batch, "query_id long, vec_id long, score double"), k))
@@ -85,7 +87,8 @@ def _score_neighbours(walks: DataFrame, graph: DataFrame) -> DataFrame:
     def score(batch: pa.RecordBatch) -> list[Columns]:
         neighbours, offsets = batch["neighbours"].flatten(), arrays.list_offsets(batch["neighbours"])
         codes, queries = code_matrix(neighbours.field("code")), code_matrix(batch["code"]).astype(float)
-        scores = np.concatenate([codes[start:end].astype(float) @ query for start, end, query in zip(offsets, offsets[1:], queries)])
+        per_visit = zip(np.split(codes, offsets[1:-1]), queries)
+        scores = np.concatenate([visited.astype(float) @ query for visited, query in per_visit])
         scores *= neighbours.field("scale").to_numpy()
         better = scores > np.repeat(batch["floor"].to_numpy(), np.diff(offsets))
         kept = arrays.offsets_of(arrays.sum_rows(better, offsets))
@@ -111,9 +114,12 @@ def _advance(walks: DataFrame, seen: DataFrame, beam: int) -> DataFrame:
             best = distinct[np.argsort(-scores[distinct], kind="stable")[:beam]]
             floor = scores[best[-1]] if len(best) == beam else -np.inf
             merged.append((nodes[best], scores[best], floor, nodes[best[best >= start + known]]))
-        return [{"walk": batch["walk"], "code": batch["code"]} | dict(zip(("nodes", "scores", "floor", "frontier"), zip(*merged)))]
+        beams = dict(zip(("nodes", "scores", "floor", "frontier"), zip(*merged)))
+        return [{"walk": batch["walk"], "code": batch["code"], **beams}]
 
-    old_then_new = (F.coalesce(F.concat(name, F.flatten(f"seen.{name}")), name).alias(name) for name in ("nodes", "scores"))
+    old_then_new = (
+        F.coalesce(F.concat(name, F.flatten(f"seen.{name}")), name).alias(name) for name in ("nodes", "scores")
+    )
     together = walks.join(seen, "walk", "left").select("walk", "code", F.size("nodes").alias("known"), *old_then_new)
     return map_batches(together, merge, _WALK_SCHEMA)
 

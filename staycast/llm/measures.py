@@ -83,7 +83,7 @@ class Measures:
 
     @cached_property
     def _word_frequencies(self) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each distinct word, with offsets per text. Sorting keeps the texts apart by the keys' high bits."""
+        """The count of each distinct word, with offsets per text. The keys' high bits keep the texts apart."""
         words, text_bits = self.texts.words, np.uint64(len(self.texts).bit_length())
         keys = np.sort(words.owners.view(np.uint64) << (64 - text_bits) | self.texts.word_fingerprints >> text_bits)
         firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))

@@ -91,7 +91,8 @@ class ShingleSets:
 
     def band_keys(self, similarity: Similarity) -> np.ndarray:
         """One 64-bit key per set and band, equal where a band's coordinates are."""
-        bands = self.signatures(similarity.bands * similarity.band_rows).reshape(-1, similarity.bands, similarity.band_rows)
+        signatures = self.signatures(similarity.bands * similarity.band_rows)
+        bands = signatures.reshape(-1, similarity.bands, similarity.band_rows)
         keys = arrays.scramble(np.arange(similarity.bands))
         for row in range(similarity.band_rows):
             keys = arrays.scramble(keys + bands[:, :, row])

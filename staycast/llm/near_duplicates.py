@@ -43,9 +43,12 @@ def near_duplicate_groups(
     signed = stored(_signed(texts, similarity))
     comparable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = stored(
-        comparable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+        comparable.groupBy("digest", "n_shingles").agg(
+            F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+        )
     )
-    equal_links = comparable.join(sets.select("digest", F.col("doc_id").alias("other")), "digest").select("doc_id", "other")
+    representatives = sets.select("digest", F.col("doc_id").alias("other"))
+    equal_links = comparable.join(representatives, "digest").select("doc_id", "other")
 
     members = _neighbourhoods(sets)
     candidates = stored(
@@ -86,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batch: Texts) -> Columns:
         sets = ShingleSets.of(batch, similarity.shingle_words)
-        return {"n_shingles": sets.sizes, "digest": sets.digests(), "buckets": arrays.matrix_rows(sets.band_keys(similarity))}
+        buckets = arrays.matrix_rows(sets.band_keys(similarity))
+        return {"n_shingles": sets.sizes, "digest": sets.digests(), "buckets": buckets}
 
     return with_text_columns(texts, sign, "n_shingles long, digest binary, buckets array<long>").drop("text")
 
@@ -102,7 +106,8 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     weights = sets.select("doc_id", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
     centralities = entries.groupBy("doc_id").agg(F.sum("count").alias("centrality")).join(weights, "doc_id")
     entries = stored(entries.drop("count").join(centralities, "doc_id"))
-    hubs = stored(entries.groupBy("bucket").agg(F.max(F.struct("centrality", F.col("doc_id").alias("hub"))).alias("best")))
+    most_central = F.max(F.struct("centrality", F.col("doc_id").alias("hub")))
+    hubs = stored(entries.groupBy("bucket").agg(most_central.alias("best")))
     return stored(entries.join(hubs, "bucket").select("best.*", "doc_id", "weight").distinct())
 
 
@@ -127,7 +132,11 @@ def _unsettled_members(members: DataFrame, components: DataFrame, block_weight:
         placed.groupBy("hub", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("hub")
-        .agg(F.max_by("component_id", "weight").alias("main"), F.sum("weight").alias("total"), F.count("*").alias("components"))
+        .agg(
+            F.max_by("component_id", "weight").alias("main"),
+            F.sum("weight").alias("total"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1")
     )
     return stored(
@@ -141,7 +150,9 @@ def _unsettled_members(members: DataFrame, components: DataFrame, block_weight:
     )
 
 
-def _exhaustive_blocks(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+def _exhaustive_blocks(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
     """A block for each small neighbourhood. An oversized one is cut into parts by kind, and parts meet in twos."""
     whole = members.where("NOT oversized").select("hub", F.array().cast("array<long>").alias("block"), "doc_id")
     oversized = members.where("oversized")

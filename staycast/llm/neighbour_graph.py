@@ -91,7 +91,8 @@ def _neighbourhoods(lists: DataFrame, width: int) -> DataFrame:
     first_mentions = F.filter("members", lambda member, place: F.array_position("nodes", member["node"]) == place + 1)
     return (
         outgoing.unionByName(incoming)
-        .withColumn("place", F.row_number().over(Window.partitionBy("centre").orderBy("incoming", F.xxhash64("centre", "node"))))
+        .withColumn("draw", F.xxhash64("centre", "node"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("centre").orderBy("incoming", "draw")))
         .where(F.col("place") <= width)
         .groupBy("centre")
         .agg(F.collect_list(F.struct(*described, "fresh")).alias("members"), F.collect_list("node").alias("nodes"))

@@ -104,7 +104,8 @@ def _ranked_within_length(rows: DataFrame) -> DataFrame:
         .select("length", "part", (F.sum("count").over(earlier_parts) - F.col("count")).alias("before"))
     )
     in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("position")) - 1
-    return rows.withColumn("rank", in_part).join(before, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    ranked = rows.withColumn("in_part", in_part).join(before, ["length", "part"])
+    return ranked.withColumn("rank", F.col("before") + F.col("in_part"))
 
 
 def _places(spark: SparkSession, plan: list[Placement]) -> DataFrame:

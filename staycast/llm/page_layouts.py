@@ -49,11 +49,13 @@ class _Page:
         middle = "".join(self._chance.sample(columns, 2))
         middle = self._part("main", middle) if self._sometimes(0.3) else middle
         top = self._some(0.55, self._header, self._menu, self._notice, self._advert)
-        body = top + middle + self._some(0.15, self._comments, self._notice, self._form) + self._some(0.85, self._footer)
+        bottom = self._some(0.15, self._comments, self._notice, self._form) + self._some(0.85, self._footer)
+        body = top + middle + bottom
         return self._chance.choices(("{}", "<div>{}</div>", "<form>{}</form>"), (14, 5, 1))[0].format(body)
 
     def _article(self) -> str:
-        title = self._main(self._chance.choice(("h1", "h1", "h1", "h2")), self._phrase(12)) if self._sometimes(0.9) else ""
+        title_tag = self._chance.choice(("h1", "h1", "h1", "h2"))
+        title = self._some(0.9, lambda: self._main(title_tag, self._phrase(12)))
         title += self._some(0.2, lambda: self._part("byline", self._phrase(3) + " " + self._link(), marked=True))
         title = self._part("header", title) if self._sometimes(0.2) else title
         paragraph_tag = self._chance.choices(("p", "div"), (6, 1))[0]
@@ -62,7 +64,8 @@ class _Page:
         else:
             body = self._several(2, lambda: self._section(paragraph_tag))
         body = self._part("body", body) if self._sometimes(0.3) else body
-        return self._part("article", title + body + self._some(0.1, self._links, self._comments, self._footer, self._form))
+        trailer = self._some(0.1, self._links, self._comments, self._footer, self._form)
+        return self._part("article", title + body + trailer)
 
     def _section(self, paragraph_tag: str) -> str:
         blocks = {
@@ -115,9 +118,11 @@ class _Page:
 
     def _sidebar(self) -> str:
         def box() -> str:
-            return self._some(0.6, self._heading) + self._chance.choice((self._link_list(8), f"<p>{self._prose(90)}</p>"))
+            content = self._chance.choice((self._link_list(8), f"<p>{self._prose(90)}</p>"))
+            content = self._some(0.6, self._heading) + content
+            return self._part("article", content) if self._sometimes(0.15) else content
 
-        return self._part("sidebar", self._several(3, lambda: self._part("article", box()) if self._sometimes(0.15) else box()))
+        return self._part("sidebar", self._several(3, box))
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -125,7 +130,8 @@ class _Page:
             text = f"<p>{self._prose(120)}</p>"
             return self._part("comment", author + (self._part("body", text) if self._sometimes(0.2) else text))
 
-        return self._part("comments", self._some(0.7, self._heading) + self._several(7, comment) + self._some(0.3, self._form))
+        thread = self._some(0.7, self._heading) + self._several(7, comment) + self._some(0.3, self._form)
+        return self._part("comments", thread)
 
     def _footer(self) -> str:
         return self._part("footer", self._some(0.5, self._menu) + self._blurb())

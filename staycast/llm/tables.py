@@ -2,23 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# None of these changes a result.
-TUNING = {
-    # Split the join partitions of a common passage or a large group of copies even where that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spare the texts a sort whenever every partition of the other side of a join proves this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # Bound what a Python worker holds at a time, however long the texts are.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
-}
+from staycast import session
+
+# Small batches bound what a Python worker holds at a time, however long the texts are. No setting changes a result.
+TUNING = {**session.TUNING, "spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those ``TUNING`` settings for which the session has no value of its own."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return session.tune(spark, TUNING)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -31,7 +31,9 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def with_text_columns(rows: DataFrame, compute: Callable[[Texts], Columns], schema: str, source: str = "text") -> DataFrame:
+def with_text_columns(
+    rows: DataFrame, compute: Callable[[Texts], Columns], schema: str, source: str = "text"
+) -> DataFrame:
     """Add the columns of ``schema``, computed from the texts in ``source``. They replace columns of the same name.
 
     Only the texts travel to Python; all other columns stay in the JVM and can still be pruned.

@@ -39,7 +39,8 @@ class Tokens:
         """Hashes with one column per token: of the word in the first row, and of its beginnings below."""
         heads = self.texts.lanes(self.spans.starts, self.spans.sizes)
         salts = arrays.scramble(np.array(_STEM_BYTES))
-        stems = (arrays.scramble((heads & np.uint64((1 << 8 * size) - 1)) + salt) for size, salt in zip(_STEM_BYTES, salts))
+        masks = (np.uint64((1 << 8 * size) - 1) for size in _STEM_BYTES)
+        stems = (arrays.scramble((heads & mask) + salt) for mask, salt in zip(masks, salts))
         return np.array([self.texts.fingerprints(self.spans.starts, self.spans.ends), *stems])
 
 
@@ -72,7 +73,11 @@ def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7) -> np.ndarray:
     counts = stored(
         map_texts(labelled.select("text", "label"), count_cues, "cue long, toxic long, total long, contexts long")
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("total").alias("total"),
+            F.bit_count(F.bit_or("contexts")).alias("contexts"),
+        )
     )
     candidates, toxic, total = counts.agg(F.count_if(F.col("contexts") > 1), F.sum("toxic"), F.sum("total")).first()
     if not candidates or toxic == total:
@@ -80,8 +85,9 @@ def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7) -> np.ndarray:
 
     # A binomial likelihood ratio against the overall share, at a level that expects no false cue among all candidates.
     overall, share = toxic / total, F.col("toxic") / F.col("total")
-    divergence = share * F.log(share / overall) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - overall))).otherwise(0)
-    significant = F.when(share >= max(min_toxic_share, (1 + overall) / 2), F.col("contexts") / share * divergence > log(candidates))
+    of_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - overall))).otherwise(0)
+    evidence = F.col("contexts") / share * (share * F.log(share / overall) + of_clean)
+    significant = F.when(share >= max(min_toxic_share, (1 + overall) / 2), evidence > log(candidates))
     return counts.where(significant).select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
 
 

@@ -33,7 +33,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labels: int = 40_
     annotated spans, call ``fit_tagger`` instead. ``sampling.labelled_texts`` says how null and repeated
     labels count. Without toxic labels nothing is found toxic.
     """
-    labelled = stored(labelled_texts(docs, labels, "toxic", max_labels).groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    sample = labelled_texts(docs, labels, "toxic", max_labels)
+    labelled = stored(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
     tagger = fit_tagger(stored(span_examples(labelled, toxic_cues(labelled))))
     return ToxicityModel(tagger, _fit_document_weights(labelled, tagger))
 
@@ -56,7 +57,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 32_000) -> ChainModel:
     # A token is toxic if its first character lies in a span. Characters are numbered through all the passages.
     lengths = tokens.texts.count(tokens.texts.character_starts)
     origins, owners = arrays.offsets_of(lengths), arrays.owners_of(arrays.list_offsets(spans))
-    starts, ends = (origins[owners] + np.clip(edges.to_numpy(), 0, lengths[owners]) for edges in spans.flatten().flatten())
+    starts, ends = origins[owners] + np.clip(np.array(spans.flatten().flatten(), np.int64), 0, lengths[owners])
     first_characters = origins[tokens.spans.owners] + tokens.texts.character_ranges(tokens.spans)[0]
     tags = arrays.covered(starts, ends, origins[-1])[first_characters]
     if not tags.any():

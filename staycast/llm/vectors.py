@@ -16,7 +16,8 @@ def usable_vectors(rows: DataFrame, key: str) -> DataFrame:
     component. Of rows that share a key, the one with the smallest vector is taken.
     """
     embedding = F.col("embedding").cast("array<double>")
-    usable = F.forall(embedding, lambda value: F.abs(value) < float("inf")) & F.exists(embedding, lambda value: value != 0)
+    is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
+    usable = is_finite & F.exists(embedding, lambda value: value != 0)
     return (
         rows.where(F.col(key).isNotNull() & usable)
         .groupBy(F.col(key).cast("long").alias(key))
@@ -26,7 +27,7 @@ def usable_vectors(rows: DataFrame, key: str) -> DataFrame:
 
 
 def coded_nodes(vectors: DataFrame) -> DataFrame:
-    """One row per ``node`` of equally long vectors: its largest magnitude as ``scale``, and its ``code`` relative to that."""
+    """Per ``node`` of equally long vectors: its largest magnitude as ``scale``, and its ``code`` relative to that."""
 
     def quantise(batch: pa.RecordBatch) -> list[Columns]:
         matrix = arrays.matrix_of(batch["embedding"], len(batch["embedding"][0]))
@@ -44,4 +45,5 @@ def code_matrix(codes: pa.Array) -> np.ndarray:
 
 
 def inner_product(one: str, other: str) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda left, right: left * right), F.lit(0.0), lambda total, term: total + term)
+    products = F.zip_with(one, other, lambda left, right: left * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -57,5 +57,10 @@ class TokenizerDefinition:
 
     def pair_ranks(self) -> dict[tuple[bytes, bytes], int]:
         """The pairs of symbols that merge, with their place in the order of merges."""
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in json.loads(self.source)["model"]["merges"])
-        return {tuple(part.translate(_BYTE_OF_LETTER).encode("latin-1") for part in pair): rank for rank, pair in enumerate(pairs)}
+        merges = json.loads(self.source)["model"]["merges"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        return {(_bytes_of(left), _bytes_of(right)): rank for rank, (left, right) in enumerate(pairs)}
+
+
+def _bytes_of(spelling: str) -> bytes:
+    return spelling.translate(_BYTE_OF_LETTER).encode("latin-1")
