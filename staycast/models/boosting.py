@@ -1,7 +1,7 @@
 """Gradient-boosted trees, trained across the cluster by MLlib."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -23,7 +23,7 @@ class BoostParams:
     """The share of the remaining error that each tree after the first corrects."""
     min_leaf_rows: int = 20
     row_share: float = 1.0
-    """The share of rows that each tree sees."""
+    """The chance that a tree sees a row. A tree that happens to see none adds nothing to the prediction."""
     feature_share: float = 1.0
     """The share of features that each node may split on."""
     bins: int = 64
@@ -33,6 +33,13 @@ class BoostParams:
     """``squared`` or ``absolute``. A classifier is always validated by its log loss."""
     seed: int = 2019
 
+    @property
+    def label(self) -> str:
+        """All settings as one name, which is the same exactly for equal parameters."""
+        values = {field.name: getattr(self, field.name) for field in fields(self)}
+        values |= {field.name: float(values[field.name]) for field in fields(self) if field.type is float}
+        return "+".join(f"{name}-{value}" for name, value in values.items())
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -59,7 +66,7 @@ class BoostedModel:
     def losses(self, rows: TrainingSet, loss: str = "squared") -> list[float]:
         """The mean loss on the rows after each tree, from one pass over them."""
         arguments = () if self.is_classifier else (loss,)
-        return list(self.ensemble.evaluateEachIteration(rows.labelled(self.target), *arguments))
+        return list(self.ensemble.evaluateEachIteration(rows.labelled(self.target, self.encoding), *arguments))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits. All are 0 if the model never splits."""
@@ -133,24 +140,23 @@ def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column
 
 def _fit(learner: type, training: TrainingSet, target: str, params: BoostParams) -> BoostedModel:
     """MLlib cannot resume a fit, so patience is served by doubling the number of trees until it runs out."""
-    fitted, validation = training.set_aside_validation()
+    fitted, validation = training.fitted_and_validation
     estimator = learner(
         featuresCol=VECTOR,
         maxDepth=params.depth,
         # MLlib's gradient of the squared loss is twice the residual.
         stepSize=params.rate / 2,
         minInstancesPerNode=params.min_leaf_rows,
-        # A sample of rows that cannot be split anyway might turn out empty.
-        subsamplingRate=params.row_share if fitted.n_rows >= 2 * params.min_leaf_rows else 1.0,
+        subsamplingRate=params.row_share,
         featureSubsetStrategy="all" if params.feature_share == 1 else str(params.feature_share),
-        maxBins=max([params.bins, *map(len, training.encoding.categories.values())]),
+        maxBins=max([params.bins, *map(len, fitted.encoding.categories.values())]),
         seed=params.seed,
     )
     stops_early = params.patience is not None and validation.n_rows > 0
     budget = min(params.trees, 2 * params.patience) if stops_early else params.trees
     while True:
-        ensemble = estimator.setMaxIter(budget).fit(fitted.labelled(target))
-        model = BoostedModel(ensemble, training.encoding, target, params)
+        ensemble = estimator.setMaxIter(budget).fit(fitted.labelled(target, fitted.encoding))
+        model = BoostedModel(ensemble, fitted.encoding, target, params)
         if not validation.n_rows:
             return model
         losses = model.losses(validation, params.validation_loss)

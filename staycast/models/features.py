@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,6 @@ from staycast.functions.numbers import is_finite
 # Stands in for a missing feature. It lies below all ordinary values, so one split sets it apart.
 MISSING = -999
 
-# A feature with more categories than this is used as a plain number. That bounds an encoding's size.
-MAX_CATEGORIES = 256
-
 # The column in which MLlib finds the feature vector.
 VECTOR = "_features"
 
@@ -27,11 +25,14 @@ class FeatureSet:
 
     names: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    max_categories: int = 10_000
+    """A fit is refused if a categorical feature has more values, as an id or a mistyped quantity would."""
 
     def without(self, *dropped: str) -> "FeatureSet":
         return FeatureSet(
             tuple(name for name in self.names if name not in dropped),
             tuple(name for name in self.categorical if name not in dropped),
+            self.max_categories,
         )
 
 
@@ -61,29 +62,33 @@ class Encoding:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add each row's feature vector."""
-        return rows.withColumn(VECTOR, feature_vector({"": self}, F.lit("")))
+        return rows.withColumn(VECTOR, self.vector)
 
-    def attributes(self, n_rows: int) -> dict:
-        """Column metadata that tells MLlib which entries are categories.
+    @cached_property
+    def vector(self) -> Column:
+        return feature_vector({"": self}, F.lit(""))
 
-        MLlib refuses a feature with more categories than there are rows; its indexes then count as numbers.
-        """
+    def attributes(self) -> dict:
+        """Column metadata that tells MLlib which entries are categories."""
         kinds = defaultdict(list)
         for position, name in enumerate(self.names):
-            arity = len(self.categories.get(name, ()))
-            if 2 <= arity <= n_rows:
-                kinds["nominal"].append({"idx": position, "name": name, "num_vals": arity})
+            if name in self.categories:
+                kinds["nominal"].append({"idx": position, "name": name, "num_vals": len(self.categories[name])})
             else:
                 kinds["numeric"].append({"idx": position, "name": name})
         return {"ml_attr": {"attrs": kinds, "num_attrs": len(self.names)}}
 
 
+def category_of(feature: str) -> Column:
+    """A categorical feature's value, with ``MISSING`` as a category of its own."""
+    return _filled(feature).cast("int")
+
+
 def category_dictionary(rows: DataFrame, features: FeatureSet, by: str = "country") -> DataFrame:
     """Per group, categorical ``feature`` and ``category``: its index by rising value, and its rows."""
-    values = rows.select(by, *[_filled(name).cast("int").alias(name) for name in features.categorical])
     of_feature = Window.partitionBy(by, "feature")
     return (
-        values.unpivot(by, list(features.categorical), "feature", "category")
+        _categories(rows, features, [by])
         .groupBy(by, "feature", "category")
         .agg(F.count("*").alias("n_rows"))
         .select(
@@ -97,20 +102,10 @@ def category_dictionary(rows: DataFrame, features: FeatureSet, by: str = "countr
     )
 
 
-def fit_encodings(rows: DataFrame, features: FeatureSet, by: str = "country") -> Mapping[str, Encoding]:
-    """The encoding of every group, from one pass over all rows."""
-    if not features.categorical:
-        return defaultdict(lambda: Encoding(features.names, {}))
-    return read_encodings(category_dictionary(rows, features, by), features, by)
-
-
-def read_encodings(dictionary: DataFrame, features: FeatureSet, by: str = "country") -> Mapping[str, Encoding]:
-    """The encodings that a ``category_dictionary``, fresh or stored, describes."""
-    encodings = defaultdict(lambda: Encoding(features.names, {}))
-    entries = dictionary.where(F.col("n_categories") <= MAX_CATEGORIES).collect()
-    for entry in sorted(entries, key=lambda entry: entry.category_index):
-        encodings[entry[by]].categories.setdefault(entry.feature, []).append(entry.category)
-    return encodings
+def unseen_categories(rows: DataFrame, key: str, features: FeatureSet, dictionary: DataFrame) -> DataFrame:
+    """``country``, ``key``, ``feature`` and ``category`` wherever a ``category_dictionary`` lacks a row's value."""
+    values = _categories(rows, features, ["country", key])
+    return values.join(dictionary, ["country", "feature", "category"], "left_anti").select(*values.columns)
 
 
 def feature_vector(encodings: Mapping[object, Encoding], key: Column) -> Column:
@@ -130,6 +125,11 @@ def feature_vector(encodings: Mapping[object, Encoding], key: Column) -> Column:
     return array_to_vector(F.array(*entries))
 
 
+def _categories(rows: DataFrame, features: FeatureSet, keep: list[str]) -> DataFrame:
+    values = rows.select(*keep, *[category_of(name).alias(name) for name in features.categorical])
+    return values.unpivot(keep, list(features.categorical), "feature", "category")
+
+
 def _filled(feature: str) -> Column:
     value = F.col(feature)
     return F.when(is_finite(value), value).otherwise(MISSING)

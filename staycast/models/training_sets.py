@@ -1,17 +1,17 @@
-"""Encoded rows, cached once and shared by all the fits on them."""
+"""Training rows, cached once and shared by all the fits on them."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.concurrency import run_jobs
 from staycast.functions.numbers import is_finite
-from staycast.models.features import VECTOR, Encoding, FeatureSet, feature_vector, fit_encodings
+from staycast.models.features import VECTOR, Encoding, FeatureSet, category_of
 from staycast.sources.scratch import enable_checkpoints
 
 # Every level of every tree is one task per partition, so partitions should be neither tiny nor huge.
@@ -19,51 +19,69 @@ _MIN_PARTITION_ROWS = 50_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Part:
+    """The rows of a training set that share ``fold`` and ``validation``: their number and their categories."""
+
+    fold: int
+    validation: bool
+    n_rows: int
+    categories: Mapping[str, Sequence[int]]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a feature vector, targets, ``fold`` and ``validation``, and their counts by the last two."""
+    """Rows with features, targets, ``fold`` and ``validation``. Dividing them needs no further pass over them."""
 
     rows: DataFrame
-    encoding: Encoding
-    counts: Mapping[tuple[int, bool], int]
+    features: FeatureSet
+    parts: Sequence[Part]
 
     @property
     def n_rows(self) -> int:
-        return sum(self.counts.values())
+        return sum(part.n_rows for part in self.parts)
 
     @property
     def folds(self) -> list[int]:
         """The folds that hold rows."""
-        return sorted({fold for fold, _ in self.counts})
+        return sorted({part.fold for part in self.parts})
+
+    @cached_property
+    def encoding(self) -> Encoding:
+        """The categories of just these rows. So a fit never has more categories than rows, which MLlib refuses."""
+        categories = {}
+        for name in self.features.categorical:
+            categories[name] = sorted({value for part in self.parts for value in part.categories[name]})
+            if len(categories[name]) > self.features.max_categories:
+                raise ValueError(f"{name} has more than max_categories={self.features.max_categories} categories")
+        return Encoding(self.features.names, categories)
 
     def leave_out(self, fold: int) -> tuple["TrainingSet", "TrainingSet"]:
         """The other folds, and that fold."""
         return self._divide("fold", fold)
 
-    def set_aside_validation(self) -> tuple["TrainingSet", "TrainingSet"]:
+    @cached_property
+    def fitted_and_validation(self) -> tuple["TrainingSet", "TrainingSet"]:
         """The rows to fit on and those to validate on. If all rows were set aside, they are fitted on."""
         fitted, validation = self._divide("validation", True)
         return (fitted, validation) if fitted.n_rows else (validation, fitted)
 
     def without_validation(self) -> "TrainingSet":
         """The same rows with none set aside."""
-        counts = Counter()
-        for (fold, _), count in self.counts.items():
-            counts[fold, False] += count
-        return replace(self, rows=self.rows.withColumn("validation", F.lit(False)), counts=counts)
+        parts = [replace(part, validation=False) for part in self.parts]
+        return replace(self, rows=self.rows.withColumn("validation", F.lit(False)), parts=parts)
 
-    def labelled(self, target: str) -> DataFrame:
+    def labelled(self, target: str, encoding: Encoding) -> DataFrame:
         """The vector and ``label`` columns that MLlib expects."""
-        features = F.col(VECTOR).alias(VECTOR, metadata=self.encoding.attributes(self.n_rows))
-        return self.rows.select(features, F.col(target).cast("double").alias("label"))
+        vector = encoding.vector.alias(VECTOR, metadata=encoding.attributes())
+        return self.rows.select(vector, F.col(target).cast("double").alias("label"))
 
     def _divide(self, column: str, value: int | bool) -> tuple["TrainingSet", "TrainingSet"]:
-        position = ("fold", "validation").index(column)
-        matching = {key: count for key, count in self.counts.items() if key[position] == value}
-        others = {key: count for key, count in self.counts.items() if key[position] != value}
+        matching = [part for part in self.parts if getattr(part, column) == value]
+        others = [part for part in self.parts if getattr(part, column) != value]
         return (
-            replace(self, rows=self.rows.where(F.col(column) != value), counts=others),
-            replace(self, rows=self.rows.where(F.col(column) == value), counts=matching),
+            replace(self, rows=self.rows.where(F.col(column) != value), parts=others),
+            replace(self, rows=self.rows.where(F.col(column) == value), parts=matching),
         )
 
 
@@ -87,26 +105,30 @@ def training_sets(
     rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
     for target in targets:
         rows = rows.where(is_finite(F.col(target)))
-    tallies, encodings = run_jobs(
-        spark, rows.groupBy(by, *defaults).count().collect, lambda: fit_encodings(rows, features, by)
-    )
-    counts = defaultdict(dict)
-    for group, fold, validation, count in tallies:
-        counts[group][fold, validation] = count
-    sizes = {group: sum(of_group.values()) for group, of_group in counts.items()}
-    vector = feature_vector({group: encodings[group] for group in sizes}, F.col(by)) if sizes else None
+    parts = _parts_by_group(rows, features, by)
+    sizes = {group: sum(part.n_rows for part in of_group) for group, of_group in parts.items()}
+    columns = dict.fromkeys((*features.names, *targets, *defaults))
     sets = {}
     try:
         for group in sorted(sizes, key=sizes.get, reverse=True):
             partitions = _partitions_for(sizes[group], spark.sparkContext.defaultParallelism)
             ordered = rows.where(F.col(by) == group).repartition(partitions, row_key).sortWithinPartitions(row_key)
-            encoded = ordered.select(vector.alias(VECTOR), *targets, *defaults)
-            sets[group] = TrainingSet(encoded.persist(), encodings[group], counts[group])
+            sets[group] = TrainingSet(ordered.select(*columns).persist(), features, parts[group])
         yield sets
     finally:
         for training in sets.values():
             training.rows.unpersist()
 
 
+def _parts_by_group(rows: DataFrame, features: FeatureSet, by: str) -> dict[str, list[Part]]:
+    """Counts and categories from one pass. One category beyond the limit is fetched, to refuse the fit by."""
+    seen = [F.slice(F.collect_set(category_of(name)), 1, features.max_categories + 1) for name in features.categorical]
+    tallies = rows.groupBy(by, "fold", "validation").agg(F.count("*"), *seen).collect()
+    parts = defaultdict(list)
+    for group, fold, validation, n_rows, *categories in tallies:
+        parts[group].append(Part(fold, validation, n_rows, dict(zip(features.categorical, categories))))
+    return parts
+
+
 def _partitions_for(n_rows: int, cores: int) -> int:
     return max(min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
