@@ -1,7 +1,7 @@
-"""Stored models, addressed by country, target and parameters."""
+"""Stored models, addressed by country, target and all their parameters."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from urllib.parse import quote, unquote
 
@@ -17,6 +17,9 @@ from staycast.sources.files import Files
 # Holds all that scoring needs besides the trees. It is written last, so it also marks a complete model.
 _CARD = "card.json"
 
+# Marks the root once training has run, and the folder of each country that it had rows for.
+_TRAINED = "_trained"
+
 
 class ModelNotFound(LookupError):
     """No model is stored under the given country, target and parameters."""
@@ -31,8 +34,19 @@ class ModelRegistry:
         self._files = Files(spark)
 
     def path(self, country: str, target: str, params: BoostParams) -> str:
-        setting = f"rate{params.rate:g}_trees{params.trees}_depth{params.depth}_leaf{params.min_leaf_rows}"
-        return f"{self.root}/country={quote(country, safe='')}/{target}/{setting}"
+        return f"{self._folder(country)}/{target}/{params.label}"
+
+    def declare(self, countries: Iterable[str]) -> None:
+        """Record, before fitting, which countries are to get models, so that a model that is missing is noticed."""
+        for folder in [*map(self._folder, countries), self.root]:
+            self._files.write_line(f"{folder}/{_TRAINED}")
+
+    def trained_countries(self) -> list[str]:
+        """The countries that were declared or have any model. Raises ``ModelNotFound`` if training never ran."""
+        names = self._files.names_in(self.root)
+        if not names:
+            raise ModelNotFound(f"no training has stored models in {self.root}")
+        return [unquote(name.removeprefix("country=")) for name in names if name.startswith("country=")]
 
     def has(self, country: str, target: str, params: BoostParams) -> bool:
         return self._files.exists(f"{self.path(country, target, params)}/{_CARD}")
@@ -49,21 +63,28 @@ class ModelRegistry:
         }
         self._files.write_line(f"{path}/{_CARD}", json.dumps(card))
 
+    def save_countries(self, models: Mapping[str, BoostedModel]) -> None:
+        """Declare the countries, and store the model of each."""
+        self.declare(models)
+        map_jobs(self.spark, lambda country: self.save(country, models[country]), models)
+
     def load(self, country: str, target: str, params: BoostParams) -> BoostedModel:
-        """Raises ``ModelNotFound`` unless the model was stored completely."""
+        """Raises ``ModelNotFound`` unless a model with exactly these parameters was stored completely."""
         path = self.path(country, target, params)
         if not self.has(country, target, params):
             raise ModelNotFound(f"no model is stored at {path}")
         card = json.loads(self._files.first_line(f"{path}/{_CARD}"))
+        if BoostParams(**card["params"]) != params:
+            raise ModelNotFound(f"the model at {path} was trained with {card['params']}")
         ensemble = (GBTClassificationModel if card["classifier"] else GBTRegressionModel).load(path)
-        encoding, stored_params = Encoding(**card["encoding"]), BoostParams(**card["params"])
-        return BoostedModel(ensemble, encoding, target, stored_params, card["validation_losses"])
+        return BoostedModel(ensemble, Encoding(**card["encoding"]), target, params, card["validation_losses"])
 
     def load_countries(
         self, target: str, params: BoostParams, countries: Sequence[str] | None = None
     ) -> dict[str, BoostedModel]:
-        """The models of the listed countries, each of which must have one, or of all that have one."""
-        if countries is None:
-            known = [unquote(name.removeprefix("country=")) for name in self._files.names_in(self.root)]
-            countries = [country for country in known if self.has(country, target, params)]
+        """The models of the listed countries, by default all trained ones. Each of them must have one."""
+        countries = self.trained_countries() if countries is None else countries
         return dict(zip(countries, map_jobs(self.spark, lambda country: self.load(country, target, params), countries)))
+
+    def _folder(self, country: str) -> str:
+        return f"{self.root}/country={quote(country, safe='')}"

@@ -1,6 +1,6 @@
 """The stream that forecasts newly listed weeks with stored models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,14 @@ def forecast_lines(lines: DataFrame, properties: DataFrame, models: Mapping[str,
     return scored.select(*ROW_KEY, "availability", "status", "predicted_revenue")
 
 
-def start_forecasts(feed: Feed, properties: DataFrame, store: Store, params: BoostParams) -> StreamingQuery:
-    """Load each country's stored revenue model, and append forecasts for arriving lines per country."""
-    models = model_registry(store).load_countries("revenue", params)
+def start_forecasts(
+    feed: Feed, properties: DataFrame, store: Store, params: BoostParams, countries: Sequence[str] | None = None
+) -> StreamingQuery:
+    """Load the stored revenue models, and append forecasts for arriving lines per country.
+
+    A line is forecast only once. So if a trained country, or one of those listed, lacks the model with these
+    parameters, ``ModelNotFound`` is raised before anything is read.
+    """
+    models = model_registry(store).load_countries("revenue", params, countries)
     lines = feed.read(store.spark, "weekly_availability")
     return feed.append_to(store, FORECASTS, forecast_lines(lines, properties, models))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE
 from staycast.models.boosting import BoostParams, score
+from staycast.models.registry import ModelNotFound
 from staycast.operators import quality, stays
 from staycast.operators.elevation import attach_elevation, lookup_status, usable_replies
 from staycast.plans import current_weeks, panel, runs, runs_sql, training
@@ -95,7 +96,12 @@ def test_streamed_forecasts_equal_those_of_the_stored_model(odd_inputs, store, r
     params = BoostParams(trees=2, depth=3, min_leaf_rows=2)
     properties = panel.model_properties(odd_inputs, with_elevation)
     weeks = store.write_countries("weeks", panel.modelling_rows(odd_inputs, ["DE"], properties))
+    with pytest.raises(ModelNotFound, match="no training"):
+        scoring.start_forecasts(Feed(store.root), properties, store, params)
     training.store_models(weeks, store, "revenue", params)
+    with pytest.raises(ModelNotFound, match="country=DE"):
+        scoring.start_forecasts(Feed(store.root), properties, store, BoostParams())
+    assert not Path(store.path("progress")).exists()
     run_with_a_crash("weekly_availability", lambda feed: [scoring.start_forecasts(feed, properties, store, params)])
 
     forecasts = read_appended(store, scoring.FORECASTS)
