@@ -1,17 +1,19 @@
 """Results are the same when work is lost and redone, as happens when an executor goes away."""
 
-import threading
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import uniform
-from staycast.models.boosting import BoostParams, score
+from staycast.models.boosting import BoostParams, fit_regressor, score
 from staycast.models.features import FeatureSet
-from staycast.models.fitting import fit_per_country
+from staycast.models.training_sets import TrainingSet, training_sets
+from staycast.operators import splits
 from staycast.plans import bookings_sql, panel, panel_sql
 from tests.compare import assert_same_rows, run_sql
 
@@ -34,29 +36,35 @@ def test_retried_tasks_store_no_row_twice(odd_inputs, odd_dir, store):
     assert_same_rows(store.read_countries(panel.NIGHTS), run_sql(odd_dir, bookings_sql.BOOKING_NIGHTS))
 
 
-def test_a_fit_is_the_same_if_its_cached_rows_keep_getting_lost(spark):
-    x = uniform(1, "id")
-    rows = spark.range(2000).select("id", F.lit("A").alias("country"), x.alias("x"), (x + uniform(2, "id")).alias("y"))
-    params = {"y": BoostParams(trees=6, depth=2, rate=0.5, row_share=0.5)}
-
-    def fit_and_score() -> DataFrame:
-        return score(rows, fit_per_country(rows, FeatureSet(("x",)), params, "id")["y"]["A"], "p")
-
-    context, finished, dropped = spark.sparkContext._jsc, threading.Event(), []
-
-    def drop_cached_blocks() -> None:
-        while not finished.wait(0.1):
-            for cached in context.sc().getRDDStorageInfo():
-                context.env().blockManager().removeRdd(cached.id())
-                dropped.append(cached.id() not in [other.id() for other in context.sc().getRDDStorageInfo()])
-
-    undisturbed = fit_and_score()
-    saboteur = threading.Thread(target=drop_cached_blocks)
-    saboteur.start()
-    try:
-        disturbed = fit_and_score()
-    finally:
-        finished.set()
-        saboteur.join()
-    assert any(dropped), "cached rows were really lost"
-    assert_same_rows(disturbed, undisturbed)
+def lose_cached_rows_and_shuffles(spark: SparkSession) -> None:
+    """What the loss of the only executor takes with it. Returns once all of it is gone."""
+    context = spark.sparkContext._jsc
+    for cached in context.sc().getRDDStorageInfo():
+        context.env().blockManager().removeRdd(cached.id())
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+
+
+def test_a_fit_is_the_same_if_its_cached_rows_keep_getting_lost(spark, monkeypatch):
+    n_rows, x, computed = 2000, uniform(1, "id"), spark.sparkContext.accumulator(0)
+    rows = spark.range(n_rows).withColumns({"country": F.lit("A"), "x": x, "y": x + uniform(2, "id")})
+    rows = splits.validation_split(rows, "id")
+    params = BoostParams(trees=6, depth=2, rate=0.5, row_share=0.5)
+
+    def in_a_new_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    def labelled_after_a_loss(*arguments) -> DataFrame:
+        lose_cached_rows_and_shuffles(spark)
+        return labelled(*arguments)
+
+    labelled = TrainingSet.labelled
+    with training_sets(rows.mapInArrow(in_a_new_order, rows.schema), FeatureSet(("x",)), ["y"], "id") as sets:
+        undisturbed = fit_regressor(sets["A"], "y", params)
+        before = computed.value
+        monkeypatch.setattr(TrainingSet, "labelled", labelled_after_a_loss)
+        disturbed = fit_regressor(sets["A"], "y", params)
+    assert computed.value - before == 2 * n_rows, "all rows were recomputed for the fit and again for its validation"
+    assert disturbed.validation_losses == pytest.approx(undisturbed.validation_losses)
+    assert_same_rows(score(rows, disturbed, "p"), score(rows, undisturbed, "p"))
