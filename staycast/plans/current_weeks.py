@@ -1,6 +1,6 @@
 """A stored table of current weekly figures that takes late bookings and corrected availability."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import country_of
@@ -13,17 +13,10 @@ from staycast.sources.store import Store
 
 CURRENT_WEEKS = "current_weeks"
 
-_WEEKS_PER_SECTION = 14
-
-
-def quarter_section() -> Column:
-    """Deliveries mostly concern the coming weeks, so by quarter a merge leaves the past unread."""
-    return F.col("year").cast("long") * 10 + F.floor(F.col("week") / _WEEKS_PER_SECTION)
-
 
 def current_weeks(store: Store) -> MergedTable:
     """One row per property-week: its bookings added up, and its availability line with the highest id."""
-    return MergedTable(store.spark, store.path(CURRENT_WEEKS), stays.WEEK_KEY, quarter_section(), _combine)
+    return MergedTable(store.spark, store.path(CURRENT_WEEKS), _combine)
 
 
 def apply_delivery(delivery: Inputs, store: Store, name: str) -> bool:

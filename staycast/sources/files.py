@@ -31,6 +31,11 @@ class Files:
         entries = file_system.listStatusIterator(location)
         return entries.next().getPath().getName() if entries.hasNext() else None
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        file_system, location = self._resolve(path)
+        return file_system.getContentSummary(location).getLength()
+
     def write_line(self, path: str, line: str = "") -> None:
         self.write_bytes(path, line.encode())
 

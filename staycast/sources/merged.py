@@ -1,112 +1,119 @@
 """Upserts into plain Parquet, for tables that are kept current instead of being rebuilt."""
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
 
-_CHANGES = "changes"
+_LAYERS = "layers"
 _COMMITS = "_commits"
-_CONTENTS = "_contents.json"
+_CONTENTS = "_contents"
+
+Layers = Mapping[str, int]
+"""The names of layers with their sizes in bytes."""
 
 
 class MergedTable:
     """A table into which each named delivery is merged completely or not at all, and at most once.
 
-    ``combine`` reduces changes to one row per ``key``, which is never null, and must accept its own
-    output as further changes. ``section`` is a whole number that follows from the key and has a
-    modest range. A merge reads only the sections that its changes touch and writes them to a new folder.
-    They become current when an empty commit file appears, so nothing that a reader may be using is ever
+    ``combine`` reduces changes to one row per key. It must accept its own output as further changes, in
+    any order. A merge stores just the combined delivery as a new layer, so it costs what the delivery holds,
+    and a reader combines the layers. Whenever ``fan_in`` layers are of about one size, they are combined into
+    one. That keeps both the number of layers and the number of times a row is rewritten logarithmic.
+
+    Layers become current when an empty commit file appears, so nothing that a reader may be using is ever
     changed or removed. There must be only one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        section: Column,
-        combine: Callable[[DataFrame], DataFrame],
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         self.spark = spark
         self.path = path
-        self._key = list(key)
-        self._section = section
         self._combine = combine
+        self._fan_in = fan_in
         self._files = Files(spark)
 
     def deliveries(self) -> list[str]:
         """The names of the merged deliveries, oldest first."""
-        return [delivery for _, delivery in self._commits()]
+        return [unquote(commit.partition("+")[2]) for commit in self._commits() if "+" in commit]
 
     def read(self) -> DataFrame:
-        """The rows as of the latest merged delivery."""
-        contents = self._contents()
-        if contents is None:
-            raise FileNotFoundError(f"nothing has been merged into {self.path}")
-        return self._read(list(contents["sections"].values()), StructType.fromJson(contents["schema"]))
+        """The rows as of the latest merged delivery. A filter on the key reaches the scans of all layers."""
+        return self._read(*self._contents())
 
     def merge(self, delivery: str, changes: DataFrame) -> bool:
         """Insert new keys and update known ones. Returns False if the delivery was merged before."""
         earlier = self.deliveries()
         if delivery in earlier:
             return False
-        sections = self._contents()["sections"] if earlier else {}
-        version = f"{len(earlier):010d}-{uuid.uuid4().hex[:8]}"
-        changes = self._combine(changes)
-        merged = self._apply(changes, sections, version) if sections else self._by_section(changes)
-        merged.write.partitionBy("section").parquet(f"{self.path}/{version}")
-        sections.update({name: f"{version}/{name}" for name in self._sections_in(version)})
-        contents = {"schema": changes.schema.jsonValue(), "sections": sections}
-        self._files.write_line(f"{self.path}/{version}/{_CONTENTS}", json.dumps(contents))
-        self._files.write_line(f"{self.path}/{_COMMITS}/{version}+{quote(delivery, safe='')}")
+        version, changes = self._next_version(), self._combine(changes)
+        layers = {**(self._contents()[0] if earlier else {}), **self._write_layer(version, changes)}
+        while crowded := self._crowded_tier(layers):
+            layers = self._fold(version, layers, crowded, changes.schema)
+        self._commit(f"{version}+{quote(delivery, safe='')}", layers, changes.schema)
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table as a single layer, which is then read without a shuffle."""
+        layers, schema = self._contents()
+        if len(layers) > 1:
+            version = self._next_version()
+            self._commit(version, self._fold(version, layers, layers, schema), schema)
+
     def superseded_folders(self) -> list[str]:
         """Folders of finished merges that the table no longer reads, for a retention policy to expire."""
-        versions = [version for version, _ in self._commits()]
-        current = self._contents()["sections"].values() if versions else ()
-        written = [f"{version}/{name}" for version in versions for name in self._sections_in(version)]
-        staged = [f"{_CHANGES}/{name}" for name in self._files.names_in(f"{self.path}/{_CHANGES}") if name in versions]
-        return [f"{self.path}/{folder}" for folder in written + staged if folder not in current]
-
-    def _apply(self, changes: DataFrame, sections: Mapping[str, str], version: str) -> DataFrame:
-        """The new rows of the sections that the changes touch.
-
-        The changes are stored first, which gives them a known size. If their keys are few enough to be
-        broadcast, the stored rows that they don't concern are copied without a shuffle.
-        """
-        changes.write.parquet(f"{self.path}/{_CHANGES}/{version}")
-        changes = self._read([f"{_CHANGES}/{version}"], changes.schema)
-        touched = [f"section={row[0]}" for row in changes.select(self._section).distinct().collect()]
-        stored = self._read([sections[name] for name in touched if name in sections], changes.schema)
-        keys = changes.select(*self._key)
-        updated = self._combine(stored.join(keys, self._key, "left_semi").unionByName(changes))
-        unchanged = stored.join(keys, self._key, "left_anti").withColumn("section", self._section)
-        return self._by_section(updated).unionByName(unchanged)
-
-    def _by_section(self, rows: DataFrame) -> DataFrame:
-        """Gather each section into few files. A large one is split between tasks."""
-        return rows.withColumn("section", self._section).hint("rebalance", "section")
-
-    def _sections_in(self, version: str) -> list[str]:
-        return [name for name in self._files.names_in(f"{self.path}/{version}") if name.startswith("section=")]
-
-    def _commits(self) -> list[tuple[str, str]]:
-        names = (name.split("+", 1) for name in self._files.names_in(f"{self.path}/{_COMMITS}"))
-        return [(version, unquote(delivery)) for version, delivery in names]
-
-    def _contents(self) -> dict | None:
+        finished = set(map(_version_of, self._commits()))
+        current = self._contents()[0] if finished else {}
+        written = (name for name in self._files.names_in(f"{self.path}/{_LAYERS}") if _version_of(name) in finished)
+        return [self._folder(name) for name in written if name not in current]
+
+    def _crowded_tier(self, layers: Layers) -> list[str]:
+        tiers = defaultdict(list)
+        for name, size in layers.items():
+            tiers[int(math.log(size + 1, self._fan_in))].append(name)
+        return next((names for names in tiers.values() if len(names) >= self._fan_in), [])
+
+    def _fold(self, version: str, layers: Layers, chosen: Collection[str], schema: StructType) -> Layers:
+        others = {name: size for name, size in layers.items() if name not in chosen}
+        return {**others, **self._write_layer(version, self._read(chosen, schema))}
+
+    def _write_layer(self, version: str, rows: DataFrame) -> Layers:
+        name = f"{version}+{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(self._folder(name))
+        return {name: self._files.size_of(self._folder(name))}
+
+    def _read(self, layers: Collection[str], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, layers))
+        return self._combine(rows) if len(layers) > 1 else rows
+
+    def _folder(self, layer: str) -> str:
+        return f"{self.path}/{_LAYERS}/{layer}"
+
+    def _next_version(self) -> str:
+        return f"{len(self._commits()):010d}"
+
+    def _commit(self, commit: str, layers: Layers, schema: StructType) -> None:
+        contents = json.dumps({"schema": schema.jsonValue(), "layers": layers})
+        self._files.write_line(f"{self.path}/{_CONTENTS}/{_version_of(commit)}.json", contents)
+        self._files.write_line(f"{self.path}/{_COMMITS}/{commit}")
+
+    def _commits(self) -> list[str]:
+        return self._files.names_in(f"{self.path}/{_COMMITS}")
+
+    def _contents(self) -> tuple[Layers, StructType]:
         commits = self._commits()
-        return json.loads(self._files.first_line(f"{self.path}/{commits[-1][0]}/{_CONTENTS}")) if commits else None
+        if not commits:
+            raise FileNotFoundError(f"nothing has been merged into {self.path}")
+        contents = json.loads(self._files.first_line(f"{self.path}/{_CONTENTS}/{_version_of(commits[-1])}.json"))
+        return contents["layers"], StructType.fromJson(contents["schema"])
+
 
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return figures_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+def _version_of(name: str) -> str:
+    """The names of commits and layers begin with the number of the commit."""
+    return name.partition("+")[0]

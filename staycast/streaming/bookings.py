@@ -8,7 +8,7 @@ from staycast.functions.codes import CODE
 from staycast.operators import stays
 from staycast.operators.rows import restrict_to_keys
 from staycast.operators.week_masks import week_masks, with_week_status
-from staycast.plans.current_weeks import quarter_section
+from staycast.session import STATE_TUNING, tune
 from staycast.sources.merged import MergedTable
 from staycast.sources.store import Store
 from staycast.streaming.feeds import Feed
@@ -36,7 +36,7 @@ def start_nights(feed: Feed, store: Store) -> tuple[StreamingQuery, StreamingQue
 
 def weekly_performance(store: Store) -> MergedTable:
     """Each property-week's figures, with the time at which its latest stay was recorded."""
-    return MergedTable(store.spark, store.path(WEEKLY_PERFORMANCE), stays.WEEK_KEY, quarter_section(), _add_up_weeks)
+    return MergedTable(store.spark, store.path(WEEKLY_PERFORMANCE), _add_up_weeks)
 
 
 def start_weekly_performance(feed: Feed, calendar: DataFrame, store: Store) -> StreamingQuery:
@@ -50,9 +50,7 @@ def start_weekly_performance(feed: Feed, calendar: DataFrame, store: Store) -> S
 
 def current_bookings(store: Store) -> MergedTable:
     """Each booking's latest state, with the number of its states and the time of its first."""
-    # Ids rise with time, so runs of them keep a batch within few sections.
-    section = F.pmod(F.shiftright("booking_id", 22), 1024)
-    return MergedTable(store.spark, store.path(CURRENT_BOOKINGS), ["booking_id"], section, _latest_states)
+    return MergedTable(store.spark, store.path(CURRENT_BOOKINGS), _latest_states)
 
 
 def start_current_bookings(feed: Feed, store: Store) -> StreamingQuery:
@@ -60,6 +58,7 @@ def start_current_bookings(feed: Feed, store: Store) -> StreamingQuery:
 
     The state store remembers just the key of every state seen, so that a copy is never counted again.
     """
+    tune(store.spark, STATE_TUNING)
     states = feed.read(store.spark, "bookings").select(*_STATE_KEY, *_STATE_VALUES).dropDuplicates(_STATE_KEY)
     as_history = {"first_recorded_at": F.col("recorded_at"), "n_states": F.lit(1).cast("long")}
     return feed.merge_into(store, CURRENT_BOOKINGS, current_bookings(store), states.withColumns(as_history))

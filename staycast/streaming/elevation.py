@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staycast.functions.codes import CODE, country_of
+from staycast.functions.codes import CODE
 from staycast.operators.elevation import parse_replies
 from staycast.sources.merged import MergedTable
 from staycast.sources.store import Store
@@ -15,9 +15,7 @@ CURRENT_ELEVATIONS = "current_elevations"
 
 def current_elevations(store: Store) -> MergedTable:
     """Per code: the height from its newest usable reply, and the numbers of its replies and failures."""
-    # Heights are collected country by country, so a batch touches few sections.
-    section = F.pmod(F.xxhash64(country_of()), 256)
-    return MergedTable(store.spark, store.path(CURRENT_ELEVATIONS), [CODE], section, _newest_heights)
+    return MergedTable(store.spark, store.path(CURRENT_ELEVATIONS), _newest_heights)
 
 
 def start_current_elevations(feed: Feed, store: Store) -> StreamingQuery:
