@@ -31,18 +31,30 @@ class ExportError(ValueError):
     """An export cannot be read as the table that it is meant to be."""
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", line_breaks: bool | None = None
+) -> DataFrame:
     """Read a file, folder or glob of files with headers as a table with the given schema.
 
     Spark maps CSV columns by position, while exports differ in the order and spelling of theirs. So
     the files are grouped by their header line and each layout gets a scan of its own. Columns that
     the schema lacks are ignored; a file that lacks one of the schema's raises ``ExportError``.
     Empty text, NaN and values that don't fit their type become null.
+
+    Spark can split a file between tasks only if no value in it holds a line break. ``line_breaks`` declares
+    whether any does; if it is None, one more pass finds out for each file. The rows of the files that cannot
+    be split are spread over the cluster right after parsing.
     """
-    scans = [
-        _read_layout(spark, paths, _column_names(header, sep), schema, sep)
-        for header, paths in _files_by_header(spark, path).items()
-    ]
+    scans = []
+    for header, paths in _files_by_header(spark, path).items():
+        names = _column_names(header, sep)
+        if line_breaks is None:
+            unsplittable = _files_with_quoted_line_breaks(spark, paths)
+        else:
+            unsplittable = set(paths if line_breaks else ())
+        for multi_line, group in ((True, unsplittable), (False, set(paths) - unsplittable)):
+            if group:
+                scans.append(_read_layout(spark, sorted(group), names, schema, sep, multi_line))
     if not scans:
         raise ExportError(f"{path} holds no file with a header")
     return reduce(DataFrame.unionByName, scans)
@@ -68,24 +80,32 @@ def _column_names(header_line: str, sep: str) -> list[str]:
     return [column_name(header) for header in next(csv.reader([header_line], delimiter=sep))]
 
 
-def _read_layout(spark: SparkSession, paths: list[str], names: list[str], schema: StructType, sep: str) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, paths: list[str], names: list[str], schema: StructType, sep: str, multi_line: bool
+) -> DataFrame:
     if missing := [name for name in schema.names if name not in names]:
         raise ExportError(f"{paths[0]} lacks the columns {', '.join(missing)}")
     if repeated := [name for name in schema.names if names.count(name) > 1]:
         raise ExportError(f"{paths[0]} has several columns for {', '.join(repeated)}")
     as_text = StructType([StructField(f"field_{position}", StringType()) for position in range(len(names))])
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    reader = spark.read.options(**CSV_READ_OPTIONS, sep=sep, multiLine=_has_quoted_line_breaks(spark, literal_paths))
-    fields = reader.csv(literal_paths, as_text)
+    fields = spark.read.options(**CSV_READ_OPTIONS, sep=sep, multiLine=multi_line).csv(_literal(paths), as_text)
+    if multi_line and (splits := spark.read.text(_literal(paths)).rdd.getNumPartitions()) > len(paths):
+        fields = fields.repartition(splits)
     return fields.select(
         *[_typed(fields[names.index(field.name)], field.dataType).alias(field.name) for field in schema]
     )
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether a line ends within quotes. If none does, large files can be split between tasks."""
+def _files_with_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files in which a line ends within quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths).where(quotes % 2 == 1).limit(1).count() > 0
+    files = spark.read.text(_literal(paths)).where(quotes % 2 == 1).select(F.input_file_name()).distinct()
+    return {unquote(uri) for uri, in files.collect()}
+
+
+def _literal(paths: list[str]) -> list[str]:
+    """Escape what Spark would read as a glob."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

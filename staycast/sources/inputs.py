@@ -4,19 +4,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.numbers import nan_to_null
 from staycast.session import tune
 from staycast.sources.delimited import read_delimited
 from staycast.sources.files import Files
 from staycast.sources.schemas import SCHEMAS
+from staycast.sources.store import Store
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of ``SCHEMAS``, each a file or folder ``<table>.parquet``, ``.csv`` or ``.tsv``.
+    """The tables of ``SCHEMAS`` in a folder: ``<table>.parquet``, ``.csv`` or ``.tsv``, or as ingested into it.
 
     ``inputs["bookings"]`` reads one with its declared schema, and with null in place of NaN.
     """
@@ -25,24 +27,43 @@ class Inputs:
     folder: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return without_nan(self.overrides[table])
-        schema, stem, files = SCHEMAS[table], f"{self.folder.rstrip('/')}/{table}", Files(self.spark)
-        if files.exists(f"{stem}.parquet"):
-            return without_nan(self.spark.read.schema(schema).parquet(f"{stem}.parquet"))
-        for extension, separator in _SEPARATORS.items():
+        stem, files = f"{self.folder.rstrip('/')}/{table}", Files(self.spark)
+        for extension in ("parquet", *_SEPARATORS):
             if files.exists(f"{stem}.{extension}"):
-                return read_delimited(self.spark, f"{stem}.{extension}", schema, separator)
+                return read_export(self.spark, f"{stem}.{extension}", table)
+        if (store := Store(self.spark, self.folder)).has(table):
+            return _as_declared(store.open(table), table)
         raise FileNotFoundError(f"{self.folder} holds no {table}.parquet, {table}.csv or {table}.tsv")
 
     def using(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables taken from elsewhere, such as a catalog."""
         return replace(self, overrides={**self.overrides, **tables})
 
+    def ingested_into(self, store: Store) -> "Inputs":
+        """The same inputs, with those tables that have been ingested into the store taken from there."""
+        return self.using(**{table: _as_declared(store.open(table), table) for table in SCHEMAS if store.has(table)})
+
+
+def start_job(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs of a report that is called on its own. It also applies ``session.TUNING`` to the caller's session."""
+    return Inputs(tune(spark), data_dir)
+
+
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A declared table from CSV or TSV if the path ends like that, and otherwise from Parquet."""
+    if separator := _SEPARATORS.get(path.rpartition(".")[2]):
+        return read_delimited(spark, path, SCHEMAS[table], separator)
+    return without_nan(spark.read.schema(SCHEMAS[table]).parquet(path))
+
 
 def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+
+
+def _as_declared(typed: DataFrame, table: str) -> DataFrame:
+    """An ingested table in the shape of its export. Columns that were dropped as unused are null."""
+    columns = {name: F.lit(None) for name in SCHEMAS[table].names} | {name: typed[name] for name in typed.columns}
+    return typed.select(*[columns[column.name].cast(column.dataType).alias(column.name) for column in SCHEMAS[table]])

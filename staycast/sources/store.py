@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.concurrency import map_jobs
-from staycast.session import tune
 from staycast.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
@@ -37,7 +36,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"a store holds parquet or csv, not {file_format!r}")
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = root.rstrip("/")
         self.file_format = file_format
         self._files = Files(spark)
@@ -63,6 +62,10 @@ class Store:
         schema = self._schema(table)
         return self._reader(schema).load(self.path(table)).select(*schema.names)
 
+    def open(self, table: str) -> DataFrame:
+        """The rows of a table, whether it was written whole or per country."""
+        return self.read_countries(table) if self._folders(table) else self.read(table)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
         self._claim(table)

@@ -4,15 +4,18 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staycast.plans import ingest, runs, runs_sql
-from staycast.sources import scratch
+from staycast.session import STATE_TUNING, TUNING
+from staycast.sources import delimited, scratch
 from staycast.sources.delimited import CSV_WRITE_OPTIONS, ExportError, read_delimited
 from staycast.sources.figures import figures_table
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.merged import MergedTable
 from staycast.sources.schemas import SCHEMAS
 from staycast.sources.store import Store
@@ -56,6 +59,40 @@ def test_an_unfit_header_is_refused(spark, tmp_path, header, complaint):
         read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"])
 
 
+def test_only_files_with_line_breaks_in_values_are_parsed_whole(spark, tmp_path):
+    session, schema = spark.newSession(), StructType.fromDDL("id int, note string")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    plain = "id,note\n" + "".join(f'{number},"a, b"\n' for number in range(5000))
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "with break%.csv").write_text(plain + '-1,"a\nb"\n')
+
+    rows = read_delimited(session, str(tmp_path), schema)
+    assert tuples(rows.groupBy("note").count()) == [("a\nb", 1), ("a, b", 10_000)]
+    for name, shuffles in (("plain.csv", 0), ("with break%.csv", 1), ("", 1)):
+        scan = read_delimited(session, str(tmp_path / name), schema)
+        assert scan._jdf.queryExecution().sparkPlan().toString().count("Exchange") == shuffles
+        assert max(count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()) < 1200
+
+
+def test_declaring_line_breaks_spares_the_pass_that_looks_for_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "weeks.csv").write_text("year,week,week_start\n2019,1,2019-01-01\n")
+    monkeypatch.delattr(delimited, "_files_with_quoted_line_breaks")
+    for declared in (False, True):
+        assert read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"], line_breaks=declared).count() == 1
+
+
+def test_only_starting_a_job_changes_the_session(spark, tmp_path):
+    session = spark.newSession()
+
+    def settings_made() -> set[str]:
+        return {key for key in TUNING | STATE_TUNING if session.conf.get(key, None) is not None}
+
+    Inputs(session, str(tmp_path)).ingested_into(Store(session, str(tmp_path)))
+    assert settings_made() == set()
+    start_job(session, str(tmp_path))
+    assert settings_made() == set(TUNING)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bookings.parquet"):
         Inputs(spark, str(tmp_path))["bookings"]
@@ -147,25 +184,47 @@ def totals(spark, tmp_path):
         checked = F.when(F.sum("amount") < 0, F.raise_error("stop")).otherwise(F.sum("amount"))
         return rows.groupBy("key").agg(checked.alias("amount"))
 
-    return MergedTable(spark, str(tmp_path / "totals"), ["key"], F.floor(F.col("key") / 10), add_up)
+    return MergedTable(spark, str(tmp_path / "totals"), add_up, fan_in=4)
 
 
 def amounts(spark, *rows):
     return figures_table(spark, rows, "key int, amount long")
 
 
-def test_a_delivery_is_merged_once_and_only_into_its_sections(spark, totals):
+def test_a_delivery_is_merged_once(spark, totals):
     assert totals.merge("first", amounts(spark, (1, 5), (1, 1), (2, 5), (15, 5), (-4, 5)))
     assert totals.merge("2020/01 late", amounts(spark, (1, 10), (3, 10)))
     assert not totals.merge("first", amounts(spark, (1, 99)))
     assert totals.merge("nothing", amounts(spark))
     assert tuples(totals.read()) == [(-4, 5), (1, 16), (2, 5), (3, 10), (15, 5)]
     assert totals.deliveries() == ["first", "2020/01 late", "nothing"]
+    assert totals.superseded_folders() == []
+
+    before = totals.read()
+    totals.compact()
+    assert_same_rows(totals.read(), before)
+    assert totals.deliveries() == ["first", "2020/01 late", "nothing"]
     superseded = totals.superseded_folders()
-    assert [Path(folder).name for folder in superseded if "section" in Path(folder).name] == ["section=0"]
+    assert len(superseded) == 3
     assert not any(folder in file for folder in superseded for file in totals.read().inputFiles())
 
 
+@pytest.mark.parametrize("keys", [5_000, 50_000])
+def test_a_merge_writes_what_its_delivery_holds_whatever_the_size_of_the_table(spark, totals, keys):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in file_states(totals.path)) - keys
+
+    totals.merge("start", spark.range(keys).select(F.col("id").cast("int").alias("key"), F.col("id").alias("amount")))
+    totals.merge("late 0", amounts(spark, (7, 1)))
+    assert rows_written() == 1
+
+    for number in range(1, 10):
+        totals.merge(f"late {number}", amounts(spark, (7, 1)))
+    assert rows_written() <= 13
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 5
+    assert (totals.read().count(), tuples(totals.read().where("key = 7"))) == (keys, [(7, 17)])
+
+
 def test_a_stop_during_a_merge_changes_nothing(spark, totals):
     totals.merge("first", amounts(spark, (1, 5), (15, 5)))
     with pytest.raises(PySparkException):
