@@ -57,7 +57,7 @@ def nearest_coast(
     The result is exact. Ties go to the lowest longitude and then latitude. In the corners of the box
     the distance exceeds ``km``.
     """
-    vertices = materialize(grids.as_vertices(points.select(*SPOT)).distinct())
+    vertices = materialize(_within_reach(grids.as_vertices(points.select(*SPOT)), properties, km).distinct())
     scales = grids.scales_until_sparse(vertices, _scale_for_reach(km), cell_capacity)
     box, distance = unpack("box"), haversine_km(*spot(), *vertex())
     frontier = _cells_in_box(grids.distinct_spots(properties), km)
@@ -96,7 +96,7 @@ def count_points_in_range(
     shape = ["shape_id", "copies"]
     repeats = F.sum("repeats").alias("repeats")
     vertices = materialize(
-        grids.as_vertices(coastline_vertices(distinct_shapes(shapes)))
+        _within_reach(grids.as_vertices(coastline_vertices(distinct_shapes(shapes))), properties, km)
         .groupBy(*shape, *vertex())
         .agg(F.count("*").alias("repeats"))
     )
@@ -193,6 +193,16 @@ def _cells_in_box(spots: DataFrame, km: float) -> DataFrame:
     return grids.covering_cells(boxed, unpack("box"), _scale_for_reach(km))
 
 
+def _within_reach(vertices: DataFrame, properties: DataFrame, km: float) -> DataFrame:
+    """The vertices in the cells that a search box touches. Far coasts are then neither stored nor refined.
+
+    The cells are stored for their size to be known: it grows with the area that has properties, and as long as
+    Spark finds it small enough to broadcast, the far vertices are dropped before any shuffle.
+    """
+    touched = materialize(_cells_in_box(properties.select(*SPOT), km).select(*CELL).distinct())
+    return grids.in_cells(vertices, _scale_for_reach(km)).join(touched, CELL, "left_semi").drop(*CELL)
+
+
 def _vertices_in_box(frontier: DataFrame, vertices: DataFrame, scale: float) -> DataFrame:
     return frontier.join(grids.in_cells(vertices, scale), CELL).where(unpack("box").holds(*vertex()))
 

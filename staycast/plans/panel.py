@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE, country_of
-from staycast.models.features import MISSING, WEEKLY, WEEKLY_EXTENDED, category_dictionary
+from staycast.models.features import MISSING, WEEKLY, WEEKLY_EXTENDED, FeatureSet, category_dictionary
 from staycast.operators import panel, quality, splits, stays
 from staycast.operators.panel import FIGURES, ROW_KEY
 from staycast.operators.rows import fill_sentinels, filter_countries
 from staycast.plans.geography import with_coast, with_elevation, with_geography
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.scratch import materialize
 from staycast.sources.store import Store
 
@@ -118,61 +118,64 @@ def store_booked_panel(
 
 
 def export_train_test(
-    weeks: DataFrame, store: Store, countries: Countries = None, seed: int = splits.SIDE_SEED
+    weeks: DataFrame,
+    store: Store,
+    countries: Countries = None,
+    seed: int = splits.SIDE_SEED,
+    features: FeatureSet = WEEKLY,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split modelling rows by property, and store and return the train and the test rows."""
-    columns = dict.fromkeys((*ROW_KEY, *WEEKLY.names, *TARGETS))
-    sided = splits.group_split(weeks.select(*columns), seed=seed)
+    """Split stored modelling rows by property, and store and return the train and the test rows."""
+    sided = splits.group_split(_model_columns(weeks, features), seed=seed)
     sides = {side: sided.where(F.col("side") == side) for side in (TRAIN, TEST)}
     train, test = store.write_countries_together(sides, countries)
     return train, test
 
 
 def prepare_train_test(inputs: Inputs, store: Store, seed: int = splits.SIDE_SEED) -> tuple[DataFrame, DataFrame]:
-    """``export_train_test`` straight from the exports, without storing the stages in between."""
+    """``export_train_test`` straight from the exports, computing the panel once for both sides."""
     weeks = modelling_rows(inputs, properties=model_properties(inputs, with_elevation))
-    return export_train_test(weeks, store, seed=seed)
+    return export_train_test(materialize(_model_columns(weeks, WEEKLY)), store, seed=seed)
 
 
 def weekly_panel_build(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
     """The stored property-by-week panel of revenue, occupancy, availability and attributes."""
-    return build_panel(Inputs(spark, data_dir), Store.scratch(spark), countries).select(*PANEL_COLUMNS)
+    return build_panel(start_job(spark, data_dir), Store.scratch(spark), countries).select(*PANEL_COLUMNS)
 
 
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that break a business rule, set aside once per broken rule."""
-    stored = store_corrupt_rows(weekly_panel(Inputs(spark, data_dir)), Store.scratch(spark))
+    stored = store_corrupt_rows(weekly_panel(start_job(spark, data_dir)), Store.scratch(spark))
     return stored.select(*_QUARANTINE_COLUMNS)
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel without its corrupt rows, with elevation and coast features."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     clean = quality.clean_rows(weekly_panel(inputs, properties=model_properties(inputs, with_geography)))
     return Store.scratch(spark).write_countries(CLEANED_PANEL, clean)
 
 
 def booked_weeks_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of just the booked weeks of known properties, with its corrupt rows marked."""
-    return store_booked_panel(Inputs(spark, data_dir), Store.scratch(spark))[0]
+    return store_booked_panel(start_job(spark, data_dir), Store.scratch(spark))[0]
 
 
 def booked_weeks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked weeks of known properties that break a business rule, once per broken rule."""
-    booked = booked_panel(Inputs(spark, data_dir))
+    booked = booked_panel(start_job(spark, data_dir))
     stored = Store.scratch(spark).write_countries(CORRUPT_ROWS, quality.corrupt_rows(booked, quality.BOOKED_WEEK_RULES))
     return stored.select(*_QUARANTINE_COLUMNS)
 
 
 def train_test_export(spark: SparkSession, data_dir: str, seed: int = splits.SIDE_SEED) -> DataFrame:
     """The open weeks of past years, as stored train and test sets that share no property."""
-    train, test = prepare_train_test(Inputs(spark, data_dir), Store.scratch(spark), seed)
+    train, test = prepare_train_test(start_job(spark, data_dir), Store.scratch(spark), seed)
     return train.unionByName(test)
 
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelling row's role: test by its property, or else, row by row, validation or fit."""
-    rows = splits.validation_split(splits.group_split(modelling_rows(Inputs(spark, data_dir))), "line_id")
+    rows = splits.validation_split(splits.group_split(modelling_rows(start_job(spark, data_dir))), "line_id")
     role = F.when(F.col("side") == "test", "test").when(F.col("validation"), "validation").otherwise("fit")
     return rows.select(*ROW_KEY, role.alias("split_role"))
 
@@ -185,23 +188,25 @@ def split_leakage_audit(spark: SparkSession, data_dir: str, test_year: int = 201
         F.lit("by_year"),
         F.when(F.col("year") < test_year, "train").otherwise("test"),
     )
-    rows = modelling_rows(Inputs(spark, data_dir)).select("country", CODE, F.explode(sides).alias("split_name", "side"))
+    weeks = modelling_rows(start_job(spark, data_dir))
+    rows = weeks.select("country", CODE, F.explode(sides).alias("split_name", "side"))
     return splits.split_audit(rows, ["country", "split_name"])
 
 
 def panel_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the panel each cleaning rule removes per country and year, with sanity means."""
-    return quality.quality_summary(weekly_panel(Inputs(spark, data_dir)), ["country", "year"]).drop("no_availability")
+    rows = weekly_panel(start_job(spark, data_dir))
+    return quality.quality_summary(rows, ["country", "year"]).drop("no_availability")
 
 
 def listed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks each property was listed, and how open it was on average."""
-    return panel.listed_weeks(Inputs(spark, data_dir)["weekly_availability"])
+    return panel.listed_weeks(start_job(spark, data_dir)["weekly_availability"])
 
 
 def coastal_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, occupancy and the price of a booked night through the year, on the coast and inland."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return (
         modelling_rows(inputs, properties=model_properties(inputs, with_coast))
         .groupBy("country", "if_near_coast", "week")
@@ -217,11 +222,15 @@ def coastal_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's stored dictionary of the values of its categorical features."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     weeks = modelling_rows(inputs, properties=model_properties(inputs, with_coast))
     return Store.scratch(spark).write(FEATURE_DICTIONARY, category_dictionary(weeks, WEEKLY_EXTENDED))
 
 
+def _model_columns(weeks: DataFrame, features: FeatureSet) -> DataFrame:
+    return weeks.select(*dict.fromkeys((*ROW_KEY, *features.names, *TARGETS)))
+
+
 def _nights(inputs: Inputs, countries: Countries) -> DataFrame:
     return stays.booking_nights(filter_countries(inputs["bookings"], countries))
 

@@ -11,6 +11,7 @@ from staycast.functions.codes import CODE
 from staycast.models.boosting import BoostParams, score_by
 from staycast.models.features import VECTOR, FeatureSet
 from staycast.models.fitting import fit_per_country
+from staycast.operators import coast_search, grids
 from staycast.operators import panel as panel_operators
 from staycast.plans import bookings, geography, panel
 
@@ -63,6 +64,32 @@ def test_reading_one_country_skips_the_folders_of_the_others(odd_inputs, store,
     assert re.search(r"PartitionFilters: \[[^\]]*DE", plan)
 
 
+def test_train_and_test_rows_come_from_one_pass_over_the_availability(spark, odd_inputs, store):
+    lines, read = odd_inputs["weekly_availability"], spark.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator) -> Iterator:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    panel.prepare_train_test(odd_inputs.using(weekly_availability=lines.mapInArrow(counted, lines.schema)), store)
+    assert read.value == lines.count()
+
+
+def test_a_dense_island_far_from_all_properties_adds_no_work_to_the_coast_search(spark, monkeypatch):
+    searched, child_cells = [], grids.child_cells
+
+    def recording(vertices: DataFrame, scales: list[float]) -> list[DataFrame]:
+        searched.append((vertices.count(), len(scales)))
+        return child_cells(vertices, scales)
+
+    monkeypatch.setattr(grids, "child_cells", recording)
+    home = spark.sql("SELECT 54D AS latitude, 10D AS longitude")
+    island = spark.range(5000).select((F.col("id") / 1e7 - 40).alias("latitude"), F.lit(120.0).alias("longitude"))
+    assert coast_search.nearest_coast(home, home.union(island)).first().distance_from_coast == 0
+    assert searched == [(1, 2)]
+
+
 def test_joins_stay_equi_joins_when_nothing_is_small(odd_inputs, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for rows in (panel.weekly_panel(odd_inputs), geography.with_geography(odd_inputs["accommodations"], odd_inputs)):
