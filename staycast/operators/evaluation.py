@@ -80,14 +80,17 @@ def seasonal_curve(scored: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
-def property_totals(scored: DataFrame, target: str, by: Sequence[str], per_week: bool = False) -> DataFrame:
-    """Actual and predicted totals over all years per property, or per property and week number."""
+def property_totals(
+    scored: DataFrame, target: str, by: Sequence[str], per_week: bool = False, further: Sequence[Column] = ()
+) -> DataFrame:
+    """Actual and predicted totals over all years, and any ``further`` aggregates, per property or also week number."""
     predicted = prediction_of(target)
     return scored.groupBy(*by, CODE, *(["week"] if per_week else [])).agg(
         F.count("*").alias("n_rows"),
         sum_or_zero(target).alias(target),
         F.sum(predicted).alias(predicted),
         rmse(F.col(predicted), F.col(target)).alias("rmse"),
+        *further,
     )
 
 
