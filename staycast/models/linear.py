@@ -10,7 +10,7 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,9 +58,14 @@ def as_terms(fits: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether a row takes part in fits: all these columns must be finite."""
+    return reduce(and_, (is_finite(F.col(name)) for name in columns))
+
+
 def _fits(rows: DataFrame, features: Sequence[str], target: str, by: str, leave_out: bool) -> DataFrame:
     columns = [*features, target]
-    complete = reduce(and_, (is_finite(F.col(name)) for name in columns))
+    complete = is_complete(columns)
     # Incomplete rows are blanked and not dropped, so that their group and fold still get a fit.
     blanked = rows.select(by, "fold", *[F.when(complete, F.col(name)).alias(name) for name in columns])
     result = StructType([rows.schema[by], *StructType.fromDDL(_FIT_COLUMNS)])

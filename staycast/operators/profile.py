@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staycast.operators.quantiles import exact_quantiles
 from staycast.operators.rows import attach, stack_values
+from staycast.sources.figures import figures_table
 
 REPORTED_PERCENTS = (0, 10, 25, 50, 75, 100)
 
@@ -71,7 +72,7 @@ def quantile_table(
 
 
 def histogram(
-    rows: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str], label: str = "measure"
+    rows: DataFrame, columns: Sequence[str], bins: int | Column, by: Sequence[str], label: str = "measure"
 ) -> DataFrame:
     """Counts in equal bins between the least and greatest value of each group and column.
 
@@ -91,6 +92,30 @@ def histogram(
     )
 
 
+def distributions(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+    """A ``histogram`` of each named column with its own number of bins, the empty ones included.
+
+    Every row also has its measure's ``mean_value`` and population ``std_value``. These and the range are null
+    for a column without values.
+    """
+    columns = list(bins)
+    bin_count = F.create_map(*[F.lit(part) for entry in bins.items() for part in entry])[F.col("measure")]
+    counts = histogram(rows, columns, bin_count, []).select("measure", "bin", "n_values")
+    aggregates = {"mean_value": F.avg, "std_value": F.stddev_pop, "range_low": F.min, "range_high": F.max}
+    figures = (
+        stack_values(rows, columns, [], "measure")
+        .groupBy("measure")
+        .agg(*[aggregate("value").alias(name) for name, aggregate in aggregates.items()])
+    )
+    every_bin = [(name, number) for name, count in bins.items() for number in range(count)]
+    return (
+        figures_table(rows.sparkSession, every_bin, "measure string, bin int")
+        .join(counts, ["measure", "bin"], "left")
+        .fillna({"n_values": 0})
+        .join(figures, "measure", "left")
+    )
+
+
 def pair_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and pair of column positions ``a >= b``, moments over the rows that have both values.
 

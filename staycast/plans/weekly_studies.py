@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycast.concurrency import run_jobs
-from staycast.functions.errors import ZeroActual, relative_error
+from staycast.functions.codes import CODE
+from staycast.functions.errors import ZeroActual, ratio, relative_error
 from staycast.models import fitting
 from staycast.models.boosting import BoostedModel, BoostParams, fit_classifier, score, score_by, score_each
 from staycast.models.features import WEEKLY, WEEKLY_EXTENDED
 from staycast.models.training_sets import training_sets
-from staycast.operators import evaluation, quality, splits
+from staycast.operators import evaluation, profile, quality, splits
 from staycast.operators.evaluation import prediction_of
 from staycast.operators.panel import ROW_KEY
+from staycast.operators.rows import attach
 from staycast.plans import panel
 from staycast.plans.baseline import CURVE_COLUMNS
 from staycast.plans.geography import with_elevation, with_geography
 from staycast.plans.panel import TARGETS
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.scratch import materialize
 from staycast.sources.store import Store
 
@@ -38,6 +40,7 @@ CLASSIFIER_PARAMS = BoostParams(trees=1000, depth=6, seed=42)
 # Small models, for a result within an interactive session.
 QUICK_PARAMS = BoostParams(trees=6, depth=4, rate=0.5, min_leaf_rows=40, seed=42)
 QUICK_PER_TARGET = dict.fromkeys(TARGETS, QUICK_PARAMS)
+QUICK_CURVE_PARAMS = dict.fromkeys(TARGETS, replace(QUICK_PARAMS, trees=20, depth=3))
 
 _OUTCOME = ("availability", *TARGETS, *map(prediction_of, TARGETS))
 
@@ -152,60 +155,86 @@ def cross_validate_booked_weeks(
     return _cross_validate(quality.clean_rows(booked, quality.BOOKED_WEEK_RULES), country, params)
 
 
-def fit_on_all_open_weeks(
-    inputs: Inputs, properties: DataFrame, params: ParamsPerTarget
-) -> dict[str, dict[str, BoostedModel]]:
-    """Per target and country, a model of all its modelling rows, for uses that need no test side."""
+def all_open_weeks(inputs: Inputs, properties: DataFrame) -> DataFrame:
+    """All countries' modelling rows with coast and price, stored per country, for uses that need no test side."""
     weeks = _model_columns(panel.modelling_rows(inputs, properties=properties))
-    stored = Store.scratch(inputs.spark).write_countries("weeks", weeks)
-    return fitting.fit_per_country(stored, WEEKLY_EXTENDED, params, "line_id")
+    return Store.scratch(inputs.spark).write_countries("weeks", weeks)
 
 
 def open_weeks_model(
     spark: SparkSession, data_dir: str, country: str = "FR", params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
     """Weekly revenue and occupancy of one country's open weeks, predicted with coast and price."""
-    return study_open_weeks(Inputs(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
+    return study_open_weeks(start_job(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
 
 
 def booked_weeks_model(
     spark: SparkSession, data_dir: str, country: str = "DE", params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
     """What a week earns and how full it is, given that it is booked, predicted for one country."""
-    return study_booked_weeks(Inputs(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
+    return study_booked_weeks(start_job(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
 
 
 def cross_country_transfer(
     spark: SparkSession, data_dir: str, country: str = "DE", params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
     """How one country's weekly models carry over to the other countries."""
-    return study_transfer(Inputs(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
+    return study_transfer(start_job(spark, data_dir), Store.scratch(spark), country, params).drop("availability")
 
 
 def booked_week_classifier(spark: SparkSession, data_dir: str, params: BoostParams = QUICK_PARAMS) -> DataFrame:
     """Each open week's chance of getting any booking."""
-    return study_booking_chance(Inputs(spark, data_dir), Store.scratch(spark), params)
+    return study_booking_chance(start_job(spark, data_dir), Store.scratch(spark), params)
 
 
-def weekly_cv_curve(spark: SparkSession, data_dir: str, country: str = "FR", trees: int = 20) -> DataFrame:
+def weekly_cv_curve(
+    spark: SparkSession, data_dir: str, country: str = "FR", params: ParamsPerTarget = QUICK_CURVE_PARAMS
+) -> DataFrame:
     """Three-fold RMSE of one country's weekly models after each tree, marking the best number of trees."""
-    params = dict.fromkeys(TARGETS, replace(QUICK_PARAMS, trees=trees, depth=3))
-    return cross_validate_open_weeks(Inputs(spark, data_dir), country, params)
+    return cross_validate_open_weeks(start_job(spark, data_dir), country, params)
+
+
+def booked_weeks_cv_curve(
+    spark: SparkSession, data_dir: str, country: str = "DE", params: ParamsPerTarget = QUICK_CURVE_PARAMS
+) -> DataFrame:
+    """Three-fold RMSE of one country's booked-weeks models after each tree, marking the best number of trees."""
+    return cross_validate_booked_weeks(start_job(spark, data_dir), country, params)
+
+
+def weekly_model_diagnostics(
+    spark: SparkSession, data_dir: str, country: str = "DE", params: ParamsPerTarget = QUICK_PER_TARGET
+) -> DataFrame:
+    """Distributions of the booked-weeks models' errors and ratios on the properties that they never saw."""
+    scored = booked_weeks_model(spark, data_dir, country, params)
+    is_tested = (F.col("side") == "test") & F.col("predicted_revenue").isNotNull()
+    sizes = scored.agg(F.count("*").alias("n_rows"), F.count_if(is_tested).alias("test_rows"))
+    measures = scored.where(is_tested).select(
+        (F.col("predicted_revenue") - F.col("revenue")).alias("revenue_error"),
+        *[
+            ratio(F.col(prediction_of(name)), F.col(name), ZeroActual.SENTINEL).alias(f"{name}_ratio")
+            for name in TARGETS
+        ],
+    )
+    bins = profile.distributions(measures, {"revenue_error": 1000, "revenue_ratio": 2000, "occupancy_ratio": 1000})
+    return attach(bins, sizes, []).select(
+        "measure", "bin", "n_values", *sizes.columns, "mean_value", "std_value", "range_low", "range_high"
+    )
 
 
 def weekly_feature_importance(
     spark: SparkSession, data_dir: str, params: ParamsPerTarget = QUICK_PER_TARGET
 ) -> DataFrame:
     """What drives weekly revenue and occupancy in each country's models, ranked."""
-    inputs = Inputs(spark, data_dir)
-    models = fit_on_all_open_weeks(inputs, panel.model_properties(inputs, with_geography), params)
+    inputs = start_job(spark, data_dir)
+    weeks = all_open_weeks(inputs, panel.model_properties(inputs, with_geography))
+    models = fitting.fit_per_country(weeks, WEEKLY_EXTENDED, params, "line_id")
     trained = [entry for by_country in models.values() for entry in by_country.items()]
     importances = fitting.importance_table(spark, trained, "country string")
     return evaluation.top_features(importances, ["country", "target"]).drop("mean_importance")
 
 
 def _model_columns(weeks: DataFrame) -> DataFrame:
-    return weeks.select("country", "line_id", *WEEKLY_EXTENDED.names, *TARGETS)
+    return weeks.select("country", CODE, "line_id", *WEEKLY_EXTENDED.names, *TARGETS)
 
 
 def _cross_validate(weeks: DataFrame, country: str, params: ParamsPerTarget, folds: int = 3) -> DataFrame:
