@@ -17,6 +17,7 @@ from staycast.plans import (
     blockings,
     bookings,
     current_weeks,
+    estimates,
     forecasts,
     geography,
     ingest,
@@ -27,8 +28,8 @@ from staycast.plans import (
     training,
     weekly_studies,
 )
-from staycast.session import build_session
-from staycast.sources.inputs import Inputs
+from staycast.session import build_session, tune
+from staycast.sources.inputs import Inputs, read_export
 from staycast.sources.store import Store
 from staycast.streaming import bookings as booking_streams
 from staycast.streaming import elevation as elevation_stream
@@ -66,7 +67,24 @@ _CROSS_VALIDATIONS = {
     "open-weeks": (weekly_studies.cross_validate_open_weeks, weekly_studies.OPEN_WEEKS_PARAMS),
     "booked-weeks": (weekly_studies.cross_validate_booked_weeks, weekly_studies.BOOKED_WEEKS_PARAMS),
 }
-_MODEL_OPTIONS = {"rate": float, "trees": int, "depth": int, "min_leaf_rows": int}
+_MERGED_TABLES = {
+    current_weeks.CURRENT_WEEKS: current_weeks.current_weeks,
+    booking_streams.WEEKLY_PERFORMANCE: booking_streams.weekly_performance,
+    booking_streams.CURRENT_BOOKINGS: booking_streams.current_bookings,
+    elevation_stream.CURRENT_ELEVATIONS: elevation_stream.current_elevations,
+}
+_MODEL_OPTIONS = {
+    "rate": float,
+    "trees": int,
+    "depth": int,
+    "min_leaf_rows": int,
+    "row_share": float,
+    "feature_share": float,
+    "bins": int,
+    "patience": int,
+    "validation_loss": str,
+    "seed": int,
+}
 
 
 def parse_countries(text: str) -> list[str]:
@@ -92,7 +110,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.run is _list_reports:
         _list_reports()
         return
-    args.spark = spark or build_session()
+    args.spark = tune(spark) if spark else build_session()
     result = args.run(args)
     if isinstance(result, DataFrame):
         result.show(args.show, truncate=40)
@@ -108,18 +126,20 @@ def _list_reports() -> None:
 
 def _report(args: argparse.Namespace) -> DataFrame:
     """Run a report; with --store, keep its rows there under its name."""
-    rows = reports()[args.name](args.spark, args.data)
+    report = reports()[args.name]
+    rows = report(args.spark, args.data, **_model_arguments(args, report))
     return _store(args).write(args.name, rows) if args.store else rows
 
 
 def _ingest(args: argparse.Namespace) -> DataFrame:
     """Read a CSV export into a typed table."""
-    return _INGEST_JOBS[args.export](args.source, _store(args))
+    options = {"keep_order": args.keep_order} if args.export == "accommodations" else {}
+    return _INGEST_JOBS[args.export](args.source, _store(args), args.line_breaks, **options)
 
 
 def _enrich(args: argparse.Namespace) -> DataFrame:
     """Build the property table with elevation and coast features."""
-    return geography.enrich_properties(_inputs(args), _store(args), args.resume)
+    return geography.enrich_properties(_inputs(args, Inputs.ingested_into), _store(args), args.resume)
 
 
 def _panel(args: argparse.Namespace) -> DataFrame | str:
@@ -134,16 +154,43 @@ def _train(args: argparse.Namespace) -> DataFrame:
     """Train and store weekly models per country over a grid of parameters, and log their errors."""
     choices = {name: values for name in _MODEL_OPTIONS if (values := getattr(args, name))}
     grid = parameter_grid(BoostParams(), **{**training.GRID_CHOICES, **choices})
-    return training.train_countries(_inputs(args), _store(args), args.countries, grid)
+    return training.train_countries(_inputs(args), _store(args), args.countries, grid, resume=args.resume)
 
 
 def _score(args: argparse.Namespace) -> DataFrame:
     """Score the stored test rows with a stored model and write the reports."""
     store = _store(args)
-    training.score_test_rows(store, args.target, _params(args, BoostParams()), args.countries)
+    training.score_test_rows(store, args.target, _params(args, training.DEFAULT_PARAMS), args.countries)
     return training.scoring_reports(store, args.target).read_countries(training.TEST_ERRORS, args.countries)
 
 
+def _train_scenarios(args: argparse.Namespace) -> str:
+    """Train and store the models with which new properties are forecast."""
+    inputs = _inputs(args)
+    weeks = weekly_studies.all_open_weeks(inputs, panel.model_properties(inputs, geography.with_geography))
+    trained = forecasts.store_scenario_models(weeks, _store(args), _params(args, forecasts.SCENARIO_PARAMS))
+    return f"trained: {', '.join(trained) or 'nothing'}"
+
+
+def _forecast(args: argparse.Namespace) -> DataFrame:
+    """Forecast a fully open year for a table of properties, with the models that train-scenarios stored."""
+    newcomers = read_export(args.spark, args.properties, "accommodations")
+    inputs, params = _inputs(args, Inputs.ingested_into), _params(args, forecasts.SCENARIO_PARAMS)
+    return forecasts.forecast_properties(newcomers, inputs, _store(args), params)
+
+
+def _estimate(args: argparse.Namespace) -> DataFrame:
+    """Run the whole chain from the CSV exports to each property's estimated revenue."""
+    return estimates.run_chain(
+        Inputs(args.spark, args.data),
+        _store(args),
+        args.countries,
+        args.start,
+        weekly_params=_params(args, weekly_studies.OPEN_WEEKS_PARAMS["revenue"]),
+        annual_params=_params(args, annual_models.HOLDOUT_PARAMS),
+    )
+
+
 def _study(args: argparse.Namespace) -> DataFrame:
     """Run a study of weekly models."""
     inputs, store = _inputs(args), _store(args).child(f"studies/{args.kind}/{args.country or 'all'}")
@@ -184,6 +231,13 @@ def _deliver(args: argparse.Namespace) -> str:
     return "merged" if current_weeks.apply_delivery(_inputs(args), _store(args), args.name) else "merged before"
 
 
+def _compact(args: argparse.Namespace) -> str:
+    """Rewrite a table that is kept current as a single layer, and list the folders that it no longer needs."""
+    table = _MERGED_TABLES[args.table](_store(args))
+    table.compact()
+    return "\n".join(table.superseded_folders())
+
+
 def _log_runs(args: argparse.Namespace) -> DataFrame:
     """Append the training runs that are not logged yet."""
     return runs.log_new_runs(_inputs(args), _store(args)).groupBy("batch_no").count()
@@ -206,13 +260,17 @@ def _stream(args: argparse.Namespace) -> None:
             await_all(booking_streams.start_closed_week_alerts(feed, calendar, availability, store))
         case "forecasts":
             known = panel.model_properties(_inputs(args), geography.with_elevation)
-            await_all(scoring_stream.start_forecasts(feed, known, store, _params(args, BoostParams())))
+            params = _params(args, training.DEFAULT_PARAMS)
+            await_all(scoring_stream.start_forecasts(feed, known, store, params, args.countries))
 
 
-def _inputs(args: argparse.Namespace) -> Inputs:
+def _inputs(
+    args: argparse.Namespace, from_store: Callable[[Inputs, Store], Inputs] = geography.from_stored_stages
+) -> Inputs:
     if not args.data:
         raise SystemExit("this command needs --data")
-    return Inputs(args.spark, args.data)
+    inputs = Inputs(args.spark, args.data)
+    return from_store(inputs, _store(args)) if args.from_store else inputs
 
 
 def _store(args: argparse.Namespace) -> Store:
@@ -233,6 +291,22 @@ def _params_per_target(args: argparse.Namespace, defaults: Mapping[str, BoostPar
     return {target: _params(args, params) for target, params in defaults.items()}
 
 
+def _model_arguments(args: argparse.Namespace, report: Report) -> dict:
+    """The report's default model settings, whether one set, one per target or a grid, changed by the options."""
+    arguments = {}
+    for name, parameter in inspect.signature(report).parameters.items():
+        match parameter.default:
+            case BoostParams():
+                arguments[name] = _params(args, parameter.default)
+            case {"revenue": BoostParams()}:
+                arguments[name] = _params_per_target(args, parameter.default)
+            case [BoostParams(), *_]:
+                arguments[name] = [_params(args, params) for params in parameter.default]
+    if not arguments and any(getattr(args, name) is not None for name in _MODEL_OPTIONS):
+        raise SystemExit(f"{args.name} trains no boosted model and takes no model options")
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staycast", description=staycast.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -240,11 +314,13 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, **folders: bool) -> argparse.ArgumentParser:
         """``folders`` says which of --data and --store the command takes, and whether it requires them."""
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run, format="parquet", show=20)
+        options.set_defaults(run=run, format="parquet", show=20, from_store=False)
         purposes = {"data": "folder of the input tables", "store": "folder of the output tables"}
         for folder, required in folders.items():
             options.add_argument(f"--{folder}", required=required, help=purposes[folder])
-        if folders and run not in (_stream, _deliver):
+        if len(folders) == 2 and run not in (_report, _deliver, _estimate, _forecast):
+            options.add_argument("--from-store", action="store_true", help="prefer what ingest and enrich stored")
+        if folders and run not in (_stream, _deliver, _compact):
             options.add_argument("--format", choices=("parquet", "csv"), help="of the output tables; default parquet")
             options.add_argument("--show", type=int, help="rows of the result to print; default 20")
         return options
@@ -260,10 +336,15 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("report", _report, data=True, store=False)
     options.add_argument("name", choices=reports(), metavar="name", help="one of those listed by `reports`")
+    add_model_options(options)
 
     options = command("ingest", _ingest, store=True)
     options.add_argument("export", choices=_INGEST_JOBS)
     options.add_argument("source", help="a CSV file, folder or glob")
+    options.add_argument(
+        "--line-breaks", action=argparse.BooleanOptionalAction, help="whether values hold any; found out by default"
+    )
+    options.add_argument("--keep-order", action="store_true", help="keep the saved index of the property file")
 
     options = command("enrich", _enrich, data=True, store=True)
     options.add_argument("--resume", action="store_true", help="start from the stages that are stored")
@@ -273,9 +354,21 @@ def _parser() -> argparse.ArgumentParser:
     add_countries(options)
 
     options = command("train", _train, data=True, store=True)
+    options.add_argument("--resume", action="store_true", help="leave out the fits that are logged")
     add_countries(options)
     add_model_options(options, nargs="+")
 
+    add_model_options(command("train-scenarios", _train_scenarios, data=True, store=True))
+
+    options = command("forecast", _forecast, data=True, store=True)
+    options.add_argument("properties", help="a table like accommodations, as Parquet, .csv or .tsv")
+    add_model_options(options)
+
+    options = command("estimate", _estimate, data=True, store=True)
+    options.add_argument("--start", choices=estimates.STAGES, default=estimates.STAGES[0], help="the first stage")
+    add_countries(options)
+    add_model_options(options)
+
     options = command("score", _score, store=True)
     options.add_argument("target", choices=panel.TARGETS)
     add_countries(options)
@@ -294,6 +387,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("deliver", _deliver, data=True, store=True)
     options.add_argument("name", help="identifies the delivery, so that it is merged only once")
 
+    command("compact", _compact, store=True).add_argument("table", choices=_MERGED_TABLES)
+
     command("log-runs", _log_runs, data=True, store=True)
 
     options = command("stream", _stream, data=False, store=True)
@@ -301,5 +396,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("feed", help="the folder in which files arrive")
     options.add_argument("--interval", help="such as '5 minutes'; by default the stream ends once it has caught up")
     options.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    add_countries(options)
     add_model_options(options)
     return parser

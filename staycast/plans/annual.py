@@ -13,7 +13,7 @@ from staycast.operators import evaluation, outliers, profile, splits
 from staycast.operators.baselines import list_price_baseline
 from staycast.operators.rows import fill_sentinels
 from staycast.plans.geography import with_geography
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.scratch import materialize
 from staycast.sources.store import Store
 
@@ -65,13 +65,13 @@ def training_table(inputs: Inputs, countries: Collection[str] | None = None) ->
 
 def annual_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties on offer in 2019, with the last ones held out and extreme revenue clipped."""
-    members = cohort(Inputs(spark, data_dir)["accommodations"])
+    members = cohort(start_job(spark, data_dir)["accommodations"])
     return members.select("country", CODE, "weeks_in_2019", "price", "total2019", "target", "holdout")
 
 
 def annual_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual models' stored training and holdout tables."""
-    rows, store = training_table(Inputs(spark, data_dir)), Store.scratch(spark)
+    rows, store = training_table(start_job(spark, data_dir)), Store.scratch(spark)
     train, holdout = run_jobs(
         spark,
         lambda: store.write_countries(ANNUAL_TRAIN, rows.where(~F.col("holdout"))),
@@ -82,7 +82,7 @@ def annual_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's clipping bounds for annual revenue, and how many properties lie outside them."""
-    members, bounds = cohort_and_bounds(Inputs(spark, data_dir)["accommodations"])
+    members, bounds = cohort_and_bounds(start_job(spark, data_dir)["accommodations"])
     report = outliers.outlier_report(members, bounds, "total2019", _COUNTRY)
     share = (F.col("n_below") + F.col("n_above")) / F.col("n_values")
     return report.withColumn("outlier_share", share).withColumnRenamed("n_values", "n_properties")
@@ -97,14 +97,14 @@ def annual_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_fold_assignment(spark: SparkSession, data_dir: str, seed: int = splits.FOLD_SEED) -> DataFrame:
     """Each country's training properties dealt into ten shuffled folds of equal size."""
-    members = _with_holdout(Inputs(spark, data_dir)["accommodations"])
+    members = _with_holdout(start_job(spark, data_dir)["accommodations"])
     training = members.where(~F.col("holdout")).select("country", CODE)
     return splits.equal_folds(training, CODE, FOLDS, _COUNTRY, seed).withColumnRenamed("group_size", "n_properties")
 
 
 def annual_hit_rates(spark: SparkSession, data_dir: str, error_threshold: float = 3000) -> DataFrame:
     """How many list-price forecasts land within 30 or 50 percent of actual revenue, per country."""
-    scored = _list_price_forecast(Inputs(spark, data_dir))
+    scored = _list_price_forecast(start_job(spark, data_dir))
     hits = {
         "within_30": F.col("ratio").between(0.7, 1.3),
         "within_50": F.col("ratio").between(0.5, 1.5),
@@ -119,26 +119,27 @@ def annual_hit_rates(spark: SparkSession, data_dir: str, error_threshold: float
 
 def annual_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the list-price forecast's ratios and relative errors, per country."""
-    quantiles = profile.quantile_table(_list_price_forecast(Inputs(spark, data_dir)), ["ratio", "rel_error"], _COUNTRY)
+    scored = _list_price_forecast(start_job(spark, data_dir))
+    quantiles = profile.quantile_table(scored, ["ratio", "rel_error"], _COUNTRY)
     return quantiles.withColumnRenamed("n_values", "n_properties")
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties whose list price promises more than twice what they earned."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     suspects = evaluation.anomalies(_list_price_forecast(inputs), inputs["accommodations"])
     return Store.scratch(spark).write(ANOMALIES, suspects)
 
 
 def actual_vs_predicted_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """Distributions of actual annual revenue and of the list-price forecast, per country."""
-    scored = _list_price_forecast(Inputs(spark, data_dir)).withColumnRenamed("target", "actual")
+    scored = _list_price_forecast(start_job(spark, data_dir)).withColumnRenamed("target", "actual")
     return profile.histogram(scored, ["actual", "predicted"], bins, _COUNTRY, label="series").drop("bin_low")
 
 
 def annual_error_histograms(spark: SparkSession, data_dir: str, bins: int = 2000) -> DataFrame:
     """Distributions of the list-price forecast's ratios and relative errors, per country."""
-    return profile.histogram(_list_price_forecast(Inputs(spark, data_dir)), ["ratio", "rel_error"], bins, _COUNTRY)
+    return profile.histogram(_list_price_forecast(start_job(spark, data_dir)), ["ratio", "rel_error"], bins, _COUNTRY)
 
 
 def _with_holdout(properties: DataFrame) -> DataFrame:

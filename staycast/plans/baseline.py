@@ -9,7 +9,7 @@ from staycast.operators import baselines, evaluation
 from staycast.operators.panel import ROW_KEY
 from staycast.operators.rows import drill_down
 from staycast.plans.panel import TARGETS, modelling_rows
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import start_job
 from staycast.sources.scratch import materialize
 
 CURVE_COLUMNS = ("revenue", "predicted_revenue", "occupancy", "predicted_occupancy", "availability")
@@ -63,11 +63,11 @@ def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's seasonal occupancy curve, free of the changing mix of open properties."""
-    weeks = modelling_rows(Inputs(spark, data_dir)).select("country", CODE, "week", "occupancy")
+    weeks = modelling_rows(start_job(spark, data_dir)).select("country", CODE, "week", "occupancy")
     return baselines.seasonal_index(materialize(weeks))
 
 
 def _forecast(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The forecast with ``columns`` besides those it needs. It reads its rows twice, so they are stored."""
     kept = dict.fromkeys((*columns, *baselines.PEER_GROUP, "year", *TARGETS))
-    return baselines.seasonal_baseline(materialize(modelling_rows(Inputs(spark, data_dir)).select(*kept)))
+    return baselines.seasonal_baseline(materialize(modelling_rows(start_job(spark, data_dir)).select(*kept)))

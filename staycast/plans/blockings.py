@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import blockings
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import start_job
 
 # The day on which the exports were taken. Blockings count up to a year after it.
 EXPORT_DAY = datetime.date(2020, 3, 1)
@@ -13,15 +13,15 @@ EXPORT_DAY = datetime.date(2020, 3, 1)
 
 def blocked_days(spark: SparkSession, data_dir: str, as_of: datetime.date = EXPORT_DAY) -> DataFrame:
     """Owner and migrated blocking periods as a day-by-day calendar, up to a year ahead."""
-    return blockings.blocked_days(Inputs(spark, data_dir)["blockings"], as_of)
+    return blockings.blocked_days(start_job(spark, data_dir)["blockings"], as_of)
 
 
 def blocked_days_by_month(spark: SparkSession, data_dir: str, as_of: datetime.date = EXPORT_DAY) -> DataFrame:
     """Each property's blocked days per calendar month, with all years merged."""
-    return blockings.blocked_days_by_month(Inputs(spark, data_dir)["blockings"], as_of)
+    return blockings.blocked_days_by_month(start_job(spark, data_dir)["blockings"], as_of)
 
 
 def stays_on_blocked_days(spark: SparkSession, data_dir: str, as_of: datetime.date = EXPORT_DAY) -> DataFrame:
     """Confirmed bookings with nights on which their property was blocked."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return blockings.stays_on_blocked_days(inputs["bookings"], inputs["blockings"], as_of)

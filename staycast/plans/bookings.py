@@ -6,7 +6,7 @@ from staycast.functions.codes import CODE
 from staycast.operators import audits, outliers, stays
 from staycast.operators.profile import REPORTED_PERCENTS
 from staycast.operators.quantiles import approx_quantiles
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import start_job
 from staycast.sources.store import Store
 
 REJECTED_BOOKINGS = "rejected_bookings"
@@ -22,17 +22,18 @@ EXPORT_KEYS = {
 
 def booking_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each confirmed booking spread over its nights, with its value shared evenly."""
-    return stays.booking_nights(Inputs(spark, data_dir)["bookings"])
+    return stays.booking_nights(start_job(spark, data_dir)["bookings"])
 
 
 def rejected_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed bookings that yield no nights, stored with the reason so that no value just vanishes."""
-    return Store.scratch(spark).write(REJECTED_BOOKINGS, stays.rejected_bookings(Inputs(spark, data_dir)["bookings"]))
+    rejected = stays.rejected_bookings(start_job(spark, data_dir)["bookings"])
+    return Store.scratch(spark).write(REJECTED_BOOKINGS, rejected)
 
 
 def nights_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked night with the calendar weeks that hold it, to see which are lost or counted twice."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     nights = stays.booking_nights(inputs["bookings"], carry=())
     return stays.assign_weeks(nights, inputs["week_calendar"]).select(
         *nights.columns, "year", "week", "week_start", "week_end"
@@ -41,13 +42,13 @@ def nights_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each property earned, and how full it was, in each week of the business calendar."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return stays.weekly_performance(inputs["bookings"], inputs["week_calendar"])
 
 
 def property_drill_down(spark: SparkSession, data_dir: str, code: str | None = None, week: int = 32) -> DataFrame:
     """The bookings behind one property's figures for a week number; by default the busiest property."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     bookings = inputs["bookings"]
     code = audits.busiest_code(bookings) if code is None else code
     return audits.bookings_behind_week(bookings, inputs["week_calendar"], code, week)
@@ -55,24 +56,24 @@ def property_drill_down(spark: SparkSession, data_dir: str, code: str | None = N
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed value per country, split into rejected, outside the calendar, counted twice and weekly."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return audits.revenue_reconciliation(inputs["bookings"], inputs["week_calendar"])
 
 
 def ledger_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's 2018 and 2019 totals in the accounts against the revenue of its booked nights."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return audits.ledger_totals_check(inputs["accommodations"], inputs["bookings"], years=(2018, 2019))
 
 
 def overbooked_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that push occupancy above 1, telling overlapping bookings from repeated rows."""
-    return audits.overbooked_nights(Inputs(spark, data_dir)["bookings"])
+    return audits.overbooked_nights(start_job(spark, data_dir)["bookings"])
 
 
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, malformed, unknown and repeated codes and keys in the raw exports."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return audits.key_audit({name: inputs[name] for name in EXPORT_KEYS}, EXPORT_KEYS, inputs["accommodations"])
 
 
@@ -84,7 +85,7 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_booked_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of booked properties and bookings per country: by week, by year and in all."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return audits.approx_booking_volume(stays.stay_weeks(inputs["bookings"], inputs["week_calendar"]))
 
 

@@ -10,7 +10,7 @@ from staycast.functions.codes import CODE
 from staycast.operators import coast_search, coastline, elevation
 from staycast.operators.coast_search import COAST_COLUMNS
 from staycast.operators.rows import filter_countries
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.store import Store
 
 COAST_POINTS = "coast_points"
@@ -49,19 +49,37 @@ _MODEL_COLUMNS = (
 )
 
 
+def from_stored_stages(inputs: Inputs, store: Store) -> Inputs:
+    """Inputs that start from what the store holds: the ingested tables, and the enriched property table.
+
+    With the latter, jobs look up elevation and coast by code and need neither replies nor coastline.
+    """
+    inputs = inputs.ingested_into(store)
+    if not store.has(PROPERTY_FEATURES):
+        return inputs
+    features = store.read(PROPERTY_FEATURES)
+    return inputs.using(accommodations=features.drop("elevation", *COAST_COLUMNS), **{PROPERTY_FEATURES: features})
+
+
 def with_elevation(properties: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``elevation`` from the stored service replies."""
+    """Add ``elevation`` from the property table if the inputs have it, or else from the service replies."""
+    if PROPERTY_FEATURES in inputs.overrides:
+        return _look_up(properties, inputs, "elevation")
     replies = elevation.usable_replies(inputs["elevation_responses"])
     return elevation.attach_elevation(properties, replies).drop("request_id")
 
 
 def with_coast(properties: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add the coast columns from the coastline text."""
+    """Add the coast columns from the property table if the inputs have it, or else from the coastline text."""
+    if PROPERTY_FEATURES in inputs.overrides:
+        return _look_up(properties, inputs, *COAST_COLUMNS)
     return coast_search.nearest_coast(properties, coastline.coastline_vertices(inputs["coastline_shapes"]))
 
 
 def with_geography(properties: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``elevation`` and the coast columns to any selection of properties, without storing stages."""
+    """Add the coast columns and ``elevation`` to any selection of properties, without storing stages."""
+    if PROPERTY_FEATURES in inputs.overrides:
+        return _look_up(properties, inputs, *COAST_COLUMNS, "elevation")
     return with_elevation(with_coast(properties, inputs), inputs)
 
 
@@ -97,42 +115,43 @@ def enrich_properties(inputs: Inputs, store: Store, resume: bool = False) -> Dat
 
 def coastline_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world's coastline, flattened from geometry text into a stored table of points."""
-    return store_coast_points(Inputs(spark, data_dir), Store.scratch(spark))
+    return store_coast_points(start_job(spark, data_dir), Store.scratch(spark))
 
 
 def europe_coastline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coast points within the four corners of Europe."""
-    points = coastline.coastline_vertices(Inputs(spark, data_dir)["coastline_shapes"])
+    points = coastline.coastline_vertices(start_job(spark, data_dir)["coastline_shapes"])
     return store_region_coast(points, Store.scratch(spark))
 
 
 def elevation_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property with the height from its newest usable service reply."""
-    return store_elevations(Inputs(spark, data_dir), Store.scratch(spark)).select(*_LOCATION, "request_id", "elevation")
+    stored = store_elevations(start_job(spark, data_dir), Store.scratch(spark))
+    return stored.select(*_LOCATION, "request_id", "elevation")
 
 
 def nearest_coast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's nearest coast point within a 30 km box, and whether it has one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     stored = Store.scratch(spark).write(PROPERTIES_WITH_COAST, with_coast(inputs["accommodations"], inputs))
     return stored.select(CODE, *COAST_COLUMNS)
 
 
 def property_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property table that models read, built from raw properties, replies and coastline text."""
-    return enrich_properties(Inputs(spark, data_dir), Store.scratch(spark)).select(*_MODEL_COLUMNS)
+    return enrich_properties(start_job(spark, data_dir), Store.scratch(spark)).select(*_MODEL_COLUMNS)
 
 
 def coast_points_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's 30 km search box, and the numbers of coast points and shapes inside it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     counts = coast_search.count_points_in_range(inputs["accommodations"].select(*_LOCATION), inputs["coastline_shapes"])
     return counts.drop("latitude", "longitude")
 
 
 def approx_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate distance to the coast for every property, however far inland."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     points = coastline.coastline_vertices(inputs["coastline_shapes"])
     distances = coast_search.approx_coast_distance(inputs["accommodations"].select(*_LOCATION), points)
     return distances.drop("latitude", "longitude")
@@ -140,7 +159,7 @@ def approx_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's elevation from the height grid, in place of one service request each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     heights = elevation.grid_elevation(inputs["accommodations"].select(*_LOCATION), inputs["elevation_grid"])
     return heights.drop("latitude", "longitude")
 
@@ -149,7 +168,11 @@ def elevation_lookup_status(
     spark: SparkSession, data_dir: str, finished_countries: Collection[str] = FINISHED_COUNTRIES
 ) -> DataFrame:
     """Where an interrupted collection of elevations stands, so that only open properties are asked for."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     properties = filter_countries(inputs["accommodations"], exclude=finished_countries)
     responses = filter_countries(inputs["elevation_responses"], exclude=finished_countries)
     return elevation.lookup_status(properties, responses)
+
+
+def _look_up(rows: DataFrame, inputs: Inputs, *columns: str) -> DataFrame:
+    return rows.join(inputs[PROPERTY_FEATURES].select(CODE, *columns), CODE, "left")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import market
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import start_job
 
 
 def house_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another agency's months on record and gross booking value per house."""
-    return market.house_totals(Inputs(spark, data_dir)["house_months"])
+    return market.house_totals(start_job(spark, data_dir)["house_months"])
 
 
 def listing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity and price ratios of marketplace listings."""
-    return market.listing_ratios(Inputs(spark, data_dir)["listings"])
+    return market.listing_ratios(start_job(spark, data_dir)["listings"])

@@ -7,7 +7,7 @@ from staycast.functions.codes import country_of
 from staycast.operators import profile
 from staycast.plans.annual import on_offer
 from staycast.plans.geography import with_geography
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import start_job
 from staycast.sources.scratch import materialize
 
 CORRELATED_COLUMNS = (
@@ -39,12 +39,12 @@ ACCOMMODATION_TYPES = (1, 2, 3)
 
 def property_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which property columns have missing values, per country."""
-    return profile.null_profile(Inputs(spark, data_dir)["accommodations"], ["country"])
+    return profile.null_profile(start_job(spark, data_dir)["accommodations"], ["country"])
 
 
 def country_property_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties per country: in all, on the coast, without elevation, without revenue and misfiled."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     coastal = F.col("if_near_coast") == 1
     conditions = {
         "coastal": coastal,
@@ -59,14 +59,14 @@ def country_property_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations between property features and past revenue, per country."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     properties = with_geography(inputs["accommodations"].where(F.col("country").isNotNull()), inputs)
     return profile.correlation_matrix(properties, CORRELATED_COLUMNS, ["country"])
 
 
 def feature_histograms_by_type(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """Distributions of the annual model's inputs per country and accommodation type."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     by = ["country", "accommodation_type"]
     typed = on_offer(inputs["accommodations"]).where(F.col("accommodation_type").isin(*ACCOMMODATION_TYPES))
     properties = materialize(with_geography(typed, inputs).select(*by, *BINNED_COLUMNS))

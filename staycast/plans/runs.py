@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from staycast.operators import training_logs
 from staycast.operators.rows import restrict_to_keys
 from staycast.sources.delimited import read_delimited
-from staycast.sources.inputs import Inputs
+from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.schemas import SCHEMAS
 from staycast.sources.scratch import materialize
 from staycast.sources.store import Store
@@ -48,22 +48,22 @@ def learning_curves(spark: SparkSession, data_dir: str, log_files: tuple[str, st
 
     ``log_files`` may name a training and a validation log to read in place of the table.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     logs = read_loss_logs(spark, *log_files) if log_files else inputs["training_logs"]
     return training_logs.learning_curves(logs, inputs["training_runs"])
 
 
 def cv_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run's best iteration by mean validation loss across its folds."""
-    return training_logs.best_logged_iterations(Inputs(spark, data_dir)["training_logs"])
+    return training_logs.best_logged_iterations(start_job(spark, data_dir)["training_logs"])
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged runs ranked per country and target, to pick the parameters for scoring."""
-    inputs = Inputs(spark, data_dir)
+    inputs = start_job(spark, data_dir)
     return training_logs.leaderboard(inputs["training_runs"], inputs["training_logs"])
 
 
 def early_stopping_points(spark: SparkSession, data_dir: str, patiences: Sequence[int] = (500, 20)) -> DataFrame:
     """Where early stopping would have ended each logged fit, and how many iterations that saves."""
-    return training_logs.early_stopping_points(Inputs(spark, data_dir)["training_logs"], patiences)
+    return training_logs.early_stopping_points(start_job(spark, data_dir)["training_logs"], patiences)

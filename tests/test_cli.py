@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from staycast import cli
-from staycast.plans import geography
+from staycast.models.boosting import BoostParams
+from staycast.plans import forecasts, geography, training
 from tests.compare import file_states
 from tests.odd_tables import odd_tables, write_table
 
@@ -35,10 +36,39 @@ def test_a_report_can_be_kept_as_csv(run, store):
     assert next(Path(store.path("house_totals")).glob("*.csv")).read_text().startswith('"agency_house_id"')
 
 
-def test_a_trained_model_is_found_by_its_parameters(run):
+def test_a_trained_model_is_found_by_its_parameters(run, store):
     assert "baseline_rmse" in run("train", "--countries", "DE, FR", *TINY_MODEL)
     assert "built: AT" in run("panel", "--countries", "DE,AT", "--resume")
-    assert "rmse" in run("score", "occupancy", "--countries", "DE", *TINY_MODEL, data=False)
+    run("score", "occupancy", "--countries", "DE", *TINY_MODEL, data=False)
+    logged = store.read(training.RUN_LOG).where("country = 'DE' AND target = 'occupancy'").first()
+    reported = training.scoring_reports(store, "occupancy").read_countries(training.TEST_ERRORS).first()
+    assert (reported.n_rows, reported.rmse) == (logged.test_rows, pytest.approx(logged.test_rmse))
+
+
+def test_scoring_defaults_to_a_model_that_training_makes_by_default():
+    assert training.DEFAULT_PARAMS in training.FULL_GRID
+
+
+def test_a_report_takes_model_options_if_it_has_a_model(run, monkeypatch):
+    asked = []
+
+    def record(rows, features, params: dict[str, BoostParams], row_key):
+        asked.append(params["revenue"])
+        return {"revenue": {}}
+
+    monkeypatch.setattr(forecasts, "fit_per_country", record)
+    run("report", "agency_house_forecast", "--trees", "700", "--seed", "3")
+    assert [(params.trees, params.seed) for params in asked] == [(700, 3)]
+    with pytest.raises(SystemExit, match="no model options"):
+        run("report", "house_totals", "--trees", "700")
+
+
+def test_a_property_file_is_forecast_with_stored_models(run, store, tmp_path):
+    assert "DE" in run("train-scenarios", *TINY_MODEL)
+    planned = [{"accommodation_code": "DE-99999-01", "country": "DE", "price": 80.0}]
+    write_table(tmp_path / "planned.parquet", "accommodations", planned)
+    run("forecast", str(tmp_path / "planned.parquet"), *TINY_MODEL)
+    assert store.read(forecasts.PROPERTY_FORECASTS).where("predicted_revenue IS NOT NULL").count() == 52
 
 
 def test_the_geographic_chain_resumes_from_its_stored_stages(run, store):
@@ -51,6 +81,8 @@ def test_the_geographic_chain_resumes_from_its_stored_stages(run, store):
 
 def test_a_delivery_is_recognised_by_its_name(run):
     assert [run("deliver", "march") for _ in range(2)] == ["merged\n", "merged before\n"]
+    run("deliver", "april")
+    assert len(run("compact", "current_weeks", data=False).split()) == 2
 
 
 def test_a_stream_ends_once_it_has_caught_up(run, store, tmp_path):
