@@ -5,15 +5,16 @@ import numpy as np
 from staycast.llm import arrays
 from staycast.llm.dom import Forest, Hint, Role
 
-# When looking for a page's core, text counts this many times less within furniture, and more next to a title.
-_FURNITURE_DISCOUNT = 50
-_TITLE_BONUS = 4
+# When looking for a page's core, text counts this many times less within furniture, and more within an
+# article or next to a title.
+_DISCOUNT = 50
+_BONUS = 4
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per node."""
     layout = _Layout(forest)
-    columns = layout.densities() | layout.tokens() | layout.places() | layout.siblings()
+    columns = layout.densities() | layout.tokens() | layout.places() | layout.siblings() | layout.surroundings()
     return np.array(list(columns.values()), np.float32).T
 
 
@@ -32,6 +33,7 @@ class _Layout:
         self.link_density = 1 - self.prose / np.maximum(self.chars, 1)
         self.prose_share = self.prose / np.maximum(self.prose[self.roots], 1)
         self.has_title = forest.subtree_sums(forest.roles == Role.TITLE) > 0
+        self.groups = self._groups()
         self.cores = self._cores()
 
     def densities(self) -> dict[str, np.ndarray]:
@@ -101,17 +103,32 @@ class _Layout:
             columns |= {f"{side}_{name}": np.where(others >= 0, trait[others], -1) for name, trait in traits.items()}
         return columns
 
+    def surroundings(self) -> dict[str, np.ndarray]:
+        """The blocks of one group tend to share their fate."""
+        forest, groups = self.forest, self.groups
+        prose_before = arrays.offsets_of(self.own_chars - forest.control_chars)
+        return {
+            "group_has_title": self.has_title[groups],
+            "group_link_density": self.link_density[groups],
+            "group_prose_share": self.prose_share[groups],
+            "prose_before_group": prose_before[groups] - prose_before[self.roots],
+        }
+
     def _holds(self, outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
         return (outer <= inner) & (inner < self.forest.ends[outer])
 
+    def _groups(self) -> np.ndarray:
+        """For each node, the closest article around it, or box or layout cell with several texts."""
+        forest = self.forest
+        holds_several = np.isin(forest.roles, (Role.BOX, Role.ITEM)) & (forest.subtree_sums(self.is_text) > 1)
+        return forest.nearest(holds_several | (forest.roles == Role.BOX) & (forest.hints & Hint.ARTICLE > 0))
+
     def _cores(self) -> np.ndarray:
-        """For each node, its page's core: the box with the most prose that is not in a smaller box."""
+        """For each node, its page's core: the group with the most prose of its own."""
         forest = self.forest
-        boxes = forest.nearest(forest.roles == Role.BOX)
-        in_furniture = forest.nearest((forest.hints & Hint.FURNITURE > 0) & ~self.has_title) != self.roots
-        in_article = forest.nearest(forest.hints & Hint.ARTICLE > 0) != self.roots
-        weights = np.bincount(boxes, self.own_chars - forest.control_chars, len(forest)).astype(float)
-        weights[in_furniture] /= _FURNITURE_DISCOUNT
-        weights[in_article] *= _TITLE_BONUS
-        weights[boxes[forest.roles == Role.TITLE]] *= _TITLE_BONUS
+        prose = (self.own_chars - forest.control_chars).astype(float)
+        prose[forest.nearest((forest.hints & Hint.FURNITURE > 0) & ~self.has_title) != self.roots] /= _DISCOUNT
+        prose[forest.nearest(forest.hints & Hint.ARTICLE > 0) != self.roots] *= _BONUS
+        weights = np.bincount(self.groups, prose, len(forest))
+        weights[self.groups[forest.roles == Role.TITLE]] *= _BONUS
         return np.lexsort((-weights, self.pages))[self.roots]

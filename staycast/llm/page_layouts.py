@@ -8,21 +8,21 @@ import random
 import string
 from collections.abc import Callable, Iterator
 
-# For each part of a page: its semantic tag, and class names that sites commonly give it.
+# For each part of a page: its semantic tag if it has one, and class names that sites commonly give it.
 _PARTS = {
-    "advert": ("div", "ad advertisement ad-slot promo sponsored"),
+    "advert": (None, "ad advertisement ad-slot promo sponsored"),
     "article": ("article", "article post entry story content main-content"),
-    "body": ("div", "article-body entry-content post-text content"),
-    "byline": ("div", "byline meta post-meta"),
+    "body": (None, "article-body entry-content post-text content"),
+    "byline": (None, "byline meta post-meta"),
     "comment": ("article", "comment reply item"),
-    "comments": ("section", "comments comment-list discussion responses"),
+    "comments": (None, "comments comment-list discussion responses"),
     "footer": ("footer", "footer site-footer copyright legal"),
     "form": ("form", "newsletter signup search login"),
     "header": ("header", "header masthead site-header"),
     "links": ("aside", "related share tags social"),
     "main": ("main", "main content container page layout has-sidebar"),
     "menu": ("nav", "menu navbar breadcrumbs main-nav"),
-    "notice": ("div", "cookie-banner notice consent alert popup"),
+    "notice": (None, "cookie-banner notice consent alert popup"),
     "sidebar": ("aside", "sidebar widget rail trending"),
 }
 
@@ -39,7 +39,8 @@ def composed_pages(count: int, seed: int = 11) -> Iterator[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self._chance, self._words = chance, words
-        self._marking = chance.choice(("tags", "tags", "classes", "classes", "mixed", "none"))
+        self._tagged_share, self._named_share = chance.choice((0, 0, 0.6, 1, 1)), chance.choice((0, 0.6, 1, 1))
+        self._in_cells, self._wraps_blocks = self._sometimes(0.1), self._sometimes(0.12)
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
@@ -54,7 +55,7 @@ class _Page:
         return self._chance.choices(("{}", "<div>{}</div>", "<form>{}</form>"), (14, 5, 1))[0].format(body)
 
     def _article(self) -> str:
-        title_tag = self._chance.choice(("h1", "h1", "h1", "h2"))
+        title_tag = self._chance.choice(("h1", "h1", "h1", "h1", "h1", "h2", "div"))
         title = self._some(0.9, lambda: self._main(title_tag, self._phrase(12)))
         title += self._some(0.2, lambda: self._part("byline", self._phrase(3) + " " + self._link(), marked=True))
         title = self._part("header", title) if self._sometimes(0.2) else title
@@ -65,6 +66,8 @@ class _Page:
             body = self._several(2, lambda: self._section(paragraph_tag))
         body = self._part("body", body) if self._sometimes(0.3) else body
         trailer = self._some(0.1, self._links, self._comments, self._footer, self._form)
+        if self._sometimes(0.08):
+            return f"<div>{title}{self._part('article', body + trailer)}</div>"
         return self._part("article", title + body + trailer)
 
     def _section(self, paragraph_tag: str) -> str:
@@ -81,7 +84,8 @@ class _Page:
             lambda: self._part(self._chance.choice(("advert", "notice", "sidebar")), self._blurb(), marked=True): 2,
         }
         rest = self._chance.choices(list(blocks), list(blocks.values()), k=self._size(12) - 1)
-        return self._main(paragraph_tag, self._prose(200)) + "".join(block() for block in rest)
+        wrapper = self._chance.choice(("<div>{}</div>", "<div><div>{}</div></div>")) if self._wraps_blocks else "{}"
+        return "".join(map(wrapper.format, [self._main(paragraph_tag, self._prose(200)), *(block() for block in rest)]))
 
     def _table_row(self) -> str:
         return f"<tr>{self._several(4, lambda: self._main('td', self._phrase(4)))}</tr>"
@@ -125,7 +129,11 @@ class _Page:
         return self._part("sidebar", self._several(3, box))
 
     def _comments(self) -> str:
+        bare = self._sometimes(0.3)
+
         def comment() -> str:
+            if bare:
+                return f"<p>{self._prose(120)}</p>"
             author = self._some(0.7, lambda: f"<div>{self._chance.choice((self._link(), self._phrase(4)))}</div>")
             text = f"<p>{self._prose(120)}</p>"
             return self._part("comment", author + (self._part("body", text) if self._sometimes(0.2) else text))
@@ -153,10 +161,11 @@ class _Page:
     def _part(self, part: str, inner: str, marked: bool = False) -> str:
         """``marked`` is for parts that nothing but their marking could tell from the main text."""
         tag, classes = _PARTS[part]
-        marking = self._chance.choice(("tags", "classes", "none")) if self._marking == "mixed" else self._marking
-        if marking == "tags" and tag not in ("div", "section"):
+        if tag and self._sometimes(self._tagged_share):
             return f"<{tag}>{inner}</{tag}>"
-        name = self._chance.choice(classes.split()) if marked or marking != "none" else ""
+        name = self._chance.choice(classes.split()) if marked or self._sometimes(self._named_share) else ""
+        if self._in_cells:
+            return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
         return f'<div class="{name}">{inner}</div>'
 
     def _phrase(self, most_words: int) -> str:

@@ -9,8 +9,8 @@ from staycast.llm.learning import Bins, newton_terms, prior_logit
 
 @dataclass(frozen=True)
 class TreeParams:
-    trees: int = 60
-    depth: int = 5
+    trees: int = 70
+    depth: int = 6
     rate: float = 0.3
     bins: int = 32
     leaf_penalty: float = 2.0
