@@ -33,6 +33,7 @@ class _Layout:
         self.link_density = 1 - self.prose / np.maximum(self.chars, 1)
         self.prose_share = self.prose / np.maximum(self.prose[self.roots], 1)
         self.has_title = forest.subtree_sums(forest.roles == Role.TITLE) > 0
+        self.in_furniture = forest.nearest((forest.hints & Hint.FURNITURE > 0) & ~self.has_title) != self.roots
         self.groups = self._groups()
         self.cores = self._cores()
 
@@ -63,7 +64,10 @@ class _Layout:
             }
             for name, trait in traits.items():
                 columns[f"{hint.name}_{name}"] = np.where(holders != self.roots, trait, -1)
-        return columns | {"page_has_article": forest.subtree_sums(forest.hints & Hint.ARTICLE)[self.roots] > 0}
+        return columns | {
+            "in_untitled_furniture": self.in_furniture & (columns["FURNITURE_apart_from_core"] > 0),
+            "page_has_article": forest.subtree_sums(forest.hints & Hint.ARTICLE)[self.roots] > 0,
+        }
 
     def places(self) -> dict[str, np.ndarray]:
         forest, holds_core = self.forest, self._holds(self.nodes, self.cores)
@@ -118,16 +122,17 @@ class _Layout:
         return (outer <= inner) & (inner < self.forest.ends[outer])
 
     def _groups(self) -> np.ndarray:
-        """For each node, the closest article around it, or box or layout cell with several texts."""
+        """For each node, the closest box or layout cell around it that has several texts or a telling name."""
         forest = self.forest
         holds_several = np.isin(forest.roles, (Role.BOX, Role.ITEM)) & (forest.subtree_sums(self.is_text) > 1)
-        return forest.nearest(holds_several | (forest.roles == Role.BOX) & (forest.hints & Hint.ARTICLE > 0))
+        is_named = forest.hints & (Hint.ARTICLE | Hint.FURNITURE) > 0
+        return forest.nearest(holds_several | (forest.roles == Role.BOX) & is_named)
 
     def _cores(self) -> np.ndarray:
         """For each node, its page's core: the group with the most prose of its own."""
         forest = self.forest
         prose = (self.own_chars - forest.control_chars).astype(float)
-        prose[forest.nearest((forest.hints & Hint.FURNITURE > 0) & ~self.has_title) != self.roots] /= _DISCOUNT
+        prose[self.in_furniture] /= _DISCOUNT
         prose[forest.nearest(forest.hints & Hint.ARTICLE > 0) != self.roots] *= _BONUS
         weights = np.bincount(self.groups, prose, len(forest))
         weights[self.groups[forest.roles == Role.TITLE]] *= _BONUS

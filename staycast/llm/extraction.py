@@ -35,7 +35,7 @@ def fit_extractor(
     ``annotated`` holds pairs of HTML and main text, by default the made-up ones of ``page_layouts``. The
     corpus contributes at most ``max_nodes`` nodes from a sample of about ``sample_pages`` pages, and may be empty.
     """
-    annotated = list(composed_pages(1300)) if annotated is None else annotated
+    annotated = list(composed_pages(1500)) if annotated is None else annotated
     forest = Forest.parse(html for html, _ in annotated)
     wanted = [set(text.split(BLOCK_SEPARATOR)) for _, text in annotated]
     owners = arrays.owners_of(forest.page_offsets)

@@ -44,7 +44,11 @@ class _Page:
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
-        column = self._some(0.15, self._menu, self._advert) + self._article()
+        if self._sometimes(0.1):
+            fragments = self._article, lambda: self._section("p"), lambda: self._main("p", self._prose(100))
+            return self._chance.choice(fragments)()
+        is_empty = self._named_share == 1 and self._sometimes(0.12)
+        column = self._some(0.15, self._menu, self._advert) + ("" if is_empty else self._article())
         column += self._some(0.35, self._links, self._comments, self._advert, self._form)
         columns = [self._part("main", column) if self._sometimes(0.5) else column, self._some(0.55, self._sidebar)]
         middle = "".join(self._chance.sample(columns, 2))
@@ -59,13 +63,16 @@ class _Page:
         title = self._some(0.9, lambda: self._main(title_tag, self._phrase(12)))
         title += self._some(0.2, lambda: self._part("byline", self._phrase(3) + " " + self._link(), marked=True))
         title = self._part("header", title) if self._sometimes(0.2) else title
-        paragraph_tag = self._chance.choices(("p", "div"), (6, 1))[0]
+        paragraph_tag = self._chance.choices(("p", "div"), (4, 1))[0]
         if self._sometimes(0.2):
             body = self._several(4, lambda: f"<section>{self._section(paragraph_tag)}</section>")
         else:
             body = self._several(2, lambda: self._section(paragraph_tag))
         body = self._part("body", body) if self._sometimes(0.3) else body
-        trailer = self._some(0.1, self._links, self._comments, self._footer, self._form)
+        trailer = self._some(0.15, self._links, self._comments, self._footer, self._form)
+        # Without an element of its own, the article can be told from its neighbours only if they are all marked.
+        if self._named_share == 1 and self._sometimes(0.2):
+            return title + body + trailer
         if self._sometimes(0.08):
             return f"<div>{title}{self._part('article', body + trailer)}</div>"
         return self._part("article", title + body + trailer)
@@ -148,7 +155,7 @@ class _Page:
         return f"<h3>{self._phrase(4)}</h3>"
 
     def _blurb(self) -> str:
-        text = self._prose(45) + self._some(0.4, lambda: " " + self._link())
+        text = self._prose(self._chance.choice((45, 45, 45, 300))) + self._some(0.4, lambda: " " + self._link())
         return f"<p>{text}</p>" if self._sometimes(0.5) else text
 
     def _link(self, words: int = 3) -> str:
@@ -164,6 +171,8 @@ class _Page:
         if tag and self._sometimes(self._tagged_share):
             return f"<{tag}>{inner}</{tag}>"
         name = self._chance.choice(classes.split()) if marked or self._sometimes(self._named_share) else ""
+        if name and "<" not in inner and self._sometimes(0.3):
+            return f'<p class="{name}">{inner}</p>'
         if self._in_cells:
             return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
         return f'<div class="{name}">{inner}</div>'
