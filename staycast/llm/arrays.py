@@ -61,8 +61,10 @@ def runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Flags for the positions below ``size`` that lie in at least one of the ranges."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, ends, np.int32(-1))
+    return np.cumsum(depth[:size], dtype=np.int32) > 0
 
 
 def row_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -19,6 +19,7 @@ from staycast.llm.tasks import Columns, map_texts, stored
 from staycast.llm.texts import SPANS_TYPE, Spans, Texts
 
 _STEM_BYTES = (3, 4, 5, 6, 7, 8)
+_COUNTED_PER_TEXT = 4
 _EXAMPLE_TOKENS = 16
 
 
@@ -47,31 +48,12 @@ class Tokens:
 def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7) -> np.ndarray:
     """The hashes of the toxic cues in a bounded sample of rows with a ``text`` and a boolean ``label``.
 
-    Copies of one toxic document would make all its rare words look toxic. So toxic occurrences count as
-    evidence only if their neighbouring words differ, which a 64-bit mask of context hashes tells.
+    One toxic document must not make its other words look toxic, whether it repeats them or is itself copied. So
+    only a few occurrences per text count, and toxic ones are evidence only as far as their neighbouring words
+    differ, which a 64-bit mask of context hashes tells.
     """
-
-    def count_cues(batch: pa.RecordBatch, texts: Texts) -> Columns:
-        tokens = Tokens.of(texts)
-        cues, toxic = tokens.cues(), batch["label"].to_numpy(zero_copy_only=False)[tokens.spans.owners]
-        same_text = np.diff(tokens.spans.owners) == 0
-        context = np.zeros(len(toxic), np.uint64)
-        context[1:] += cues[0, :-1] * same_text
-        context[:-1] -= cues[0, 1:] * same_text
-        distinct = pa.array(cues.ravel().view(np.int64)).dictionary_encode()
-        places, count = distinct.indices.to_numpy().reshape(cues.shape), len(distinct.dictionary)
-        contexts = np.zeros(count, np.uint64)
-        for row in places[:, toxic]:
-            np.bitwise_or.at(contexts, row, np.uint64(1) << (context[toxic] >> np.uint64(58)))
-        return {
-            "cue": distinct.dictionary,
-            "toxic": np.bincount(places[:, toxic].ravel(), minlength=count),
-            "total": np.bincount(places.ravel(), minlength=count),
-            "contexts": contexts.view(np.int64),
-        }
-
     counts = stored(
-        map_texts(labelled.select("text", "label"), count_cues, "cue long, toxic long, total long, contexts long")
+        map_texts(labelled.select("text", "label"), _count_cues, "cue long, toxic long, total long, contexts long")
         .groupBy("cue")
         .agg(
             F.sum("toxic").alias("toxic"),
@@ -108,3 +90,29 @@ def span_examples(labelled: DataFrame, cues: np.ndarray) -> DataFrame:
         }
 
     return map_texts(labelled.select("text", "label"), cut, f"text string, spans {SPANS_TYPE}")
+
+
+def _count_cues(batch: pa.RecordBatch, texts: Texts) -> Columns:
+    """Per cue of a batch: its counted occurrences in all texts and in toxic ones, and the contexts of the latter."""
+    tokens = Tokens.of(texts)
+    cues, owners = tokens.cues(), tokens.spans.owners
+    neighbours, same_text = np.zeros(len(owners), np.uint64), np.diff(owners) == 0
+    neighbours[1:] += cues[0, :-1] * same_text
+    neighbours[:-1] -= cues[0, 1:] * same_text
+
+    # Sorted by cue and then by token, the occurrences of a cue in one text stand together.
+    distinct = pa.array(cues.ravel().view(np.int64)).dictionary_encode()
+    numbers, count = distinct.indices.to_numpy().astype(np.int64).reshape(cues.shape), len(distinct.dictionary)
+    numbers, places = np.divmod(np.sort(numbers * len(owners) + np.arange(len(owners)), axis=None), len(owners))
+    in_text, counted = numbers * len(texts) + owners[places], np.ones(len(numbers), bool)
+    counted[_COUNTED_PER_TEXT:] = in_text[_COUNTED_PER_TEXT:] != in_text[:-_COUNTED_PER_TEXT]
+
+    toxic = counted & batch["label"].to_numpy(zero_copy_only=False)[owners[places]]
+    contexts = np.zeros(count, np.uint64)
+    np.bitwise_or.at(contexts, numbers[toxic], np.uint64(1) << (neighbours[places[toxic]] >> np.uint64(58)))
+    return {
+        "cue": distinct.dictionary,
+        "toxic": np.bincount(numbers[toxic], minlength=count),
+        "total": np.bincount(numbers[counted], minlength=count),
+        "contexts": contexts.view(np.int64),
+    }

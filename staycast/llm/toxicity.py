@@ -35,7 +35,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labels: int = 40_
     """
     sample = labelled_texts(docs, labels, "toxic", max_labels)
     labelled = stored(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    tagger = fit_tagger(stored(span_examples(labelled, toxic_cues(labelled))))
+    tagger = fit_tagger(stored(span_examples(labelled, toxic_cues(labelled)).distinct()))
     return ToxicityModel(tagger, _fit_document_weights(labelled, tagger))
 
 
