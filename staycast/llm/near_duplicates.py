@@ -12,7 +12,7 @@ No step lists the pairs within a bucket, because a third of the corpus may be co
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays
@@ -23,8 +23,8 @@ from staycast.llm.texts import Texts
 
 # What a set weighs in a block beyond its shingles, which bounds the number of short texts in one.
 _SET_WEIGHT = 100
-# Blocks that are compared only with their hub lose nothing by being small.
-_HUB_BLOCKS_PER_BLOCK = 20
+# Sets that are compared with only a few others lose nothing by being spread over blocks this much smaller.
+_SMALL_BLOCK_SHARE = 0.05
 # A comparison can join components only if one of the two sets is a stray and one is typical.
 _STRAY, _TYPICAL = 1, 2
 
@@ -54,10 +54,11 @@ def near_duplicate_groups(
     candidates = stored(
         texts.join(members, "doc_id", "left_semi").distinct().withColumn("text_id", F.monotonically_increasing_id())
     )
-    hub_links = _verified_links(_hub_blocks(members, block_shingles / _HUB_BLOCKS_PER_BLOCK), candidates, similarity)
+    small_block = block_shingles * _SMALL_BLOCK_SHARE
+    hub_links = _verified_links(_hub_blocks(members, small_block), candidates, similarity)
     components = connected_components(equal_links.union(hub_links))
 
-    unsettled = _unsettled_members(members, components, block_shingles)
+    unsettled = _unsettled_members(members, components, small_block)
     if not unsettled.isEmpty():
         blocks = _exhaustive_blocks(unsettled, candidates, similarity, block_shingles)
         components = connected_components(components.union(_verified_links(blocks, candidates, similarity)))
@@ -118,7 +119,7 @@ def _hub_blocks(members: DataFrame, block_weight: float) -> DataFrame:
         .groupBy("doc_id", "weight")
         .agg(F.max(F.struct("centrality", "hub"))["hub"].alias("hub"))
     )
-    hubs = stored(spokes.groupBy("hub").agg(_block_count(block_weight).alias("blocks")))
+    hubs = stored(_totals(spokes, "hub").select("hub", _block_count(block_weight).alias("blocks")))
     own = hubs.select("hub", F.explode(_all_blocks(F.col("blocks"))).alias("block"), F.col("hub").alias("doc_id"))
     return spokes.join(hubs, "hub").select("hub", _own_block(F.col("blocks")).alias("block"), "doc_id").unionByName(own)
 
@@ -162,9 +163,12 @@ def _exhaustive_blocks(
     kind = F.when(F.col("stray"), _STRAY).otherwise(0) + F.when(F.col("typical"), _TYPICAL).otherwise(0)
     linkable = _linkable(candidates.join(oversized, "doc_id", "left_semi"), similarity)
     sorted_out = stored(oversized.join(linkable, "doc_id").withColumn("kind", kind))
+    # Every part gets a copy of the strays. So parts are small where those are few, and grow with them.
+    strays = F.sum(F.when(F.col("stray"), F.col("weight"))).over(Window.partitionBy("hub"))
+    part_weight = F.least(F.greatest(strays, F.lit(block_weight * _SMALL_BLOCK_SHARE)), F.lit(block_weight)) / 2
     parts = stored(
-        sorted_out.groupBy("hub", "kind")
-        .agg(_block_count(block_weight / 2).alias("parts"))
+        _totals(sorted_out, "hub", "kind", "stray")
+        .withColumn("parts", _block_count(part_weight))
         .groupBy("hub")
         .agg(F.map_from_entries(F.collect_list(F.struct("kind", "parts"))).alias("parts"))
     )
@@ -224,8 +228,13 @@ def _verified_links(blocks: DataFrame, candidates: DataFrame, similarity: Simila
     return with_texts.groupBy("hub", "block").applyInArrow(verify, "doc_id long, other long")
 
 
-def _block_count(block_weight: float) -> Column:
-    return F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
+def _totals(members: DataFrame, *by: str) -> DataFrame:
+    return members.groupBy(*by).agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
+
+
+def _block_count(block_weight: float | Column) -> Column:
+    """Into how many blocks a row of ``_totals`` is dealt."""
+    return F.least(F.ceil(F.col("weight") / block_weight), "sets")
 
 
 def _own_block(count: Column) -> Column:
