@@ -70,7 +70,8 @@ def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7) -> np.ndarray:
     of_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - overall))).otherwise(0)
     evidence = F.col("contexts") / share * (share * F.log(share / overall) + of_clean)
     significant = F.when(share >= max(min_toxic_share, (1 + overall) / 2), evidence > log(candidates))
-    return counts.where(significant).select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
+    in_several_texts = F.col("contexts") > _COUNTED_PER_TEXT
+    return counts.where(in_several_texts & significant).select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
 
 
 def span_examples(labelled: DataFrame, cues: np.ndarray) -> DataFrame:

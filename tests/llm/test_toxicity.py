@@ -62,7 +62,7 @@ def test_annotated_spans_are_learned_and_reported_in_code_points(spark):
 def test_copies_and_repeats_in_toxic_documents_make_no_cues(spark):
     rows = [(prose(seed, 40), False) for seed in range(200)]
     rows += [(f"{prose(seed, 20)} zorvy {prose(-seed, 20)}", True) for seed in range(200, 215)]
-    rows += [("a harmless zorvy sentence", True)] * 50 + [(" sentence ".join(prose(1, 40).split()), True)]
+    rows += [("a harmless zorvy remark", True), (" sentence ".join(prose(1, 40).split()), True)] * 50
     cues = toxic_cues(figures_table(spark, rows, "text string, label boolean"))
     tokens = Tokens.of(Texts.of(["zorvy harmless sentence"]))
     assert np.isin(tokens.cues(), cues).any(axis=0).tolist() == [True, False, False]
