@@ -99,6 +99,7 @@ def reports() -> dict[str, Report]:
         for module in _REPORT_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
