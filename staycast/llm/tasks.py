@@ -1,11 +1,14 @@
 """How the operators hand batches of rows to NumPy inside Spark tasks, and keep results between jobs."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ Columns = Mapping[str, Any]
 """Column names with NumPy arrays, Arrow arrays or lists of equal length."""
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_setting_lock = threading.Lock()
 
 
 def text_of(column: str) -> Column:
@@ -90,13 +95,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Spark would otherwise keep the shuffles of all earlier steps on disk until a garbage collection.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES_SETTING)
-    conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        conf.set(_FREE_SHUFFLES_SETTING, before)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -104,6 +104,19 @@ def ship_package(spark: SparkSession) -> None:
     _ship_package(spark.sparkContext)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on. Of several threads, the last to leave restores what the first one found."""
+    with _setting_lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES_SETTING))
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, _earlier_settings[spark].pop())
+
+
 @lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
     package = __name__.partition(".")[0]

@@ -4,10 +4,12 @@ import re
 
 from pyspark.sql import functions as F
 
+from staycast.concurrency import map_jobs
 from staycast.llm import packing, quality_classifier
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.quality_rules import RULES, apply_rules
 from staycast.llm.substrings import remove_repeated_passages
+from staycast.llm.tasks import stored
 from staycast.llm.token_counts import count_tokens
 from staycast.sources.figures import figures_table
 from tests.compare import tuples
@@ -41,3 +43,10 @@ def test_retried_tasks_change_no_result(spark):
     placed = packing.pack(failing_once(spark.range(0, 900, 1, 4).withColumn("length", length)), 10).collect()
     assert sorted(piece.id for piece in placed) == list(range(900))
     assert_gapless(placed, 10)
+
+
+def test_steps_that_are_stored_side_by_side_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, sizes = spark.conf.get(setting), [10**power for power in range(7)]
+    assert map_jobs(spark, lambda size: stored(spark.range(size).repartition(2)).count(), sizes) == sizes
+    assert spark.conf.get(setting) == before
