@@ -44,11 +44,11 @@ def near_duplicate_groups(
     comparable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = stored(
         comparable.groupBy("digest", "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+            F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
         )
     )
-    representatives = sets.select("digest", F.col("doc_id").alias("other"))
-    equal_links = comparable.join(representatives, "digest").select("doc_id", "other")
+    copied = stored(sets.where("copies > 1").select("digest", F.col("doc_id").alias("other")))
+    equal_links = comparable.join(copied, "digest").select("doc_id", "other")
 
     members = _neighbourhoods(sets)
     candidates = stored(
