@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.numbers import clip
 from staycast.llm import arrays
 from staycast.llm.components import connected_components
 from staycast.llm.minhash import ShingleSets, Similarity
@@ -163,9 +164,10 @@ def _exhaustive_blocks(
     kind = F.when(F.col("stray"), _STRAY).otherwise(0) + F.when(F.col("typical"), _TYPICAL).otherwise(0)
     linkable = _linkable(candidates.join(oversized, "doc_id", "left_semi"), similarity)
     sorted_out = stored(oversized.join(linkable, "doc_id").withColumn("kind", kind))
-    # Every part gets a copy of the strays. So parts are small where those are few, and grow with them.
-    strays = F.sum(F.when(F.col("stray"), F.col("weight"))).over(Window.partitionBy("hub"))
-    part_weight = F.least(F.greatest(strays, F.lit(block_weight * _SMALL_BLOCK_SHARE)), F.lit(block_weight)) / 2
+    # Larger parts are copied less often, and smaller ones spread better: aim at one meeting per shuffle partition.
+    of_hub, tasks = Window.partitionBy("hub"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = F.sum(F.col("weight") * F.col("stray").cast("double")).over(of_hub) * F.sum("weight").over(of_hub)
+    part_weight = clip(F.sqrt(pairs / tasks), F.lit(block_weight * _SMALL_BLOCK_SHARE / 2), F.lit(block_weight / 2))
     parts = stored(
         _totals(sorted_out, "hub", "kind", "stray")
         .withColumn("parts", _block_count(part_weight))
