@@ -16,7 +16,7 @@ from staycast.operators.rows import fill_sentinels, filter_countries
 from staycast.plans.geography import with_coast, with_elevation, with_geography
 from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.scratch import materialize
-from staycast.sources.store import Store
+from staycast.sources.store import Store, part_of
 
 NIGHTS = "booking_nights"
 PANEL = "panel"
@@ -24,8 +24,9 @@ CORRUPT_ROWS = "corrupt_rows"
 CLEANED_PANEL = "cleaned_panel"
 BOOKED_PANEL = "booked_panel"
 CLEAN_BOOKED_ROWS = "clean_booked_rows"
-TRAIN = "train"
-TEST = "test"
+SPLIT = "split"
+TRAIN = part_of(SPLIT, "train")
+TEST = part_of(SPLIT, "test")
 FEATURE_DICTIONARY = "feature_dictionary"
 
 TARGETS = ("revenue", "occupancy")
@@ -124,17 +125,16 @@ def export_train_test(
     seed: int = splits.SIDE_SEED,
     features: FeatureSet = WEEKLY,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split stored modelling rows by property, and store and return the train and the test rows."""
-    sided = splits.group_split(_model_columns(weeks, features), seed=seed)
-    sides = {side: sided.where(F.col("side") == side) for side in (TRAIN, TEST)}
-    train, test = store.write_countries_together(sides, countries)
+    """Split modelling rows by property, and store and return the train and the test rows, in one pass."""
+    sided = splits.group_split(weeks.select(*dict.fromkeys((*ROW_KEY, *features.names, *TARGETS))), seed=seed)
+    train, test = store.write_countries_divided(SPLIT, sided, "side", ("train", "test"), countries)
     return train, test
 
 
 def prepare_train_test(inputs: Inputs, store: Store, seed: int = splits.SIDE_SEED) -> tuple[DataFrame, DataFrame]:
-    """``export_train_test`` straight from the exports, computing the panel once for both sides."""
+    """``export_train_test`` straight from the exports, without storing the stages in between."""
     weeks = modelling_rows(inputs, properties=model_properties(inputs, with_elevation))
-    return export_train_test(materialize(_model_columns(weeks, WEEKLY)), store, seed=seed)
+    return export_train_test(weeks, store, seed=seed)
 
 
 def weekly_panel_build(spark: SparkSession, data_dir: str, countries: Countries = None) -> DataFrame:
@@ -227,10 +227,6 @@ def weekly_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).write(FEATURE_DICTIONARY, category_dictionary(weeks, WEEKLY_EXTENDED))
 
 
-def _model_columns(weeks: DataFrame, features: FeatureSet) -> DataFrame:
-    return weeks.select(*dict.fromkeys((*ROW_KEY, *features.names, *TARGETS)))
-
-
 def _nights(inputs: Inputs, countries: Countries) -> DataFrame:
     return stays.booking_nights(filter_countries(inputs["bookings"], countries))
 

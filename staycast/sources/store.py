@@ -1,7 +1,7 @@
 """The jobs' output tables: plain Parquet or CSV folders under one root."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -26,6 +26,8 @@ _OUTDATED = "_OUTDATED"
 
 _NULL_COUNTRY = "__HIVE_DEFAULT_PARTITION__"
 
+_PART = "part"
+
 
 class Store:
     """Named tables under ``root``, written whole, appended to, or kept in one folder per country.
@@ -99,6 +101,16 @@ class Store:
             map_jobs(self.spark, self._mark_finished, of_table)
         return [self.read_countries(table, countries) for table in tables]
 
+    def write_countries_divided(
+        self, name: str, rows: DataFrame, column: str, values: Sequence[str], countries: Collection[str] | None = None
+    ) -> list[DataFrame]:
+        """``write_countries`` for the tables ``part_of(name, value)``, from a single pass over the rows.
+
+        Each gets the rows with its value in ``column``, which must hold no other values.
+        """
+        map_jobs(self.spark, self._mark_finished, self._replace_countries(name, rows, countries, column, values))
+        return [self.read_countries(part_of(name, value), countries) for value in values]
+
     def read_countries(self, table: str, countries: Collection[str] | None = None) -> DataFrame:
         """The rows of the listed countries, or of all, as far as they are completely written."""
         schema = self._schema(table)
@@ -141,27 +153,40 @@ class Store:
         return folders
 
     def _replace_countries(
-        self, table: str, rows: DataFrame, countries: Collection[str] | None
+        self,
+        target: str,
+        rows: DataFrame,
+        countries: Collection[str] | None,
+        column: str | None = None,
+        values: Sequence[str] = (),
     ) -> list[tuple[str, bool]]:
-        """Write the rows, and return the countries' folders, each with whether it kept its old files."""
-        self._claim(table)
-        if countries is not None:
-            others = self.finished_countries(table) - set(countries)
+        """Write a table or its parts, and return the countries' folders, each with whether it kept its old files."""
+        tables = [part_of(target, value) for value in values] if column else [target]
+        for table in tables:
+            self._claim(table)
+            others = countries is not None and self.finished_countries(table) - set(countries)
             if others and self._schema(table).simpleString() != rows.schema.simpleString():
                 raise ValueError(f"{table} is stored with other columns; rewrite all its countries to change them")
+        if countries is not None:
             rows = rows.where(F.col("country").isin(list(countries)))
-        old_file = {folder: self._files.any_name_in(folder) for folder in self._folders(table, countries).values()}
+
+        def folders() -> list[str]:
+            return [folder for table in tables for folder in self._folders(table, countries).values()]
+
+        old_file = {folder: self._files.any_name_in(folder) for folder in folders()}
+        part = {_PART: F.col(column)} if column else {}
         (
-            self._writer(to_country_folders(rows))
-            .partitionBy("country")
+            self._writer(to_country_folders(rows).withColumns(part))
+            .partitionBy(*part, "country")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
-            .save(self.path(table))
+            .save(self.path(target))
         )
-        self.record_schema(table, rows.schema)
+        for table in tables:
+            self.record_schema(table, rows.schema)
         return [
             (folder, bool(old_file.get(folder)) and self._files.exists(f"{folder}/{old_file[folder]}"))
-            for folder in self._folders(table, countries).values()
+            for folder in folders()
         ]
 
     def _mark_finished(self, written: tuple[str, bool]) -> None:
@@ -187,6 +212,11 @@ class Store:
         return rows.write.format(self.file_format).options(**options)
 
 
+def part_of(name: str, value: str) -> str:
+    """The name of one of the tables that ``Store.write_countries_divided`` writes."""
+    return f"{name}/{_PART}={value}"
+
+
 def to_country_folders(rows: DataFrame) -> DataFrame:
     """Escape the empty country with an underscore, as Spark would store it in the folder for null."""
     country = F.col("country")
