@@ -1,16 +1,21 @@
 """Content-defined chunking with a gear rolling hash.
 
-Whether a chunk ends after a word depends only on the text around that word. An insertion therefore changes
-the chunks next to it and no others, and a passage is cut alike wherever it stands.
+Whether a chunk ends after a word depends only on the words around it. An insertion therefore changes
+the chunks next to it and no others, and a passage is cut alike wherever it stands and however it is spaced.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 
 from staycast.llm import arrays
-from staycast.llm.texts import Spans, Texts
+from staycast.llm.texts import Texts
 
 GEAR = arrays.scramble(np.arange(256)).astype(np.uint16)
 WINDOW_BYTES = 16
+# The most words that fit in the hash's window, each with a space.
+HASHED_WORDS = WINDOW_BYTES // 2
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -25,28 +30,44 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def content_defined_chunks(texts: Texts, radius: int) -> Spans:
-    """Chunks of whole words. One ends at each word whose gear hash is below that of ``radius`` words on both sides.
+def longest_chunk(passage_words: int) -> int:
+    """The greatest chunk length at which any passage of that many words decides two cuts by its own words alone."""
+    if passage_words <= HASHED_WORDS:
+        raise ValueError(f"a passage must have more than {HASHED_WORDS} words")
+    return (passage_words - HASHED_WORDS + 1) // 2
 
-    Unlike a cut at a bit pattern, this bounds chunks from below without depending on the cut before, and
-    makes long chunks very rare. They have ``2 * radius + 1`` words on average, and at most four times as many:
-    a text that repeats a few words over and over has no lowest hash.
-    """
-    words = texts.words
-    hashes = gear_hashes(texts.data)[words.ends - 1].astype(np.int32)
-    # At the start of a text the window still holds bytes of the text before it in the batch.
-    hashes[words.ends - texts.offsets[words.owners] < WINDOW_BYTES] = 1 << WINDOW_BYTES
-
-    inner = max(len(words) - 2 * radius, 0)
-    lowest = words.owners[:inner] == words.owners[2 * radius :]
-    for place in range(2 * radius + 1):
-        if place != radius:
-            lowest &= hashes[radius : radius + inner] < hashes[place : place + inner]
-
-    is_last = np.zeros(len(words), bool)
-    is_last[radius : radius + inner] = lowest
-    is_last[words.offsets[1:][words.per_text > 0] - 1] = True
-    places = np.arange(len(words))
-    words_so_far = places + 1 - np.maximum.accumulate(places * np.roll(is_last, 1))
-    is_last |= words_so_far % (4 * (2 * radius + 1)) == 0
-    return texts.spans(words.starts[np.roll(is_last, 1)], words.ends[is_last])
+
+@dataclass(frozen=True)
+class Chunks:
+    """Chunks of whole words, numbered through a batch: chunk ``i`` runs from word ``bounds[i]`` up to the next bound."""
+
+    texts: Texts
+    bounds: np.ndarray
+    anchors: np.ndarray
+    """For each word, the first chunk whose start owes nothing to the words before; -1 near the end of a text."""
+
+    @classmethod
+    def of(cls, texts: Texts, max_words: int) -> "Chunks":
+        """Among any ``max_words`` words in a row, a chunk ends at the last one that has their lowest gear hash.
+
+        This choice of cuts is winnowing (Schleimer, Wilkerson and Aiken, 2003). Unlike a bit pattern with a forced
+        cut, it bounds the chunks without depending on the cut before. They have half the greatest length on average.
+        """
+        words = texts.words
+        numbers, ends = np.arange(len(words)), np.cumsum(words.sizes)
+        single_spaced = np.insert(texts.data[~texts.blanks], ends, ord(" "))
+        keys = gear_hashes(single_spaced)[ends + numbers].astype(np.int64) * len(words) + numbers[::-1]
+
+        reach = HASHED_WORDS - 1 + max_words
+        openers, count = texts.window_starts(reach), max(len(words) - reach + 1, 0)
+        lowest = reduce(np.minimum, (keys[place : place + count] for place in range(HASHED_WORDS - 1, reach)))
+        cuts = len(words) - lowest[openers] % len(words)
+
+        is_bound, anchors = np.zeros(len(words) + 1, bool), np.full(len(words), -1)
+        is_bound[words.offsets] = is_bound[cuts] = True
+        anchors[openers] = np.cumsum(is_bound)[cuts] - 1
+        return cls(texts, np.flatnonzero(is_bound), anchors)
+
+    def digests(self, chunks: np.ndarray) -> np.ndarray:
+        """Hashes of anchors. Each includes the words that made its cut, so short chunks are not equal by chance."""
+        return self.texts.phrase_fingerprints(self.bounds[chunks] - HASHED_WORDS, self.bounds[chunks + 1])

@@ -1,10 +1,13 @@
 """Removing long passages that occurred earlier in the corpus, found by content-defined chunking.
 
-1. Texts are cut into chunks (see ``chunking``). The first occurrence of a chunk's digest is its original.
-2. A text's repeated chunks that lie at the same distance from their originals in one source are one match.
-3. Passages rarely begin or end at a chunk boundary. So each match fetches its source's bytes with a margin,
-   and comparing them both confirms the match and finds its true ends.
-4. Confirmed stretches of enough words are cut out.
+A window is a run of as many words as a passage must have. Chunks are so short that every window holds one,
+its anchor, that is cut alike wherever the window stands. A chunk's context is the windows that it anchors.
+
+1. Texts are cut into chunks (see ``chunking``). A chunk whose digest occurs once anchors no repeated window.
+2. Of the chunks that agree in digest and context, all but the first are cut out, along with that context.
+   This settles the inside of every repeated passage at one row per chunk.
+3. Where a passage ends or was edited, equal chunks have different contexts. One copy of each of these contexts
+   is compared window by window, which finds the passage's exact ends.
 """
 
 import numpy as np
@@ -14,92 +17,131 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays
-from staycast.llm.chunking import WINDOW_BYTES, content_defined_chunks
+from staycast.llm.chunking import Chunks, longest_chunk
 from staycast.llm.tasks import Columns, map_texts, stored, text_of
 from staycast.llm.texts import SLICE_BYTES, SPANS_TYPE, Spans, Texts
 
+# The hash of a text tells apart the rows that share an id.
+_TEXT_KEY = ["doc_id", "text_hash"]
+_PLACE = [*_TEXT_KEY, "start", "words"]
+_CONTENT = ["digest", "context"]
+_STRETCH_SCHEMA = "digest long, context long, doc_id long, text_hash long, start int, words int"
 
-def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, radius: int = 4, margin_bytes: int = 320
-) -> DataFrame:
-    """Cut from each ``text`` the stretches of at least ``min_words`` words that repeat earlier text.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text, so one copy of every passage stays.
-    Repeats that adjoin count as one stretch. A passage is found if it holds one whole chunk; at 50 words, with
-    chunks of nine, all but about one in 10,000 do, and longer ones are missed far less often.
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Cut from each ``text`` exactly the words that lie in a run of ``min_words`` words that occurred earlier.
+
+    Earlier means under a smaller ``doc_id``, or beginning further up in the same text. So the first copy of a
+    passage stays, and of a phrase that is repeated back to back, one period. Words are compared as they are;
+    the white space between them plays no part. Raises ``ValueError`` if ``min_words`` is below nine.
 
     Adds ``removed_spans`` (code points of the old text, end excluded) and ``removed_chars``, and replaces
     columns of those names. A passage takes the white space on one side with it.
 
     Every row is returned, a wholly repeated one with an empty text. Null texts stay null. Rows without an id
-    take no part, and rows that repeat both id and text count as one and come out alike.
+    take no part, and rows that repeat both id and text count as one and come out alike. Different texts
+    under one id are ordered by their hashes.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text")).where(F.col("doc_id").isNotNull())
-    excerpts = stored(_source_excerpts(_matches(_chunks(texts, radius)), texts, margin_bytes))
+    max_chunk = longest_chunk(min_words)
+    # The input travels as one struct, so that none of its columns can clash with those of the joins.
+    rows = docs.drop("removed_spans", "removed_chars").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
+    )
+    texts = rows.select(*_TEXT_KEY, text_of("row.text").alias("text")).where(F.col("doc_id").isNotNull())
+
+    chunks = _repeated(_chunks(texts, min_words, max_chunk))
+    originals = stored(_first_places(chunks, "varied"))
+    windows = _windows(originals.where("varied").select("digest", "first.*"), texts, min_words)
+    repeats = _later_places(chunks, originals).union(
+        _later_places(windows, stored(_first_places(windows).where("copies > 1")))
+    )
 
     @F.arrow_udf(f"text string, spans {SPANS_TYPE}")
-    def cut(strings: pa.Array, sources: pa.Array) -> pa.Array:
-        parts = arrays.row_slices(Texts.of(strings).sizes, SLICE_BYTES // 4)
-        return pa.concat_arrays([_cut_passages(Texts.of(strings[part]), sources[part], min_words) for part in parts])
+    def cut(strings: pa.Array, stretches: pa.Array) -> pa.Array:
+        parts = arrays.row_slices(Texts.of(strings).sizes, SLICE_BYTES)
+        return pa.concat_arrays([_cut_out(Texts.of(strings[part]), stretches[part]) for part in parts])
 
-    # The input travels as one struct, so that none of its columns can clash with those of the join.
-    rows = docs.drop("removed_spans", "removed_chars").select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    suspect_text = F.when(F.col("excerpts").isNotNull(), text_of("row.text"))
+    repeating_text = F.when(F.col("stretches").isNotNull(), text_of("row.text"))
     removed_chars = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return (
-        rows.join(excerpts, "doc_id", "left")
-        .select("row", F.inline(F.array(cut(suspect_text, "excerpts"))))
+        rows.join(_per_text(repeats), _TEXT_KEY, "left")
+        .select("row", F.inline(F.array(cut(repeating_text, "stretches"))))
         .withColumn("row", F.col("row").withField("text", F.coalesce("text", "row.text")))
         .select("row.*", F.col("spans").alias("removed_spans"), removed_chars.alias("removed_chars"))
     )
 
 
-def _chunks(texts: DataFrame, radius: int) -> DataFrame:
+def _chunks(texts: DataFrame, min_words: int, max_chunk: int) -> DataFrame:
+    """Each chunk that anchors a window: its ``digest``, and the hash and the place of its ``context``."""
+
     def list_chunks(batch: pa.RecordBatch, part: Texts) -> Columns:
-        chunks = content_defined_chunks(part, radius)
-        return {
-            "digest": part.fingerprints(chunks.starts, chunks.ends).view(np.int64),
-            "doc_id": batch["doc_id"].take(chunks.owners),
-            "start": chunks.starts - part.offsets[chunks.owners],
-            "size": chunks.sizes,
-        }
-
-    return stored(map_texts(texts, list_chunks, "digest long, doc_id long, start int, size int"))
-
-
-def _matches(chunks: DataFrame) -> DataFrame:
-    """Byte ranges from ``start`` to ``end`` whose outer chunks occur ``shift`` bytes further on in ``source_id``."""
-    originals = stored(
-        chunks.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .select("digest", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start"))
-    )
-    return stored(
-        chunks.join(originals, "digest")
-        .withColumn("shift", F.col("source_start") - F.col("start"))
-        .where("doc_id != source_id OR shift != 0")
-        .groupBy("doc_id", "source_id", "shift")
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
-    )
+        chunks, openers = Chunks.of(part, max_chunk), part.window_starts(min_words)
+        anchors, firsts, windows = np.unique(chunks.anchors[openers], return_index=True, return_counts=True)
+        return _stretches(batch, part, chunks.digests(anchors), openers[firsts], windows + min_words - 1)
+
+    return stored(map_texts(texts, list_chunks, _STRETCH_SCHEMA))
+
+
+def _repeated(chunks: DataFrame) -> DataFrame:
+    """The chunks whose digest occurs more than once, and whether it does so in ``varied`` contexts."""
+    varied = (F.min("context") != F.max("context")).alias("varied")
+    digests = chunks.groupBy("digest").agg(varied, F.count("*").alias("copies")).where("copies > 1")
+    return stored(chunks.join(stored(digests.drop("copies")), "digest"))
+
+
+def _windows(contexts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Each window of the contexts, as a context of its own under its anchor's digest."""
+
+    def list_windows(batch: pa.RecordBatch, part: Texts) -> Columns:
+        firsts, sizes = _word_ranges(part, batch["stretches"])
+        counts = sizes - min_words + 1
+        digests = np.repeat(batch["stretches"].flatten().field("digest").to_numpy(), counts)
+        return _stretches(batch, part, digests, arrays.ranges(firsts, counts), np.full(len(digests), min_words))
 
+    return stored(map_texts(texts.join(_per_text(contexts), _TEXT_KEY), list_windows, _STRETCH_SCHEMA))
 
-def _source_excerpts(matches: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Per ``doc_id``, the source ``bytes`` around each of its matches, and ``at`` which of its bytes they belong."""
-    sources = texts.select(F.col("doc_id").alias("source_id"), F.col("text").cast("binary").alias("source"))
-    at = F.greatest(F.col("start") - margin, -F.col("shift"), F.lit(0))
-    content = F.substring("source", at + F.col("shift") + 1, F.col("end") + margin - at)
-    excerpt = F.struct(at.alias("at"), content.alias("bytes"))
-    return matches.join(sources, "source_id").groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
 
+def _first_places(stretches: DataFrame, *carried: str) -> DataFrame:
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    return stretches.groupBy(*_CONTENT, *carried).agg(first, F.count("*").alias("copies"))
 
-def _cut_passages(texts: Texts, excerpts: pa.ListArray, min_words: int) -> pa.StructArray:
+
+def _later_places(stretches: DataFrame, first_places: DataFrame) -> DataFrame:
+    """The join has one row per content on one side, so Spark can split the other for a passage that is everywhere."""
+    copied = stretches.join(first_places.where("copies > 1"), _CONTENT)
+    return copied.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+
+
+def _per_text(stretches: DataFrame) -> DataFrame:
+    """Each text's distinct ``stretches``, whose number is bounded by its length however often its row is repeated."""
+    details = F.struct(*(name for name in stretches.columns if name not in _TEXT_KEY))
+    return stored(stretches.groupBy(*_TEXT_KEY).agg(F.collect_set(details).alias("stretches")))
+
+
+def _stretches(
+    batch: pa.RecordBatch, texts: Texts, digests: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+) -> Columns:
+    owners = texts.words.owners[firsts]
+    return {
+        "digest": digests.view(np.int64),
+        "context": texts.phrase_fingerprints(firsts, firsts + sizes).view(np.int64),
+        **{name: batch[name].take(owners) for name in _TEXT_KEY},
+        "start": firsts - texts.words.offsets[owners],
+        "words": sizes,
+    }
+
+
+def _word_ranges(texts: Texts, stretches: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of each text's stretches, numbered through the batch, and their lengths in words."""
+    owners, listed = arrays.owners_of(arrays.list_offsets(stretches)), stretches.flatten()
+    return texts.words.offsets[owners] + listed.field("start").to_numpy(), listed.field("words").to_numpy()
+
+
+def _cut_out(texts: Texts, stretches: pa.ListArray) -> pa.StructArray:
     """The shortened texts, null where nothing is cut, and the spans that were cut."""
-    words = texts.words
-    repeated_words = ~texts.holding(words, ~_equal_to_sources(texts, excerpts) & ~texts.blanks)
-    firsts, ends = arrays.runs(repeated_words, words.offsets)
-    long_enough = ends - firsts >= min_words
-    passages = _with_white_space(texts, firsts[long_enough], ends[long_enough] - 1)
+    starts, sizes = _word_ranges(texts, stretches)
+    firsts, ends = arrays.runs(arrays.covered(starts, starts + sizes, len(texts.words)), texts.words.offsets)
+    passages = _with_white_space(texts, firsts, ends - 1)
 
     kept = ~arrays.covered(passages.starts, passages.ends, len(texts.data))
     shortened = arrays.binary_array(texts.data[kept], arrays.offsets_of(texts.count(kept))).cast(pa.string())
@@ -107,23 +149,6 @@ def _cut_passages(texts: Texts, excerpts: pa.ListArray, min_words: int) -> pa.St
     return arrays.struct_array(text=changed, spans=texts.span_lists(passages))
 
 
-def _equal_to_sources(texts: Texts, excerpts: pa.ListArray) -> np.ndarray:
-    """Flags for the bytes that agree with whole words of an excerpt, in a stretch too long to be chance."""
-    owners = arrays.owners_of(arrays.list_offsets(excerpts))
-    at, content = excerpts.flatten().flatten()
-    sources = Texts.of(content)
-    positions = arrays.ranges(texts.offsets[owners] + at.to_numpy(), sources.sizes)
-    equal = positions < np.repeat(texts.offsets[owners + 1], sources.sizes)
-    equal[equal] = texts.data[positions[equal]] == sources.data[equal]
-
-    words = sources.words
-    differing = sources.holding(words, ~equal & ~sources.blanks)
-    equal[arrays.ranges(words.starts[differing], words.sizes[differing])] = False
-    firsts, ends = arrays.runs(equal, sources.offsets)
-    telling = ends - firsts >= WINDOW_BYTES
-    return arrays.covered(positions[firsts[telling]], positions[ends[telling] - 1] + 1, len(texts.data))
-
-
 def _with_white_space(texts: Texts, firsts: np.ndarray, lasts: np.ndarray) -> Spans:
     """Runs of words with the white space after them, or with that before them if they end a line."""
     words = texts.words

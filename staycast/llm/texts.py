@@ -153,6 +153,23 @@ class Texts:
     def word_fingerprints(self) -> np.ndarray:
         return self.fingerprints(self.words.starts, self.words.ends)
 
+    def phrase_fingerprints(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each range of words, whatever white space parts them, at a cost that ignores its length."""
+        sums, inverse_powers = self._polynomial
+        return arrays.scramble((sums[ends] - sums[firsts]) * inverse_powers[firsts])
+
+    @cached_property
+    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+        """The running sums of the words' hashes, weighted by the powers of an odd number, and the inverse powers."""
+        bases = int(arrays.GOLDEN_GAMMA), pow(int(arrays.GOLDEN_GAMMA), -1, 1 << 64)
+        powers, inverse_powers = (np.cumprod(np.full(len(self.words), base, np.uint64)) for base in bases)
+        return np.insert(np.cumsum(self.word_fingerprints * powers), 0, 0), inverse_powers
+
+    def window_starts(self, width: int) -> np.ndarray:
+        """The words that begin a stretch of ``width`` words within a text."""
+        owners = self.words.owners
+        return np.flatnonzero(owners[: max(len(owners) - width + 1, 0)] == owners[width - 1 :])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the 64-bit hash of every stretch of ``width`` words within a text."""
         count = max(len(self.words) - width + 1, 0)
@@ -160,5 +177,5 @@ class Texts:
         for place in range(width):
             combined *= arrays.GOLDEN_GAMMA
             combined += self.word_fingerprints[place : place + count]
-        firsts = np.flatnonzero(self.words.owners[:count] == self.words.owners[width - 1 :])
+        firsts = self.window_starts(width)
         return firsts, arrays.scramble(combined[firsts])

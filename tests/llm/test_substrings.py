@@ -1,13 +1,16 @@
 """Chunking, and the removal of repeated passages against a search of all 50-word windows."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from staycast.llm import queries
-from staycast.llm.chunking import GEAR, content_defined_chunks, gear_hashes
+from staycast.llm.chunking import GEAR, Chunks, gear_hashes, longest_chunk
 from staycast.llm.substrings import remove_repeated_passages
 from staycast.llm.texts import Texts
 from tests.compare import tuples
@@ -16,11 +19,25 @@ from tests.llm.corpus import WORD, documents, odd_rows, prose
 
 def chunks_of(*texts: str) -> list[list[bytes]]:
     batch = Texts.of(texts)
-    chunks = content_defined_chunks(batch, radius=4)
+    bounds = Chunks.of(batch, max_words=17).bounds
+    chunks = batch.spans(batch.words.starts[bounds[:-1]], batch.words.ends[bounds[1:] - 1])
     pieces = [batch.data[start:end].tobytes() for start, end in zip(chunks.starts, chunks.ends)]
     return [pieces[start:end] for start, end in zip(chunks.offsets, chunks.offsets[1:])]
 
 
+def words_left(texts: list[str], min_words: int) -> list[list[str]]:
+    """By brute force, the words of each text that lie in no window that came before."""
+    seen, left = set(), []
+    for words in map(WORD.findall, texts):
+        repeated = np.zeros(len(words), bool)
+        for first in range(len(words) - min_words + 1):
+            window = " ".join(words[first : first + min_words])
+            repeated[first : first + min_words] |= window in seen
+            seen.add(window)
+        left.append([word for word, cut in zip(words, repeated) if not cut])
+    return left
+
+
 def test_the_gear_hash_equals_its_recurrence():
     data, rolling, expected = np.frombuffer(prose(1, 50).encode(), np.uint8), 0, []
     for byte in data:
@@ -38,6 +55,46 @@ def test_chunks_cover_the_words_and_resist_an_insertion():
     assert chunks_of("other text", "", " ".join(words)) == [[b"other text"], [], before]
 
 
+@settings(deadline=None)
+@given(strategies.lists(strategies.sampled_from(["a", "b", "the", "größe", "x" * 40]), min_size=9, max_size=60))
+def test_a_window_has_the_same_anchor_wherever_it_stands(window):
+    batch = Texts.of([" ".join(window), "\n ".join([prose(1, 30), *window, prose(2, 30)])])
+    chunks = Chunks.of(batch, longest_chunk(len(window)))
+    alone, embedded = chunks.digests(chunks.anchors[[0, len(window) + 30]])
+    assert alone == embedded
+
+
+@pytest.mark.parametrize("min_words", [9, 50])
+def test_long_words_loops_quotations_and_edits_match_brute_force(spark, min_words):
+    chance, texts = random.Random(1), []
+    sources = [
+        prose("plain", 400).split(),
+        [word * 15 for word in prose("long", 400).split()],
+        chance.choices("ab", k=400),
+        ["echo"] * 70 + ["tick", "tock"] * 40 + prose("loop", 7).split() * 20,
+    ]
+    for number in range(160):
+        source = sources[number % len(sources)]
+        first = chance.randrange(len(source) - 40)
+        quoted = [word if chance.random() > 0.01 else "edit" for word in source[first : first + chance.randint(40, 90)]]
+        words = [*prose(number, number % 7).split(), *quoted, *prose(f"after {number}", number % 5).split()]
+        texts.append("".join(word + chance.choice([" ", " ", "\n", " \t "]) for word in words))
+    shortened = tuples(remove_repeated_passages(documents(spark, enumerate(texts)), min_words).select("doc_id", "text"))
+    assert [text.split() for _, text in shortened] == words_left(texts, min_words)
+
+
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
+    passage, clean = prose("passage", 60), prose("clean", 70)
+    rows = [(1, passage), (2, f"new {passage}"), (2, f"new {passage}"), (2, clean)]
+    shortened = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    assert Counter(tuples(shortened)) == Counter([(1, passage), (2, "new"), (2, "new"), (2, clean)])
+
+
+def test_passages_too_short_for_a_chunk_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 8 words"):
+        remove_repeated_passages(documents(spark, []), min_words=8)
+
+
 def test_planted_passages_are_cut_exactly_and_their_first_copy_stays(spark):
     rows, expected = [], []
     for case in range(150):
@@ -61,9 +118,10 @@ def test_copies_lines_and_repeats_within_a_text(spark):
         (f"Ünï 😀 {passage}\nnext line", "Ünï 😀\nnext line"),
         (f"{passage}\nrest", "rest"),
         (f"1 {other} 2 {other} 3 {passage}", f"1 {other} 2 3"),
-        ("again and " * 2000, "again and " * 18),
+        (f"3 {passage} 3", "3"),
+        ("again and " * 2000, "again and "),
     ]
-    cases += [(f"{number} {passage} {number}", f"{number} {number}") for number in range(500)]
+    cases += [(f"{number} {passage} {number}", f"{number} {number}") for number in range(4, 504)]
     shortened = remove_repeated_passages(documents(spark, enumerate(text for text, _ in cases)))
     assert tuples(shortened.select("doc_id", "text")) == list(enumerate(text for _, text in cases))
 
@@ -76,18 +134,7 @@ def test_odd_rows_and_other_columns_come_through_unchanged(spark):
 
 
 def test_the_corpus_loses_its_shared_passages_and_nothing_that_is_new(spark, medium_dir):
-    removed = {row.doc_id: row.removed_spans for row in queries.deduplicated_passages(spark, medium_dir).collect()}
-    first_seen = {}
-    for doc in pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id").to_pylist():
-        doc_id, words = doc["doc_id"], WORD.findall(doc["text"])
-        shared, familiar = np.zeros((2, len(words)), bool)
-        for first in range(len(words) - 1):
-            pair, window = hash(tuple(words[first : first + 2])), hash(tuple(words[first : first + 50]))
-            familiar[first : first + 2] |= pair in first_seen
-            first_seen.setdefault(pair, doc_id)
-            if first + 50 <= len(words):
-                shared[first : first + 50] |= first_seen.setdefault(window, doc_id) != doc_id
-        starts = [match.start() for match in WORD.finditer(doc["text"])]
-        cut = np.array([any(start <= word < end for start, end in removed[doc_id]) for word in starts], bool)
-        assert (shared <= cut).all() and (cut <= familiar).all()
-    assert sum(map(bool, removed.values())) > 50
+    shortened = queries.deduplicated_passages(spark, medium_dir).toArrow().sort_by("doc_id")
+    texts = pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    assert list(map(WORD.findall, shortened["text"].to_pylist())) == words_left(texts, 50)
+    assert np.count_nonzero(shortened["removed_chars"]) > 50
