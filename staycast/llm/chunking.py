@@ -39,7 +39,7 @@ def longest_chunk(passage_words: int) -> int:
 
 @dataclass(frozen=True)
 class Chunks:
-    """Chunks of whole words, numbered through a batch: chunk ``i`` runs from word ``bounds[i]`` up to the next bound."""
+    """Chunks of a batch's words: chunk ``i`` runs from word ``bounds[i]`` up to the next bound."""
 
     texts: Texts
     bounds: np.ndarray

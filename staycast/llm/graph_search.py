@@ -4,6 +4,8 @@ A query's walk keeps a beam of the best nodes that it has seen. Each hop joins t
 beam with the graph and scores their neighbours. A walk ends when none of those enters its beam.
 """
 
+import warnings
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -20,6 +22,43 @@ from staycast.llm.vectors import code_matrix, coded_nodes, inner_product, usable
 _WALK_SCHEMA = "walk long, code binary, nodes array<long>, scores array<double>, floor double, frontier array<long>"
 
 
+@dataclass(frozen=True)
+class MeasuredSearch:
+    """The result of a ``search``, the beam that it took, and its recall on a sample of the queries."""
+
+    neighbours: DataFrame
+    beam: int
+    recall: float
+
+
+def search_to_recall(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int,
+    target: float = 0.93,
+    beam: int = 160,
+    max_beam: int = 5120,
+    max_queries: int = 200,
+) -> MeasuredSearch:
+    """``search`` for all queries, and double the beam until the measured recall reaches ``target``.
+
+    No fixed beam suits every table: the larger and the less structured it is, the wider the beam must be. Recall is
+    measured against one brute-force pass over all rows for at most ``max_queries`` queries; the default target
+    leaves room for that sample's error above 0.9. ``max_beam`` bounds a walk's memory. If even that beam falls
+    short, its result is returned with a warning.
+    """
+    truth = _true_nearest(index, queries, k, max_queries)
+    while True:
+        found = stored(search(index, queries, k, beam))
+        share = _share_found(truth, found)
+        if share >= target or beam >= max_beam:
+            break
+        beam = min(2 * beam, max_beam)
+    if share < target:
+        warnings.warn(f"recall is {share:.3f} with a beam of {beam}; the index needs a higher degree", stacklevel=2)
+    return MeasuredSearch(found, beam, share)
+
+
 def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
     """The ``k`` nearest rows found for each ``query_id`` and ``embedding``: ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -39,8 +78,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
             F.array("node", *map(F.lit, index.entry_nodes)).alias("frontier"),
         )
     )
-    # Codes are rounded, so twice as many nodes as needed get their exact score.
-    finalists, hops = 2 * (k + 1), [walks]
+    # Codes are rounded, so at least twice as many nodes as needed get their exact score.
+    finalists, hops = max(2 * (k + 1), beam // 4), [walks]
     while not (moving := hops[-1].where(F.size("frontier") > 0)).isEmpty():
         hops.append(stored(_advance(moving, _score_neighbours(moving, index.graph), max(beam, finalists))))
     ended = reduce(DataFrame.unionByName, hops).where(F.size("frontier") == 0)
@@ -59,9 +98,14 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
 
 def recall(index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200) -> float:
     """The share of the true ``k`` nearest in ``found``, by brute force over all rows for a sample of the queries."""
+    return _share_found(_true_nearest(index, queries, k, max_queries), found)
+
+
+def _true_nearest(index: NeighbourIndex, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
+    """``query_id`` and ``vec_id`` of the exact results for a sample of the queries, which each task holds whole."""
     sample = bounded_sample(_usable_queries(index, queries), "query_id", max_queries).toArrow()
     if not len(sample):
-        return 1.0
+        return queries.sparkSession.createDataFrame([], "query_id long, vec_id long")
     query_ids, matrix = sample["query_id"].to_numpy(), arrays.matrix_of(sample["embedding"], index.dimension)
 
     def best_of_batch(batch: pa.RecordBatch) -> list[Columns]:
@@ -72,7 +116,10 @@ def recall(index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int,
         columns = np.repeat(query_ids, best.shape[1]), batch["vec_id"].take(best.ravel()), best_scores.ravel()
         return [dict(zip(("query_id", "vec_id", "score"), columns))]
 
-    truth = stored(_nearest(map_batches(index.vectors, best_of_batch, "query_id long, vec_id long, score double"), k))
+    return stored(_nearest(map_batches(index.vectors, best_of_batch, "query_id long, vec_id long, score double"), k))
+
+
+def _share_found(truth: DataFrame, found: DataFrame) -> float:
     wanted = truth.count()
     return truth.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays, bpe, extraction, packing, quality_classifier, quality_rules, substrings, toxicity
-from staycast.llm.graph_search import search
+from staycast.llm.graph_search import search_to_recall
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.neighbour_graph import build_index
@@ -52,7 +52,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
     rows = read_table(spark, data_dir, "embeddings")
     asked = rows.where(F.col("vec_id") % 20 == 0).select(F.col("vec_id").alias("query_id"), "embedding")
-    return search(build_index(rows), asked, k=20)
+    return search_to_recall(build_index(rows), asked, k=20).neighbours
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import queries
-from staycast.llm.graph_search import recall, search
+from staycast.llm.graph_search import recall, search, search_to_recall
 from staycast.llm.neighbour_graph import DescentParams, build_index
 from staycast.sources.figures import figures_table
 from tests.compare import tuples
@@ -48,6 +48,20 @@ def test_new_queries_among_clusters_of_unequal_norms_and_many_copies(spark):
     assert recall(index, new, found, 10) == pytest.approx(share)
 
 
+def test_a_beam_that_finds_too_little_is_widened_and_a_shortfall_is_reported(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 32))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, DescentParams(degree=4, start_group=32, max_iterations=1))
+    asked = rows.where("vec_id % 20 = 0").toDF("query_id", "embedding")
+    with pytest.warns(UserWarning, match="recall is"):
+        assert search_to_recall(index, asked, k=5, beam=12, max_beam=12).recall < 0.8
+
+    widened = search_to_recall(index, asked, k=5, beam=32)
+    share = share_found(widened.neighbours.collect(), vectors, {key: vectors[key] for key in range(0, 600, 20)}, 5)
+    assert widened.beam > 32 and share >= 0.93
+    assert widened.recall == pytest.approx(share)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0, 0.0]), (5, [3.0, 1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0, 1.0, 1.0]]
@@ -59,5 +73,6 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 @pytest.mark.parametrize("copies", [0, 2])
 def test_an_empty_table_and_one_with_a_single_vector(spark, copies):
     rows = embeddings(spark, enumerate([[2.0]] * copies))
-    found = search(build_index(rows), rows.toDF("query_id", "embedding"), k=3)
-    assert tuples(found) == [(0, 1, 1, 4), (1, 1, 0, 4)][:copies]
+    found = search_to_recall(build_index(rows), rows.toDF("query_id", "embedding"), k=3)
+    assert tuples(found.neighbours) == [(0, 1, 1, 4), (1, 1, 0, 4)][:copies]
+    assert found.recall == 1
