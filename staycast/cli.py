@@ -71,6 +71,7 @@ _MERGED_TABLES = {
     current_weeks.CURRENT_WEEKS: current_weeks.current_weeks,
     booking_streams.WEEKLY_PERFORMANCE: booking_streams.weekly_performance,
     booking_streams.CURRENT_BOOKINGS: booking_streams.current_bookings,
+    booking_streams.ALERTS: booking_streams.alert_table,
     elevation_stream.CURRENT_ELEVATIONS: elevation_stream.current_elevations,
 }
 _MODEL_OPTIONS = {

@@ -9,6 +9,7 @@ from staycast.operators import stays
 from staycast.operators.rows import restrict_to_keys
 from staycast.operators.week_masks import week_masks, with_week_status
 from staycast.session import STATE_TUNING, tune
+from staycast.sources.figures import figures_table
 from staycast.sources.merged import MergedTable
 from staycast.sources.store import Store
 from staycast.streaming.feeds import Feed
@@ -64,30 +65,37 @@ def start_current_bookings(feed: Feed, store: Store) -> StreamingQuery:
     return feed.merge_into(store, CURRENT_BOOKINGS, current_bookings(store), states.withColumns(as_history))
 
 
+def alert_table(store: Store) -> MergedTable:
+    """Alerts are only ever added, and each just once, so there is nothing to combine."""
+    return MergedTable(store.spark, store.path(ALERTS), lambda alerts: alerts)
+
+
 def closed_week_alerts(store: Store) -> DataFrame:
     """One alert per booking state and week that is ``closed`` or ``not_listed``, with its nights there."""
-    return store.read(ALERTS).drop("batch")
+    return alert_table(store).read()
 
 
 def start_closed_week_alerts(feed: Feed, calendar: DataFrame, availability: DataFrame, store: Store) -> StreamingQuery:
     """Append an alert as soon as a stay falls in a week in which its property is closed or not listed.
 
     Availability is first condensed to bit masks of weeks, one row per property and year, and a batch
-    joins only the masks that it needs. Copies of a row are recognised by the alerts already stored.
+    joins only the masks that it needs. Copies of a row are recognised by the alerts already stored,
+    whose layers are folded together so that a batch opens few folders however long the stream has run.
     """
     masks = store.write(WEEK_MASKS, week_masks(availability))
     weeks = stays.stay_weeks(feed.read(store.spark, "bookings"), calendar)
     weeks = weeks.select(*_STATE_KEY, *stays.WEEK_KEY, "days_booked")
-    store.record_schema(ALERTS, _alerts(weeks, masks).withColumn("batch", F.lit(0).cast("long")).schema)
+    table = alert_table(store)
+    # An empty first delivery makes the table readable before any batch.
+    table.merge("columns", figures_table(store.spark, [], _alerts(weeks, masks).schema.toNullable().toDDL()))
 
     def append_new_alerts(batch: DataFrame, batch_id: int) -> None:
         # Once cached, the batch has a known size, and a small one is broadcast to the scan of the masks.
         batch.persist()
         try:
-            earlier = store.read(ALERTS).where((F.col("batch") < batch_id) & _recorded_within(batch))
+            earlier = table.read().where(_recorded_within(batch))
             alerts = _alerts(batch, restrict_to_keys(masks, batch, [CODE, "year"])).distinct()
-            new_alerts = alerts.join(earlier, _ALERT_KEY, "left_anti")
-            new_alerts.write.mode("overwrite").parquet(store.path(f"{ALERTS}/batch={batch_id}"))
+            table.merge(f"batch-{batch_id}", alerts.join(earlier, _ALERT_KEY, "left_anti").select(alerts.columns))
         finally:
             batch.unpersist()
 
