@@ -87,7 +87,7 @@ def start_closed_week_alerts(feed: Feed, calendar: DataFrame, availability: Data
     weeks = weeks.select(*_STATE_KEY, *stays.WEEK_KEY, "days_booked")
     table = alert_table(store)
     # An empty first delivery makes the table readable before any batch.
-    table.merge("columns", figures_table(store.spark, [], _alerts(weeks, masks).schema.toNullable().toDDL()))
+    table.merge("columns", figures_table(store.spark, [], _alerts(weeks, masks).schema))
 
     def append_new_alerts(batch: DataFrame, batch_id: int) -> None:
         # Once cached, the batch has a known size, and a small one is broadcast to the scan of the masks.
