@@ -22,10 +22,7 @@ def number_rows(
     ``part`` may name evenly filled parts and must never fall along the order. Without it the rows are
     range-partitioned, and stored so that the sampled ranges cannot change between the two passes.
     """
-    if part is None:
-        parted = materialize(rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()))
-    else:
-        parted = rows.withColumn("_part", part)
+    parted = _in_ranges(rows, by, order) if part is None else rows.withColumn("_part", part)
     return (
         _scan(parted, F.lit(1), F.sum, by, order)
         .withColumns({"position": or_zero("_before") + F.col("_within"), "group_size": F.col("_overall")})
@@ -33,6 +30,14 @@ def number_rows(
     )
 
 
+def running_total(
+    rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in the given order within each group."""
+    scanned = _scan(_in_ranges(rows, by, order), value, F.sum, by, order)
+    return scanned.select(*rows.columns, (or_zero("_before") + F.col("_within")).alias(name))
+
+
 def running_min(
     rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column | str], part: Column
 ) -> DataFrame:
@@ -41,6 +46,10 @@ def running_min(
     return scanned.select(*rows.columns, F.least("_before", "_within").alias(name))
 
 
+def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()))
+
+
 def _scan(
     rows: DataFrame,
     value: Column,

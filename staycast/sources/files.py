@@ -3,6 +3,10 @@
 Table data never passes through here; Spark's readers and writers move that.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +22,11 @@ class Files:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system's scheme and host, so that it means the same on every machine."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         file_system, location = self._resolve(folder)
@@ -39,6 +48,14 @@ class Files:
     def write_line(self, path: str, line: str = "") -> None:
         self.write_bytes(path, line.encode())
 
+    def publish_line(self, path: str, line: str) -> None:
+        """Create a file that readers see either whole or not at all. It is drafted under a name with a leading dot."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        self.write_line(draft, line)
+        file_system, location = self._resolve(path)
+        if not file_system.rename(self._path_class(draft), location):
+            raise OSError(f"cannot create {path}")
+
     def write_bytes(self, path: str, content: bytes) -> None:
         file_system, location = self._resolve(path)
         stream = file_system.create(location, True)
@@ -69,6 +86,17 @@ class Files:
         file_system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it at the end of the block."""
+        path = self.make_temporary_folder(parent, f"temporary-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            file_system, location = self._resolve(path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
     def _resolve(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location

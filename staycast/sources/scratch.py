@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +28,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder for steps that nothing reads after the end of the block, when it is removed."""
+    return Files(spark).temporary_folder(_session_folder(spark, shared_folder(spark)))
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into scratch Parquet files and continue from those.
 
     This cuts the lineage and lets several consumers share the work. It also tells Spark the true size
     of the rows: in a later join they are broadcast if they are below the broadcast threshold, and
     otherwise shuffled as a plain input, which adaptive execution can match with a split hot key.
+    The files last as long as the application, or as the ``scratch_folder`` that is given.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = f"{folder}/rows-{uuid.uuid4().hex[:12]}" if folder else scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
