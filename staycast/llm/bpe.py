@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from staycast.llm import arrays
 from staycast.llm.merging import merge_pairs
 from staycast.llm.pretokens import CONTEXT_BYTES, PretokenCache, pretoken_starts, token_ids
-from staycast.llm.tasks import Columns, map_texts, ship_package, text_of
+from staycast.llm.tasks import Columns, map_texts, text_of
 from staycast.llm.texts import SLICE_BYTES, Texts
 from staycast.llm.vocabularies import read_ranks
+from staycast.shipping import ship_package
 
 # What tells one long text from another, even if ids repeat, and the byte at which a part of it begins.
 _TEXT_KEY = ("doc_id", "digest", "copies")

@@ -1,18 +1,14 @@
 """How the operators hand batches of rows to NumPy inside Spark tasks, and keep results between jobs."""
 
-import io
 import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import lru_cache
-from importlib import resources
+from itertools import chain
 from typing import Any
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from staycast.llm import arrays
 from staycast.llm.texts import SLICE_BYTES, Texts
-from staycast.sources.files import Files
-from staycast.sources.scratch import materialize, scratch_path
+from staycast.shipping import ship_package
+from staycast.sources.scratch import materialize
 
 Columns = Mapping[str, Any]
 """Column names with NumPy arrays, Arrow arrays or lists of equal length."""
@@ -66,19 +62,25 @@ def text_condition(rows: DataFrame, holds: Callable[[Texts], np.ndarray]) -> Col
     return flags(text_of("text"))
 
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
-    """Turn each batch of rows into any number of batches of ``schema``."""
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Turn the stream of each task's batches into any number of batches of ``schema``."""
     ship_package(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in compute(batch):
-                yield _batch(columns, layout)
+        for columns in compute(batches):
+            yield _batch(columns, layout)
 
     return rows.mapInArrow(from_batches, schema)
 
 
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+    """Turn each batch of rows into any number of batches of ``schema``."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(compute, batches)), schema)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch, Texts], Columns], schema: str) -> DataFrame:
     """Like ``map_batches`` for rows with a column ``text``, in slices of about a megabyte."""
 
@@ -90,18 +92,14 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch, Texts], Column
     return map_batches(rows, from_slices, schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Continue from a copy of the rows in the shared folder, and free the shuffle files that led to them.
 
     Spark would otherwise keep the shuffles of all earlier steps on disk until a garbage collection.
+    With a ``scratch_folder``, the copy goes when that does.
     """
     with _freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    _ship_package(spark.sparkContext)
+        return materialize(rows, folder)
 
 
 @contextmanager
@@ -117,24 +115,6 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_FREE_SHUFFLES_SETTING, _earlier_settings[spark].pop())
 
 
-@lru_cache(maxsize=1)
-def _ship_package(context: SparkContext) -> None:
-    package = __name__.partition(".")[0]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [(package, resources.files(package))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_path(spark, package)}.zip"
-    Files(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
