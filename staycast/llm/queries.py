@@ -1,7 +1,8 @@
 """Each operator applied, with production settings, to the whole tables in a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as
+``<table>.parquet``.
 """
 
 import hashlib
@@ -10,14 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import arrays, bpe, extraction, packing, quality_classifier, quality_rules, substrings, toxicity
+from staycast.llm import arrays, bpe, extraction, packing, quality_classifier, quality_rules, substrings, toxicity, warc
 from staycast.llm.graph_search import search_to_recall
+from staycast.llm.lexical_search import rank_documents
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_duplicates import near_duplicate_groups
 from staycast.llm.neighbour_graph import build_index
 from staycast.llm.tables import read_table
+from staycast.llm.tasks import stored
 from staycast.llm.token_counts import count_tokens
 from staycast.llm.vocabularies import tokenizer_file
+from staycast.sources.scratch import scratch_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -100,6 +104,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and read it back: its payload's size and digest, and whose payload it shares, if any."""
+    with scratch_folder(spark) as folder:
+        index = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+        measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+        records = warc.read_records(index).withColumns(measures)
+        records = stored(records.select("page_id", *measures, "record_type", "record_id", "refers_to"))
+    responses = records.where(F.col("refers_to").isNull())
+    originals = responses.select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), *measures)
+    revisits = records.select("page_id", "record_type", F.col("refers_to").alias("original"))
+    responses = responses.select("page_id", *measures, "record_type", F.lit(None).cast("long").alias("refers_to"))
+    return responses.unionByName(revisits.join(originals, "original").drop("original"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Pack documents for the production tokenizer and context length. The ids are reduced to checksums first."""
     pieces = packing.token_pieces(docs, tokenizer_file(TOKENIZER_FILE), CONTEXT_TOKENS, END_ID)

@@ -51,3 +51,35 @@ NEAR_DUPLICATES = f"""
         UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
     SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id, doc_id = component_id AS kept
     FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) LEFT JOIN sizes USING (doc_id)"""
+
+ARCHIVED_PAGES = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+               max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_id,
+               payload_bytes >= 1000 AND page_id < last_id AS is_revisit
+        FROM pages)
+    SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'response') AS record_type,
+           if(is_revisit, last_id, NULL) AS refers_to
+    FROM payloads"""
+
+_TERMS = (
+    r"unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), "
+    r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+)
+
+BENCHMARK_MATCHES = f"""
+    WITH terms AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+    counts AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+    lengths AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY doc_id),
+    corpus AS (SELECT count(*) AS n_docs, sum(n)::BIGINT AS n_terms FROM lengths),
+    norms AS (SELECT doc_id, 50 + (50 * n * n_docs) // n_terms AS m FROM lengths, corpus),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+        FROM counts, corpus GROUP BY term, n_docs),
+    scores AS (
+        SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+        JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+        GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 50"""

@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -49,5 +50,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def on_documents(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for table in ("documents", "pages", "benchmark"):
+            if Path(f"{data_dir}/{table}.parquet").exists():
+                connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql))
