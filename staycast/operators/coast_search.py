@@ -80,7 +80,7 @@ def nearest_coast(
 
 def points_in_range(properties: DataFrame, points: DataFrame, km: float = SEARCH_KM) -> DataFrame:
     """One row per property and coast point in its search box, as ``vertex_lat`` and ``vertex_lon``."""
-    vertices = grids.as_vertices(points)
+    vertices = _within_reach(grids.as_vertices(points), properties, km)
     pairs = _vertices_in_box(_cells_in_box(properties, km), vertices, _scale_for_reach(km))
     return pairs.select(*properties.columns, *vertices.columns)
 

@@ -1,6 +1,6 @@
 """A property's height above the sea, from stored service replies or from a height grid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.codes import CODE, country_of
@@ -13,6 +13,11 @@ from staycast.sources.scratch import materialize
 # The height model has a cell every three seconds of arc.
 CELLS_PER_DEGREE = 1200
 
+# A stored grid is cut into squares of this many cells a side, one degree in that model.
+TILE, TILE_CELLS = "tile", 1200
+
+_CELL = ("lat_idx", "lon_idx")
+
 
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Replace each reply's body by its ``elevation``, which is null if the reply is not usable."""
@@ -50,15 +55,35 @@ def lookup_status(properties: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def in_tiles(grid: DataFrame) -> DataFrame:
+    """Each cell of a height grid once, with its ``tile``. A tile's cells, at most 1.44 million, are in one task."""
+    cells = grid.groupBy(*_CELL).agg(F.max("elevation").alias("elevation")).withColumn(TILE, _tile())
+    return cells.repartition(TILE).sortWithinPartitions(TILE, *_CELL)
+
+
 def grid_elevation(properties: DataFrame, grid: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
-    """Add the property's grid cell, whether the grid has that cell, and the cell's ``elevation``."""
+    """Add the property's grid cell, whether the grid has that cell, and the cell's ``elevation``.
+
+    If the grid was stored in folders by ``tile``, dynamic partition pruning leaves all tiles without a property
+    unopened. The others are broadcast for that; the Earth has about 65,000 in all.
+    """
     located = is_on_earth(F.col("latitude"), F.col("longitude"))
     cell = {
         index: F.when(located, F.floor(F.col(coordinate) * cells_per_degree + 0.5).cast("int"))
-        for index, coordinate in (("lat_idx", "latitude"), ("lon_idx", "longitude"))
+        for index, coordinate in zip(_CELL, ("latitude", "longitude"))
     }
     placed = properties.withColumns(cell)
+    wanted = materialize(placed.select(*cell).distinct())
+    if TILE in grid.columns:
+        # Spark prunes only by a side that has a comparison among its filters.
+        tiles = wanted.where(F.abs("lat_idx") <= 90 * cells_per_degree).select(_tile().alias(TILE)).distinct()
+        grid = grid.join(F.broadcast(tiles), TILE, "left_semi")
     # The grid is far larger than the cells in use, so it is narrowed down before its copies are merged.
-    used_cells = grid.join(materialize(placed.select(*cell).distinct()), list(cell), "left_semi")
+    used_cells = grid.join(wanted, list(cell), "left_semi")
     heights = used_cells.groupBy(*cell).agg(F.lit(True).alias("in_grid"), F.max("elevation").alias("elevation"))
     return attach(placed, heights, list(cell)).withColumn("in_grid", F.col("in_grid").isNotNull())
+
+
+def _tile() -> Column:
+    """A tile is named by its south-western corner, like ``47_-8``."""
+    return F.concat_ws("_", *[F.floor(F.col(index) / TILE_CELLS) for index in _CELL])

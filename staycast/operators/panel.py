@@ -12,16 +12,18 @@ FIGURES = ("revenue", "days_booked", "occupancy")
 ROW_KEY = ("country", *WEEK_KEY, "line_id")
 
 
-def with_availability(weekly: DataFrame, availability: DataFrame) -> DataFrame:
+def with_availability(weekly: DataFrame, availability: DataFrame, bucketed: bool = False) -> DataFrame:
     """One row per availability line and one per booked week without a line, with gaps filled by 0.
 
-    This is a full outer join, written as its two halves: adaptive execution can split the hot key of
+    This is a full outer join. If the lines are ``bucketed`` by the week's key, it reads them once and shuffles
+    only the booked weeks. Otherwise it is written as its two halves: adaptive execution can split the hot key of
     a left join over many tasks, but not that of a full one.
     """
     booked = weekly.select(*WEEK_KEY, *FIGURES)
-    listed = availability.join(booked, list(WEEK_KEY), "left")
-    unlisted = _unlisted(booked, availability)
-    return listed.unionByName(unlisted, allowMissingColumns=True).select(
+    rows = availability.join(booked, list(WEEK_KEY), "full" if bucketed else "left")
+    if not bucketed:
+        rows = rows.unionByName(_unlisted(booked, availability), allowMissingColumns=True)
+    return rows.select(
         country_of().alias("country"),
         *WEEK_KEY,
         "line_id",
@@ -34,13 +36,19 @@ def with_attributes(rows: DataFrame, properties: DataFrame, how: str = "left") -
     return rows.join(properties.where(F.col("country") == country_of()).drop("country"), CODE, how)
 
 
-def weekly_panel(weekly: DataFrame, availability: DataFrame, properties: DataFrame) -> DataFrame:
+def weekly_panel(
+    weekly: DataFrame, availability: DataFrame, properties: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """All listed or booked weeks. Open but unbooked weeks earn 0; unknown properties lack attributes."""
-    return _key_first(with_attributes(with_availability(weekly, availability), properties))
+    return _key_first(with_attributes(with_availability(weekly, availability, bucketed), properties))
 
 
-def booked_weeks_panel(weekly: DataFrame, availability: DataFrame, properties: DataFrame) -> DataFrame:
+def booked_weeks_panel(
+    weekly: DataFrame, availability: DataFrame, properties: DataFrame, bucketed: bool = False
+) -> DataFrame:
     """Only the booked weeks of known properties, once per availability line. Nothing is filled."""
+    if bucketed:
+        return _key_first(with_attributes(weekly.join(availability, list(WEEK_KEY), "left"), properties, "inner"))
     lines = availability.join(weekly, list(WEEK_KEY))
     # As a left join from the weeks, the many lines of one hot week could not be split between tasks.
     unlisted = _unlisted(weekly, availability)

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from staycast.concurrency import run_jobs
 from staycast.functions.codes import CODE
+from staycast.functions.geo import haversine_km
 from staycast.operators import coast_search, coastline, elevation
 from staycast.operators.coast_search import COAST_COLUMNS
+from staycast.operators.grids import spot, vertex
 from staycast.operators.rows import filter_countries
+from staycast.plans.ingest import store_elevation_grid
 from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.store import Store
 
 COAST_POINTS = "coast_points"
 REGION_COAST_POINTS = "region_coast_points"
 ELEVATION_LOCATIONS = "elevation_locations"
+GRID_ELEVATIONS = "grid_elevations"
 PROPERTIES_WITH_ELEVATION = "properties_with_elevation"
 PROPERTIES_WITH_COAST = "properties_with_coast"
 PROPERTY_FEATURES = "property_features"
@@ -83,6 +87,12 @@ def with_geography(properties: DataFrame, inputs: Inputs) -> DataFrame:
     return with_elevation(with_coast(properties, inputs), inputs)
 
 
+def look_up_heights(inputs: Inputs, countries: Collection[str] | None = None) -> DataFrame:
+    """The grid cell and its elevation for the properties of some countries, by default of all."""
+    properties = filter_countries(inputs["accommodations"], countries).select(*_LOCATION)
+    return elevation.grid_elevation(properties, inputs["elevation_grid"]).drop("latitude", "longitude")
+
+
 def store_coast_points(inputs: Inputs, store: Store) -> DataFrame:
     """Store one row per vertex of the world's coastline."""
     return store.write(COAST_POINTS, coastline.coastline_vertices(inputs["coastline_shapes"]))
@@ -149,6 +159,20 @@ def coast_points_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.drop("latitude", "longitude")
 
 
+def property_coast_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coast point inside each property's 30 km search box, with its distance from the property."""
+    inputs = start_job(spark, data_dir)
+    points = coastline.coastline_vertices(inputs["coastline_shapes"])
+    return coast_search.points_in_range(inputs["accommodations"].select(*_LOCATION), points).select(
+        CODE,
+        "shape_id",
+        "vertex_no",
+        F.col("vertex_lon").alias("longitude"),
+        F.col("vertex_lat").alias("latitude"),
+        haversine_km(*spot(), *vertex()).alias("distance_km"),
+    )
+
+
 def approx_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate distance to the coast for every property, however far inland."""
     inputs = start_job(spark, data_dir)
@@ -159,9 +183,14 @@ def approx_coast_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property's elevation from the height grid, in place of one service request each."""
-    inputs = start_job(spark, data_dir)
-    heights = elevation.grid_elevation(inputs["accommodations"].select(*_LOCATION), inputs["elevation_grid"])
-    return heights.drop("latitude", "longitude")
+    return look_up_heights(start_job(spark, data_dir))
+
+
+def tiled_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property's elevation from a height grid that was first stored in tiles, of which only some are opened."""
+    inputs, store = start_job(spark, data_dir), Store.scratch(spark)
+    store_elevation_grid(inputs["elevation_grid"], store)
+    return look_up_heights(inputs.ingested_into(store))
 
 
 def elevation_lookup_status(

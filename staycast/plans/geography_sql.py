@@ -75,6 +75,8 @@ FROM accommodations LEFT JOIN ({_BOXES}) USING (accommodation_code) LEFT JOIN ({
 GROUP BY ALL
 """
 
+PROPERTY_COAST_POINTS = f"SELECT * EXCLUDE (km), km AS distance_km FROM ({_CANDIDATES})"
+
 PROPERTY_FEATURE_TABLE = f"""
 SELECT accommodation_code, row_no, country, accommodation_type, number_of_persons, bedroom_count, bathroom_count,
        has_wifi, has_pool, has_private_pool, has_shared_pool, latitude, longitude, price,

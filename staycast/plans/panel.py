@@ -14,6 +14,7 @@ from staycast.operators import panel, quality, splits, stays
 from staycast.operators.panel import FIGURES, ROW_KEY
 from staycast.operators.rows import fill_sentinels, filter_countries
 from staycast.plans.geography import with_coast, with_elevation, with_geography
+from staycast.plans.ingest import store_availability
 from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.scratch import materialize
 from staycast.sources.store import Store, part_of
@@ -142,6 +143,17 @@ def weekly_panel_build(spark: SparkSession, data_dir: str, countries: Countries
     return build_panel(start_job(spark, data_dir), Store.scratch(spark), countries).select(*PANEL_COLUMNS)
 
 
+def bucketed_weekly_panel(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The weekly panel from availability that was first stored in sorted buckets, which its join need not shuffle.
+
+    By default there are as many buckets as the session has shuffle partitions.
+    """
+    inputs, store = start_job(spark, data_dir), Store.scratch(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store_availability(inputs["weekly_availability"], store, buckets)
+    return weekly_panel(inputs.ingested_into(store)).select(*PANEL_COLUMNS)
+
+
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that break a business rule, set aside once per broken rule."""
     stored = store_corrupt_rows(weekly_panel(start_job(spark, data_dir)), Store.scratch(spark))
@@ -233,11 +245,12 @@ def _nights(inputs: Inputs, countries: Countries) -> DataFrame:
 
 def _panel_sources(
     inputs: Inputs, countries: Countries, properties: DataFrame | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
     weekly = stays.weekly_performance(filter_countries(inputs["bookings"], countries), inputs["week_calendar"])
     availability = filter_countries(inputs["weekly_availability"], countries)
     properties = inputs["accommodations"] if properties is None else properties
-    return weekly, availability, filter_countries(properties, countries)
+    bucketed = inputs.is_bucketed("weekly_availability", stays.WEEK_KEY)
+    return weekly, availability, filter_countries(properties, countries), bucketed
 
 
 def _countries_with_rows(inputs: Inputs) -> list[str]:

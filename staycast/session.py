@@ -11,6 +11,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the availability lines a sort whenever every partition of the other side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Rely on the order within buckets that are single files.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Let a small cached batch have few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

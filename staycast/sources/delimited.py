@@ -3,17 +3,19 @@
 import csv
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, NumericType, StringType, StructType
 
 from staycast.concurrency import map_jobs
 from staycast.functions.dates import iso_date
 from staycast.functions.numbers import nan_to_null
 from staycast.sources.files import Files
+from staycast.sources.records import ExportError, RecordScan, field_pattern
 from staycast.sources.schemas import HEADER_ALIASES
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and white space is data.
@@ -26,38 +28,55 @@ CSV_READ_OPTIONS = {
 }
 CSV_WRITE_OPTIONS = {**CSV_READ_OPTIONS, "quoteAll": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+TOO_FEW_FIELDS, TOO_MANY_FIELDS, BAD_VALUE = "too_few_fields", "too_many_fields", "bad_value"
 
-class ExportError(ValueError):
-    """An export cannot be read as the table that it is meant to be."""
 
-
-def read_delimited(
+def check_records(
     spark: SparkSession, path: str, schema: StructType, sep: str = ",", line_breaks: bool | None = None
 ) -> DataFrame:
-    """Read a file, folder or glob of files with headers as a table with the given schema.
+    """Every record of a file, folder or glob of files with headers: ``file``, ``record``, ``reason`` and typed ``row``.
 
     Spark maps CSV columns by position, while exports differ in the order and spelling of theirs. So
     the files are grouped by their header line and each layout gets a scan of its own. Columns that
     the schema lacks are ignored; a file that lacks one of the schema's raises ``ExportError``.
-    Empty text, NaN and values that don't fit their type become null.
+    Blank lines and repetitions of the header, as in files that were concatenated, are no records.
+
+    ``reason`` is ``too_few_fields``, ``too_many_fields``, ``bad_value`` for an unreadable number, or else null.
+    In ``row``, empty text, NaN and values that don't fit their type are null.
 
-    Spark can split a file between tasks only if no value in it holds a line break. ``line_breaks`` declares
-    whether any does; if it is None, one more pass finds out for each file. The rows of the files that cannot
-    be split are spread over the cluster right after parsing.
+    Large files are shared between tasks even if values hold line breaks (see ``records``). That takes a pass
+    over the files beforehand, unless ``line_breaks=False`` declares that there are none.
     """
-    scans = []
+    layouts = []
     for header, paths in _files_by_header(spark, path).items():
-        names = _column_names(header, sep)
-        if line_breaks is None:
-            unsplittable = _files_with_quoted_line_breaks(spark, paths)
-        else:
-            unsplittable = set(paths if line_breaks else ())
-        for multi_line, group in ((True, unsplittable), (False, set(paths) - unsplittable)):
-            if group:
-                scans.append(_read_layout(spark, sorted(group), names, schema, sep, multi_line))
-    if not scans:
+        names = _column_names(header, sep, schema, paths[0])
+        scan = RecordScan(spark, _literal(paths), sep)
+        records = scan.records() if line_breaks is not False and scan.has_line_breaks else scan.lines()
+        is_data = (F.trim("record") != "") & (F.col("record") != header)
+        layouts.append(_checked(records.where(is_data), names, schema, sep))
+    if not layouts:
         raise ExportError(f"{path} holds no file with a header")
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(DataFrame.unionByName, layouts)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", line_breaks: bool | None = None
+) -> DataFrame:
+    """The typed rows of ``check_records``. A job that meets a record with too few or too many fields fails."""
+    complaint = F.format_string("%s in %s, in the record that begins %.80s", "reason", "file", "record")
+    is_whole = F.when(F.col("reason").isin(TOO_FEW_FIELDS, TOO_MANY_FIELDS), F.raise_error(complaint)).otherwise(True)
+    return check_records(spark, path, schema, sep, line_breaks).where(is_whole).select("row.*")
+
+
+def read_written(spark: SparkSession, folders: Sequence[str], schema: StructType, base_path: str | None) -> DataFrame:
+    """Read back what was written with ``CSV_WRITE_OPTIONS``, in folders by ``country`` if a ``base_path`` is given."""
+    in_folders = ["country"] if base_path else []
+    scan = RecordScan(spark, folders, base_path=base_path, folder_columns=in_folders)
+    if not scan.has_line_breaks:
+        reader = spark.read.options(**CSV_READ_OPTIONS, **({"basePath": base_path} if base_path else {}))
+        return reader.csv(list(folders), schema, lineSep="\n")
+    in_files = StructType([field for field in schema if field.name not in in_folders])
+    return scan.records().where("NOT is_first").select(*in_folders, _parsed(in_files.toNullable().toDDL()))
 
 
 def column_name(header: str) -> str:
@@ -76,31 +95,34 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return layouts
 
 
-def _column_names(header_line: str, sep: str) -> list[str]:
-    return [column_name(header) for header in next(csv.reader([header_line], delimiter=sep))]
-
-
-def _read_layout(
-    spark: SparkSession, paths: list[str], names: list[str], schema: StructType, sep: str, multi_line: bool
-) -> DataFrame:
+def _column_names(header_line: str, sep: str, schema: StructType, file: str) -> list[str]:
+    names = [column_name(header) for header in next(csv.reader([header_line], delimiter=sep))]
     if missing := [name for name in schema.names if name not in names]:
-        raise ExportError(f"{paths[0]} lacks the columns {', '.join(missing)}")
+        raise ExportError(f"{file} lacks the columns {', '.join(missing)}")
     if repeated := [name for name in schema.names if names.count(name) > 1]:
-        raise ExportError(f"{paths[0]} has several columns for {', '.join(repeated)}")
-    as_text = StructType([StructField(f"field_{position}", StringType()) for position in range(len(names))])
-    fields = spark.read.options(**CSV_READ_OPTIONS, sep=sep, multiLine=multi_line).csv(_literal(paths), as_text)
-    if multi_line and (splits := spark.read.text(_literal(paths)).rdd.getNumPartitions()) > len(paths):
-        fields = fields.repartition(splits)
-    return fields.select(
-        *[_typed(fields[names.index(field.name)], field.dataType).alias(field.name) for field in schema]
-    )
+        raise ExportError(f"{file} has several columns for {', '.join(repeated)}")
+    return names
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The files in which a line ends within quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    files = spark.read.text(_literal(paths)).where(quotes % 2 == 1).select(F.input_file_name()).distinct()
-    return {unquote(uri) for uri, in files.collect()}
+def _checked(records: DataFrame, names: list[str], schema: StructType, sep: str) -> DataFrame:
+    """All fields are parsed as text, so Spark marks a record as corrupt only for its number of fields."""
+    as_text = ", ".join([*(f"field_{position} string" for position in range(len(names))), "corrupt string"])
+    fields = records.select("file", "record", _parsed(as_text, sep=sep, columnNameOfCorruptRecord="corrupt"))
+    texts = [(field, F.col(f"field_{names.index(field.name)}")) for field in schema]
+    n_fields = F.regexp_count(F.concat("record", F.lit(sep)), F.lit(rf"\G{field_pattern(sep)}"))
+    miscounted = F.when(n_fields > len(names), TOO_MANY_FIELDS).otherwise(TOO_FEW_FIELDS)
+    reason = F.when(F.col("corrupt").isNotNull(), miscounted)
+    for field, text in texts:
+        if isinstance(field.dataType, NumericType):
+            reason = reason.when((text != "") & _number(text, field.dataType).isNull(), BAD_VALUE)
+    row = F.struct(*[_typed(text, field.dataType).alias(field.name) for field, text in texts])
+    return fields.select("file", "record", reason.alias("reason"), row.alias("row"))
+
+
+def _parsed(schema: str, **options: str) -> Column:
+    """The fields of ``record`` as columns. As they come from a generator, a later filter does not parse it again."""
+    options = {name: str(value) for name, value in {**CSV_READ_OPTIONS, "header": False, **options}.items()}
+    return F.inline(F.array(F.from_csv("record", schema, options)))
 
 
 def _literal(paths: list[str]) -> list[str]:
@@ -115,8 +137,12 @@ def _typed(text: Column, data_type: DataType) -> Column:
         return nan_to_null(text.try_cast(data_type))
     if isinstance(data_type, DateType):
         return iso_date(text)
+    return _number(text, data_type) if isinstance(data_type, NumericType) else text.try_cast(data_type)
+
+
+def _number(text: Column, data_type: NumericType) -> Column:
     if isinstance(data_type, IntegralType):
         # Dataframe tools write the integers of a column with gaps like "2.0". Going through a double
         # would change large ids.
-        return F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text).try_cast(data_type)
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
     return text.try_cast(data_type)

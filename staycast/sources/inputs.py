@@ -1,6 +1,6 @@
 """The folder of business exports that jobs read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from staycast.functions.numbers import nan_to_null
 from staycast.session import tune
 from staycast.sources.delimited import read_delimited
 from staycast.sources.files import Files
+from staycast.sources.layouts import Layout
 from staycast.sources.schemas import SCHEMAS
 from staycast.sources.store import Store
 
@@ -26,6 +27,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
@@ -35,16 +37,23 @@ class Inputs:
             if files.exists(f"{stem}.{extension}"):
                 return read_export(self.spark, f"{stem}.{extension}", table)
         if (store := Store(self.spark, self.folder)).has(table):
-            return _as_declared(store.open(table), table)
+            return _as_declared(store, table)
         raise FileNotFoundError(f"{self.folder} holds no {table}.parquet, {table}.csv or {table}.tsv")
 
     def using(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables taken from elsewhere, such as a catalog."""
-        return replace(self, overrides={**self.overrides, **tables})
+        layouts = {table: layout for table, layout in self.layouts.items() if table not in tables}
+        return replace(self, overrides={**self.overrides, **tables}, layouts=layouts)
 
     def ingested_into(self, store: Store) -> "Inputs":
         """The same inputs, with those tables that have been ingested into the store taken from there."""
-        return self.using(**{table: _as_declared(store.open(table), table) for table in SCHEMAS if store.has(table)})
+        held = [table for table in SCHEMAS if store.has(table)]
+        inputs = self.using(**{table: _as_declared(store, table) for table in held})
+        return replace(inputs, layouts={**inputs.layouts, **{table: store.layout(table) for table in held}})
+
+    def is_bucketed(self, table: str, keys: Sequence[str]) -> bool:
+        """Whether a table comes from a store that keeps it in buckets of these keys."""
+        return list(self.layouts.get(table, Layout()).bucket_keys) == list(keys)
 
 
 def start_job(spark: SparkSession, data_dir: str) -> Inputs:
@@ -63,7 +72,9 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
 
 
-def _as_declared(typed: DataFrame, table: str) -> DataFrame:
-    """An ingested table in the shape of its export. Columns that were dropped as unused are null."""
+def _as_declared(store: Store, table: str) -> DataFrame:
+    """An ingested table in the shape of its export, and its folder columns. Those dropped as unused are null."""
+    typed = store.open(table)
     columns = {name: F.lit(None) for name in SCHEMAS[table].names} | {name: typed[name] for name in typed.columns}
-    return typed.select(*[columns[column.name].cast(column.dataType).alias(column.name) for column in SCHEMAS[table]])
+    declared = [columns[column.name].cast(column.dataType).alias(column.name) for column in SCHEMAS[table]]
+    return typed.select(*declared, *store.layout(table).folders)

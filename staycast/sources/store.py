@@ -1,20 +1,29 @@
 """The jobs' output tables: plain Parquet or CSV folders under one root."""
 
 import json
+import time
+import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.concurrency import map_jobs
-from staycast.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from staycast.sources.delimited import CSV_WRITE_OPTIONS, read_written
 from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
+from staycast.sources.layouts import Layout, read_buckets, write_buckets
 from staycast.sources.scratch import scratch_path
 
 _SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
+
+# Each append has a folder in the first of these, and counts once an empty file of the same name is in the second.
+_APPENDS = "_appends"
+_APPEND_COMMITS = "_appended"
 
 # Holds an empty file for each table that the store has created.
 _OWN_TABLES = "_tables"
@@ -33,6 +42,7 @@ class Store:
     """Named tables under ``root``, written whole, appended to, or kept in one folder per country.
 
     A write replaces only a table that the store itself created, never a folder that was there before.
+    In a CSV store, empty text comes back as null.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -57,21 +67,37 @@ class Store:
 
     def has(self, table: str) -> bool:
         """Whether the table can be read. One that is written whole counts only once that has finished."""
-        return self._files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
+        return self._has_schema(table) or bool(self._appends(table))
 
     def read(self, table: str) -> DataFrame:
-        """The rows of a table that was written whole or appended to."""
-        schema = self._schema(table)
-        return self._reader(schema).load(self.path(table)).select(*schema.names)
+        """The rows of a table that was written whole or appended to, with the columns of its latest part."""
+        appends, layout = self._appends(table), self.layout(table)
+        parts = [table, *appends] if self._has_schema(table) or not appends else appends
+        schema = self._schema(parts[-1])
+        if layout.buckets:
+            return read_buckets(self.spark, self._files.qualified(self.path(table)), schema, layout)
+        return self._load(schema, list(map(self.path, parts))).select(*schema.names)
+
+    def layout(self, table: str) -> Layout:
+        """How a table that was written whole is arranged."""
+        path = f"{self.path(table)}/{_LAYOUT_FILE}"
+        return Layout(**json.loads(self._files.first_line(path))) if self._files.exists(path) else Layout()
 
     def open(self, table: str) -> DataFrame:
         """The rows of a table, whether it was written whole or per country."""
         return self.read_countries(table) if self._folders(table) else self.read(table)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
+    def write(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Replace a table and return its stored rows. A ``layout`` needs a Parquet store."""
+        if layout != Layout() and self.file_format != "parquet":
+            raise ValueError("only a Parquet table can have folders or buckets")
         self._claim(table)
-        self._writer(rows).mode("overwrite").save(self.path(table))
+        if layout.buckets:
+            write_buckets(rows, self._files.qualified(self.path(table)), layout)
+        else:
+            self._writer(rows).save(self.path(table), mode="overwrite", partitionBy=list(layout.folders) or None)
+        if layout != Layout():
+            self._files.write_line(f"{self.path(table)}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
         self.record_schema(table, rows.schema)
         return self.read(table)
 
@@ -80,9 +106,16 @@ class Store:
         map_jobs(self.spark, lambda table: self.write(table, tables[table]), tables)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows in new files, creating the table if need be."""
-        self.record_schema(table, rows.schema)
-        self._writer(rows).mode("append").save(self.path(table))
+        """Add rows completely or not at all, creating the table if need be.
+
+        Spark jobs that write into one folder share its staging area, and the first to finish removes it. So each
+        append has a folder of its own, and any number of threads and applications may append at once, without a lock.
+        """
+        self._require_plain(table)
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        self._writer(rows).save(self.path(f"{table}/{_APPENDS}/{name}"))
+        self.record_schema(f"{table}/{_APPENDS}/{name}", rows.schema)
+        self._files.write_line(self.path(f"{table}/{_APPEND_COMMITS}/{name}"))
 
     def write_countries(self, table: str, rows: DataFrame, countries: Collection[str] | None = None) -> DataFrame:
         """Replace the listed countries, or all of them, and return their stored rows.
@@ -121,8 +154,7 @@ class Store:
         ]
         if not folders:
             return figures_table(self.spark, [], schema)
-        rows = self._reader(schema).option("basePath", self.path(table)).load(folders)
-        return from_country_folders(rows).select(*schema.names)
+        return from_country_folders(self._load(schema, folders, self.path(table))).select(*schema.names)
 
     def finished_countries(self, table: str) -> set[str | None]:
         """The countries whose last write ran to its end."""
@@ -131,9 +163,19 @@ class Store:
     def record_schema(self, table: str, schema: StructType) -> None:
         """Declare a table's columns, so that it is read without inference, even while it has no rows."""
         path = f"{self.path(table)}/{_SCHEMA_FILE}"
-        if not self.has(table) or self._files.first_line(path) != schema.json():
+        if not self._has_schema(table) or self._files.first_line(path) != schema.json():
             self._files.write_line(path, schema.json())
 
+    def _has_schema(self, table: str) -> bool:
+        return self._files.exists(f"{self.path(table)}/{_SCHEMA_FILE}")
+
+    def _appends(self, table: str) -> list[str]:
+        return [f"{table}/{_APPENDS}/{name}" for name in self._files.names_in(self.path(f"{table}/{_APPEND_COMMITS}"))]
+
+    def _require_plain(self, table: str) -> None:
+        if self.layout(table) != Layout():
+            raise ValueError(f"{table} is stored in folders or buckets, and can only be replaced as a whole")
+
     def _claim(self, table: str) -> None:
         claim = f"{self.root}/{_OWN_TABLES}/{quote(table, safe='')}"
         if self._files.exists(claim):
@@ -164,6 +206,7 @@ class Store:
         tables = [part_of(target, value) for value in values] if column else [target]
         for table in tables:
             self._claim(table)
+            self._require_plain(table)
             others = countries is not None and self.finished_countries(table) - set(countries)
             if others and self._schema(table).simpleString() != rows.schema.simpleString():
                 raise ValueError(f"{table} is stored with other columns; rewrite all its countries to change them")
@@ -199,13 +242,15 @@ class Store:
         return self._files.exists(f"{folder}/{marker}")
 
     def _schema(self, table: str) -> StructType:
-        if not self.has(table):
+        if not self._has_schema(table):
             raise FileNotFoundError(f"no table {table!r} is stored in {self.root}")
         return StructType.fromJson(json.loads(self._files.first_line(f"{self.path(table)}/{_SCHEMA_FILE}")))
 
-    def _reader(self, schema: StructType) -> DataFrameReader:
-        options = {**CSV_READ_OPTIONS, "multiLine": True} if self.file_format == "csv" else {}
-        return self.spark.read.format(self.file_format).options(**options).schema(schema)
+    def _load(self, schema: StructType, folders: list[str], base_path: str | None = None) -> DataFrame:
+        if self.file_format == "csv":
+            return read_written(self.spark, folders, schema, base_path)
+        reader = self.spark.read.schema(schema)
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(*folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = CSV_WRITE_OPTIONS if self.file_format == "csv" else {}

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from staycast.plans import ingest, runs, runs_sql
 from staycast.session import STATE_TUNING, TUNING
-from staycast.sources import delimited, scratch
-from staycast.sources.delimited import CSV_WRITE_OPTIONS, ExportError, read_delimited
+from staycast.sources import scratch
+from staycast.sources.delimited import CSV_WRITE_OPTIONS, read_delimited
 from staycast.sources.figures import figures_table
 from staycast.sources.inputs import Inputs, start_job
 from staycast.sources.merged import MergedTable
+from staycast.sources.records import ExportError, RecordScan
 from staycast.sources.schemas import SCHEMAS
 from staycast.sources.store import Store
 from tests.compare import assert_same_rows, file_states, run_sql, tuples
@@ -59,7 +60,7 @@ def test_an_unfit_header_is_refused(spark, tmp_path, header, complaint):
         read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"])
 
 
-def test_only_files_with_line_breaks_in_values_are_parsed_whole(spark, tmp_path):
+def test_files_are_split_without_a_shuffle_with_or_without_line_breaks_in_values(spark, tmp_path):
     session, schema = spark.newSession(), StructType.fromDDL("id int, note string")
     session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
     plain = "id,note\n" + "".join(f'{number},"a, b"\n' for number in range(5000))
@@ -68,17 +69,16 @@ def test_only_files_with_line_breaks_in_values_are_parsed_whole(spark, tmp_path)
 
     rows = read_delimited(session, str(tmp_path), schema)
     assert tuples(rows.groupBy("note").count()) == [("a\nb", 1), ("a, b", 10_000)]
-    for name, shuffles in (("plain.csv", 0), ("with break%.csv", 1), ("", 1)):
+    for name in ("plain.csv", "with break%.csv", ""):
         scan = read_delimited(session, str(tmp_path / name), schema)
-        assert scan._jdf.queryExecution().sparkPlan().toString().count("Exchange") == shuffles
+        assert "Exchange" not in scan._jdf.queryExecution().sparkPlan().toString()
         assert max(count for _, count in scan.groupBy(F.spark_partition_id()).count().collect()) < 1200
 
 
-def test_declaring_line_breaks_spares_the_pass_that_looks_for_them(spark, tmp_path, monkeypatch):
+def test_declaring_no_line_breaks_spares_the_pass_that_looks_for_them(spark, tmp_path, monkeypatch):
     (tmp_path / "weeks.csv").write_text("year,week,week_start\n2019,1,2019-01-01\n")
-    monkeypatch.delattr(delimited, "_files_with_quoted_line_breaks")
-    for declared in (False, True):
-        assert read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"], line_breaks=declared).count() == 1
+    monkeypatch.delattr(RecordScan, "_splits")
+    assert read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"], line_breaks=False).count() == 1
 
 
 def test_only_starting_a_job_changes_the_session(spark, tmp_path):
