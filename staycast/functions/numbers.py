@@ -36,3 +36,16 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     ``rand`` depends on how rows are partitioned, so a rerun or a retried task could draw differently.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+
+
+def row_hash(*values: Column | str) -> Column:
+    """A 64-bit hash of some values. Unlike Spark's own, it depends on which of them are null."""
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def rows_digest(*values: Column | str) -> Column:
+    """Aggregate: a number that changes with any value and any added or lost row, but not with the rows' order.
+
+    It is a sum, so the digests of the parts of a table add up to that of the whole.
+    """
+    return F.sum(row_hash(*values).cast("decimal(28)"))

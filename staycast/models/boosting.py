@@ -1,14 +1,22 @@
-"""Gradient-boosted trees, trained across the cluster by MLlib."""
+"""Gradient-boosted trees, trained across the cluster by MLlib.
+
+MLlib can neither stop a fit with a patience nor continue one. So a long fit is a series of MLlib fits, its blocks, each
+on the stored residuals of those before it. After every block the fit may end or be stored, and no tree is grown twice.
+"""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, fields, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.models.blocks import Block, FitProgress, Margins
+from staycast.models.curves import classifier_curve
+from staycast.models.ensembles import Ensemble, assemble
 from staycast.models.features import VECTOR, Encoding, feature_vector
 from staycast.models.training_sets import TrainingSet
 
@@ -32,6 +40,8 @@ class BoostParams:
     validation_loss: str = "squared"
     """``squared`` or ``absolute``. A classifier is always validated by its log loss."""
     seed: int = 2019
+    block_trees: int = 500
+    """The most trees that one MLlib fit grows, and so the most that a stopped fit loses."""
 
     @property
     def label(self) -> str:
@@ -40,17 +50,30 @@ class BoostParams:
         values |= {field.name: float(values[field.name]) for field in fields(self) if field.type is float}
         return "+".join(f"{name}-{value}" for name, value in values.items())
 
+    def blocks(self, validated: bool) -> list[range]:
+        """The numbers of each block's trees. A fit that may stop early starts with twice its patience, and doubles."""
+        if min(self.trees, self.block_trees) < 1:
+            raise ValueError("a fit and its blocks need at least one tree")
+        shortest = max(2 * self.patience, 1) if validated and self.patience is not None else self.block_trees
+        blocks, grown = [], 0
+        while grown < self.trees:
+            blocks.append(range(grown, min(grown + min(max(shortest, grown), self.block_trees), self.trees)))
+            grown = blocks[-1].stop
+        return blocks
+
 
 @dataclass(frozen=True)
 class BoostedModel:
     """A fitted ensemble with all that is needed to apply it to new rows."""
 
-    ensemble: GBTRegressionModel | GBTClassificationModel
+    ensemble: Ensemble
     encoding: Encoding
     target: str
     params: BoostParams
     validation_losses: Sequence[float] = ()
     """The loss after each tree that was grown, including those that were then cut off."""
+    fingerprint: str = ""
+    """That of the rows which it was fitted and validated on."""
 
     @property
     def is_classifier(self) -> bool:
@@ -78,17 +101,25 @@ class BoostedModel:
         kept = trees
         if self.validation_losses:
             kept = best_point(self.validation_losses[:trees], self.params.patience)[0] + 1
-        return replace(self, ensemble=_first_trees(self.ensemble, kept), params=replace(self.params, trees=trees))
+        shortened = assemble(type(self.ensemble), [self.ensemble], kept)
+        return replace(self, ensemble=shortened, params=replace(self.params, trees=trees))
 
 
-def fit_regressor(training: TrainingSet, target: str, params: BoostParams) -> BoostedModel:
-    """Boost with squared loss, and keep the trees up to the lowest loss on the validation rows."""
-    return _fit(GBTRegressor, training, target, params)
+def fit_regressor(
+    training: TrainingSet, target: str, params: BoostParams, progress: FitProgress | None = None
+) -> BoostedModel:
+    """Boost with squared loss, and keep the trees up to the lowest loss on the validation rows.
 
+    With ``progress``, a fit of several blocks stores each of them, and goes on after those that it finds stored.
+    """
+    return _fit(GBTRegressionModel, training, target, params, progress)
 
-def fit_classifier(training: TrainingSet, label: str, params: BoostParams) -> BoostedModel:
-    """Boost a 0/1 label with log loss. Scoring gives the probability of a 1."""
-    return _fit(GBTClassifier, training, label, params)
+
+def fit_classifier(
+    training: TrainingSet, label: str, params: BoostParams, progress: FitProgress | None = None
+) -> BoostedModel:
+    """Boost a 0/1 label with log loss, and otherwise like ``fit_regressor``. Scoring gives the probability of a 1."""
+    return _fit(GBTClassificationModel, training, label, params, progress)
 
 
 def best_point(losses: Sequence[float], patience: int | None) -> tuple[int, bool]:
@@ -138,39 +169,75 @@ def score_by(rows: DataFrame, models: Mapping[object, BoostedModel], key: Column
     return scored.select(*rows.columns, prediction.alias(output))
 
 
-def _fit(learner: type, training: TrainingSet, target: str, params: BoostParams) -> BoostedModel:
-    """MLlib cannot resume a fit, so patience is served by doubling the number of trees until it runs out."""
+def _fit(
+    kind: type[Ensemble], training: TrainingSet, target: str, params: BoostParams, progress: FitProgress | None
+) -> BoostedModel:
     fitted, validation = training.fitted_and_validation
-    estimator = learner(
+    planned, fingerprint = params.blocks(validation.n_rows > 0), training.fingerprint(target)
+    progress = progress if len(planned) > 1 else None
+    blocks, losses = [], []
+    with closing(Margins(training, target)) as margins:
+        for numbers in planned:
+            address = f"{fingerprint}/{kind.__name__}/{replace(params, trees=numbers.stop).label}"
+            block = progress and progress.load(address)
+            if not block:
+                if blocks:
+                    block = _further_block(kind, training, params, numbers, *margins.after(blocks))
+                else:
+                    block = _first_block(kind, training, target, params, numbers)
+                if progress:
+                    progress.save(address, block)
+            blocks.append(block)
+            losses += block.validation_losses
+            if best_point(losses, params.patience)[1]:
+                break
+    ensemble = assemble(kind, [block.trees for block in blocks])
+    return BoostedModel(ensemble, fitted.encoding, target, params, losses, fingerprint).best_within(params.trees)
+
+
+def _first_block(kind: type[Ensemble], rows: TrainingSet, target: str, params: BoostParams, numbers: range) -> Block:
+    fitted, validation = rows.fitted_and_validation
+    learner = GBTClassifier if kind is GBTClassificationModel else GBTRegressor
+    grown = _estimator(learner, fitted.encoding, params, numbers).fit(fitted.labelled(target, fitted.encoding))
+    model = BoostedModel(grown, fitted.encoding, target, params)
+    losses = model.losses(validation, params.validation_loss) if validation.n_rows else []
+    return Block(assemble(GBTRegressionModel, [grown]), losses)
+
+
+def _further_block(
+    kind: type[Ensemble], rows: TrainingSet, params: BoostParams, numbers: range, fitted: DataFrame, held: DataFrame
+) -> Block:
+    """Grow trees on what the margins leave unexplained.
+
+    A classifier's residual is ``2 (label - probability)``. Up to a constant, its squared loss bounds the log loss from
+    above and has the same gradient, so a block starts with the step that log loss would take, and never overshoots.
+
+    MLlib would count a block's first tree in full, which makes the validation loss jump. It gets the learning rate
+    like any other, and the rest of what it found stays in the residuals.
+    """
+    encoding, n_held = rows.fitted_and_validation[0].encoding, rows.fitted_and_validation[1].n_rows
+    label, margin, is_classifier = F.col("label"), F.col("margin"), kind is GBTClassificationModel
+    residual = 2 * label - 1 - F.tanh(margin) if is_classifier else label - margin
+    grown = _estimator(GBTRegressor, encoding, params, numbers).fit(fitted.withColumn("label", residual))
+    trees = assemble(GBTRegressionModel, [grown], first_weight=params.rate)
+    if not n_held:
+        return Block(trees, [])
+    if is_classifier:
+        # MLlib's log loss, by which the first block is validated, is twice the usual one.
+        return Block(trees, [2 * point.log_loss for point in sorted(classifier_curve(held, trees).collect())])
+    return Block(trees, list(trees.evaluateEachIteration(held.withColumn("label", residual), params.validation_loss)))
+
+
+def _estimator(learner: type, encoding: Encoding, params: BoostParams, numbers: range) -> GBTRegressor | GBTClassifier:
+    return learner(
         featuresCol=VECTOR,
+        maxIter=len(numbers),
         maxDepth=params.depth,
         # MLlib's gradient of the squared loss is twice the residual.
         stepSize=params.rate / 2,
         minInstancesPerNode=params.min_leaf_rows,
         subsamplingRate=params.row_share,
         featureSubsetStrategy="all" if params.feature_share == 1 else str(params.feature_share),
-        maxBins=max([params.bins, *map(len, fitted.encoding.categories.values())]),
-        seed=params.seed,
+        maxBins=max([params.bins, *map(len, encoding.categories.values())]),
+        seed=params.seed + numbers.start,
     )
-    stops_early = params.patience is not None and validation.n_rows > 0
-    budget = min(params.trees, 2 * params.patience) if stops_early else params.trees
-    while True:
-        ensemble = estimator.setMaxIter(budget).fit(fitted.labelled(target, fitted.encoding))
-        model = BoostedModel(ensemble, fitted.encoding, target, params)
-        if not validation.n_rows:
-            return model
-        losses = model.losses(validation, params.validation_loss)
-        if budget == params.trees or best_point(losses, params.patience)[1]:
-            return replace(model, validation_losses=losses).best_within(params.trees)
-        budget = min(params.trees, 2 * budget)
-
-
-def _first_trees(ensemble: GBTRegressionModel | GBTClassificationModel, count: int):
-    """An ensemble of the first trees. Only the JVM class has a constructor that takes trees."""
-    if count >= ensemble.getNumTrees:
-        return ensemble
-    original = ensemble._java_obj
-    constructor = getattr(SparkSession.active().sparkContext._jvm, original.getClass().getName())
-    trees, weights = original.trees()[:count], original.treeWeights()[:count]
-    shortened = constructor(ensemble.uid, trees, weights, ensemble.numFeatures).setFeaturesCol(VECTOR)
-    return type(ensemble)(shortened).setFeaturesCol(VECTOR)

@@ -102,9 +102,9 @@ def category_dictionary(rows: DataFrame, features: FeatureSet, by: str = "countr
     )
 
 
-def unseen_categories(rows: DataFrame, key: str, features: FeatureSet, dictionary: DataFrame) -> DataFrame:
-    """``country``, ``key``, ``feature`` and ``category`` wherever a ``category_dictionary`` lacks a row's value."""
-    values = _categories(rows, features, ["country", key])
+def unseen_categories(rows: DataFrame, keys: Sequence[str], features: FeatureSet, dictionary: DataFrame) -> DataFrame:
+    """``country``, ``keys``, ``feature`` and ``category`` wherever a ``category_dictionary`` lacks a row's value."""
+    values = _categories(rows, features, ["country", *keys])
     return values.join(dictionary, ["country", "feature", "category"], "left_anti").select(*values.columns)
 
 

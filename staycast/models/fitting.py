@@ -10,23 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.concurrency import map_jobs
-from staycast.models.boosting import BoostedModel, BoostParams, fit_regressor, score_by
+from staycast.models.blocks import FitProgress
+from staycast.models.boosting import BoostedModel, BoostParams, fit_classifier, fit_regressor, score_by
+from staycast.models.curves import classifier_curve
 from staycast.models.features import FeatureSet
 from staycast.models.training_sets import TrainingSet, training_sets
 from staycast.sources.figures import figures_table
 
-Learner = Callable[[TrainingSet, str, BoostParams], BoostedModel]
+Learner = Callable[[TrainingSet, str, BoostParams, FitProgress | None], BoostedModel]
 
 
 def fit_per_country(
-    rows: DataFrame, features: FeatureSet, params: Mapping[str, BoostParams], row_key: str
+    rows: DataFrame,
+    features: FeatureSet,
+    params: Mapping[str, BoostParams],
+    row_key: str,
+    progress: FitProgress | None = None,
 ) -> dict[str, dict[str, BoostedModel]]:
     """For each target in ``params``, one regressor per country that has rows."""
     with training_sets(rows, features, list(params), row_key) as sets:
 
         def fit(task: tuple[str, str]) -> BoostedModel:
             country, target = task
-            return fit_regressor(sets[country], target, params[target])
+            return fit_regressor(sets[country], target, params[target], progress)
 
         tasks = list(itertools.product(sets, params))
         models = dict(zip(tasks, map_jobs(rows.sparkSession, fit, tasks)))
@@ -34,12 +40,19 @@ def fit_per_country(
 
 
 def fit_per_fold(
-    training: TrainingSet, target: str, params: BoostParams, learner: Learner = fit_regressor
+    training: TrainingSet,
+    target: str,
+    params: BoostParams,
+    learner: Learner = fit_regressor,
+    progress: FitProgress | None = None,
 ) -> dict[int, BoostedModel]:
     """For each occupied fold, a model of the other folds. There is none if all rows share one fold."""
+
+    def fit(fold: int) -> BoostedModel:
+        return learner(training.leave_out(fold)[0], target, params, progress)
+
     folds = training.folds if len(training.folds) > 1 else []
-    spark = training.rows.sparkSession
-    return dict(zip(folds, map_jobs(spark, lambda fold: learner(training.leave_out(fold)[0], target, params), folds)))
+    return dict(zip(folds, map_jobs(training.rows.sparkSession, fit, folds)))
 
 
 def score_out_of_fold(rows: DataFrame, models: Mapping[int, BoostedModel], output: str) -> DataFrame:
@@ -80,6 +93,41 @@ def cv_curves(
     return losses.groupBy("target", "iter").agg(*figures)
 
 
+def cv_accuracy_curve(
+    spark: SparkSession,
+    training: TrainingSet | None,
+    label: str,
+    params: BoostParams,
+    folds: int,
+    progress: FitProgress | None = None,
+) -> DataFrame:
+    """Per ``iter``, the folds' accuracy after ``iter + 1`` trees of a classifier, which predicts 1 above 0.5.
+
+    ``train_mean`` and the log loss ``train_loss`` are means on the fitted rows. ``test_mean`` and its sample
+    deviation ``test_std`` are on the left-out rows. There are no rows unless all ``folds`` are occupied.
+    """
+
+    def curve(fold: int) -> list[tuple]:
+        sides = training.without_validation().leave_out(fold)
+        model = fit_classifier(sides[0], label, params, progress)
+        curves = (classifier_curve(rows.labelled(label, model.encoding), model.ensemble).collect() for rows in sides)
+        steps = zip(*map(sorted, curves))
+        return [(train.iter, train.accuracy, test.accuracy, train.log_loss) for train, test in steps]
+
+    occupied = training.folds if training and len(training.folds) == folds else []
+    points = itertools.chain.from_iterable(map_jobs(spark, curve, occupied))
+    return (
+        figures_table(spark, points, "iter int, train double, test double, loss double")
+        .groupBy("iter")
+        .agg(
+            F.avg("train").alias("train_mean"),
+            F.avg("test").alias("test_mean"),
+            F.stddev_samp("test").alias("test_std"),
+            F.avg("loss").alias("train_loss"),
+        )
+    )
+
+
 def importance_table(spark: SparkSession, models: Iterable[tuple[object, BoostedModel]], key: str) -> DataFrame:
     """One row per model and feature. ``key`` declares the column for each model's label, like ``fold int``."""
     shares = [

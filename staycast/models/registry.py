@@ -1,22 +1,17 @@
 """Stored models, addressed by country, target and all their parameters."""
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from urllib.parse import quote, unquote
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from staycast.concurrency import map_jobs
 from staycast.models.boosting import BoostedModel, BoostParams
 from staycast.models.features import Encoding
+from staycast.models.versions import Card, VersionedEnsemble
 from staycast.sources.files import Files
 
-# Holds all that scoring needs besides the trees. It is written last, so it also marks a complete model.
-_CARD = "card.json"
-
 # Marks the root once training has run, and the folder of each country that it had rows for.
 _TRAINED = "_trained"
 
@@ -26,7 +21,7 @@ class ModelNotFound(LookupError):
 
 
 class ModelRegistry:
-    """MLlib model folders under one root, each with a card of its encoding and parameters."""
+    """Versioned models under one root. A version's card holds its encoding, parameters and fingerprint."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,36 +43,40 @@ class ModelRegistry:
             raise ModelNotFound(f"no training has stored models in {self.root}")
         return [unquote(name.removeprefix("country=")) for name in names if name.startswith("country=")]
 
-    def has(self, country: str, target: str, params: BoostParams) -> bool:
-        return self._files.exists(f"{self.path(country, target, params)}/{_CARD}")
+    def history(self, country: str, target: str, params: BoostParams) -> VersionedEnsemble:
+        """The versions at an address."""
+        return VersionedEnsemble(self.spark, self.path(country, target, params))
+
+    def has(self, country: str, target: str, params: BoostParams, fingerprint: str | None = None) -> bool:
+        """Whether the current version is whole and, if a fingerprint is given, was trained on rows that have it."""
+        card = self.history(country, target, params).card()
+        return card is not None and fingerprint in (None, card.details["fingerprint"])
 
-    def save(self, country: str, model: BoostedModel) -> None:
-        """Store a model in place of any earlier one at its address."""
-        path = self.path(country, model.target, model.params)
-        model.ensemble.write().overwrite().save(path)
-        card = {
-            "classifier": model.is_classifier,
+    def save(self, country: str, model: BoostedModel) -> str:
+        """Store a model as the next version at its address, and name it. Until then, the earlier one is loaded."""
+        details = {
             "encoding": asdict(model.encoding),
             "params": asdict(model.params),
             "validation_losses": list(model.validation_losses),
+            "fingerprint": model.fingerprint,
         }
-        self._files.write_line(f"{path}/{_CARD}", json.dumps(card))
+        return self.history(country, model.target, model.params).save(model.ensemble, details)
+
+    def restore(self, country: str, target: str, params: BoostParams, version: str) -> str:
+        """Make an earlier version current again, under a new name. No trees are copied."""
+        return self.history(country, target, params).publish(self._card(country, target, params, version))
 
     def save_countries(self, models: Mapping[str, BoostedModel]) -> None:
         """Declare the countries, and store the model of each."""
         self.declare(models)
         map_jobs(self.spark, lambda country: self.save(country, models[country]), models)
 
-    def load(self, country: str, target: str, params: BoostParams) -> BoostedModel:
-        """Raises ``ModelNotFound`` unless a model with exactly these parameters was stored completely."""
-        path = self.path(country, target, params)
-        if not self.has(country, target, params):
-            raise ModelNotFound(f"no model is stored at {path}")
-        card = json.loads(self._files.first_line(f"{path}/{_CARD}"))
-        if BoostParams(**card["params"]) != params:
-            raise ModelNotFound(f"the model at {path} was trained with {card['params']}")
-        ensemble = (GBTClassificationModel if card["classifier"] else GBTRegressionModel).load(path)
-        return BoostedModel(ensemble, Encoding(**card["encoding"]), target, params, card["validation_losses"])
+    def load(self, country: str, target: str, params: BoostParams, version: str | None = None) -> BoostedModel:
+        """The current or the named version. Raises ``ModelNotFound`` unless it is whole and has these parameters."""
+        card = self._card(country, target, params, version)
+        ensemble, details = self.history(country, target, params).load(card), card.details
+        encoding = Encoding(**details["encoding"])
+        return BoostedModel(ensemble, encoding, target, params, details["validation_losses"], details["fingerprint"])
 
     def load_countries(
         self, target: str, params: BoostParams, countries: Sequence[str] | None = None
@@ -86,5 +85,14 @@ class ModelRegistry:
         countries = self.trained_countries() if countries is None else countries
         return dict(zip(countries, map_jobs(self.spark, lambda country: self.load(country, target, params), countries)))
 
+    def _card(self, country: str, target: str, params: BoostParams, version: str | None) -> Card:
+        history = self.history(country, target, params)
+        card = history.card(version)
+        if card is None:
+            raise ModelNotFound(f"no model is stored at {history.path}" + (f" as version {version}" if version else ""))
+        if BoostParams(**card.details["params"]) != params:
+            raise ModelNotFound(f"the model at {history.path} was trained with {card.details['params']}")
+        return card
+
     def _folder(self, country: str) -> str:
         return f"{self.root}/country={quote(country, safe='')}"

@@ -1,5 +1,6 @@
 """Training rows, cached once and shared by all the fits on them."""
 
+import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -10,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.numbers import is_finite
+from staycast.functions.numbers import is_finite, row_hash, rows_digest
 from staycast.models.features import VECTOR, Encoding, FeatureSet, category_of
 from staycast.sources.scratch import enable_checkpoints
 
@@ -21,12 +22,13 @@ _MAX_PARTITION_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class Part:
-    """The rows of a training set that share ``fold`` and ``validation``: their number and their categories."""
+    """The rows of a training set that share ``fold`` and ``validation``, with a digest for each target."""
 
     fold: int
     validation: bool
     n_rows: int
     categories: Mapping[str, Sequence[int]]
+    digests: Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class TrainingSet:
     rows: DataFrame
     features: FeatureSet
     parts: Sequence[Part]
+    partitions: int
 
     @property
     def n_rows(self) -> int:
@@ -56,6 +59,12 @@ class TrainingSet:
                 raise ValueError(f"{name} has more than max_categories={self.features.max_categories} categories")
         return Encoding(self.features.names, categories)
 
+    def fingerprint(self, target: str) -> str:
+        """Stands for all that a fit sees: the features, and each row's key, values, target and role, in any order."""
+        roles = [(rows.n_rows, sum(part.digests[target] for part in rows.parts)) for rows in self.fitted_and_validation]
+        described = (tuple(self.features.names), tuple(self.features.categorical), target, roles)
+        return hashlib.sha256(repr(described).encode()).hexdigest()[:32]
+
     def leave_out(self, fold: int) -> tuple["TrainingSet", "TrainingSet"]:
         """The other folds, and that fold."""
         return self._divide("fold", fold)
@@ -105,7 +114,7 @@ def training_sets(
     rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
     for target in targets:
         rows = rows.where(is_finite(F.col(target)))
-    parts = _parts_by_group(rows, features, by)
+    parts = _parts_by_group(rows, features, targets, row_key, by)
     sizes = {group: sum(part.n_rows for part in of_group) for group, of_group in parts.items()}
     columns = dict.fromkeys((*features.names, *targets, *defaults))
     sets = {}
@@ -113,20 +122,25 @@ def training_sets(
         for group in sorted(sizes, key=sizes.get, reverse=True):
             partitions = _partitions_for(sizes[group], spark.sparkContext.defaultParallelism)
             ordered = rows.where(F.col(by) == group).repartition(partitions, row_key).sortWithinPartitions(row_key)
-            sets[group] = TrainingSet(ordered.select(*columns).persist(), features, parts[group])
+            sets[group] = TrainingSet(ordered.select(*columns).persist(), features, parts[group], partitions)
         yield sets
     finally:
         for training in sets.values():
             training.rows.unpersist()
 
 
-def _parts_by_group(rows: DataFrame, features: FeatureSet, by: str) -> dict[str, list[Part]]:
-    """Counts and categories from one pass. One category beyond the limit is fetched, to refuse the fit by."""
+def _parts_by_group(
+    rows: DataFrame, features: FeatureSet, targets: Sequence[str], row_key: str, by: str
+) -> dict[str, list[Part]]:
+    """Counts, categories and digests from one pass. One category beyond the limit is fetched, to refuse the fit by."""
     seen = [F.slice(F.collect_set(category_of(name)), 1, features.max_categories + 1) for name in features.categorical]
-    tallies = rows.groupBy(by, "fold", "validation").agg(F.count("*"), *seen).collect()
+    digests = [rows_digest("_inputs", target) for target in targets]
+    hashed = rows.withColumn("_inputs", row_hash(row_key, *features.names))
+    tallies = hashed.groupBy(by, "fold", "validation").agg(F.count("*"), *seen, *digests).collect()
     parts = defaultdict(list)
-    for group, fold, validation, n_rows, *categories in tallies:
-        parts[group].append(Part(fold, validation, n_rows, dict(zip(features.categorical, categories))))
+    for group, fold, validation, n_rows, *found in tallies:
+        categories, of_targets = zip(features.categorical, found), zip(targets, map(int, found[len(seen) :]))
+        parts[group].append(Part(fold, validation, n_rows, dict(categories), dict(of_targets)))
     return parts
 
 

@@ -29,18 +29,24 @@ def read_loss_logs(spark: SparkSession, training_path: str, validation_path: str
 
 
 def log_new_runs(inputs: Inputs, store: Store) -> DataFrame:
-    """Append the runs that the stored log lacks, under the next ``batch_no``, and return the whole log."""
+    """Append the runs that the stored log lacks, under the next ``batch_no``, and return ``logged_runs``."""
     runs, batch_no = inputs["training_runs"], 1
     if store.has(RUN_OUTCOMES):
         logged = store.read(RUN_OUTCOMES)
         runs = materialize(restrict_to_keys(runs, logged, ["run_id"], keep=False))
         if runs.isEmpty():
-            return logged
+            return logged_runs(store)
         # A first start that found no runs has left an empty log, and still counts as the first batch.
         batch_no = (logged.agg(F.max("batch_no")).first()[0] or 1) + 1
     outcomes = training_logs.run_outcomes(runs, inputs["training_logs"])
     store.append(RUN_OUTCOMES, outcomes.select("run_id", F.lit(batch_no).alias("batch_no"), *outcomes.columns[1:]))
-    return store.read(RUN_OUTCOMES)
+    return logged_runs(store)
+
+
+def logged_runs(store: Store) -> DataFrame:
+    """Each run's earliest entry. Two starts at the same time may both have appended it."""
+    log = store.read(RUN_OUTCOMES)
+    return log.groupBy("run_id").agg(F.min(F.struct(*log.columns)).alias("entry")).select("entry.*")
 
 
 def learning_curves(spark: SparkSession, data_dir: str, log_files: tuple[str, str] | None = None) -> DataFrame:

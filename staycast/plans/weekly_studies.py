@@ -10,6 +10,7 @@ from staycast.concurrency import run_jobs
 from staycast.functions.codes import CODE
 from staycast.functions.errors import ZeroActual, ratio, relative_error
 from staycast.models import fitting
+from staycast.models.blocks import FitProgress
 from staycast.models.boosting import BoostedModel, BoostParams, fit_classifier, score, score_by, score_each
 from staycast.models.features import WEEKLY, WEEKLY_EXTENDED
 from staycast.models.training_sets import training_sets
@@ -17,6 +18,7 @@ from staycast.operators import evaluation, profile, quality, splits
 from staycast.operators.evaluation import prediction_of
 from staycast.operators.panel import ROW_KEY
 from staycast.operators.rows import attach
+from staycast.operators.training_logs import best_iteration
 from staycast.plans import panel
 from staycast.plans.baseline import CURVE_COLUMNS
 from staycast.plans.geography import with_elevation, with_geography
@@ -26,6 +28,8 @@ from staycast.sources.scratch import materialize
 from staycast.sources.store import Store
 
 SCORED_WEEKS = "scored_weeks"
+ACCURACY_CURVE = "accuracy_curve"
+BEST_ACCURACY = "reports/best_accuracy"
 
 ParamsPerTarget = Mapping[str, BoostParams]
 
@@ -41,6 +45,7 @@ CLASSIFIER_PARAMS = BoostParams(trees=1000, depth=6, seed=42)
 QUICK_PARAMS = BoostParams(trees=6, depth=4, rate=0.5, min_leaf_rows=40, seed=42)
 QUICK_PER_TARGET = dict.fromkeys(TARGETS, QUICK_PARAMS)
 QUICK_CURVE_PARAMS = dict.fromkeys(TARGETS, replace(QUICK_PARAMS, trees=20, depth=3))
+QUICK_ACCURACY_PARAMS = replace(QUICK_PARAMS, trees=20)
 
 _OUTCOME = ("availability", *TARGETS, *map(prediction_of, TARGETS))
 
@@ -92,7 +97,7 @@ def study_transfer(
     """Score the cleaned panel of all other countries with one country's models of booked weeks."""
     properties = panel.model_properties(inputs, with_geography)
     _, clean = panel.store_booked_panel(inputs, store, [country], properties)
-    models = _fit_on_train_side(splits.group_split(clean), country, params)
+    models = _fit_on_train_side(splits.group_split(clean), store, country, params)
     abroad = quality.clean_rows(panel.weekly_panel(inputs, properties=properties)).where(
         (F.col("country") != country) & (F.col("revenue") >= 0)
     )
@@ -114,18 +119,15 @@ def study_booking_chance(
     inputs: Inputs, store: Store, params: BoostParams = CLASSIFIER_PARAMS, folds: int = 3
 ) -> DataFrame:
     """Classify all countries' open weeks as booked or not, and report the cross-validated accuracy."""
-    weeks = splits.group_split(panel.modelling_rows(inputs, properties=panel.model_properties(inputs, with_elevation)))
-    label = (F.col("occupancy") > 0).cast("int").alias("label")
-    weeks = materialize(weeks.select(*dict.fromkeys((*ROW_KEY, *WEEKLY.names)), "side", label))
-    train = weeks.where(F.col("side") == "train").withColumn("pool", F.lit("all"))
-    train = splits.random_folds(splits.validation_split(train, "line_id", share=0.25), "line_id", folds)
+    weeks, progress = _labelled_weeks(inputs), FitProgress.within(store)
+    train = splits.validation_split(_pooled_folds(weeks, folds), "line_id", share=0.25)
     model, fold_models = None, {}
     with training_sets(train, WEEKLY, ["label"], "line_id", by="pool") as sets:
         if sets:
             model, fold_models = run_jobs(
                 store.spark,
-                lambda: fit_classifier(sets["all"], "label", params),
-                lambda: fitting.fit_per_fold(sets["all"], "label", params, fit_classifier),
+                lambda: fit_classifier(sets["all"], "label", params, progress),
+                lambda: fitting.fit_per_fold(sets["all"], "label", params, fit_classifier, progress),
             )
     predicted_label = (F.col("probability") > 0.5).cast("int")
     accuracy = (
@@ -141,6 +143,24 @@ def study_booking_chance(
     return store.read(SCORED_WEEKS)
 
 
+def cross_validate_booking_chance(
+    inputs: Inputs, store: Store, params: BoostParams = CLASSIFIER_PARAMS, folds: int = 3
+) -> DataFrame:
+    """Store the classifier's cross-validated accuracy after each tree, and a report of the best step.
+
+    ``majority_share`` is the accuracy of always predicting the commoner label of all ``n_rows`` open weeks.
+    """
+    weeks, progress = _labelled_weeks(inputs), FitProgress.within(store)
+    with training_sets(_pooled_folds(weeks, folds), WEEKLY, ["label"], "line_id", by="pool") as sets:
+        curve = fitting.cv_accuracy_curve(store.spark, sets.get("all"), "label", params, folds, progress)
+    is_best = F.row_number().over(Window.orderBy(F.desc("test_mean"), "iter")) == 1
+    majority_share = F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share")
+    sizes = weeks.agg(F.count("*").alias("n_rows"), majority_share)
+    stored = store.write(ACCURACY_CURVE, attach(curve.withColumn("is_best", is_best), sizes, []))
+    store.write(BEST_ACCURACY, best_iteration(stored.drop("is_best"), "test_mean", [], minimize=False))
+    return stored
+
+
 def cross_validate_open_weeks(inputs: Inputs, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS) -> DataFrame:
     """The three-fold loss curves of the open-weeks study's training side, beside the loss of a constant."""
     properties = panel.model_properties(inputs, with_geography, [country])
@@ -187,6 +207,13 @@ def booked_week_classifier(spark: SparkSession, data_dir: str, params: BoostPara
     return study_booking_chance(start_job(spark, data_dir), Store.scratch(spark), params)
 
 
+def booked_week_accuracy_curve(
+    spark: SparkSession, data_dir: str, params: BoostParams = QUICK_ACCURACY_PARAMS
+) -> DataFrame:
+    """Three-fold accuracy of the booked-week classifier after each tree, marking the best number of trees."""
+    return cross_validate_booking_chance(start_job(spark, data_dir), Store.scratch(spark), params)
+
+
 def weekly_cv_curve(
     spark: SparkSession, data_dir: str, country: str = "FR", params: ParamsPerTarget = QUICK_CURVE_PARAMS
 ) -> DataFrame:
@@ -237,6 +264,17 @@ def _model_columns(weeks: DataFrame) -> DataFrame:
     return weeks.select("country", CODE, "line_id", *WEEKLY_EXTENDED.names, *TARGETS)
 
 
+def _labelled_weeks(inputs: Inputs) -> DataFrame:
+    weeks = splits.group_split(panel.modelling_rows(inputs, properties=panel.model_properties(inputs, with_elevation)))
+    label = (F.col("occupancy") > 0).cast("int").alias("label")
+    return materialize(weeks.select(*dict.fromkeys((*ROW_KEY, *WEEKLY.names)), "side", label))
+
+
+def _pooled_folds(weeks: DataFrame, folds: int) -> DataFrame:
+    """The training side of all countries as one ``pool``, dealt into folds."""
+    return splits.random_folds(weeks.where(F.col("side") == "train").withColumn("pool", F.lit("all")), "line_id", folds)
+
+
 def _cross_validate(weeks: DataFrame, country: str, params: ParamsPerTarget, folds: int = 3) -> DataFrame:
     train = _model_columns(weeks.where(splits.side_of() == "train"))
     dealt = materialize(splits.random_folds(train, "line_id", folds))
@@ -250,8 +288,9 @@ def _cross_validate(weeks: DataFrame, country: str, params: ParamsPerTarget, fol
 
 def _fit_and_score(weeks: DataFrame, store: Store, country: str, params: ParamsPerTarget) -> DataFrame:
     sided = splits.group_split(weeks)
-    splits.require_no_leak(sided)
-    models = _fit_on_train_side(sided, country, params)
+    _, models = run_jobs(
+        store.spark, lambda: splits.require_no_leak(sided), lambda: _fit_on_train_side(sided, store, country, params)
+    )
     trained = [(country, model) for model in models.values() if model]
     store.write_all(
         {
@@ -262,9 +301,11 @@ def _fit_and_score(weeks: DataFrame, store: Store, country: str, params: ParamsP
     return store.read(SCORED_WEEKS)
 
 
-def _fit_on_train_side(sided: DataFrame, country: str, params: ParamsPerTarget) -> dict[str, BoostedModel | None]:
+def _fit_on_train_side(
+    sided: DataFrame, store: Store, country: str, params: ParamsPerTarget
+) -> dict[str, BoostedModel | None]:
     train = splits.validation_split(sided.where(F.col("side") == "train"), "line_id")
-    models = fitting.fit_per_country(train, WEEKLY_EXTENDED, params, "line_id")
+    models = fitting.fit_per_country(train, WEEKLY_EXTENDED, params, "line_id", FitProgress.within(store))
     return {target: by_country.get(country) for target, by_country in models.items()}
 
 

@@ -10,7 +10,7 @@ from staycast.functions.codes import country_of
 from staycast.models.boosting import BoostedModel, BoostParams, score_by
 from staycast.operators.panel import ROW_KEY, with_attributes
 from staycast.operators.quality import OPEN_YEAR
-from staycast.plans.training import model_registry
+from staycast.plans.sweeps import model_registry
 from staycast.sources.store import Store
 from staycast.streaming.feeds import Feed
 

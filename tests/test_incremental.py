@@ -15,6 +15,7 @@ from staycast.operators import quality, stays
 from staycast.operators.elevation import attach_elevation, lookup_status, usable_replies
 from staycast.plans import current_weeks, panel, runs, runs_sql, training
 from staycast.plans.geography import with_elevation
+from staycast.plans.sweeps import model_registry
 from staycast.streaming import bookings, elevation, scoring
 from staycast.streaming.feeds import Feed, await_all, read_appended
 from tests.compare import assert_same_rows, file_states, run_sql, tuples
@@ -110,7 +111,7 @@ def test_streamed_forecasts_equal_those_of_the_stored_model(odd_inputs, store, r
     statuses = forecasts.select("status", F.col("predicted_revenue").isNotNull()).distinct()
     assert tuples(statuses) == [("no_model", False), ("scored", True), ("unknown_property", False)]
     known = lines.join(properties.where("country = 'DE' AND accommodation_type IS NOT NULL"), CODE)
-    expected = score(known, training.model_registry(store).load("DE", "revenue", params), "predicted_revenue")
+    expected = score(known, model_registry(store).load("DE", "revenue", params), "predicted_revenue")
     columns = ["line_id", "predicted_revenue"]
     assert_same_rows(forecasts.where("status = 'scored'").select(*columns), expected.select(*columns))
 

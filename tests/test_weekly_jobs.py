@@ -13,7 +13,7 @@ from staycast.models.features import WEEKLY_EXTENDED
 from staycast.models.fitting import fit_per_country
 from staycast.models.registry import ModelNotFound
 from staycast.operators import splits
-from staycast.plans import forecasts, panel, panel_sql, training, weekly_studies
+from staycast.plans import forecasts, panel, panel_sql, sweeps, training, weekly_studies
 from staycast.plans.geography import with_geography
 from staycast.plans.weekly_studies import QUICK_PARAMS, QUICK_PER_TARGET
 from staycast.sources.inputs import Inputs
@@ -47,6 +47,10 @@ def test_training_and_scoring_from_end_to_end(spark, medium_dir, store):
     assert reports.read_countries(training.TEST_ERRORS).first().rmse == pytest.approx(logged.test_rmse)
     assert reports.read_countries("week_totals").toPandas()["revenue_sum"].sum() == pytest.approx(test["revenue"].sum())
     assert reports.read_countries("error_histograms").toPandas()["n_values"].sum() == 2 * len(test)
+    model = sweeps.model_registry(store).load("DE", "revenue", params)
+    by_week = score(store.read_countries(panel.TEST, ["DE"]), model, "p").groupBy("country", CODE, "week")
+    sums = F.count("*").alias("n_rows"), F.sum("revenue").alias("revenue"), F.sum("p").alias("predicted_revenue")
+    assert_same_rows(reports.read_countries(training.PROPERTY_WEEK_TOTALS).drop("rmse"), by_week.agg(*sums))
     for missing in ((params, ["FR"]), (replace(params, depth=9), None)):
         with pytest.raises(ModelNotFound):
             training.score_test_rows(store, "revenue", *missing)
@@ -55,7 +59,7 @@ def test_training_and_scoring_from_end_to_end(spark, medium_dir, store):
     again = training.train_countries(inputs, store, ["DE"], [params], ["revenue"]).first()
     assert again.test_rmse == pytest.approx(logged.test_rmse)
     assert file_states(store.path(panel.PANEL)) == stored_panel
-    assert store.read(training.RUN_LOG).count() == 9
+    assert store.read(sweeps.RUN_LOG).count() == 9
 
 
 def test_the_open_weeks_study(spark, medium_dir, store):
@@ -111,6 +115,19 @@ def test_the_classifier_tells_booked_weeks_from_empty_ones(spark, medium_dir, st
     assert store.read("reports/accuracy").first().mean_accuracy > 1 - train["label"].mean()
 
 
+def test_the_classifiers_best_step_beats_the_commoner_label(spark, medium_dir, store):
+    inputs, params = Inputs(spark, medium_dir), weekly_studies.QUICK_ACCURACY_PARAMS
+    curve = weekly_studies.cross_validate_booking_chance(inputs, store, params).toPandas()
+    curve = curve.set_index("iter").sort_index()
+    booked = run_sql(medium_dir, f"SELECT occupancy > 0 FROM ({panel_sql.MODELLING_ROWS})")[0].to_numpy()
+    best = store.read(weekly_studies.BEST_ACCURACY).first()
+    print("FIGURES", best)
+    assert list(curve.index) == list(range(20)) and curve["train_loss"].is_monotonic_decreasing
+    assert list(curve.index[curve["is_best"]]) == [curve["test_mean"].idxmax()] == [best.best_iter]
+    assert (best.n_rows, best.majority_share) == (len(booked), pytest.approx(max(booked.mean(), 1 - booked.mean())))
+    assert best.test_mean > best.majority_share + 0.01
+
+
 @pytest.mark.parametrize("report", [weekly_studies.weekly_cv_curve, weekly_studies.booked_weeks_cv_curve])
 def test_the_cross_validated_curve_falls_and_marks_its_lowest_point(spark, medium_dir, report):
     for target, curve in report(spark, medium_dir).toPandas().groupby("target"):
@@ -203,22 +220,22 @@ def test_diagnostics_describe_the_test_rows_of_the_booked_weeks_model(spark, sma
 def test_fits_before_a_failure_are_logged_and_not_repeated(odd_inputs, store, monkeypatch):
     fitted, broken = [], {"occupancy"}
 
-    def fit(rows, target, params):
+    def fit(rows, target, *settings):
         if target in broken:
             raise RuntimeError("failed on purpose")
         fitted.append(target)
-        return fit_regressor(rows, target, params)
+        return fit_regressor(rows, target, *settings)
 
-    monkeypatch.setattr(training, "fit_regressor", fit)
+    monkeypatch.setattr(sweeps, "fit_regressor", fit)
     grid = [BoostParams(trees=1, depth=2)]
     with pytest.raises(RuntimeError, match="on purpose"):
         training.train_countries(odd_inputs, store, ["DE"], grid)
-    assert tuples(store.read(training.RUN_LOG).select("target")) == [("revenue",)]
+    assert tuples(store.read(sweeps.RUN_LOG).select("target")) == [("revenue",)]
 
     broken.clear()
     outcomes = training.train_countries(odd_inputs, store, ["DE"], grid, resume=True)
     assert fitted == ["revenue", "occupancy"]
-    assert_same_rows(store.read(training.RUN_LOG).drop("logged_at"), outcomes)
+    assert_same_rows(store.read(sweeps.RUN_LOG).drop("logged_at"), outcomes)
 
 
 def test_forecasts_for_another_agency_follow_what_it_earned(spark, medium_dir):
