@@ -25,6 +25,7 @@ from staycast.plans import (
     panel,
     properties,
     runs,
+    sweeps,
     training,
     weekly_studies,
 )
@@ -54,9 +55,9 @@ _REPORT_MODULES = (
     runs,
 )
 _INGEST_JOBS = {
-    "bookings": ingest.ingest_bookings,
-    "accommodations": ingest.ingest_accommodations,
-    "availability": ingest.ingest_availability,
+    "bookings": (ingest.ingest_bookings, ingest.BOOKINGS, ()),
+    "accommodations": (ingest.ingest_accommodations, ingest.ACCOMMODATIONS, ("keep_order",)),
+    "availability": (ingest.ingest_availability, ingest.AVAILABILITY, ("buckets",)),
 }
 _STUDIES = {
     "open-weeks": (weekly_studies.study_open_weeks, weekly_studies.OPEN_WEEKS_PARAMS),
@@ -85,6 +86,7 @@ _MODEL_OPTIONS = {
     "patience": int,
     "validation_loss": str,
     "seed": int,
+    "block_trees": int,
 }
 
 
@@ -134,9 +136,22 @@ def _report(args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(args: argparse.Namespace) -> DataFrame:
-    """Read a CSV export into a typed table."""
-    options = {"keep_order": args.keep_order} if args.export == "accommodations" else {}
-    return _INGEST_JOBS[args.export](args.source, _store(args), args.line_breaks, **options)
+    """Read an export into a typed table, and set the malformed records of a CSV export aside."""
+    store = _store(args)
+    if args.export == "elevation-grid":
+        return ingest.store_elevation_grid(read_export(args.spark, args.source, ingest.ELEVATION_GRID), store)
+    job, table, options = _INGEST_JOBS[args.export]
+    typed = job(args.source, store, args.line_breaks, **{name: getattr(args, name) for name in options})
+    for reason, count in sorted(store.read(ingest.rejects_of(table)).groupBy("reason").count().collect()):
+        print(f"{count} records with {reason} are in {store.path(ingest.rejects_of(table))}")
+    return typed
+
+
+def _heights(args: argparse.Namespace) -> DataFrame:
+    """Look up the properties' elevation in the height grid; of an ingested one, only their tiles are read."""
+    store = _store(args)
+    heights = geography.look_up_heights(_inputs(args).ingested_into(store), args.countries)
+    return store.write(geography.GRID_ELEVATIONS, heights)
 
 
 def _enrich(args: argparse.Namespace) -> DataFrame:
@@ -166,6 +181,15 @@ def _score(args: argparse.Namespace) -> DataFrame:
     return training.scoring_reports(store, args.target).read_countries(training.TEST_ERRORS, args.countries)
 
 
+def _versions(args: argparse.Namespace) -> str:
+    """List the versions of a stored weekly model, the current one last; with --restore, go back to one first."""
+    registry = sweeps.model_registry(_store(args))
+    address = args.country, args.target, _params(args, training.DEFAULT_PARAMS)
+    if args.restore:
+        registry.restore(*address, args.restore)
+    return "\n".join(registry.history(*address).versions())
+
+
 def _train_scenarios(args: argparse.Namespace) -> str:
     """Train and store the models with which new properties are forecast."""
     inputs = _inputs(args)
@@ -181,6 +205,12 @@ def _forecast(args: argparse.Namespace) -> DataFrame:
     return forecasts.forecast_properties(newcomers, inputs, _store(args), params)
 
 
+def _what_if(args: argparse.Namespace) -> DataFrame:
+    """Forecast imagined properties that bring all their own features, with the models that train-scenarios stored."""
+    imagined = forecasts.read_imagined(args.spark, args.properties)
+    return forecasts.forecast_imagined(imagined, _store(args), _params(args, forecasts.SCENARIO_PARAMS))
+
+
 def _estimate(args: argparse.Namespace) -> DataFrame:
     """Run the whole chain from the CSV exports to each property's estimated revenue."""
     return estimates.run_chain(
@@ -206,6 +236,10 @@ def _study(args: argparse.Namespace) -> DataFrame:
 
 def _tune(args: argparse.Namespace) -> DataFrame:
     """Cross-validate a weekly study tree by tree, or search the annual model's parameters."""
+    if args.kind == "classifier":
+        store, params = _store(args).child("tuning/classifier"), _params(args, weekly_studies.CLASSIFIER_PARAMS)
+        weekly_studies.cross_validate_booking_chance(_inputs(args), store, params)
+        return store.read(weekly_studies.BEST_ACCURACY)
     inputs, country = _inputs(args), _country(args)
     if args.kind == "annual":
         results = annual_models.search_parameters(inputs, country, _params(args, annual_models.SEARCH_PARAMS))
@@ -320,9 +354,9 @@ def _parser() -> argparse.ArgumentParser:
         purposes = {"data": "folder of the input tables", "store": "folder of the output tables"}
         for folder, required in folders.items():
             options.add_argument(f"--{folder}", required=required, help=purposes[folder])
-        if len(folders) == 2 and run not in (_report, _deliver, _estimate, _forecast):
+        if len(folders) == 2 and run not in (_report, _deliver, _estimate, _forecast, _heights):
             options.add_argument("--from-store", action="store_true", help="prefer what ingest and enrich stored")
-        if folders and run not in (_stream, _deliver, _compact):
+        if folders and run not in (_stream, _deliver, _compact, _versions):
             options.add_argument("--format", choices=("parquet", "csv"), help="of the output tables; default parquet")
             options.add_argument("--show", type=int, help="rows of the result to print; default 20")
         return options
@@ -341,12 +375,15 @@ def _parser() -> argparse.ArgumentParser:
     add_model_options(options)
 
     options = command("ingest", _ingest, store=True)
-    options.add_argument("export", choices=_INGEST_JOBS)
-    options.add_argument("source", help="a CSV file, folder or glob")
+    options.add_argument("export", choices=(*_INGEST_JOBS, "elevation-grid"))
+    options.add_argument("source", help="a CSV file, folder or glob; the grid may also be Parquet")
     options.add_argument(
         "--line-breaks", action=argparse.BooleanOptionalAction, help="whether values hold any; found out by default"
     )
     options.add_argument("--keep-order", action="store_true", help="keep the saved index of the property file")
+    options.add_argument("--buckets", type=int, default=0, help="store availability in so many buckets of weeks")
+
+    add_countries(command("heights", _heights, data=True, store=True))
 
     options = command("enrich", _enrich, data=True, store=True)
     options.add_argument("--resume", action="store_true", help="start from the stages that are stored")
@@ -356,7 +393,7 @@ def _parser() -> argparse.ArgumentParser:
     add_countries(options)
 
     options = command("train", _train, data=True, store=True)
-    options.add_argument("--resume", action="store_true", help="leave out the fits that are logged")
+    options.add_argument("--resume", action="store_true", help="fit only the models that are missing or outdated")
     add_countries(options)
     add_model_options(options, nargs="+")
 
@@ -366,6 +403,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("properties", help="a table like accommodations, as Parquet, .csv or .tsv")
     add_model_options(options)
 
+    options = command("what-if", _what_if, store=True)
+    options.add_argument("properties", help="scenario, country and the models' features, as Parquet or .csv")
+    add_model_options(options)
+
+    options = command("versions", _versions, store=True)
+    options.add_argument("country")
+    options.add_argument("target", choices=panel.TARGETS)
+    options.add_argument("--restore", metavar="VERSION", help="make this earlier version the current one")
+    add_model_options(options)
+
     options = command("estimate", _estimate, data=True, store=True)
     options.add_argument("--start", choices=estimates.STAGES, default=estimates.STAGES[0], help="the first stage")
     add_countries(options)
@@ -378,7 +425,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, run, kinds in (
         ("study", _study, (*_STUDIES, "classifier")),
-        ("tune", _tune, (*_CROSS_VALIDATIONS, "annual")),
+        ("tune", _tune, (*_CROSS_VALIDATIONS, "classifier", "annual")),
         ("annual", _annual, ("boosted", "linear", "holdout")),
     ):
         options = command(name, run, data=True, store=True)

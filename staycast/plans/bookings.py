@@ -1,9 +1,11 @@
 """Reports on bookings: their nights and weeks, and audits of the way there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.codes import CODE
-from staycast.operators import audits, outliers, stays
+from staycast.operators import audits, outliers, pace, stays
 from staycast.operators.profile import REPORTED_PERCENTS
 from staycast.operators.quantiles import approx_quantiles
 from staycast.sources.inputs import start_job
@@ -46,6 +48,12 @@ def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.weekly_performance(inputs["bookings"], inputs["week_calendar"])
 
 
+def booking_pace(spark: SparkSession, data_dir: str, as_of: date = date(2020, 3, 1)) -> DataFrame:
+    """Per country and arrival week, the share of its revenue that was on the books so many weeks ahead."""
+    inputs = start_job(spark, data_dir)
+    return pace.booking_pace(inputs["bookings"], inputs["week_calendar"], as_of)
+
+
 def property_drill_down(spark: SparkSession, data_dir: str, code: str | None = None, week: int = 32) -> DataFrame:
     """The bookings behind one property's figures for a week number; by default the busiest property."""
     inputs = start_job(spark, data_dir)

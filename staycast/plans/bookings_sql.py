@@ -133,3 +133,20 @@ INPUT_KEY_AUDIT = "UNION ALL".join(
         _KEY_AUDIT.format(table="elevation_responses", key="accommodation_code"),
     ]
 )
+
+BOOKING_PACE = f"""
+WITH moments AS (
+    SELECT *, week_start - 7 * weeks_ahead AS cutoff, week_start + 6 >= DATE '2020-03-01' AS is_open
+    FROM (SELECT *, unnest(range(53))::INT AS weeks_ahead FROM week_calendar)),
+sums AS (
+    SELECT country, year, week, weeks_ahead, is_open,
+           if(cutoff <= DATE '2020-03-01', coalesce(sum(gbv) FILTER (booked < cutoff), 0), NULL) AS booked_revenue,
+           coalesce(sum(gbv), 0) AS total_revenue
+    FROM ({DATED_BOOKINGS}) JOIN moments ON arrival BETWEEN week_start AND week_start + 6
+    WHERE booking_status = 'BOOKING' AND accommodation_code IS NOT NULL AND departure > arrival
+    GROUP BY country, year, week, weeks_ahead, is_open, cutoff),
+shares AS (SELECT *, if(is_open, NULL, booked_revenue / nullif(total_revenue, 0)) AS share FROM sums)
+SELECT s.*, p.share AS prior_share, if(s.is_open, s.booked_revenue / nullif(p.share, 0), NULL) AS projected_revenue
+FROM shares s LEFT JOIN shares p
+  ON p.country = s.country AND p.year = s.year - 1 AND p.week = s.week AND p.weeks_ahead = s.weeks_ahead
+"""

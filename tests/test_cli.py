@@ -1,11 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from staycast import cli
-from staycast.models.boosting import BoostParams
-from staycast.plans import forecasts, geography, training
-from tests.compare import file_states
+from staycast.models.boosting import BoostParams, score
+from staycast.plans import forecasts, geography, sweeps, training
+from tests.compare import assert_same_rows, file_states, tuples
 from tests.odd_tables import odd_tables, write_table
 
 TINY_MODEL = ["--rate", "0.1", "--trees", "1", "--depth", "2"]
@@ -40,7 +41,7 @@ def test_a_trained_model_is_found_by_its_parameters(run, store):
     assert "baseline_rmse" in run("train", "--countries", "DE, FR", *TINY_MODEL)
     assert "built: AT" in run("panel", "--countries", "DE,AT", "--resume")
     run("score", "occupancy", "--countries", "DE", *TINY_MODEL, data=False)
-    logged = store.read(training.RUN_LOG).where("country = 'DE' AND target = 'occupancy'").first()
+    logged = store.read(sweeps.RUN_LOG).where("country = 'DE' AND target = 'occupancy'").first()
     reported = training.scoring_reports(store, "occupancy").read_countries(training.TEST_ERRORS).first()
     assert (reported.n_rows, reported.rmse) == (logged.test_rows, pytest.approx(logged.test_rmse))
 
@@ -63,13 +64,29 @@ def test_a_report_takes_model_options_if_it_has_a_model(run, monkeypatch):
         run("report", "house_totals", "--trees", "700")
 
 
-def test_a_property_file_is_forecast_with_stored_models(run, store, tmp_path):
+def test_planned_and_imagined_properties_are_forecast_with_stored_models(spark, run, store, tmp_path):
     assert "DE" in run("train-scenarios", *TINY_MODEL)
     planned = [{"accommodation_code": "DE-99999-01", "country": "DE", "price": 80.0}]
     write_table(tmp_path / "planned.parquet", "accommodations", planned)
     run("forecast", str(tmp_path / "planned.parquet"), *TINY_MODEL)
     assert store.read(forecasts.PROPERTY_FORECASTS).where("predicted_revenue IS NOT NULL").count() == 52
 
+    # Made-up properties: one twice, one with gaps, and one in a country without a model.
+    rows = ["alp,DE,3,8,4,2,1,1,0,47.5,11.1,1200,-999,300"] * 2 + ["vague,DE,2,,,,,,,,,,,", "far,ZZ,2,,,,,,,,,,,"]
+    (tmp_path / "ideas.csv").write_text("\n".join([",".join(forecasts.IMAGINED_SCHEMA.names), *rows]))
+    run("what-if", str(tmp_path / "ideas.csv"), *TINY_MODEL, data=False)
+    ideas, weeks = forecasts.read_imagined(spark, str(tmp_path / "ideas.csv")), store.read(forecasts.IMAGINED_FORECASTS)
+    model = forecasts.scenario_registry(store).load("DE", "revenue", BoostParams(rate=0.1, trees=1, depth=2, seed=42))
+    open_year = {"year": F.lit(2019), "availability": F.lit(1.0), "week": F.explode(F.lit(list(range(1, 53))))}
+    directly = score(ideas.where("country = 'DE'").withColumns(open_year), model, "predicted_revenue")
+    directly = directly.drop("year", "availability")
+    assert_same_rows(weeks.where("status = 'scored'").select(*directly.columns), directly)
+    twice = weeks.where("scenario = 'alp'").toPandas()
+    assert list(twice["annual_revenue"]) == pytest.approx([twice["predicted_revenue"].sum() / 2] * 104)
+    assert tuples(weeks.where("scenario = 'far'").select("status", "annual_revenue")) == [("no_model", None)] * 52
+    with pytest.raises(ValueError, match="lack the columns elevation"):
+        forecasts.forecast_imagined(ideas.drop("elevation"), store)
+
 
 def test_the_geographic_chain_resumes_from_its_stored_stages(run, store):
     run("enrich")

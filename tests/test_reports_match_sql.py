@@ -8,6 +8,7 @@ from staycast.plans import (
     baseline_sql,
     blockings_sql,
     bookings_sql,
+    forecasts_sql,
     geography_sql,
     market_sql,
     panel_sql,
@@ -21,6 +22,7 @@ _MODULES = (
     baseline_sql,
     blockings_sql,
     bookings_sql,
+    forecasts_sql,
     geography_sql,
     market_sql,
     panel_sql,
@@ -32,7 +34,8 @@ SQL = {
     name: getattr(module, name.upper())
     for name in cli.reports() for module in _MODULES if hasattr(module, name.upper())
 }
-SQL["weekly_panel_build"] = panel_sql.WEEKLY_PANEL
+SQL["weekly_panel_build"] = SQL["bucketed_weekly_panel"] = panel_sql.WEEKLY_PANEL
+SQL["tiled_elevation_lookup"] = geography_sql.GRID_ELEVATION_LOOKUP
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
