@@ -42,18 +42,18 @@ def test_a_parse_in_stretches_equals_a_parse_of_the_whole(stretches, costs):
 
 
 def test_the_edits_take_effect_and_follow_their_costs(spark):
-    said = [("system", "Be brief."), ("user", "Hi?"), ("user", "Hi?"), ("tool", "Hello"), ("user", "And?")]
+    said = [("system", "Be brief"), ("user", "Hi?"), ("user", "Hi?"), ("tool", "Hello."), ("user", "And?")]
     rows = turns(spark, [(1, 2 * turn, *row) for turn, row in enumerate(said)])
     segments = repair_conversations(rows)
     assert tuples(repair_report(segments).drop("repaired_sha256")) == [(1, 4, 0, 1, 1, 3, 8, "KKDRKI")]
     assert tuples(repaired_turns(segments).drop("conv_id", "segment")) == [
-        (0, 0, "system", "Be brief.", "K"),
+        (0, 0, "system", "Be brief", "K"),
         (1, 2, "user", "Hi?", "K"),
         (2, 6, "assistant", "Hello.", "R"),
         (3, 8, "user", "And", "K"),
         (4, None, "assistant", "", "I"),
     ]
-    assert repair_conversations(rows, Costs(insert=9)).first().audit == "KKDRD"
+    assert repair_conversations(rows, Costs(insert=9)).first().audit == "KKDDR"
     assert plan_of(repair_report(segments)).count("Exchange") == 1
     with pytest.raises(ValueError, match="insertion"):
         Costs(insert=0)
