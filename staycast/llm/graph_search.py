@@ -4,33 +4,58 @@ A query's walk keeps a beam of the best nodes that it has seen. Each hop joins t
 beam with the graph and scores their neighbours. A walk ends when none of those enters its beam.
 """
 
-import warnings
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays
-from staycast.llm.neighbour_graph import NeighbourIndex
+from staycast.llm.neighbour_graph import NeighbourIndex, build_index
+from staycast.llm.ranking import first_rows
 from staycast.llm.sampling import bounded_sample
 from staycast.llm.tasks import Columns, map_batches, stored
 from staycast.llm.vectors import code_matrix, coded_nodes, inner_product, usable_vectors
+from staycast.sources.figures import figures_table
 
 _WALK_SCHEMA = "walk long, code binary, nodes array<long>, scores array<double>, floor double, frontier array<long>"
+_RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
+_ENTRIES_PER_WALK = 4
+_MAX_SCORES = 1 << 21
+
+
+class RecallShortfall(RuntimeError):
+    """Even the widest beam finds too few of the true neighbours."""
 
 
 @dataclass(frozen=True)
 class MeasuredSearch:
-    """The result of a ``search``, the beam that it took, and its recall on a sample of the queries."""
+    """The result of a search, its recall on a sample of the queries, and its beam, or None if it was exact."""
 
     neighbours: DataFrame
-    beam: int
+    beam: int | None
     recall: float
 
 
+def nearest_rows(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Index the rows and ``search_to_recall``, exactly if need be. Adds the search's ``recall`` and ``beam``.
+
+    Vectors of different lengths have no inner product, so each length among the queries gets an index of its own.
+    """
+    length = F.array_size("embedding")
+    found = [figures_table(rows.sparkSession, [], f"{_RESULT_SCHEMA}, recall double, beam int")]
+    for (dimension,) in queries.where(length > 0).select(length).distinct().collect():
+        measured = search_to_recall(build_index(rows.where(length == dimension)), queries, k, or_exact=True)
+        figures = {"recall": F.lit(measured.recall), "beam": F.lit(measured.beam).cast("int")}
+        found.append(measured.neighbours.withColumns(figures))
+    return reduce(DataFrame.unionByName, found)
+
+
 def search_to_recall(
     index: NeighbourIndex,
     queries: DataFrame,
@@ -39,24 +64,36 @@ def search_to_recall(
     beam: int = 160,
     max_beam: int = 5120,
     max_queries: int = 200,
+    or_exact: bool = False,
 ) -> MeasuredSearch:
-    """``search`` for all queries, and double the beam until the measured recall reaches ``target``.
+    """``search`` for all queries with a beam whose measured recall reaches ``target``.
 
     No fixed beam suits every table: the larger and the less structured it is, the wider the beam must be. Recall is
     measured against one brute-force pass over all rows for at most ``max_queries`` queries; the default target
-    leaves room for that sample's error above 0.9. ``max_beam`` bounds a walk's memory. If even that beam falls
-    short, its result is returned with a warning.
+    leaves room for that sample's error above 0.9. If the first beam falls short, it is doubled on that sample alone
+    before all queries are searched once more. ``max_beam`` bounds a walk's memory. If even that falls short,
+    ``RecallShortfall`` is raised, or with ``or_exact`` the result is that of ``exact_search``.
     """
-    truth = _true_nearest(index, queries, k, max_queries)
-    while True:
-        found = stored(search(index, queries, k, beam))
-        share = _share_found(truth, found)
-        if share >= target or beam >= max_beam:
-            break
-        beam = min(2 * beam, max_beam)
-    if share < target:
-        warnings.warn(f"recall is {share:.3f} with a beam of {beam}; the index needs a higher degree", stacklevel=2)
-    return MeasuredSearch(found, beam, share)
+    sample = stored(bounded_sample(_usable_queries(index, queries), "query_id", max_queries))
+    truth, found = exact_search(index, sample, k), stored(search(index, queries, k, beam))
+    share, widened = _share_found(truth, found), beam
+    while share < target and widened < max_beam:
+        widened = min(2 * widened, max_beam)
+        share = _share_found(truth, search(index, sample, k, widened))
+    if share >= target:
+        return MeasuredSearch(found if widened == beam else stored(search(index, queries, k, widened)), widened, share)
+    if not or_exact:
+        raise RecallShortfall(f"recall is {share:.3f} with a beam of {widened}; the index needs a higher degree")
+    return MeasuredSearch(exact_search(index, queries, k), None, 1.0)
+
+
+def exact_search(index: NeighbourIndex, queries: DataFrame, k: int, block_queries: int = 10_000) -> DataFrame:
+    """The true result of ``search``. Each block of that many queries is broadcast and takes one pass over all rows."""
+    found = [figures_table(queries.sparkSession, [], _RESULT_SCHEMA)]
+    asked = _usable_queries(index, queries).select("query_id", "embedding")
+    for block in batched(asked.toLocalIterator(), block_queries):
+        found.append(stored(_nearest(_best_of_batches(index, *map(np.array, zip(*block)), k + 1), k)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
@@ -67,7 +104,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
     much is found. Queries are chosen like the indexed rows; an unusable one gives no rows.
     """
     asked = stored(_usable_queries(index, queries))
-    # Equal queries share a walk. It starts at the query's own node, if there is one, and at the entry nodes.
+    # Equal queries share a walk. It starts at the query's own node, if there is one, and at some entry nodes.
     walks = stored(
         coded_nodes(asked).select(
             F.col("node").alias("walk"),
@@ -75,7 +112,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
             F.array().cast("array<long>").alias("nodes"),
             F.array().cast("array<double>").alias("scores"),
             F.lit(float("-inf")).alias("floor"),
-            F.array("node", *map(F.lit, index.entry_nodes)).alias("frontier"),
+            F.array("node", *_entry_nodes(index)).alias("frontier"),
         )
     )
     # Codes are rounded, so at least twice as many nodes as needed get their exact score.
@@ -87,7 +124,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
     found = ended.select("walk", F.explode(best_nodes).alias("node"))
 
     # Of equal vectors, only those with the smallest ids can be among a query's results.
-    eligible = _first_rows(index.vectors, Window.partitionBy("node").orderBy("vec_id"), k + 1).drop("rank")
+    eligible = first_rows(index.vectors, ["node"], ["vec_id"], k + 1).drop("rank")
     scored = (
         found.join(eligible, "node")
         .join(asked.select("query_id", F.col("node").alias("walk"), F.col("embedding").alias("query")), "walk")
@@ -98,25 +135,33 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
 
 def recall(index: NeighbourIndex, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200) -> float:
     """The share of the true ``k`` nearest in ``found``, by brute force over all rows for a sample of the queries."""
-    return _share_found(_true_nearest(index, queries, k, max_queries), found)
+    sample = bounded_sample(_usable_queries(index, queries), "query_id", max_queries)
+    return _share_found(exact_search(index, sample, k), found)
+
+
+def _entry_nodes(index: NeighbourIndex) -> list[Column]:
+    """Each walk draws its own from the index's, so that no node is joined by all walks at once."""
+    pool = F.from_json(F.lit(json.dumps(index.entry_nodes)), "array<long>")
+    draws = range(_ENTRIES_PER_WALK if index.entry_nodes else 0)
+    return [F.get(pool, F.pmod(F.hash("node", F.lit(draw)), F.lit(len(index.entry_nodes)))) for draw in draws]
 
 
-def _true_nearest(index: NeighbourIndex, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
-    """``query_id`` and ``vec_id`` of the exact results for a sample of the queries, which each task holds whole."""
-    sample = bounded_sample(_usable_queries(index, queries), "query_id", max_queries).toArrow()
-    if not len(sample):
-        return queries.sparkSession.createDataFrame([], "query_id long, vec_id long")
-    query_ids, matrix = sample["query_id"].to_numpy(), arrays.matrix_of(sample["embedding"], index.dimension)
+def _best_of_batches(index: NeighbourIndex, query_ids: np.ndarray, matrix: np.ndarray, count: int) -> DataFrame:
+    shared = index.vectors.sparkSession.sparkContext.broadcast((query_ids, matrix))
 
-    def best_of_batch(batch: pa.RecordBatch) -> list[Columns]:
-        batch = batch.sort_by("vec_id")
-        scores = np.einsum("qd,nd->qn", matrix, arrays.matrix_of(batch["embedding"], matrix.shape[1]))
-        best = np.argsort(-scores, kind="stable")[:, : k + 1]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        columns = np.repeat(query_ids, best.shape[1]), batch["vec_id"].take(best.ravel()), best_scores.ravel()
-        return [dict(zip(("query_id", "vec_id", "score"), columns))]
+    def best_of_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
+        batch, (ids, asked) = batch.sort_by("vec_id"), shared.value
+        vectors = arrays.matrix_of(batch["embedding"], asked.shape[1])
+        for part in arrays.row_slices(np.full(len(ids), len(batch)), _MAX_SCORES):
+            scores = np.einsum("qd,nd->qn", asked[part], vectors)
+            best = np.argsort(-scores, kind="stable")[:, :count]
+            yield {
+                "query_id": np.repeat(ids[part], best.shape[1]),
+                "vec_id": batch["vec_id"].take(best.ravel()),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
 
-    return stored(_nearest(map_batches(index.vectors, best_of_batch, "query_id long, vec_id long, score double"), k))
+    return map_batches(index.vectors, best_of_batch, "query_id long, vec_id long, score double")
 
 
 def _share_found(truth: DataFrame, found: DataFrame) -> float:
@@ -172,9 +217,5 @@ def _advance(walks: DataFrame, seen: DataFrame, beam: int) -> DataFrame:
 
 
 def _nearest(scored: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return _first_rows(scored.where("vec_id != query_id"), best_first, k).select("query_id", "rank", "vec_id", "score")
-
-
-def _first_rows(rows: DataFrame, order: WindowSpec, count: int) -> DataFrame:
-    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    best = first_rows(scored.where("vec_id != query_id"), ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -17,6 +17,7 @@ from staycast.llm.tasks import Columns, map_batches, stored
 from staycast.llm.vectors import code_matrix, coded_nodes, usable_vectors
 
 _NO_FLOOR = float("-inf")
+_ENTRY_NODES = 4096
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,13 @@ class NeighbourIndex:
 def build_index(rows: DataFrame, params: DescentParams = DescentParams()) -> NeighbourIndex:
     """Index every usable ``embedding`` under its ``vec_id``; ``vectors.usable_vectors`` says which those are.
 
-    Equal vectors share one node, however many they are. Vectors of another than the most common length take
-    no part. An empty table gives an empty index, and other columns are ignored.
+    Equal vectors share one node, however many they are. An empty table gives an empty index, and other columns
+    are ignored. Raises ``ValueError`` if the vectors differ in length; ``graph_search.nearest_rows`` takes those.
     """
-    usable = stored(usable_vectors(rows, "vec_id"))
-    dimension = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
-    vectors = usable.where(F.size("embedding") == dimension)
+    vectors = stored(usable_vectors(rows, "vec_id"))
+    shortest, dimension = vectors.agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if shortest != dimension:
+        raise ValueError(f"an index holds vectors of one length, not of {shortest} to {dimension}")
     nodes = stored(coded_nodes(vectors))
 
     lists = _best_neighbours(nodes, _offers(_random_groups(nodes, params.start_group), params.degree), params.degree)
@@ -66,8 +68,8 @@ def build_index(rows: DataFrame, params: DescentParams = DescentParams()) -> Nei
 
     neighbours = F.transform("members", lambda member: member.dropFields("floor", "fresh")).alias("neighbours")
     graph = stored(_neighbourhoods(lists, 3 * params.degree).select(F.col("centre").alias("node"), neighbours))
-    entry_nodes = tuple(row.node for row in nodes.select("node").orderBy("node").take(4))
-    return NeighbourIndex(vectors, graph, dimension, entry_nodes)
+    entry_nodes = tuple(row.node for row in nodes.select("node").orderBy("node").take(_ENTRY_NODES))
+    return NeighbourIndex(vectors, graph, dimension or 0, entry_nodes)
 
 
 def _random_groups(nodes: DataFrame, size: int) -> DataFrame:

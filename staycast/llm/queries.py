@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays, bpe, extraction, packing, quality_classifier, quality_rules, substrings, toxicity, warc
-from staycast.llm.graph_search import search_to_recall
+from staycast.llm.graph_search import nearest_rows
 from staycast.llm.lexical_search import rank_documents
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_duplicates import near_duplicate_groups
-from staycast.llm.neighbour_graph import build_index
 from staycast.llm.tables import read_table
 from staycast.llm.tasks import stored
 from staycast.llm.token_counts import count_tokens
@@ -56,7 +55,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
     rows = read_table(spark, data_dir, "embeddings")
     asked = rows.where(F.col("vec_id") % 20 == 0).select(F.col("vec_id").alias("query_id"), "embedding")
-    return search_to_recall(build_index(rows), asked, k=20).neighbours
+    return nearest_rows(rows, asked, k=20)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

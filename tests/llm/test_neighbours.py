@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import queries
-from staycast.llm.graph_search import recall, search, search_to_recall
+from staycast.llm.graph_search import RecallShortfall, exact_search, nearest_rows, recall, search, search_to_recall
 from staycast.llm.neighbour_graph import DescentParams, build_index
 from staycast.sources.figures import figures_table
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 
 def embeddings(spark, rows):
@@ -48,28 +48,40 @@ def test_new_queries_among_clusters_of_unequal_norms_and_many_copies(spark):
     assert recall(index, new, found, 10) == pytest.approx(share)
 
 
-def test_a_beam_that_finds_too_little_is_widened_and_a_shortfall_is_reported(spark):
+def test_a_beam_that_finds_too_little_is_widened_and_a_shortfall_is_never_returned(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 32))
     rows = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(rows, DescentParams(degree=4, start_group=32, max_iterations=1))
     asked = rows.where("vec_id % 20 = 0").toDF("query_id", "embedding")
-    with pytest.warns(UserWarning, match="recall is"):
-        assert search_to_recall(index, asked, k=5, beam=12, max_beam=12).recall < 0.8
+    with pytest.raises(RecallShortfall, match="recall is 0.[0-7]"):
+        search_to_recall(index, asked, k=5, beam=12, max_beam=12)
+    by_id = {key: vectors[key] for key in range(0, 600, 20)}
+    exact = search_to_recall(index, asked, k=5, beam=12, max_beam=12, or_exact=True)
+    assert (exact.beam, share_found(exact.neighbours.collect(), vectors, by_id, 5)) == (None, 1)
+    assert_same_rows(exact_search(index, asked, k=5, block_queries=13), exact.neighbours)
 
     widened = search_to_recall(index, asked, k=5, beam=32)
-    share = share_found(widened.neighbours.collect(), vectors, {key: vectors[key] for key in range(0, 600, 20)}, 5)
+    share = share_found(widened.neighbours.collect(), vectors, by_id, 5)
     assert widened.beam > 32 and share >= 0.93
     assert widened.recall == pytest.approx(share)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0, 0.0]), (5, [3.0, 1.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0, 1.0, 1.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf]]
     rows = embeddings(spark, [*usable, *enumerate(odd, 10), (None, [9.0, 9.0])]).withColumn("node", F.lit("other"))
     asked = rows.where("vec_id = 2 OR vec_id >= 10").withColumnRenamed("vec_id", "query_id")
     assert tuples(search(build_index(rows), asked, k=20)) == [(2, 1, 5, 3), (2, 2, 1, 1), (2, 3, 3, 1), (2, 4, 4, -2)]
 
 
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    rows = embeddings(spark, enumerate([[1.0], [2.0], [3.0], [1.0, 1.0], [0.0, 2.0], None]))
+    found = nearest_rows(rows, rows.where("vec_id % 2 = 1").toDF("query_id", "embedding"), k=1)
+    assert tuples(found.drop("beam")) == [(1, 1, 2, 6, 1), (3, 1, 4, 2, 1)]
+    with pytest.raises(ValueError, match="one length"):
+        build_index(rows)
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_an_empty_table_and_one_with_a_single_vector(spark, copies):
     rows = embeddings(spark, enumerate([[2.0]] * copies))
