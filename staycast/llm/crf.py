@@ -85,15 +85,18 @@ class ChainModel:
 def fit_chain(
     features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, penalty: float = 0.1, steps: int = 60
 ) -> ChainModel:
-    """Maximise the likelihood of the tagged sequences, less ``penalty`` times half the squared weights."""
-    used = np.zeros(1 << FEATURE_BITS, bool)
-    used[features] = True
-    columns = (np.cumsum(used, dtype=np.int32) - 1)[features]
+    """Maximise the likelihood of the tagged sequences, less ``penalty`` times half the squared weights.
+
+    A feature that occurs just once, and outside all spans, says nothing about them and gets no weight.
+    """
+    used = np.bincount(features.ravel(), minlength=1 << FEATURE_BITS) > 1
+    used[features[:, tags]] = True
     count = int(used.sum())
+    columns = np.where(used, np.cumsum(used, dtype=np.int32) - 1, np.int32(count))[features]
     stays = int(tags.sum()) - len(arrays.runs(tags, offsets)[0])
 
     def totals(per_token: np.ndarray, per_chain: float) -> np.ndarray:
-        per_feature = sum(np.bincount(column, per_token, count) for column in columns)
+        per_feature = sum(np.bincount(column, per_token, count)[:count] for column in columns)
         return np.append(per_feature, [per_token.sum(), per_chain])
 
     # Optimising in units that shrink with a feature's frequency takes far fewer steps.
@@ -101,7 +104,7 @@ def fit_chain(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * units
-        emissions = weights[columns].sum(axis=0) + weights[-2]
+        emissions = sum(map(np.append(weights[:count], 0).take, columns)) + weights[-2]
         if max(emissions.max(initial=0), weights[-1]) > _MAX_SCORE:
             return np.inf, point
         marginals, expected_stays, log_partition = forward_backward(emissions, offsets, weights[-1])

@@ -1,10 +1,12 @@
 """The tokens that the toxicity tagger sees, and span labels derived from labels of whole documents.
 
-A cue is a word or the beginning of one. It counts as toxic if it occurs mostly in toxic documents, and far
-more often than chance explains. A token in a toxic document is labelled if one of its cues is toxic.
+A cue is a word, the beginning of one, or a pair of neighbouring words. It counts as toxic if most of the documents
+that hold it are toxic, far more than chance explains. A token in a toxic document is labelled if one of its own cues
+is toxic, or if it forms a toxic pair with another token that is harmless alone.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -15,12 +17,11 @@ from pyspark.sql import functions as F
 
 from staycast.llm import arrays
 from staycast.llm.characters import LETTER, NUMBER, kinds_of_bytes
+from staycast.llm.key_filter import divide_by_keys
 from staycast.llm.tasks import Columns, map_texts, stored
 from staycast.llm.texts import SPANS_TYPE, Spans, Texts
 
 _STEM_BYTES = (3, 4, 5, 6, 7, 8)
-_COUNTED_PER_TEXT = 4
-_EXAMPLE_TOKENS = 16
 
 
 @dataclass(frozen=True)
@@ -36,54 +37,86 @@ class Tokens:
         kinds = kinds_of_bytes(lower.data)
         return cls(lower, lower.runs((kinds == LETTER) | (kinds == NUMBER)))
 
+    @cached_property
+    def words(self) -> np.ndarray:
+        return self.texts.fingerprints(self.spans.starts, self.spans.ends)
+
+    def beside(self, values: np.ndarray, distance: int) -> np.ndarray:
+        """For each token, the value of the token so many places on in its text, or zero if there is none."""
+        owners = self.spans.owners
+        places = np.arange(len(owners)) + distance
+        exists = (places >= self.spans.offsets[owners]) & (places < self.spans.offsets[owners + 1])
+        return np.roll(values, -distance) * exists
+
     def cues(self) -> np.ndarray:
-        """Hashes with one column per token: of the word in the first row, and of its beginnings below."""
+        """Hashes with one column per token: of the word, of its beginnings, and last of it and the next word."""
         heads = self.texts.lanes(self.spans.starts, self.spans.sizes)
         salts = arrays.scramble(np.array(_STEM_BYTES))
         masks = (np.uint64((1 << 8 * size) - 1) for size in _STEM_BYTES)
         stems = (arrays.scramble((heads & mask) + salt) for mask, salt in zip(masks, salts))
-        return np.array([self.texts.fingerprints(self.spans.starts, self.spans.ends), *stems])
+        pairs = arrays.scramble(self.words * arrays.GOLDEN_GAMMA + self.beside(self.words, 1))
+        return np.array([self.words, *stems, pairs])
+
+    def features(self) -> np.ndarray:
+        """Each token's cues, and hashes of its pair with the word before and of each neighbour alone."""
+        cues = self.cues()
+        context = np.array([self.beside(cues[-1], -1), self.beside(self.words, -1), self.beside(self.words, 1)])
+        return np.concatenate([cues, arrays.scramble(context + np.arange(len(context), dtype=np.uint64)[:, None])])
 
 
-def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7) -> np.ndarray:
+def toxic_cues(labelled: DataFrame, min_toxic_share: float = 0.7, max_cues: int = 4_000_000) -> np.ndarray:
     """The hashes of the toxic cues in a bounded sample of rows with a ``text`` and a boolean ``label``.
 
-    One toxic document must not make its other words look toxic, whether it repeats them or is itself copied. So
-    only a few occurrences per text count, and toxic ones are evidence only as far as their neighbouring words
-    differ, which a 64-bit mask of context hashes tells.
+    One toxic document must not make its other words look toxic, whether it repeats them or is itself copied. So a
+    cue's use in a text is summed up by the least hash of its neighbouring words over all its occurrences, which copies
+    and near copies share, and only distinct uses are evidence. Raises ``ValueError`` beyond ``max_cues``.
     """
-    counts = stored(
-        map_texts(labelled.select("text", "label"), _count_cues, "cue long, toxic long, total long, contexts long")
+    weights = F.lit(1), F.octet_length("text")
+    shares = [F.try_divide(F.sum(weight * F.col("label").cast("long")), F.sum(weight)) for weight in weights]
+    # A harmless cue is as often in a toxic text as any text is, if it is common, or as any byte is, if it is rare.
+    overall = labelled.agg(F.greatest(*shares)).first()[0]
+    in_toxic = stored(
+        map_texts(labelled.where("label").select("text"), _uses, "cue long, use int")
+        .repartition("cue")
         .groupBy("cue")
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum("total").alias("total"),
-            F.bit_count(F.bit_or("contexts")).alias("contexts"),
-        )
+        .agg(F.count("*").alias("toxic"), F.count_distinct("use").alias("uses"))
+        .where("uses > 1")
     )
-    candidates, toxic, total = counts.agg(F.count_if(F.col("contexts") > 1), F.sum("toxic"), F.sum("total")).first()
-    if not candidates or toxic == total:
+    candidates = in_toxic.count()
+    if not candidates or overall == 1:
         return np.zeros(0, np.uint64)
+    in_clean = map_texts(labelled.where("NOT label").select("text"), _holders, "cue long, clean long")
+    in_clean = divide_by_keys(in_clean, in_toxic, ["cue"])[0].groupBy("cue").agg(F.sum("clean").alias("clean"))
 
     # A binomial likelihood ratio against the overall share, at a level that expects no false cue among all candidates.
-    overall, share = toxic / total, F.col("toxic") / F.col("total")
+    share = F.col("toxic") / (F.col("toxic") + F.coalesce("clean", F.lit(0)))
     of_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - overall))).otherwise(0)
-    evidence = F.col("contexts") / share * (share * F.log(share / overall) + of_clean)
+    evidence = F.col("uses") / share * (share * F.log(share / overall) + of_clean)
     significant = F.when(share >= max(min_toxic_share, (1 + overall) / 2), evidence > log(candidates))
-    in_several_texts = F.col("contexts") > _COUNTED_PER_TEXT
-    return counts.where(in_several_texts & significant).select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
+    cues = in_toxic.join(in_clean, "cue", "left").where(significant).select("cue").limit(max_cues + 1).toArrow()
+    if len(cues) > max_cues:
+        raise ValueError(f"the labels give more than max_cues={max_cues} toxic cues")
+    return cues["cue"].to_numpy().view(np.uint64)
 
 
-def span_examples(labelled: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Cut labelled texts into lower-case excerpts of 16 tokens: ``text``, and the ``spans`` of its toxic tokens."""
+def span_examples(labelled: DataFrame, cues: np.ndarray, excerpt_tokens: int = 16) -> DataFrame:
+    """Cut whole labelled texts into lower-case excerpts: ``text``, and the ``spans`` of its toxic tokens.
+
+    Excerpts are the units in which the tagger's training sample is drawn. One ends after every ``excerpt_tokens``,
+    except within or beside a toxic span, so every span keeps its neighbours.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(pa.array(cues))
 
     def cut(batch: pa.RecordBatch, texts: Texts) -> Columns:
         tokens = Tokens.of(texts)
         spans, own_cues = tokens.spans, tokens.cues()
-        hits = pc.is_in(pa.array(own_cues.ravel()), pa.array(cues)).to_numpy(zero_copy_only=False)
-        toxic = hits.reshape(own_cues.shape).any(axis=0) & batch["label"].to_numpy(zero_copy_only=False)[spans.owners]
+        hits = pc.is_in(pa.array(own_cues.ravel()), shared.value).to_numpy(zero_copy_only=False).reshape(own_cues.shape)
+        alone = hits[:-1].any(axis=0)
+        opens_pair = hits[-1] & ~alone & ~tokens.beside(alone, 1)
+        toxic = alone | opens_pair | tokens.beside(opens_pair, -1)
+        toxic &= batch["label"].to_numpy(zero_copy_only=False)[spans.owners]
         places = np.arange(len(spans)) - spans.offsets[spans.owners]
-        cuts = spans.starts[(places > 0) & (places % _EXAMPLE_TOKENS == 0)]
+        cuts = spans.starts[(places > 0) & (places % excerpt_tokens == 0) & ~toxic & ~tokens.beside(toxic, -1)]
         excerpts = Texts(tokens.texts.data, np.union1d(tokens.texts.offsets, cuts))
         return {
             "text": arrays.binary_array(excerpts.data, excerpts.offsets),
@@ -93,27 +126,24 @@ def span_examples(labelled: DataFrame, cues: np.ndarray) -> DataFrame:
     return map_texts(labelled.select("text", "label"), cut, f"text string, spans {SPANS_TYPE}")
 
 
-def _count_cues(batch: pa.RecordBatch, texts: Texts) -> Columns:
-    """Per cue of a batch: its counted occurrences in all texts and in toxic ones, and the contexts of the latter."""
-    tokens = Tokens.of(texts)
-    cues, owners = tokens.cues(), tokens.spans.owners
-    neighbours, same_text = np.zeros(len(owners), np.uint64), np.diff(owners) == 0
-    neighbours[1:] += cues[0, :-1] * same_text
-    neighbours[:-1] -= cues[0, 1:] * same_text
-
-    # Sorted by cue and then by token, the occurrences of a cue in one text stand together.
-    distinct = pa.array(cues.ravel().view(np.int64)).dictionary_encode()
-    numbers, count = distinct.indices.to_numpy().astype(np.int64).reshape(cues.shape), len(distinct.dictionary)
-    numbers, places = np.divmod(np.sort(numbers * len(owners) + np.arange(len(owners)), axis=None), len(owners))
-    in_text, counted = numbers * len(texts) + owners[places], np.ones(len(numbers), bool)
-    counted[_COUNTED_PER_TEXT:] = in_text[_COUNTED_PER_TEXT:] != in_text[:-_COUNTED_PER_TEXT]
-
-    toxic = counted & batch["label"].to_numpy(zero_copy_only=False)[owners[places]]
-    contexts = np.zeros(count, np.uint64)
-    np.bitwise_or.at(contexts, numbers[toxic], np.uint64(1) << (neighbours[places[toxic]] >> np.uint64(58)))
-    return {
-        "cue": distinct.dictionary,
-        "toxic": np.bincount(numbers[toxic], minlength=count),
-        "total": np.bincount(numbers[counted], minlength=count),
-        "contexts": contexts.view(np.int64),
-    }
+def _uses(_: pa.RecordBatch, texts: Texts) -> Columns:
+    """One row per text and cue in it, with the least hash of the words around its occurrences."""
+    tokens, found = Tokens.of(texts), []
+    cues = tokens.cues()
+    for kind, of_kind in enumerate(cues):
+        following = tokens.beside(tokens.words, 2 if kind == len(cues) - 1 else 1)
+        around = arrays.scramble(tokens.beside(tokens.words, -1) - following).astype(np.int32)
+        occurrences = pa.table({"cue": of_kind.view(np.int64), "text": tokens.spans.owners, "around": around})
+        found.append(occurrences.group_by(["cue", "text"], use_threads=False).aggregate([("around", "min")]))
+    uses = pa.concat_tables(found)
+    return {"cue": uses["cue"].to_numpy(), "use": uses["around_min"].to_numpy()}
+
+
+def _holders(_: pa.RecordBatch, texts: Texts) -> Columns:
+    """Per cue of a batch, the number of texts that hold it."""
+    tokens, found = Tokens.of(texts), []
+    for of_kind in tokens.cues():
+        occurrences = pa.table({"cue": of_kind.view(np.int64), "text": tokens.spans.owners})
+        held = occurrences.group_by(["cue", "text"], use_threads=False).aggregate([])
+        found.append(np.unique(held["cue"].to_numpy(), return_counts=True))
+    return dict(zip(("cue", "clean"), map(np.concatenate, zip(*found))))

@@ -70,7 +70,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of tokens that are more likely toxic than not, in code points with the end excluded.
     Nothing but the text enters a score. A null or empty text has no spans and a low score. Rows are scored
-    one by one without a shuffle, so repeated rows stay repeated.
+    one by one without a shuffle, so repeated rows stay repeated and an empty table stays empty. A long text
+    is tagged as one chain, which takes about 50 times its size of memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -88,7 +89,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(tokens: Tokens) -> np.ndarray:
-    return (tokens.cues() >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    return (tokens.features() >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:

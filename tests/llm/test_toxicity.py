@@ -1,17 +1,19 @@
 """The random field against enumeration, and the tagger on held-out rows. The insults are made up for the tests."""
 
 import itertools
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays, queries
-from staycast.llm.crf import fit_chain, forward_backward
+from staycast.llm.crf import FEATURE_BITS, ChainModel, fit_chain, forward_backward
 from staycast.llm.texts import SPANS_TYPE, Texts
 from staycast.llm.toxic_tokens import Tokens, toxic_cues
 from staycast.llm.toxicity import ToxicityModel, fit_tagger, fit_toxicity_model, score_toxicity
 from staycast.sources.figures import figures_table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -68,6 +70,39 @@ def test_copies_and_repeats_in_toxic_documents_make_no_cues(spark):
     assert np.isin(tokens.cues(), cues).any(axis=0).tolist() == [True, False, False]
 
 
+def test_a_phrase_of_harmless_words_is_found_exactly_and_held_out_labels_are_not_used(spark, tmp_path):
+    frames = "{} shut up {} {}", "{} shut {} up {}", "{} up {} shut {}", "{} {} up {} shut"
+    texts = [frames[row % 4].format(*(prose(f"{row}/{part}", 11) for part in range(3))) for row in range(600)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out, scores = [zlib.crc32(str(row).encode()) % 5 == 0 for row in range(600)], []
+    for flipped in (False, True):
+        votes = [(row, int((row % 4 == 0) != (flipped and held_out[row]))) for row in range(600)]
+        figures_table(spark, votes, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet", "overwrite")
+        scores.append(queries.toxicity_scores(spark, str(tmp_path)).toArrow())
+    assert_same_rows(*(table.drop_columns("toxic_spans") for table in scores))
+    for row in scores[0].filter(scores[0]["held_out"]).to_pylist():
+        found = [texts[row["doc_id"]][span["start"] : span["end"]] for span in row["toxic_spans"]]
+        assert (found, row["predicted"]) == ((["shut up"], 1) if row["doc_id"] % 4 == 0 else ([], 0))
+
+
+def test_scores_and_spans_equal_those_of_enumerated_taggings(spark):
+    texts = [prose(seed, seed % 7 + 1) for seed in range(30)]
+    features = [(Tokens.of(Texts.of([text])).features() >> np.uint64(64 - FEATURE_BITS)).T.tolist() for text in texts]
+    known = sorted({feature for of_text in features for of_token in of_text for feature in of_token})
+    weights = np.random.default_rng(1).normal(0, 0.7, len(known)).astype(np.float32)
+    model = ToxicityModel(ChainModel(np.array(known), weights, -1.0, 1.5))
+    weight_of = dict(zip(known, weights.tolist()))
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        emissions = [sum(map(weight_of.get, of_token)) - 1 for of_token in features[row.doc_id]]
+        paths = np.array(list(itertools.product((0, 1), repeat=len(emissions))))
+        odds = np.exp(paths @ emissions + 1.5 * (paths[:, 1:] * paths[:, :-1]).sum(axis=1))
+        marginals = odds @ paths / odds.sum()
+        assert row.score == pytest.approx(1 / (1 + np.exp(4 - 6 * marginals.max() - 2 * np.log1p(marginals.sum()))))
+        runs = itertools.groupby(zip(row.text.split(), marginals), key=lambda token: token[1] > 0.5)
+        expected = [" ".join(word for word, _ in run) for is_toxic, run in runs if is_toxic]
+        assert [row.text[start:end] for start, end in row.toxic_spans] == expected
+
+
 def test_held_out_documents_are_classified(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     held_out = scores.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").toPandas()
