@@ -12,7 +12,7 @@ import numpy as np
 
 from staycast.llm import arrays
 
-Role = IntEnum("Role", "TEXT PAGE BOX TITLE HEADING PARAGRAPH QUOTE LIST ITEM CAPTION", start=0)
+Role = IntEnum("Role", "TEXT PAGE BOX TITLE HEADING PARAGRAPH QUOTE LIST ITEM CAPTION INSET", start=0)
 
 
 class Hint(IntFlag):
@@ -22,6 +22,10 @@ class Hint(IntFlag):
     HEADER = 2
     ARTICLE = 4
     CONTENT = 8
+    INTRUSION = 16
+    """It is no prose even in the middle of a sentence: an advert, a control or something hidden."""
+    AMBIGUOUS = 32
+    """Its id holds a word for furniture, but may just repeat a heading."""
 
 
 _TAGS_BY_ROLE = {
@@ -38,7 +42,14 @@ _TAGS_BY_ROLE = {
     Role.CAPTION: "caption figcaption",
 }
 _ROLES = {tag: int(role) for role, tags in _TAGS_BY_ROLE.items() for tag in tags.split()}
-_UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio canvas foreignobject iframe noscript object script select style svg template textarea title video".split()
+)
+# The start tags before which an unseen element is taken to have ended, if its end tag is missing.
+_BREAK_OUTS = {
+    **dict.fromkeys(("svg", "select"), frozenset(_ROLES)),
+    **dict.fromkeys(("audio", "canvas", "object", "video"), frozenset(("article", "main", "section", "h1", "h2"))),
+}
 _CONTROLS = frozenset(("a", "button", "label"))
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -61,8 +72,14 @@ _HINT_PATTERNS = {
     Hint.HEADER: r"byline|head|header|masthead|meta",
     Hint.ARTICLE: r"article|entry|post|story",
     Hint.CONTENT: r"body|content|main|prose|text",
+    Hint.INTRUSION: r"ads?|ad(vert|sense|slot|box|unit)\w*|button|hidden|newsletter|promo\w*|sponsor\w*|subscri\w+",
 }
-_NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+# Words that say where or what kind of box an element is. With hints alone beside them, an id names part of a layout.
+_LAYOUT_WORDS = (
+    r"area|bar|block|bottom|box|col(umn)?|container|global|inner|left|links|list|mobile|outer|page|panel|primary"
+    r"|right|secondary|section|site|slot|thread|top|user|wrap(per)?"
+)
+_NAMING_ATTRIBUTES = frozenset(("class", "role", "itemprop", "aria-label"))
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -74,6 +91,9 @@ class Forest:
 
     A root is its own parent. ``texts`` is empty for elements; ``control_chars`` counts text in links, buttons
     and inline furniture; ``tags`` counts the element's own tag or the inline tags of a text.
+
+    Inline furniture, buttons and labels are lifted out of the text around them and follow it as insets, to be judged
+    on their own. ``splices`` gives such a text's pieces in their original order, each with the node that owns it.
     """
 
     parents: np.ndarray
@@ -84,6 +104,7 @@ class Forest:
     tags: np.ndarray
     ends: np.ndarray
     texts: list[str]
+    splices: dict[int, list[tuple[int, str]]]
 
     @classmethod
     def parse(cls, pages: Iterable[str]) -> "Forest":
@@ -91,7 +112,8 @@ class Forest:
         reader = _BlockReader()
         for html in pages:
             reader.read_page(html)
-        return cls(*np.array(reader.nodes, np.int64).reshape(-1, 6).T, np.array(reader.ends, np.int64), reader.texts)
+        columns = np.array(reader.nodes, np.int64).reshape(-1, 6).T
+        return cls(*columns, np.array(reader.ends, np.int64), reader.texts, reader.splices)
 
     def __len__(self) -> int:
         return len(self.texts)
@@ -100,6 +122,15 @@ class Forest:
     def page_offsets(self) -> np.ndarray:
         return np.append(np.flatnonzero(self.depths == 0), len(self))
 
+    def blocks(self, kept: np.ndarray) -> dict[int, str]:
+        """The kept texts by node, each with its kept insets back in their places."""
+        blocks = {node: self.texts[node] for node in np.flatnonzero(kept & (self.roles == Role.TEXT)).tolist()}
+        for host in self.splices.keys() & blocks.keys():
+            for inset in {node for node, _ in self.splices[host]} - {host}:
+                blocks.pop(inset, None)
+            blocks[host] = single_spaced(piece if kept[node] else "" for node, piece in self.splices[host])
+        return blocks
+
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         totals = arrays.offsets_of(values)
         return totals[self.ends] - totals[:-1]
@@ -112,12 +143,28 @@ class Forest:
         return targets
 
 
+def single_spaced(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+@dataclass
+class _Inset:
+    """An inline element with the pieces of text from ``start`` up to ``end``, which is None while it is open."""
+
+    tag: str
+    hints: int
+    start: int
+    end: int | None = None
+    depth: int = 1
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes: list[tuple[int, int, int, int, int, int]] = []
         self.ends: list[int] = []
         self.texts: list[str] = []
+        self.splices: dict[int, list[tuple[int, str]]] = {}
 
     def reset(self) -> None:
         super().reset()
@@ -126,6 +173,7 @@ class _BlockReader(HTMLParser):
         self._unseen: list[str] = []
         self._control: str | None = None
         self._pieces: list[str] = []
+        self._insets: list[_Inset] = []
         self._control_chars = self._inline_tags = 0
 
     def read_page(self, html: str) -> None:
@@ -143,11 +191,13 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
+        while self._unseen and tag in _BREAK_OUTS.get(self._unseen[-1], ()):
+            self._unseen.pop()
+        if tag in _UNSEEN or self._unseen and tag in _ROLES:
             self._unseen.append(tag)
         elif self._unseen or tag in ("html", "head", "body"):
             pass
-        elif tag in _ROLES or "-" in tag:
+        elif tag in _ROLES or "-" in tag and not self._is_within_text():
             self._end_text()
             while (innermost := self._open[-1][0]) == "p" or innermost in _ENDS.get(tag, ()):
                 self._close_block()
@@ -158,15 +208,21 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
         else:
             self._inline_tags += 1
-            if not self._control and (tag in _CONTROLS or tag not in _VOID and _hints(tag, attrs) & Hint.FURNITURE):
-                self._control = tag
+            if tag not in _VOID:
+                self._open_inline(tag, _hints(tag, attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag in self._unseen:
-                while self._unseen.pop() != tag:
-                    pass
-        elif tag == self._control:
+        if tag in self._unseen:
+            while self._unseen.pop() != tag:
+                pass
+            return
+        if self._unseen and not self._open_counts[tag] and tag != self._control:
+            return
+        self._unseen.clear()
+        if (inset := self._open_inset()) and tag == inset.tag:
+            inset.depth -= 1
+            inset.end = None if inset.depth else len(self._pieces)
+        if tag == self._control:
             self._control = None
         elif self._open_counts[tag]:
             self._end_text()
@@ -182,6 +238,25 @@ class _BlockReader(HTMLParser):
             if self._control:
                 self._control_chars += len(data)
 
+    def _is_within_text(self) -> bool:
+        """Whether a custom element here would be part of a sentence, and not a box."""
+        is_box = _ROLES.get(self._open[-1][0], Role.BOX) in (Role.BOX, Role.LIST)
+        return not is_box or bool(self._pieces and "".join(self._pieces[-2:]).strip())
+
+    def _open_inset(self) -> _Inset | None:
+        return self._insets[-1] if self._insets and self._insets[-1].end is None else None
+
+    def _open_inline(self, tag: str, hints: int) -> None:
+        if tag in ("button", "label"):
+            hints |= (Hint.FURNITURE | Hint.INTRUSION).value
+        is_furniture = hints & Hint.FURNITURE.value
+        if not self._control and (tag in _CONTROLS or is_furniture):
+            self._control = tag
+        if inset := self._open_inset():
+            inset.depth += tag == inset.tag
+        elif is_furniture:
+            self._insets.append(_Inset(tag, hints, len(self._pieces)))
+
     def _add(self, role: int, hints: int, control_chars: int, tags: int, text: str) -> None:
         parent = self._open[-1][1] if self._open else len(self.nodes)
         self.nodes.append((parent, len(self._open), role, hints, control_chars, tags))
@@ -200,22 +275,51 @@ class _BlockReader(HTMLParser):
         return tag
 
     def _end_text(self) -> None:
+        if self._insets:
+            self._add_with_insets()
+        elif self._pieces and (text := single_spaced(self._pieces)):
+            self._add(Role.TEXT, 0, min(self._control_chars, len(text)), self._inline_tags, text)
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._add(Role.TEXT, 0, min(self._control_chars, len(text)), self._inline_tags, text)
             self._pieces, self._control_chars, self._inline_tags = [], 0, 0
 
+    def _add_with_insets(self) -> None:
+        pieces, host, insets, self._insets = self._pieces, len(self.nodes), self._insets, []
+        owners, places = [host] * len(pieces), [range(len(pieces))[inset.start : inset.end] for inset in insets]
+        lifted = {place for of_inset in places for place in of_inset}
+        if around := single_spaced(piece for place, piece in enumerate(pieces) if place not in lifted):
+            control_chars = max(self._control_chars - sum(len(pieces[place]) for place in lifted), 0)
+            self._add(Role.TEXT, 0, min(control_chars, len(around)), self._inline_tags, around)
+        for inset, of_inset in zip(insets, places):
+            if text := single_spaced(pieces[inset.start : inset.end]):
+                self._open_block(inset.tag, Role.INSET, inset.hints)
+                owners[inset.start : inset.end] = [len(self.nodes)] * len(of_inset)
+                self._add(Role.TEXT, 0, len(text), 0, text)
+                self._close_block()
+        if around:
+            self.splices[host] = list(zip(owners, pieces))
+
 
 def _hints(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     hints = _hints_of_name(tag)
     for name, value in attributes:
         if name in _NAMING_ATTRIBUTES:
             hints |= _hints_of_name(value or "")
+        elif name == "id":
+            hints |= _hints_of_id(value or "", _ROLES.get(tag) in (Role.TITLE, Role.HEADING))
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value or ""):
-            hints |= Hint.FURNITURE.value
+            hints |= (Hint.FURNITURE | Hint.INTRUSION).value
     return hints
 
 
+@lru_cache(maxsize=4096)
+def _hints_of_id(name: str, of_heading: bool) -> int:
+    """An id is often a link target made from a heading's words. Only one in the words of layouts is like a class."""
+    words, hints = [word.lower() for word in _NAME_WORDS.findall(name)], _hints_of_name(name)
+    if not of_heading and all(_hints_of_name(word) or re.fullmatch(_LAYOUT_WORDS, word) for word in words):
+        return hints
+    return Hint.AMBIGUOUS.value if hints & Hint.FURNITURE else 0
+
+
 @lru_cache(maxsize=4096)
 def _hints_of_name(name: str) -> int:
     words = [word.lower() for word in _NAME_WORDS.findall(name)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays
-from staycast.llm.dom import Forest, Hint, Role
+from staycast.llm.dom import Forest, Hint, Role, single_spaced
 from staycast.llm.dom_features import node_features
 from staycast.llm.page_layouts import composed_pages
 from staycast.llm.sampling import bounded_sample
@@ -40,6 +40,10 @@ def fit_extractor(
     wanted = [set(text.split(BLOCK_SEPARATOR)) for _, text in annotated]
     owners = arrays.owners_of(forest.page_offsets)
     is_main = [bool(text) and text in wanted[page] for text, page in zip(forest.texts, owners)]
+    for host, pieces in forest.splices.items():
+        absent = {node for node, piece in pieces if single_spaced([piece]) not in annotated[owners[host]][1]}
+        for node, _ in pieces:
+            is_main[node] = not absent & {host, node}
     features, labels = node_features(forest), forest.subtree_sums(np.array(is_main, bool)) > 0
 
     own = bounded_sample(stored(_self_labelled_nodes(pages, sample_pages)), "features", max_nodes).toArrow()
@@ -52,7 +56,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     Character references are decoded, and the white space within a block becomes single spaces. The text is
     empty if the page is null or has no article. Pages are read one by one without a shuffle, so repeated rows
-    stay repeated; a column named ``text`` is replaced.
+    stay repeated and an empty table stays empty. A long page is parsed whole. A column named ``text`` is replaced.
     """
 
     def extract(batch: Texts) -> Columns:
@@ -62,8 +66,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def main_texts(forest: Forest, model: BoostedTrees) -> list[str]:
-    kept = np.flatnonzero(decode_tree(forest, model.logits(node_features(forest))) & (forest.roles == Role.TEXT))
-    blocks, offsets = [forest.texts[node] for node in kept], kept.searchsorted(forest.page_offsets)
+    kept = forest.blocks(decode_tree(forest, model.logits(node_features(forest))))
+    blocks, offsets = list(kept.values()), np.searchsorted(list(kept), forest.page_offsets)
     return [BLOCK_SEPARATOR.join(blocks[start:end]) for start, end in zip(offsets, offsets[1:])]
 
 

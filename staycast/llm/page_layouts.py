@@ -25,6 +25,8 @@ _PARTS = {
     "notice": (None, "cookie-banner notice consent alert popup"),
     "sidebar": ("aside", "sidebar widget rail trending"),
 }
+# Words for furniture that also turn up in the ids and inline classes of main text.
+_MISLEADING = "discussion legal notice related responses search share side social tags".split()
 
 
 def composed_pages(count: int, seed: int = 11) -> Iterator[tuple[str, str]]:
@@ -65,7 +67,7 @@ class _Page:
         title = self._part("header", title) if self._sometimes(0.2) else title
         paragraph_tag = self._chance.choices(("p", "div"), (4, 1))[0]
         if self._sometimes(0.2):
-            body = self._several(4, lambda: f"<section>{self._section(paragraph_tag)}</section>")
+            body = self._several(4, lambda: self._titled_section(paragraph_tag))
         else:
             body = self._several(2, lambda: self._section(paragraph_tag))
         body = self._part("body", body) if self._sometimes(0.3) else body
@@ -77,11 +79,19 @@ class _Page:
             return f"<div>{title}{self._part('article', body + trailer)}</div>"
         return self._part("article", title + body + trailer)
 
+    def _titled_section(self, paragraph_tag: str) -> str:
+        heading = self._some(0.6, lambda: self._main("h2", self._phrase(8), self._link_target()))
+        inner = heading + self._section(paragraph_tag)
+        return f"<section{self._link_target()}>{inner}</section>" if self._sometimes(0.8) else inner
+
+    def _link_target(self) -> str:
+        return self._some(0.4, lambda: f' id="{self._chance.choice(_MISLEADING)}-{self._phrase(1)}x"')
+
     def _section(self, paragraph_tag: str) -> str:
         blocks = {
             lambda: self._main(paragraph_tag, self._prose(150)): 20,
             lambda: self._main(paragraph_tag, self._phrase(8)): 2,
-            lambda: self._main("h2", self._phrase(8)): 3,
+            lambda: self._main("h2", self._phrase(8), self._link_target()): 3,
             lambda: self._main(self._chance.choice(("blockquote", "pre")), self._prose(50)): 1,
             lambda: f"<blockquote>{self._main('p', self._prose(50))}</blockquote>": 1,
             lambda: f"<ul>{self._several(6, lambda: self._main('li', self._phrase(15)))}</ul>": 2,
@@ -97,15 +107,19 @@ class _Page:
     def _table_row(self) -> str:
         return f"<tr>{self._several(4, lambda: self._main('td', self._phrase(4)))}</tr>"
 
-    def _main(self, tag: str, text: str) -> str:
-        """A block of the main text, at times with a link or an emphasis in it."""
+    def _main(self, tag: str, text: str, attributes: str = "") -> str:
+        """A block of the main text, at times with a link, an emphasis, a misleading class or an intrusion in it."""
         self.main_blocks.append(text)
         words = text.split()
         if len(words) > 2 and self._sometimes(0.3):
             start, inline = self._chance.randrange(len(words)), self._chance.choice(("a", "a", "em"))
             end = start + self._size(min(len(words) // 2, 8))
-            words[start:end] = [f"<{inline}>{' '.join(words[start:end])}</{inline}>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+            named = self._some(0.15, lambda: f' class="{self._chance.choice(_MISLEADING)}"')
+            words[start:end] = [f"<{inline}{named}>{' '.join(words[start:end])}</{inline}>"]
+        if self._sometimes(0.05):
+            intrusion = self._chance.choice(('<span class="ad">{}</span>', "<button>{}</button>"))
+            words.insert(self._chance.randint(0, len(words)), intrusion.format(self._phrase(12).upper()))
+        return f"<{tag}{attributes}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
         tag, name = self._chance.choice(("h1", "div", "p")), self._chance.choice((self._link(), self._phrase(4)))
@@ -173,6 +187,8 @@ class _Page:
         name = self._chance.choice(classes.split()) if marked or self._sometimes(self._named_share) else ""
         if name and "<" not in inner and self._sometimes(0.3):
             return f'<p class="{name}">{inner}</p>'
+        if name and not marked and self._sometimes(0.04):
+            return f'<div id="{name}-{self._phrase(1)}x">{inner}</div>'
         if self._in_cells:
             return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
         return f'<div class="{name}">{inner}</div>'

@@ -37,6 +37,12 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}</td><td>{STORY}</td></tr><tr><td class=footer>(c) The Paper</td></tr></table>",
     "bare": f"<html><body><nav>{MENU}</nav>{STORY}<footer>Imprint</footer></body></html>",
     "fragment": STORY,
+    "unclosed icon": f"<nav>{MENU}</nav><svg><path d=M0><article>{STORY}</article>",
+    "unclosed list box": f"<form><select><option>Deutsch</form><select><option>English<article>{STORY}</article>",
+    "unclosed video": f"<article>{STORY.replace('<h2>', '<div><video src=a.mp4><p>No video.</div><h2>')}</article>",
+    "misleading section": f"""<nav>{MENU}</nav>
+        <article>{STORY.replace('<h2>', '<section id="legal-background"><h2>')}</section></article>""",
+    "misleading heading": f"<nav>{MENU}</nav><article>{STORY.replace('<h2>', '<h2 id=social-impact>')}</article>",
 }
 
 
@@ -77,12 +83,28 @@ def test_the_article_is_found_in_a_hand_written_layout(model, layout):
     assert main_texts(Forest.parse([LAYOUTS[layout]]), model) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "It opened <relative-time>two days ago</relative-time> after a long wait.",
+        'It opened two days ago <span class="ad">Buy <span>cheap</span> shoes now</span> after a long wait.',
+        "It opened two days ago after a long wait. <button>Subscribe</button>",
+        'It opened <a class="related">two days ago</a> after a long wait<span hidden>Sign in</span>.',
+    ],
+    ids=range(4),
+)
+def test_a_sentence_keeps_its_inline_elements_and_loses_its_intrusions(model, markup):
+    (text,) = main_texts(Forest.parse([f"<nav>{MENU}</nav><article>{STORY}<p>{markup}</p></article>"]), model)
+    assert text == f"{STORY_TEXT}\n\nIt opened two days ago after a long wait."
+
+
 def test_held_out_layouts_are_mostly_extracted_exactly(model):
     pages, texts = zip(*composed_pages(300, seed=5))
     assert np.mean(np.array(main_texts(Forest.parse(pages), model)) == texts) > 0.85
 
 
 _MARKUP = ["<p>", "</p>", "<div>", "</div>", "<a>", "<li>", "<td>", "<h1>", "<![", "<!--", "<script>", "&#", "<", "x "]
+_MARKUP += ["<svg>", "<button>", "</button>", "<i class=ad>", "</i>", "<x-y>", "</x-y>"]
 
 
 @settings(max_examples=200, deadline=None)
