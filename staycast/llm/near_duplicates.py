@@ -8,6 +8,8 @@ No step lists the pairs within a bucket, because a third of the corpus may be co
 3. Every set is verified against its most central hub, in small blocks. That settles nearly all near copies.
 4. Neighbourhoods that still hold several components are verified in full, in blocks of bounded size. Two
    blocks are only spared the comparison if it provably cannot join components.
+5. Texts that share a template meet in large neighbourhoods without being linked. Those are first divided by
+   the texts' rarest shingles, of which two linked texts must share one.
 """
 
 import numpy as np
@@ -38,7 +40,8 @@ def near_duplicate_groups(
     Every link is confirmed on the full sets. ``block_shingles`` bounds what one comparison holds in memory and
     does not change the result. A null text or one without words is linked with nothing. Rows that share an id
     are one document, which the links of all its texts reach, and each gives an output row. A row without an
-    id is linked with nothing, has no component and is kept. Other columns are not returned.
+    id is linked with nothing, has no component and is kept. Other columns are not returned. A long text is
+    compared whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     signed = stored(_signed(texts, similarity))
@@ -61,7 +64,7 @@ def near_duplicate_groups(
 
     unsettled = _unsettled_members(members, components, small_block)
     if not unsettled.isEmpty():
-        blocks = _exhaustive_blocks(unsettled, candidates, similarity, block_shingles)
+        blocks = _exhaustive_blocks(unsettled, candidates, similarity, block_shingles, components)
         components = connected_components(components.union(_verified_links(blocks, candidates, similarity)))
 
     component = F.coalesce("component_id", "doc_id")
@@ -153,9 +156,13 @@ def _unsettled_members(members: DataFrame, components: DataFrame, block_weight:
 
 
 def _exhaustive_blocks(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int, components: DataFrame | None
 ) -> DataFrame:
-    """A block for each small neighbourhood. An oversized one is cut into parts by kind, and parts meet in twos."""
+    """A block for each small neighbourhood. An oversized one is cut into parts by kind, and parts meet in twos.
+
+    Where most members are strays, nearly all parts would meet. Given the ``components``, those members are
+    instead dealt into new neighbourhoods by their rarest shingles, once.
+    """
     whole = members.where("NOT oversized").select("hub", F.array().cast("array<long>").alias("block"), "doc_id")
     oversized = members.where("oversized")
     if oversized.isEmpty():
@@ -164,8 +171,22 @@ def _exhaustive_blocks(
     kind = F.when(F.col("stray"), _STRAY).otherwise(0) + F.when(F.col("typical"), _TYPICAL).otherwise(0)
     linkable = _linkable(candidates.join(oversized, "doc_id", "left_semi"), similarity)
     sorted_out = stored(oversized.join(linkable, "doc_id").withColumn("kind", kind))
+    if components is not None:
+        small_block, strays = block_weight * _SMALL_BLOCK_SHARE, F.sum(F.when(F.col("stray"), F.col("weight")))
+        is_scattered = (strays > F.greatest(F.sum("weight") / 2, F.lit(small_block))).alias("scattered")
+        scattered = stored(sorted_out.groupBy("hub").agg(is_scattered).where("scattered"))
+        if not scattered.isEmpty():
+            texts = candidates.join(sorted_out.join(scattered, "hub"), "doc_id", "left_semi")
+            regrouped = _unsettled_members(_neighbourhoods(_rare_prefixes(texts, similarity)), components, small_block)
+            blocks = _exhaustive_blocks(regrouped, candidates, similarity, block_weight, None)
+            whole = whole.unionByName(blocks.withColumn("block", F.array_append("block", F.lit(-1).cast("long"))))
+            sorted_out = stored(sorted_out.join(scattered, "hub", "left_anti"))
+    return whole.unionByName(_meetings(sorted_out, block_weight))
+
+
+def _meetings(sorted_out: DataFrame, block_weight: int) -> DataFrame:
     # Larger parts are copied less often, and smaller ones spread better: aim at one meeting per shuffle partition.
-    of_hub, tasks = Window.partitionBy("hub"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of_hub, tasks = Window.partitionBy("hub"), int(sorted_out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = F.sum(F.col("weight") * F.col("stray").cast("double")).over(of_hub) * F.sum("weight").over(of_hub)
     part_weight = clip(F.sqrt(pairs / tasks), F.lit(block_weight * _SMALL_BLOCK_SHARE / 2), F.lit(block_weight / 2))
     parts = stored(
@@ -177,31 +198,50 @@ def _exhaustive_blocks(
     kinds = _STRAY + _TYPICAL + 1
     own = _own_block(F.col("parts")[F.col("kind")]) * kinds + F.col("kind")
     other = F.col("other_part") * kinds + F.col("other_kind")
-    meetings = (
+    return (
         sorted_out.join(parts, "hub")
         .select("*", F.explode("parts").alias("other_kind", "other_parts"))
         .where(F.col("kind").bitwiseOR(F.col("other_kind")) == _STRAY + _TYPICAL)
         .withColumn("other_part", F.explode(_all_blocks(F.col("other_parts"))))
         .select("hub", F.sort_array(F.array(own, other)).alias("block"), "doc_id")
     )
-    return whole.unionByName(meetings)
 
 
-def _linkable(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` of the texts that may have a link among these, and whether they are ``typical``.
+def _rare_prefixes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's rarest shingles as its ``buckets``: one more than a text that it is linked with may lack.
 
-    Shingles that no other text has count against every link of their text. If they use up all the allowed
-    difference, the text has no link. Of two linked texts at least one, the typical one, uses no more than half.
+    All texts rank shingles alike, so the first one that two linked texts share is among those of both
+    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     """
-
+    shingles = _shingles(candidates, similarity)
+    shared = stored(shingles.groupBy("shingle").count().where("count > 1"))
+    needed = F.floor((similarity.percent * F.col("size") + 99) / 100)
+    # The shingles that no other text has rank first, and open no bucket.
+    length = F.greatest(F.count("*") - needed + 1, F.lit(0))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"], 1, length.cast("int"))
+    prefixes = shingles.join(shared, "shingle").groupBy("text_id", "size").agg(rarest.alias("buckets"))
+    named = prefixes.join(candidates.select("text_id", "doc_id"), "text_id")
+    return stored(named.withColumnRenamed("size", "n_shingles"))
+
+
+def _shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def list_shingles(batch: pa.RecordBatch, texts: Texts) -> Columns:
         sets = ShingleSets.of(texts, similarity.shingle_words)
         shingles = arrays.list_array(sets.hashes.view(np.int64), sets.offsets)
         return {"text_id": batch["text_id"], "size": sets.sizes, "shingles": shingles}
 
+    listed = map_texts(candidates, list_shingles, "text_id long, size long, shingles array<long>")
+    return listed.select("text_id", "size", F.explode("shingles").alias("shingle"))
+
+
+def _linkable(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` of the texts that may have a link among these, and whether they are ``typical``.
+
+    Shingles that no other text has count against every link of their text. If they use up all the allowed
+    difference, the text has no link. Of two linked texts at least one, the typical one, uses no more than half.
+    """
     private = (
-        map_texts(candidates, list_shingles, "text_id long, size long, shingles array<long>")
-        .select("text_id", "size", F.explode("shingles").alias("shingle"))
+        _shingles(candidates, similarity)
         .groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("text_id").alias("text_id"), F.min("size").alias("size"))
         .where("texts = 1")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.llm import queries, queries_sql
+from staycast.llm import near_duplicates, queries, queries_sql
 from staycast.llm.components import connected_components
 from staycast.llm.minhash import ShingleSets, Similarity
 from staycast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -60,6 +60,22 @@ def test_groups_equal_those_of_all_pairs(spark, mixed_texts, block_shingles):
     assert tuples(groups) == grouped_by_all_pairs(mixed_texts, 85)
 
 
+def test_templated_texts_are_verified_against_their_copies_and_not_against_each_other(spark, monkeypatch):
+    chance, template, verified_links = random.Random(2), prose("template", 300), near_duplicates._verified_links
+    texts = [f"{template} {prose(seed, 100)}" for seed in range(200)]
+    texts += [edited(text, 1, chance) for text in texts]
+    sent = []
+
+    def counting(blocks, *further):
+        sent.append(blocks.count())
+        return verified_links(blocks, *further)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), block_shingles=40_000)
+    assert tuples(groups) == grouped_by_all_pairs(texts, 80)
+    assert sum(sent) < 4 * len(texts), "a text goes to its hub, to its copy's bucket and to its rare shingles' block"
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_a_block_is_grouped_like_all_its_pairs(mixed_texts, percent):
     roots = ShingleSets.of(Texts.of(mixed_texts), 5).components(Similarity(percent))
