@@ -1,37 +1,41 @@
 """Byte-pair merging with a heap over a linked list, in O(n log n) for a pre-token of n bytes."""
 
+from array import array
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 _MERGED_AWAY = -1
+_SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 
-def merge_pairs(pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int | None]) -> tuple[int, list[int]]:
+def merge_pairs(pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int | None]) -> tuple[int, array]:
     """Merge the adjacent pair of lowest rank, the leftmost among equals, until no pair has a rank.
 
     Returns the number of merges and the forward links: the symbol that starts at byte ``i`` ends at
     ``following[i]``, where the next one starts.
+
+    A heap entry is one integer made of the pair's rank, start and end, so a long pre-token takes about
+    60 times its size of memory.
     """
     size = len(pretoken)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    symbols = [pretoken[start : start + 1] for start in range(size)]
-    heap = [
-        (rank, left, left + 1, left + 2)
-        for left, rank in enumerate(map(rank_of, zip(symbols, symbols[1:])))
-        if rank is not None
-    ]
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
+    ranks = map(rank_of, pairwise(map(_SINGLE_BYTES.__getitem__, pretoken)))
+    heap = [rank << 64 | left << 32 | left + 2 for left, rank in enumerate(ranks) if rank is not None]
     heapify(heap)
 
     merges = 0
     while heap:
-        _, left, middle, end = heappop(heap)
-        if following[left] != middle or following[middle] != end:
+        entry = heappop(heap)
+        left, end = entry >> 32 & 0xFFFFFFFF, entry & 0xFFFFFFFF
+        middle = following[left]
+        if not left < middle < end or following[middle] != end:
             continue  # One of the two symbols has changed since the pair was pushed.
         following[left], following[middle], preceding[end] = end, _MERGED_AWAY, left
         merges += 1
         merged = pretoken[left:end]
         if left > 0 and (rank := rank_of((pretoken[preceding[left] : left], merged))) is not None:
-            heappush(heap, (rank, preceding[left], left, end))
+            heappush(heap, rank << 64 | preceding[left] << 32 | end)
         if end < size and (rank := rank_of((merged, pretoken[end : following[end]]))) is not None:
-            heappush(heap, (rank, left, end, following[end]))
+            heappush(heap, rank << 64 | left << 32 | following[end])
     return merges, following
