@@ -8,6 +8,8 @@ its anchor, that is cut alike wherever the window stands. A chunk's context is t
    This settles the inside of every repeated passage at one row per chunk.
 3. Where a passage ends or was edited, equal chunks have different contexts. One copy of each of these contexts
    is compared window by window, which finds the passage's exact ends.
+
+Texts that repeat nothing and chunks that occur once are kept out of the joins by ``key_filter``.
 """
 
 import numpy as np
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 
 from staycast.llm import arrays
 from staycast.llm.chunking import Chunks, longest_chunk
+from staycast.llm.key_filter import divide_by_keys
 from staycast.llm.tasks import Columns, map_texts, stored, text_of
 from staycast.llm.texts import SLICE_BYTES, SPANS_TYPE, Spans, Texts
+from staycast.sources.scratch import scratch_folder
 
 # The hash of a text tells apart the rows that share an id.
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -40,7 +44,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Every row is returned, a wholly repeated one with an empty text. Null texts stay null. Rows without an id
     take no part, and rows that repeat both id and text count as one and come out alike. Different texts
-    under one id are ordered by their hashes.
+    under one id are ordered by their hashes. A long text is handled whole, in about 30 times its size of memory.
+    An empty table gives no rows.
     """
     max_chunk = longest_chunk(min_words)
     # The input travels as one struct, so that none of its columns can clash with those of the joins.
@@ -49,12 +54,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     texts = rows.select(*_TEXT_KEY, text_of("row.text").alias("text")).where(F.col("doc_id").isNotNull())
 
-    chunks = _repeated(_chunks(texts, min_words, max_chunk))
-    originals = stored(_first_places(chunks, "varied"))
-    windows = _windows(originals.where("varied").select("digest", "first.*"), texts, min_words)
-    repeats = _later_places(chunks, originals).union(
-        _later_places(windows, stored(_first_places(windows).where("copies > 1")))
-    )
+    with scratch_folder(docs.sparkSession) as steps:
+        repeats = stored(_per_text(_repeats(texts, min_words, max_chunk, steps)))
+    affected, untouched = divide_by_keys(rows, repeats, _TEXT_KEY)
 
     @F.arrow_udf(f"text string, spans {SPANS_TYPE}")
     def cut(strings: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -64,13 +66,28 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     repeating_text = F.when(F.col("stretches").isNotNull(), text_of("row.text"))
     removed_chars = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return (
-        rows.join(_per_text(repeats), _TEXT_KEY, "left")
+        affected.join(repeats, _TEXT_KEY, "left")
         .select("row", F.inline(F.array(cut(repeating_text, "stretches"))))
-        .withColumn("row", F.col("row").withField("text", F.coalesce("text", "row.text")))
+        .select(F.col("row").withField("text", F.coalesce("text", "row.text")).alias("row"), "spans")
+        .unionByName(untouched.select("row", F.array().cast(SPANS_TYPE).alias("spans")))
         .select("row.*", F.col("spans").alias("removed_spans"), removed_chars.alias("removed_chars"))
     )
 
 
+def _repeats(texts: DataFrame, min_words: int, max_chunk: int, steps: str) -> DataFrame:
+    """The places of the contexts and windows that occurred before."""
+    chunks = stored(_chunks(texts, min_words, max_chunk), steps)
+    digests = stored(chunks.groupBy("digest").count().where("count > 1"), steps)
+    repeated, _ = divide_by_keys(chunks, digests, ["digest"])
+    originals = stored(stored(_first_places(repeated), steps).join(digests, "digest"), steps)
+
+    # A context with fewer copies than its chunk is one of several.
+    varied = stored(_per_text(originals.where("copies < count").select("digest", "first.*")), steps)
+    windows = stored(_windows(divide_by_keys(texts, varied, _TEXT_KEY)[0].join(varied, _TEXT_KEY), min_words), steps)
+    first_windows = stored(_first_places(windows).where("copies > 1"), steps)
+    return _later_places(repeated, originals).union(_later_places(windows, first_windows))
+
+
 def _chunks(texts: DataFrame, min_words: int, max_chunk: int) -> DataFrame:
     """Each chunk that anchors a window: its ``digest``, and the hash and the place of its ``context``."""
 
@@ -79,18 +96,11 @@ def _chunks(texts: DataFrame, min_words: int, max_chunk: int) -> DataFrame:
         anchors, firsts, windows = np.unique(chunks.anchors[openers], return_index=True, return_counts=True)
         return _stretches(batch, part, chunks.digests(anchors), openers[firsts], windows + min_words - 1)
 
-    return stored(map_texts(texts, list_chunks, _STRETCH_SCHEMA))
-
-
-def _repeated(chunks: DataFrame) -> DataFrame:
-    """The chunks whose digest occurs more than once, and whether it does so in ``varied`` contexts."""
-    varied = (F.min("context") != F.max("context")).alias("varied")
-    digests = chunks.groupBy("digest").agg(varied, F.count("*").alias("copies")).where("copies > 1")
-    return stored(chunks.join(stored(digests.drop("copies")), "digest"))
+    return map_texts(texts, list_chunks, _STRETCH_SCHEMA)
 
 
-def _windows(contexts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """Each window of the contexts, as a context of its own under its anchor's digest."""
+def _windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each window of the texts' ``stretches``, as a context of its own under its anchor's digest."""
 
     def list_windows(batch: pa.RecordBatch, part: Texts) -> Columns:
         firsts, sizes = _word_ranges(part, batch["stretches"])
@@ -98,12 +108,11 @@ def _windows(contexts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame
         digests = np.repeat(batch["stretches"].flatten().field("digest").to_numpy(), counts)
         return _stretches(batch, part, digests, arrays.ranges(firsts, counts), np.full(len(digests), min_words))
 
-    return stored(map_texts(texts.join(_per_text(contexts), _TEXT_KEY), list_windows, _STRETCH_SCHEMA))
+    return map_texts(texts, list_windows, _STRETCH_SCHEMA)
 
 
-def _first_places(stretches: DataFrame, *carried: str) -> DataFrame:
-    first = F.min(F.struct(*_PLACE)).alias("first")
-    return stretches.groupBy(*_CONTENT, *carried).agg(first, F.count("*").alias("copies"))
+def _first_places(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*_CONTENT).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
 
 
 def _later_places(stretches: DataFrame, first_places: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def _later_places(stretches: DataFrame, first_places: DataFrame) -> DataFrame:
 def _per_text(stretches: DataFrame) -> DataFrame:
     """Each text's distinct ``stretches``, whose number is bounded by its length however often its row is repeated."""
     details = F.struct(*(name for name in stretches.columns if name not in _TEXT_KEY))
-    return stored(stretches.groupBy(*_TEXT_KEY).agg(F.collect_set(details).alias("stretches")))
+    return stretches.groupBy(*_TEXT_KEY).agg(F.collect_set(details).alias("stretches"))
 
 
 def _stretches(
