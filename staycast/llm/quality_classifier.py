@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the chance that a ``text`` is of good quality; a column of that name is replaced.
 
     Nothing but the text enters a score, and a null text is scored as an empty one. Rows are scored one by
-    one without a shuffle, so repeated rows stay repeated.
+    one without a shuffle, so repeated rows stay repeated and an empty table stays empty. A long text is measured
+    whole, in about 20 times its size of memory.
     """
     return with_text_columns(docs, lambda texts: {"score": model.chances(text_features(texts))}, "score double")
 

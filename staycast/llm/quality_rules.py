@@ -114,7 +114,8 @@ def apply_rules(docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str]
 
     ``report`` names counts of ``Measures`` to add for every row, rejected or not. A null text counts as
     empty, which is too short for the default rules. Rows are judged one by one without a shuffle, so
-    repeated rows stay repeated; columns with the new names are replaced.
+    repeated rows stay repeated and an empty table stays empty. A long text is judged whole, in one task.
+    Columns with the new names are replaced.
     """
     names = pa.array([rule.name for rule in cascade], pa.string())
 

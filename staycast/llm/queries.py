@@ -128,6 +128,12 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The same packing with its real token ids, as the rows of ``packing.sequences``."""
+    pieces = packing.token_pieces(docs, tokenizer_file(TOKENIZER_FILE), CONTEXT_TOKENS, END_ID)
+    return packing.sequences(packing.pack(pieces, CONTEXT_TOKENS))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

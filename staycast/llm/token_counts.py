@@ -18,7 +18,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No begin or end token is counted, and the string of a special token inside a text counts as one
     token. A null or empty text has none. Every row is counted by itself, in one pass without a shuffle,
-    so repeated rows stay repeated; columns with the two names are replaced.
+    so repeated rows stay repeated and an empty table stays empty. A long text is counted whole, in one task.
+    Columns with the two names are replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(TokenizerDefinition.read(tokenizer_path)))
     return with_text_columns(docs, lambda texts: counter.value.count(texts), "n_bytes long, n_tokens long")

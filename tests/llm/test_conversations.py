@@ -50,7 +50,7 @@ def test_the_edits_take_effect_and_follow_their_costs(spark):
         (0, 0, "system", "Be brief", "K"),
         (1, 2, "user", "Hi?", "K"),
         (2, 6, "assistant", "Hello.", "R"),
-        (3, 8, "user", "And", "K"),
+        (3, 8, "user", "And?", "K"),
         (4, None, "assistant", "", "I"),
     ]
     assert repair_conversations(rows, Costs(insert=9)).first().audit == "KKDDR"

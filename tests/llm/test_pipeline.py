@@ -1,11 +1,18 @@
 """Every stage of the pipeline acts on what the stage before it kept."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from staycast.llm.quality_classifier import fit_quality_model, score_quality
+from staycast.llm.queries import END_ID, training_sequences
+from staycast.llm.tables import read_table
 from staycast.llm.tasks import stored
 from staycast.sources.figures import figures_table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
 
@@ -41,13 +48,32 @@ def test_planted_cases_go_at_their_stage(spark, medium_dir, tokenizer):
     assert dict(tokens.collect()) == {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in final.items()}
 
 
+@pytest.fixture
+def odd_docs(spark):
+    clashing = dict.fromkeys(("kept", "score", "row", "document", "removed_chars", "count", "length"), F.lit("mine"))
+    return documents(spark, odd_rows()).withColumns({"n_chars": F.lit(None).cast("long"), **clashing})
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_stage_keeps_the_columns_of_odd_rows(spark, small_dir, name, stage):
-    clashing = dict.fromkeys(("kept", "score", "row", "document", "removed_chars", "count"), F.lit("mine"))
-    docs = documents(spark, odd_rows()).withColumns({"n_chars": F.lit(None).cast("long"), **clashing})
-    result = stage(spark, docs, small_dir)
-    assert result.dtypes == docs.dtypes
-    assert set(result.collect()) <= set(docs.collect())
+def test_a_stage_keeps_exactly_the_right_odd_rows_with_their_columns(spark, small_dir, odd_docs, name, stage):
+    if name == "quality_classifier":
+        model = fit_quality_model(*(read_table(spark, small_dir, table) for table in ("documents", "labels")))
+        expected = score_quality(odd_docs, model).where("score >= 0.5").withColumn("score", F.lit("mine"))
+    else:
+        expected = {
+            "quality_rules": odd_docs.where("doc_id = 50"),
+            "near_dedup": odd_docs.where("NOT text <=> 'one'").distinct(),
+            "substring_dedup": odd_docs,
+        }[name]
+    assert_same_rows(stage(spark, odd_docs, small_dir), expected.select(*odd_docs.columns))
+
+
+def test_the_training_sequences_hold_every_token_of_odd_rows(spark, small_dir, odd_docs, tokenizer):
+    expected = Counter(token for _, text in odd_rows() for token in (*tokenizer.encode(text or "").ids, END_ID))
+    sequences = [np.frombuffer(row.ids, "<u4") for row in training_sequences(odd_docs).collect()]
+    assert Counter(np.concatenate(sequences).tolist()) == expected
+    filled = corpus_pipeline.pack_sequences(spark, odd_docs, small_dir).groupBy("sequence_id").sum("length")
+    assert sorted(length for _, length in filled.collect()) == sorted(map(len, sequences))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, small_dir, tmp_path):

@@ -137,3 +137,16 @@ def test_every_odd_row_gets_a_score_however_few_labels_there_are(spark, votes):
     assert len(scores) == len(odd_rows()) and all(0 < score < 1 for score in scores)
     assert votes or set(scores) == {0.5}
     assert quality_classifier.drop_low_quality(docs, model).count() == sum(score >= 0.5 for score in scores)
+
+
+def test_scores_equal_a_sum_of_table_entries_looked_up_row_by_row(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{table}.parquet") for table in ("documents", "labels"))
+    model = quality_classifier.fit_quality_model(docs, labels)
+    for row in quality_classifier.score_quality(docs, model).collect():
+        (features,), log_odds = quality_classifier.text_features(Texts.of([row.text])), model.intercept
+        for tables in (model.singles, model.pairs):
+            bins = [sum(edge < value for edge in edges) for edges, value in zip(tables.bins.thresholds, features)]
+            log_odds += sum(table[tuple(bins[place] for place in key)] for key, table in tables.by_features.items())
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    assert quality_classifier.score_quality(documents(spark, []), model).isEmpty()
+    assert apply_rules(documents(spark, []), RULES).isEmpty()
