@@ -1,8 +1,8 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``run`` gives their layout, and ``write_sequences`` their tokens.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. The operators' docstrings
-say how null, empty and repeated rows fare; an empty table gives an empty result.
+say how null, empty, very long and repeated rows fare; an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm import quality_classifier, quality_rules
 from staycast.llm.near_duplicates import drop_near_duplicates
-from staycast.llm.queries import packing_layout
+from staycast.llm.queries import packing_layout, training_sequences
 from staycast.llm.substrings import remove_repeated_passages
 from staycast.llm.tables import read_table, tune
 from staycast.llm.tasks import stored
@@ -66,7 +66,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    return _apply(spark, sf_dir, len(STAGES))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Filter and deduplicate like ``run``, and write the sequences with their token ids to a new Parquet folder."""
+    training_sequences(_apply(spark, sf_dir, len(STAGES) - 1)).write.parquet(path)
+
+
+def _apply(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:n_stages]:
         docs = stored(stage(spark, docs, sf_dir))
     return docs

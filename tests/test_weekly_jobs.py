@@ -121,7 +121,6 @@ def test_the_classifiers_best_step_beats_the_commoner_label(spark, medium_dir, s
     curve = curve.set_index("iter").sort_index()
     booked = run_sql(medium_dir, f"SELECT occupancy > 0 FROM ({panel_sql.MODELLING_ROWS})")[0].to_numpy()
     best = store.read(weekly_studies.BEST_ACCURACY).first()
-    print("FIGURES", best)
     assert list(curve.index) == list(range(20)) and curve["train_loss"].is_monotonic_decreasing
     assert list(curve.index[curve["is_best"]]) == [curve["test_mean"].idxmax()] == [best.best_iter]
     assert (best.n_rows, best.majority_share) == (len(booked), pytest.approx(max(booked.mean(), 1 - booked.mean())))
@@ -235,7 +234,8 @@ def test_fits_before_a_failure_are_logged_and_not_repeated(odd_inputs, store, mo
     broken.clear()
     outcomes = training.train_countries(odd_inputs, store, ["DE"], grid, resume=True)
     assert fitted == ["revenue", "occupancy"]
-    assert_same_rows(store.read(sweeps.RUN_LOG).drop("logged_at"), outcomes)
+    assert tuples(outcomes.select("target", "status")) == [("occupancy", "new"), ("revenue", "reused")]
+    assert_same_rows(store.read(sweeps.RUN_LOG).drop("logged_at", "status"), outcomes.drop("status"))
 
 
 def test_forecasts_for_another_agency_follow_what_it_earned(spark, medium_dir):
