@@ -15,7 +15,7 @@ from staycast.concurrency import map_jobs
 from staycast.functions.dates import iso_date
 from staycast.functions.numbers import nan_to_null
 from staycast.sources.files import Files
-from staycast.sources.records import ExportError, RecordScan, field_pattern
+from staycast.sources.records import ExportError, RecordScan, field_pattern, read_records
 from staycast.sources.schemas import HEADER_ALIASES
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and white space is data.
@@ -45,13 +45,12 @@ def check_records(
     In ``row``, empty text, NaN and values that don't fit their type are null.
 
     Large files are shared between tasks even if values hold line breaks (see ``records``). That takes a pass
-    over the files beforehand, unless ``line_breaks=False`` declares that there are none.
+    over them beforehand, unless ``line_breaks=False`` declares that there are none.
     """
     layouts = []
     for header, paths in _files_by_header(spark, path).items():
         names = _column_names(header, sep, schema, paths[0])
-        scan = RecordScan(spark, _literal(paths), sep)
-        records = scan.records() if line_breaks is not False and scan.has_line_breaks else scan.lines()
+        records = read_records(spark, paths, sep, line_breaks)
         is_data = (F.trim("record") != "") & (F.col("record") != header)
         layouts.append(_checked(records.where(is_data), names, schema, sep))
     if not layouts:
@@ -125,11 +124,6 @@ def _parsed(schema: str, **options: str) -> Column:
     return F.inline(F.array(F.from_csv("record", schema, options)))
 
 
-def _literal(paths: list[str]) -> list[str]:
-    """Escape what Spark would read as a glob."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-
-
 def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.when(text != "", text)

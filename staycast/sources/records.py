@@ -14,7 +14,7 @@ stands within a quoted one, as for a CSV parser, so a stray quote as in ``5" nai
 
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -24,11 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.concurrency import map_jobs
 from staycast.session import tune
 from staycast.shipping import ship_package
 from staycast.sources.figures import figures_table
+from staycast.sources.files import Files
 
 MAX_RECORD_BYTES = 128 << 20
+SMALL_FILE_BYTES = 16 << 20
 
 _PIECE_SCHEMA = "start long, place long, begins boolean, ends boolean, text binary"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -141,11 +144,43 @@ class RecordScan:
         return edges
 
 
+def read_records(spark: SparkSession, files: Sequence[str], sep: str, line_breaks: bool | None = None) -> DataFrame:
+    """``file`` and ``record`` for the records of the named files, headers and blank lines included.
+
+    A file of up to ``SMALL_FILE_BYTES`` that fits in one split is cut up by its task, without the pass
+    beforehand that a ``RecordScan`` takes. ``line_breaks=False`` declares that every line is a record.
+    """
+    if line_breaks is False:
+        return RecordScan(spark, _literal(files), sep).lines()
+    limit = min(SMALL_FILE_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    uncompressed = [file for file in files if file.endswith((".csv", ".tsv"))]
+    sizes = map_jobs(spark, Files(spark).size_of, uncompressed)
+    small = [file for file, size in zip(uncompressed, sizes) if size <= limit]
+    parts = [_of_whole_files(spark, small, sep)] if small else []
+    if large := sorted(set(files) - set(small)):
+        scan = RecordScan(spark, _literal(large), sep)
+        parts.append(scan.records().drop("is_first") if scan.has_line_breaks else scan.lines())
+    return reduce(DataFrame.unionByName, parts)
+
+
 def field_pattern(sep: str) -> str:
     """A regular expression for one whole field with the separator after it."""
     return rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{re.escape(sep)}]*+{re.escape(sep)}'
 
 
+def _of_whole_files(spark: SparkSession, files: Sequence[str], sep: str) -> DataFrame:
+    field = rf'(?:"{_QUOTED_TEXT}"?+)?+[^{re.escape(sep)}\n]*+'
+    record = rf"\G(?!\z)(?:\A\uFEFF)?+({field}(?:{re.escape(sep)}{field})*+)\n?"
+    found = F.explode(F.regexp_extract_all("value", F.lit(record))).alias("record")
+    records = spark.read.text(_literal(files), wholetext=True).select(F.col("_metadata.file_path").alias("file"), found)
+    return records.withColumn("record", _without_line_end(F.col("record").cast("binary")))
+
+
+def _literal(paths: Sequence[str]) -> list[str]:
+    """Escape what Spark would read as a glob."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
 def _is_first() -> Column:
     return (F.col("start") == 0) & (F.col("place") == 0)
 

@@ -45,13 +45,15 @@ def test_one_file_is_read_by_many_tasks_with_equal_rows(spark, tmp_path, sep, en
     found = tuples(read.withColumn("task", F.spark_partition_id()))
     assert [row[:3] for row in found] == sorted(rows)
     assert len({row[3] for row in found}) >= 8
+    assert tuples(read_delimited(spark, str(tmp_path), SCHEMA, sep)) == sorted(rows), "as a small file, in one task"
 
 
 def test_stray_quotes_upset_no_other_record_wherever_the_file_is_split(spark, tmp_path):
     text = "id,note,more\n" + '1,5" nail,x\n2,"a\nb",x\n3,2" by 4","c\n"\n' * 9 + '4,x,"never closed\n5,x,y'
-    (tmp_path / "notes.csv").write_text(text)
+    (tmp_path / "notes.csv").write_text("\N{BYTE ORDER MARK}" + text)
     expected = sorted((int(number), *rest) for number, *rest in list(csv.reader(io.StringIO(text)))[1:])
-    assert tuples(read_delimited(splitting_at(spark, 47), str(tmp_path), SCHEMA)) == expected
+    for session in (splitting_at(spark, 47), spark):
+        assert tuples(read_delimited(session, str(tmp_path), SCHEMA)) == expected
 
 
 def test_a_quote_that_swallows_a_file_and_changing_splits_are_refused(spark, tmp_path):

@@ -76,7 +76,7 @@ def test_files_are_split_without_a_shuffle_with_or_without_line_breaks_in_values
 
 
 def test_declaring_no_line_breaks_spares_the_pass_that_looks_for_them(spark, tmp_path, monkeypatch):
-    (tmp_path / "weeks.csv").write_text("year,week,week_start\n2019,1,2019-01-01\n")
+    (tmp_path / "weeks.csv.gz").write_bytes(gzip.compress(b"year,week,week_start\n2019,1,2019-01-01\n"))
     monkeypatch.delattr(RecordScan, "_splits")
     assert read_delimited(spark, str(tmp_path), SCHEMAS["week_calendar"], line_breaks=False).count() == 1
 
