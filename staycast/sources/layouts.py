@@ -26,10 +26,15 @@ class Layout:
             raise ValueError("a table has either folders, or bucket keys and a positive number of buckets")
 
 
-def write_buckets(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Write Parquet buckets at a fully qualified path. The shuffle beforehand gives each bucket one file."""
+def write_buckets(rows: DataFrame, path: str, layout: Layout, shuffle: bool = True) -> None:
+    """Write Parquet buckets at a fully qualified path. The shuffle beforehand gives each bucket one file.
+
+    Rows that are already together by bucket can go without it. A bucket then has a file for each task that holds
+    some of its rows, and is read correctly however many those are.
+    """
     first, *further = layout.bucket_keys
-    writer = rows.repartition(layout.buckets, *layout.bucket_keys).write.option("path", path)
+    arranged = rows.repartition(layout.buckets, *layout.bucket_keys) if shuffle else rows
+    writer = arranged.write.option("path", path)
     with _catalog_entry(rows.sparkSession) as name:
         bucketed = writer.bucketBy(layout.buckets, first, *further).sortBy(first, *further)
         bucketed.saveAsTable(name, "parquet", "overwrite")

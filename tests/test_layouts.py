@@ -12,6 +12,7 @@ from staycast.plans import geography, ingest, panel, panel_sql
 from staycast.session import tune
 from staycast.sources.figures import figures_table
 from staycast.sources.inputs import Inputs
+from staycast.sources.layouts import Layout, read_buckets, write_buckets
 from staycast.sources.store import Store
 from tests.compare import assert_same_rows, file_states, run_sql, tuples
 from tests.test_query_plans import plan_of
@@ -29,6 +30,14 @@ def steps_above(plan: str, scan: str) -> list[str]:
     return steps
 
 
+def test_buckets_that_are_written_without_a_shuffle_join_correctly_from_several_files(spark, tmp_path):
+    rows, layout, path = spark.range(0, 600, 1, 3), Layout(bucket_keys=["id"], buckets=4), tmp_path / "buckets"
+    write_buckets(rows, path.as_uri(), layout, shuffle=False)
+    assert len(list(path.glob("*.parquet"))) == 3 * 4
+    stored = read_buckets(spark, path.as_uri(), rows.schema, layout)
+    assert_same_rows(rows.join(stored.hint("merge"), "id"), rows)
+
+
 def test_a_later_session_joins_stored_buckets_without_shuffling_or_sorting_them(spark, odd_inputs, odd_dir, tmp_path):
     root = str(tmp_path / "it's stored")
     ingest.store_availability(odd_inputs["weekly_availability"], Store(spark, root), buckets=5)
