@@ -118,7 +118,7 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 160) -
     # Codes are rounded, so at least twice as many nodes as needed get their exact score.
     finalists, hops = max(2 * (k + 1), beam // 4), [walks]
     while not (moving := hops[-1].where(F.size("frontier") > 0)).isEmpty():
-        hops.append(stored(_advance(moving, _score_neighbours(moving, index.graph), max(beam, finalists))))
+        hops.append(stored(_advance(moving, _score_neighbours(moving, index), max(beam, finalists))))
     ended = reduce(DataFrame.unionByName, hops).where(F.size("frontier") == 0)
     best_nodes = F.array_union(F.slice("nodes", 1, finalists), F.array("walk"))
     found = ended.select("walk", F.explode(best_nodes).alias("node"))
@@ -173,7 +173,7 @@ def _usable_queries(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
     return usable_vectors(queries, "query_id").where(F.size("embedding") == index.dimension)
 
 
-def _score_neighbours(walks: DataFrame, graph: DataFrame) -> DataFrame:
+def _score_neighbours(walks: DataFrame, index: NeighbourIndex) -> DataFrame:
     """Per walk, the neighbours of its frontier that beat its ``floor``, the worst score in its full beam."""
 
     def score(batch: pa.RecordBatch) -> list[Columns]:
@@ -187,7 +187,7 @@ def _score_neighbours(walks: DataFrame, graph: DataFrame) -> DataFrame:
         nodes = arrays.list_array(neighbours.field("node").filter(better), kept)
         return [{"walk": batch["walk"], "nodes": nodes, "scores": arrays.list_array(scores[better], kept)}]
 
-    visits = walks.select("walk", "code", "floor", F.explode("frontier").alias("node")).join(graph, "node")
+    visits = index.with_neighbours(walks.select("walk", "code", "floor", F.explode("frontier").alias("node")))
     return (
         map_batches(visits, score, "walk long, nodes array<long>, scores array<double>")
         .groupBy("walk")

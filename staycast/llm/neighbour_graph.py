@@ -2,22 +2,32 @@
 
 A neighbour's neighbour is likely a neighbour. Every iteration joins each node with its neighbours and with
 the nodes that have it as a neighbour, compares those with each other, and offers each the best it met. Every
-node keeps the best of its old neighbours and its offers. No step holds more than one neighbourhood at a time.
+node keeps the best of its old neighbours and its offers.
+
+The joins move ids alone. Codes meet them in blocks of bounded size (see ``vector_blocks``), and a neighbourhood
+without a new member is skipped. The finished graph is stored in buckets, so that a search never shuffles it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm import arrays
-from staycast.llm.tasks import Columns, map_batches, stored
-from staycast.llm.vectors import code_matrix, coded_nodes, usable_vectors
+from staycast.llm.ranking import first_rows
+from staycast.llm.tasks import Columns, stored, stored_in_buckets
+from staycast.llm.vector_blocks import Block, Blocking
+from staycast.llm.vectors import coded_nodes, usable_vectors
+from staycast.sources.scratch import scratch_folder
 
 _NO_FLOOR = float("-inf")
 _ENTRY_NODES = 4096
+# What a member takes beside its code: an id, a scale and a floor.
+_MEMBER_BYTES = 24
+# The largest power of two that Spark accepts as a number of buckets.
+_MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +41,10 @@ class DescentParams:
     settled_share: float = 0.2
     """The descent ends once an iteration replaces less than this share of the edges."""
     max_iterations: int = 30
+    block_bytes: int = 128 << 20
+    """About the most that the codes of one task's neighbourhoods take. It does not change the graph."""
+    hub_bytes: int = 4 << 20
+    """The bound on the part of the graph that a search broadcasts. It does not change a result."""
 
 
 @dataclass(frozen=True)
@@ -38,13 +52,23 @@ class NeighbourIndex:
     """``vectors`` has the indexed rows. ``graph`` has, per ``node``, its ``neighbours`` with their codes.
 
     Storing the codes with the edges lets a search score all of a node's neighbours after a single join.
+    ``hubs`` repeats the graph's rows for the nodes that most edges point to.
     """
 
     vectors: DataFrame
     graph: DataFrame
+    hubs: DataFrame
     dimension: int
     entry_nodes: tuple[int, ...]
 
+    def with_neighbours(self, visits: DataFrame) -> DataFrame:
+        """Add the ``neighbours`` of each visited ``node``; a visit to a node outside the graph gives no row.
+
+        Visits travel to their node's bucket. Those to hubs, which nearly every walk may make, stay where they are.
+        """
+        elsewhere = visits.join(F.broadcast(self.hubs.select("node")), "node", "left_anti")
+        return elsewhere.join(self.graph, "node").unionByName(visits.join(F.broadcast(self.hubs), "node"))
+
 
 def build_index(rows: DataFrame, params: DescentParams = DescentParams()) -> NeighbourIndex:
     """Index every usable ``embedding`` under its ``vec_id``; ``vectors.usable_vectors`` says which those are.
@@ -52,90 +76,108 @@ def build_index(rows: DataFrame, params: DescentParams = DescentParams()) -> Nei
     Equal vectors share one node, however many they are. An empty table gives an empty index, and other columns
     are ignored. Raises ``ValueError`` if the vectors differ in length; ``graph_search.nearest_rows`` takes those.
     """
-    vectors = stored(usable_vectors(rows, "vec_id"))
-    shortest, dimension = vectors.agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    spark, vectors = rows.sparkSession, stored(usable_vectors(rows, "vec_id"))
+    shortest, dimension = vectors.agg(F.min(F.size("embedding")), F.max(F.size("embedding"))).fillna(0).first()
     if shortest != dimension:
         raise ValueError(f"an index holds vectors of one length, not of {shortest} to {dimension}")
-    nodes = stored(coded_nodes(vectors))
-
-    lists = _best_neighbours(nodes, _offers(_random_groups(nodes, params.start_group), params.degree), params.degree)
+    row_bytes = 3 * params.degree * (2 * dimension + _MEMBER_BYTES)
+
+    with scratch_folder(spark) as steps:
+        nodes = stored(coded_nodes(vectors), steps)
+        n_nodes = nodes.count()
+        fewest_blocks = max(n_nodes * row_bytes // params.block_bytes + 1, spark.sparkContext.defaultParallelism)
+        # With powers of two, each block lies within one bucket even where there are more blocks than buckets.
+        blocking = Blocking(1 << (fewest_blocks - 1).bit_length(), steps)
+        lists = _descend(nodes, n_nodes, blocking, params)
+        graph = _graph(lists, blocking, 2 * params.degree)
+        hubs = stored(_hubs(graph, lists, params.hub_bytes // row_bytes))
+        entry_nodes = tuple(row.node for row in nodes.select("node").orderBy("node").take(_ENTRY_NODES))
+    return NeighbourIndex(vectors, graph, hubs, dimension, entry_nodes)
+
+
+def _descend(nodes: DataFrame, n_nodes: int, blocking: Blocking, params: DescentParams) -> DataFrame:
+    """Each node with the best ``edges`` that it has found when few of them still change."""
+    groups = _random_groups(nodes, n_nodes // params.start_group + 1)
+    offers = _offers(groups, nodes.withColumn("floor", F.lit(_NO_FLOOR)), blocking, params.degree)
+    lists = stored(_best_neighbours(nodes, offers, params.degree), blocking.folder)
     for _ in range(params.max_iterations):
         edges = lists.select("node", F.inline("edges"))
         if (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < params.settled_share:
             break
-        offers = _offers(_neighbourhoods(lists, 2 * params.degree), params.offers)
-        lists = _best_neighbours(nodes, offers.unionByName(edges.withColumn("fresh", F.lit(False))), params.degree)
-
-    neighbours = F.transform("members", lambda member: member.dropFields("floor", "fresh")).alias("neighbours")
-    graph = stored(_neighbourhoods(lists, 3 * params.degree).select(F.col("centre").alias("node"), neighbours))
-    entry_nodes = tuple(row.node for row in nodes.select("node").orderBy("node").take(_ENTRY_NODES))
-    return NeighbourIndex(vectors, graph, dimension or 0, entry_nodes)
+        unsettled = _neighbourhoods(lists, params.degree).where(F.array_contains("members.fresh", True))
+        offers = _offers(unsettled, lists, blocking, params.offers).unionByName(edges.withColumn("fresh", F.lit(False)))
+        lists = stored(_best_neighbours(nodes, offers, params.degree), blocking.folder)
+    return lists
 
 
-def _random_groups(nodes: DataFrame, size: int) -> DataFrame:
+def _random_groups(nodes: DataFrame, count: int) -> DataFrame:
     """The ``members`` of the groups of two independent random divisions, which together connect all nodes."""
-    group = F.pmod(F.xxhash64("node", "division"), F.lit(nodes.count() // size + 1))
-    member = F.struct("node", "scale", "code", F.lit(_NO_FLOOR).alias("floor"), F.lit(True).alias("fresh"))
-    divided = nodes.withColumn("division", F.explode(F.lit([0, 1])))
-    return divided.groupBy("division", group).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    group = F.pmod(F.xxhash64("node", "division"), F.lit(count))
+    member = F.struct("node", F.lit(True).alias("fresh"))
+    return (
+        nodes.withColumn("division", F.explode(F.lit([0, 1])))
+        .groupBy((2 * group + F.col("division")).alias("centre"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+    )
 
 
-def _neighbourhoods(lists: DataFrame, width: int) -> DataFrame:
-    """Per ``centre``, up to ``width`` ``members``: its neighbours, then a random choice of those that point to it.
+def _neighbourhoods(lists: DataFrame, n_incoming: int) -> DataFrame:
+    """Per ``centre``, its sorted ``members``: its neighbours, and a random choice of the nodes that point to it.
 
-    Spark applies that limit before the shuffle too, so a hub that everything points to fills no task.
+    Spark makes that choice before the shuffle too, so a hub that everything points to fills no task.
     """
-    described = ("node", "scale", "code", "floor")
-    edges = lists.select(*described, F.inline("edges"))
-    outgoing = edges.select(F.col("node").alias("centre"), F.col("neighbour").alias("node"), "fresh")
-    outgoing = outgoing.join(lists.select(*described), "node").withColumn("incoming", F.lit(False))
-    incoming = edges.select(F.col("neighbour").alias("centre"), *described, "fresh", F.lit(True).alias("incoming"))
-    first_mentions = F.filter("members", lambda member, place: F.array_position("nodes", member["node"]) == place + 1)
-    return (
-        outgoing.unionByName(incoming)
-        .withColumn("draw", F.xxhash64("centre", "node"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("centre").orderBy("incoming", "draw")))
-        .where(F.col("place") <= width)
+    edges = lists.select("node", F.inline("edges")).select(F.col("neighbour").alias("centre"), "node", "fresh")
+    incoming = (
+        first_rows(edges, ["centre"], [F.hash("centre", "node"), "node"], n_incoming)
         .groupBy("centre")
-        .agg(F.collect_list(F.struct(*described, "fresh")).alias("members"), F.collect_list("node").alias("nodes"))
-        .select("centre", first_mentions.alias("members"))
+        .agg(F.collect_list(F.struct("node", "fresh")).alias("incoming"))
     )
+    outgoing = lists.select(F.col("node").alias("centre"), F.col("edges.neighbour").alias("node"), "edges.fresh")
+    own = F.arrays_zip("node", "fresh")
+    further = F.filter("incoming", lambda member: ~F.array_contains(F.col("node"), member["node"]))
+    members = F.sort_array(F.coalesce(F.concat(own, further), own))
+    return outgoing.join(incoming, "centre", "left").select("centre", members.alias("members"))
 
 
-def _offers(neighbourhoods: DataFrame, count: int) -> DataFrame:
+def _offers(neighbourhoods: DataFrame, nodes: DataFrame, blocking: Blocking, count: int) -> DataFrame:
     """For each member, its ``count`` nearest fellow members, if they beat its ``floor``, its worst neighbour.
 
     Two members that were both there in the last iteration have met before and are not offered again.
     """
 
-    def compare(batch: pa.RecordBatch) -> list[Columns]:
-        members, offsets = batch["members"].flatten(), arrays.list_offsets(batch["members"])
-        nodes, scales, floors, fresh = (
-            members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "scale", "floor", "fresh")
-        )
-        codes, found = code_matrix(members.field("code")), []
-        for start, end in zip(offsets, offsets[1:]):
-            # Products of codes are exact in double precision, so a pair gets the same score wherever it meets.
-            own = codes[start:end].astype(float)
-            scores = own @ own.T * np.outer(scales[start:end], scales[start:end])
-            scores[~(fresh[start:end, None] | fresh[start:end])] = _NO_FLOOR
-            np.fill_diagonal(scores, _NO_FLOOR)
-            bar = np.sort(scores)[:, -min(count, end - start), None]
-            takers, offered = np.nonzero((scores >= bar) & (scores > floors[start:end, None]))
-            found.append((nodes[start + takers], nodes[start + offered], scores[takers, offered]))
-        offers = pa.table(list(map(np.concatenate, zip(*found))), ["node", "neighbour", "score"])
-        distinct = offers.group_by(offers.column_names, use_threads=False).aggregate([])
-        return [{name: distinct[name].combine_chunks() for name in offers.column_names}]
-
-    offers = map_batches(neighbourhoods.select("members"), compare, "node long, neighbour long, score double")
+    def compare(block: Block) -> list[Columns]:
+        pairs, pair_scores = [], []
+        for _, offsets, all_places, all_fresh in block.slices():
+            for places, fresh in zip(np.split(all_places, offsets[1:-1]), np.split(all_fresh, offsets[1:-1])):
+                scores = block.products(places)
+                scores[~(fresh[:, None] | fresh)] = _NO_FLOOR
+                np.fill_diagonal(scores, _NO_FLOOR)
+                takers, offered = np.nonzero(_largest(scores, count) & (scores > block.floors[places, None]))
+                pairs.append(places[takers] * len(block.nodes) + places[offered])
+                pair_scores.append(scores[takers, offered])
+        distinct, firsts = np.unique(np.concatenate(pairs), return_index=True)
+        takers, offered = (block.nodes[places] for places in np.divmod(distinct, len(block.nodes)))
+        return [{"node": takers, "neighbour": offered, "score": np.concatenate(pair_scores)[firsts]}]
+
+    offers = blocking.map(neighbourhoods, nodes, compare, "node long, neighbour long, score double")
     return offers.withColumn("fresh", F.lit(True))
 
 
+def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Flags for the ``count`` largest scores of each row, the leftmost among equals."""
+    bar = np.sort(scores)[:, -min(count, len(scores)), None]
+    chosen = scores >= bar
+    if np.count_nonzero(chosen) <= count * len(scores):
+        return chosen
+    above, tied = scores > bar, scores == bar
+    return above | tied & (tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True))
+
+
 def _best_neighbours(nodes: DataFrame, candidates: DataFrame, degree: int) -> DataFrame:
-    """Store each node with its best ``edges`` and its ``floor``. An edge is ``fresh`` unless it was there before."""
+    """Each node with its best ``edges`` and its ``floor``. An edge is ``fresh`` unless it was there before."""
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
     floor = F.when(F.count("*") == degree, F.min("score")).otherwise(_NO_FLOOR)
-    return stored(
+    return (
         candidates.withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") <= degree)
         .groupBy("node", "neighbour", "place")
@@ -144,3 +186,22 @@ def _best_neighbours(nodes: DataFrame, candidates: DataFrame, degree: int) -> Da
         .agg(F.collect_list(F.struct("neighbour", "score", "fresh")).alias("edges"), floor.alias("floor"))
         .join(nodes, "node")
     )
+
+
+def _graph(lists: DataFrame, blocking: Blocking, n_incoming: int) -> DataFrame:
+    """Store each neighbourhood with its members' codes. The task that fills them in writes the block's bucket."""
+
+    def fill_in(block: Block) -> Iterator[Columns]:
+        for centres, offsets, places, _ in block.slices():
+            members = {"node": block.nodes[places], "scale": block.scales[places], "code": block.codes.take(places)}
+            yield {"node": centres, "neighbours": arrays.list_array(arrays.struct_array(**members), offsets)}
+
+    schema = "node long, neighbours array<struct<node: long, scale: double, code: binary>>"
+    rows = blocking.map(_neighbourhoods(lists, n_incoming), lists, fill_in, schema)
+    return stored_in_buckets(rows, "node", min(blocking.count, _MAX_BUCKETS))
+
+
+def _hubs(graph: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The graph's rows for the ``count`` nodes that are most often a neighbour."""
+    mentions = lists.select(F.explode("edges.neighbour").alias("node")).groupBy("node").count()
+    return graph.join(F.broadcast(mentions.orderBy(F.desc("count"), "node").limit(count)), "node", "left_semi")

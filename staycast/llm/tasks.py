@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from staycast.llm import arrays
 from staycast.llm.texts import SLICE_BYTES, Texts
 from staycast.shipping import ship_package
-from staycast.sources.scratch import materialize
+from staycast.sources.files import Files
+from staycast.sources.layouts import Layout, read_buckets, write_buckets
+from staycast.sources.scratch import materialize, scratch_path
 
 Columns = Mapping[str, Any]
 """Column names with NumPy arrays, Arrow arrays or lists of equal length."""
@@ -92,6 +94,18 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch, Texts], Column
     return map_batches(rows, from_slices, schema)
 
 
+def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+    """Turn each group into any number of batches of ``schema``. The caller bounds the size of the groups."""
+    ship_package(rows.sparkSession)
+    layout = _arrow_schema(schema)
+
+    def from_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(pa.Table.from_batches(list(batches))):
+            yield _batch(columns, layout)
+
+    return rows.groupBy(key).applyInArrow(from_group, schema)
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Continue from a copy of the rows in the shared folder, and free the shuffle files that led to them.
 
@@ -102,6 +116,15 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def stored_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``stored`` for rows that are already together by bucket. Joins on ``key`` need not shuffle the copy."""
+    spark, layout = rows.sparkSession, Layout(bucket_keys=[key], buckets=buckets)
+    path = Files(spark).qualified(scratch_path(spark, "buckets"))
+    with _freeing_shuffles(spark):
+        write_buckets(rows, path, layout, shuffle=False)
+    return read_buckets(spark, path, rows.schema, layout)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Switch the setting on. Of several threads, the last to leave restores what the first one found."""

@@ -1,6 +1,7 @@
 """The neighbour graph and its search against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from staycast.llm import queries
 from staycast.llm.graph_search import RecallShortfall, exact_search, nearest_rows, recall, search, search_to_recall
 from staycast.llm.neighbour_graph import DescentParams, build_index
+from staycast.llm.vector_blocks import Blocking
 from staycast.sources.figures import figures_table
 from tests.compare import assert_same_rows, tuples
+from tests.test_query_plans import plan_of
 
 
 def embeddings(spark, rows):
@@ -66,6 +69,28 @@ def test_a_beam_that_finds_too_little_is_widened_and_a_shortfall_is_never_return
     assert widened.recall == pytest.approx(share)
 
 
+def test_blocks_and_hubs_change_neither_the_graph_nor_a_result_among_many_ties(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(3).choice([-1.0, 1.0], (300, 12)).tolist()))
+    params = DescentParams(degree=6, start_group=24, max_iterations=2)
+    index, divided = build_index(rows, params), build_index(rows, replace(params, block_bytes=20_000, hub_bytes=9000))
+    assert_same_rows(*(each.graph.select("node", F.to_json("neighbours").alias("edges")) for each in (index, divided)))
+    assert index.hubs.count() > 250 and divided.hubs.count() == 10
+    asked = rows.where("vec_id % 20 = 0").toDF("query_id", "embedding")
+    assert_same_rows(search(index, asked, k=3, beam=8), search(divided, asked, k=3, beam=8))
+
+    visits = spark.range(1000).select(F.xxhash64("id").alias("node"))
+    plan = plan_of(visits.join(divided.graph.hint("merge"), "node"))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_a_code_travels_once_to_a_block_however_many_neighbourhoods_list_it(spark, tmp_path):
+    members = F.expr("array(struct(0L AS node, true AS fresh), struct(id AS node, false AS fresh))")
+    around_hub = spark.range(1, 401).select(F.col("id").alias("centre"), members.alias("members"))
+    nodes = spark.range(500).selectExpr("id AS node", "1D AS scale", "0D AS floor", "X'0100' AS code")
+    sent = Blocking(4, str(tmp_path)).map(around_hub, nodes, lambda block: [{"node": block.nodes}], "node long")
+    assert sorted(row.node for row in sent.collect()) == [0] * 4 + list(range(1, 401))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0, 0.0]), (5, [3.0, 1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf]]
