@@ -5,7 +5,7 @@ from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-_MERGED_AWAY = -1
+_MERGED_AWAY = _NO_RANK = -1
 _SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 
@@ -15,27 +15,35 @@ def merge_pairs(pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int |
     Returns the number of merges and the forward links: the symbol that starts at byte ``i`` ends at
     ``following[i]``, where the next one starts.
 
-    A heap entry is one integer made of the pair's rank, start and end, so a long pre-token takes about
-    60 times its size of memory.
+    A heap entry is one small integer made of the pair's rank and start, so a long pre-token takes up to about
+    70 times its size of memory.
     """
     size = len(pretoken)
     following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
-    ranks = map(rank_of, pairwise(map(_SINGLE_BYTES.__getitem__, pretoken)))
-    heap = [rank << 64 | left << 32 | left + 2 for left, rank in enumerate(ranks) if rank is not None]
+    first_ranks = map(rank_of, pairwise(map(_SINGLE_BYTES.__getitem__, pretoken)))
+    ranks = array("i", [_NO_RANK if rank is None else rank for rank in first_ranks])
+    ranks.append(_NO_RANK)
+    heap = [rank << 32 | left for left, rank in enumerate(ranks) if rank != _NO_RANK]
     heapify(heap)
 
     merges = 0
     while heap:
         entry = heappop(heap)
-        left, end = entry >> 32 & 0xFFFFFFFF, entry & 0xFFFFFFFF
-        middle = following[left]
-        if not left < middle < end or following[middle] != end:
+        left = entry & 0xFFFFFFFF
+        if ranks[left] != entry >> 32:
             continue  # One of the two symbols has changed since the pair was pushed.
+        before, middle = preceding[left], following[left]
+        end = following[middle]
         following[left], following[middle], preceding[end] = end, _MERGED_AWAY, left
+        ranks[left] = ranks[middle] = _NO_RANK
         merges += 1
         merged = pretoken[left:end]
-        if left > 0 and (rank := rank_of((pretoken[preceding[left] : left], merged))) is not None:
-            heappush(heap, rank << 64 | preceding[left] << 32 | end)
+        if left > 0:
+            ranks[before] = _NO_RANK
+            if (rank := rank_of((pretoken[before:left], merged))) is not None:
+                ranks[before] = rank
+                heappush(heap, rank << 32 | before)
         if end < size and (rank := rank_of((merged, pretoken[end : following[end]]))) is not None:
-            heappush(heap, rank << 64 | left << 32 | following[end])
+            ranks[left] = rank
+            heappush(heap, rank << 32 | left)
     return merges, following
