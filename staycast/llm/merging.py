@@ -1,34 +1,79 @@
 """Byte-pair merging with a heap over a linked list, in O(n log n) for a pre-token of n bytes."""
 
 from array import array
-from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Iterator
+from functools import partial
+from heapq import heappop, heappush
 from itertools import pairwise
 
+PAGE_SIZE = 1 << 19
+
 _MERGED_AWAY = _NO_RANK = -1
 _SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
 
-def merge_pairs(pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int | None]) -> tuple[int, array]:
+class _Heap:
+    """Iterating pops the lowest integer until none is left. More may be pushed meanwhile."""
+
+    def __init__(self):
+        self._entries = []
+        self.push = partial(heappush, self._entries)
+
+    def __iter__(self) -> Iterator[int]:
+        while self._entries:
+            yield heappop(self._entries)
+
+
+class _PagedHeap:
+    """A heap that orders only its lowest page of values. The others wait in arrays, at four bytes instead of forty."""
+
+    def __init__(self, page_size: int):
+        self._page_size, self._open_page = page_size, -1
+        self._lowest, self._later_pages = _Heap(), _Heap()
+        self._offsets: dict[int, array] = {}
+
+    def push(self, entry: int) -> None:
+        page, offset = divmod(entry, self._page_size)
+        if page <= self._open_page:
+            self._lowest.push(entry)
+        elif page in self._offsets:
+            self._offsets[page].append(offset)
+        else:
+            self._offsets[page] = array("i", [offset])
+            self._later_pages.push(page)
+
+    def __iter__(self) -> Iterator[int]:
+        for page in self._later_pages:
+            self._open_page, first = page, page * self._page_size
+            for offset in self._offsets.pop(page):
+                self._lowest.push(first + offset)
+            yield from self._lowest
+
+
+def merge_pairs(
+    pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int | None], page_size: int = PAGE_SIZE
+) -> tuple[int, array]:
     """Merge the adjacent pair of lowest rank, the leftmost among equals, until no pair has a rank.
 
     Returns the number of merges and the forward links: the symbol that starts at byte ``i`` ends at
     ``following[i]``, where the next one starts.
 
-    A heap entry is one small integer made of the pair's rank and start, so a long pre-token takes up to about
-    70 times its size of memory.
+    A heap entry is one integer made of the pair's rank and start. A pre-token of more than ``page_size`` bytes gets
+    a paged heap, which saves memory and changes no merge.
     """
     size = len(pretoken)
     following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
     first_ranks = map(rank_of, pairwise(map(_SINGLE_BYTES.__getitem__, pretoken)))
-    ranks = array("i", [_NO_RANK if rank is None else rank for rank in first_ranks])
+    ranks = array("i", (_NO_RANK if rank is None else rank for rank in first_ranks))
     ranks.append(_NO_RANK)
-    heap = [rank << 32 | left for left, rank in enumerate(ranks) if rank != _NO_RANK]
-    heapify(heap)
+    heap = _PagedHeap(page_size) if size > page_size else _Heap()
+    push = heap.push
+    for left, rank in enumerate(ranks):
+        if rank != _NO_RANK:
+            push(rank << 32 | left)
 
     merges = 0
-    while heap:
-        entry = heappop(heap)
+    for entry in heap:
         left = entry & 0xFFFFFFFF
         if ranks[left] != entry >> 32:
             continue  # One of the two symbols has changed since the pair was pushed.
@@ -42,8 +87,8 @@ def merge_pairs(pretoken: bytes, rank_of: Callable[[tuple[bytes, bytes]], int |
             ranks[before] = _NO_RANK
             if (rank := rank_of((pretoken[before:left], merged))) is not None:
                 ranks[before] = rank
-                heappush(heap, rank << 32 | before)
+                push(rank << 32 | before)
         if end < size and (rank := rank_of((merged, pretoken[end : following[end]]))) is not None:
             ranks[left] = rank
-            heappush(heap, rank << 32 | left)
+            push(rank << 32 | left)
     return merges, following

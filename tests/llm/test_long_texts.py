@@ -43,7 +43,7 @@ def test_one_unbroken_pretoken_is_merged_whole_in_bounded_memory(tokenizer_path,
         expected = len(tokenizer.encode(text, add_special_tokens=False))
         n_tokens, peak_bytes = counting.result()
     assert n_tokens == expected
-    assert peak_bytes < 100 * TEXT_BYTES
+    assert peak_bytes < 50 * TEXT_BYTES
 
 
 def test_the_ids_equal_the_librarys_and_decode_to_the_text(spark, long_text, ranks_path, rank_encoding):

@@ -3,11 +3,13 @@
 import hashlib
 import struct
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staycast.llm import bpe, queries
@@ -36,6 +38,18 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert (merges, following[0], following[2]) == (3, 2, 5)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab", max_size=60), st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.integers(1, 70))
+def test_the_merges_equal_a_plain_search_for_any_ranks_and_page_size(text, tokens, page_size):
+    ranks, symbols = {token.encode(): rank for rank, token in enumerate(tokens)}, [letter.encode() for letter in text]
+    while ranked := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        _, at = min(ranked)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    merges, following = merge_pairs(text.encode(), lambda pair: ranks.get(b"".join(pair)), page_size)
+    assert merges == len(text) - len(symbols)
+    assert [end for end in following if end > 0] == list(accumulate(map(len, symbols)))
+
+
 def test_the_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(PretokenCache, "MAX_ENTRIES", 10)
     cache = PretokenCache(len)
