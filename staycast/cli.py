@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 import staycast
+from staycast.models.blocks import FitProgress
 from staycast.models.boosting import BoostParams
 from staycast.models.fitting import parameter_grid
 from staycast.plans import (
@@ -22,6 +23,7 @@ from staycast.plans import (
     geography,
     ingest,
     market,
+    model_versions,
     panel,
     properties,
     runs,
@@ -190,6 +192,20 @@ def _versions(args: argparse.Namespace) -> str:
     return "\n".join(registry.history(*address).versions())
 
 
+def _drift(args: argparse.Namespace) -> DataFrame:
+    """Compare stored weekly models with their previous versions; with --roll-back, restore those that were better."""
+    address = _store(args), args.target, _params(args, training.DEFAULT_PARAMS)
+    drift = model_versions.compare_versions(*address, args.countries)
+    if args.roll_back:
+        print(f"restored: {', '.join(model_versions.roll_back(*address, drift)) or 'nothing'}")
+    return drift
+
+
+def _progress(args: argparse.Namespace) -> DataFrame:
+    """Show how far the long fits of a job's folder have come, also while they run."""
+    return FitProgress.within(_store(args)).fits().orderBy("seconds_left", "stored_at", ascending=False)
+
+
 def _train_scenarios(args: argparse.Namespace) -> str:
     """Train and store the models with which new properties are forecast."""
     inputs = _inputs(args)
@@ -235,17 +251,19 @@ def _study(args: argparse.Namespace) -> DataFrame:
 
 
 def _tune(args: argparse.Namespace) -> DataFrame:
-    """Cross-validate a weekly study tree by tree, or search the annual model's parameters."""
+    """Cross-validate a weekly study tree by tree, or search the annual model's parameters. A rerun goes on."""
     if args.kind == "classifier":
         store, params = _store(args).child("tuning/classifier"), _params(args, weekly_studies.CLASSIFIER_PARAMS)
         weekly_studies.cross_validate_booking_chance(_inputs(args), store, params)
         return store.read(weekly_studies.BEST_ACCURACY)
     inputs, country = _inputs(args), _country(args)
+    progress = FitProgress.within(_store(args), min_blocks=1)
     if args.kind == "annual":
-        results = annual_models.search_parameters(inputs, country, _params(args, annual_models.SEARCH_PARAMS))
+        base = _params(args, annual_models.SEARCH_PARAMS)
+        results = annual_models.search_parameters(inputs, country, base, progress=progress)
     else:
         job, defaults = _CROSS_VALIDATIONS[args.kind]
-        results = job(inputs, country, _params_per_target(args, defaults))
+        results = job(inputs, country, _params_per_target(args, defaults), progress)
     return _store(args).write(f"tuning/{args.kind}/{country}", results)
 
 
@@ -413,6 +431,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--restore", metavar="VERSION", help="make this earlier version the current one")
     add_model_options(options)
 
+    options = command("drift", _drift, store=True)
+    options.add_argument("target", choices=panel.TARGETS)
+    options.add_argument("--roll-back", action="store_true", help="restore the previous version of worse models")
+    add_countries(options)
+    add_model_options(options)
+
+    command("progress", _progress, store=True)
+
     options = command("estimate", _estimate, data=True, store=True)
     options.add_argument("--start", choices=estimates.STAGES, default=estimates.STAGES[0], help="the first stage")
     add_countries(options)

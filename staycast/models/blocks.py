@@ -1,8 +1,9 @@
 """What lets a boosted fit go on: the residuals that its trees leave, and its finished blocks of trees."""
 
+import time
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,17 @@ from pyspark.sql import functions as F
 
 from staycast.models.features import VECTOR
 from staycast.models.training_sets import TrainingSet
-from staycast.models.versions import VersionedEnsemble
+from staycast.models.versions import VersionedEnsemble, read_details
 from staycast.sources.scratch import materialize, scratch_folder
 from staycast.sources.store import Store
 
+_FIT_KEY = ("group", "left_out_fold", "target", "settings", "fingerprint")
+_MILESTONE_COLUMNS = (
+    "group string, left_out_fold int, target string, settings string, fingerprint string, planned_trees int, "
+    "first_tree int, grown_trees int, best_trees int, best_loss double, out_of_patience boolean, seconds double, "
+    "stored_at double"
+)
+
 
 @dataclass(frozen=True)
 class Block:
@@ -23,31 +31,76 @@ class Block:
     validation_losses: Sequence[float]
 
 
+@dataclass(frozen=True)
+class Milestone:
+    """Where a fit stood after the block that began at ``first_tree`` and took ``seconds``."""
+
+    group: str
+    left_out_fold: int | None
+    target: str
+    settings: str
+    """All parameters but the number of trees, which a later start may raise."""
+    fingerprint: str
+    planned_trees: int
+    first_tree: int
+    grown_trees: int
+    best_trees: int
+    best_loss: float | None
+    out_of_patience: bool
+    seconds: float
+
+
 @dataclass(frozen=True)
 class FitProgress:
     """A folder in which any number of fits keep their finished blocks.
 
     A block's address holds the fingerprint of its rows and all settings that shape it. So a fit finds only
     blocks that it would otherwise grow again. Without ``resume`` it stores its blocks but takes up none.
+    A fit of fewer than ``min_blocks`` blocks stores nothing here.
     """
 
     spark: SparkSession
     root: str
     resume: bool = True
+    min_blocks: int = 2
 
     @classmethod
-    def within(cls, store: Store, resume: bool = True) -> "FitProgress":
-        return cls(store.spark, store.path("fit_progress"), resume)
+    def within(cls, store: Store, resume: bool = True, min_blocks: int = 2) -> "FitProgress":
+        return cls(store.spark, store.path("fit_progress"), resume, min_blocks)
 
     def load(self, address: str) -> Block | None:
         stored = VersionedEnsemble(self.spark, f"{self.root}/{address}")
         card = stored.card() if self.resume else None
         return card and Block(stored.load(card), card.details["validation_losses"])
 
-    def save(self, address: str, block: Block) -> None:
-        details = {"validation_losses": list(block.validation_losses)}
+    def save(self, address: str, block: Block, milestone: Milestone) -> None:
+        details = {"validation_losses": list(block.validation_losses), "stored_at": time.time(), **asdict(milestone)}
         VersionedEnsemble(self.spark, f"{self.root}/{address}").save(block.trees, details)
 
+    def fits(self) -> DataFrame:
+        """Each fit that has stored a block, as of its latest one. Another application may ask while the fits run.
+
+        ``state`` is ``out_of_patience``, ``finished`` or ``unfinished``, and ``seconds_left`` what the rest of the
+        budget takes at the pace so far. ``regrown_trees`` were stored more than once, as by a start without ``resume``.
+        """
+        blocks = read_details(self.spark, self.root, _MILESTONE_COLUMNS).where(F.col("stored_at").isNotNull())
+        stored_trees = F.sum(F.col("grown_trees") - F.col("first_tree"))
+        fits = blocks.groupBy(*_FIT_KEY).agg(
+            F.max_by(F.struct(*blocks.drop(*_FIT_KEY).columns), "stored_at").alias("latest"),
+            F.count("*").alias("n_blocks"),
+            (stored_trees - F.max("grown_trees")).alias("regrown_trees"),
+            (F.sum("seconds") / stored_trees).alias("pace"),
+        )
+        trees_left = F.when(F.col("out_of_patience"), 0).otherwise(F.col("planned_trees") - F.col("grown_trees"))
+        state = F.when(F.col("out_of_patience"), "out_of_patience").when(trees_left == 0, "finished")
+        return fits.select("*", "latest.*").select(
+            *_FIT_KEY,
+            state.otherwise("unfinished").alias("state"),
+            *("planned_trees", "grown_trees", "n_blocks", "regrown_trees", "best_trees", "best_loss"),
+            (trees_left * F.col("pace")).alias("seconds_left"),
+            F.timestamp_seconds("stored_at").alias("stored_at"),
+        )
+
 
 class Margins:
     """A fit's encoded rows with the ``margin`` of the blocks so far, stored in the shared folder.

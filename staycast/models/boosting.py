@@ -4,6 +4,7 @@ MLlib can neither stop a fit with a patience nor continue one. So a long fit is
 on the stored residuals of those before it. After every block the fit may end or be stored, and no tree is grown twice.
 """
 
+import time
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, fields, replace
@@ -14,7 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.models.blocks import Block, FitProgress, Margins
+from staycast.models.blocks import Block, FitProgress, Margins, Milestone
 from staycast.models.curves import classifier_curve
 from staycast.models.ensembles import Ensemble, assemble
 from staycast.models.features import VECTOR, Encoding, feature_vector
@@ -174,27 +175,48 @@ def _fit(
 ) -> BoostedModel:
     fitted, validation = training.fitted_and_validation
     planned, fingerprint = params.blocks(validation.n_rows > 0), training.fingerprint(target)
-    progress = progress if len(planned) > 1 else None
+    progress = progress if progress and len(planned) >= progress.min_blocks else None
     blocks, losses = [], []
     with closing(Margins(training, target)) as margins:
         for numbers in planned:
             address = f"{fingerprint}/{kind.__name__}/{replace(params, trees=numbers.stop).label}"
-            block = progress and progress.load(address)
-            if not block:
-                if blocks:
-                    block = _further_block(kind, training, params, numbers, *margins.after(blocks))
-                else:
-                    block = _first_block(kind, training, target, params, numbers)
-                if progress:
-                    progress.save(address, block)
-            blocks.append(block)
-            losses += block.validation_losses
+            stored, begun = progress and progress.load(address), time.monotonic()
+            if stored:
+                blocks.append(stored)
+            elif blocks:
+                blocks.append(_further_block(kind, training, params, numbers, *margins.after(blocks)))
+            else:
+                blocks.append(_first_block(kind, training, target, params, numbers))
+            losses += blocks[-1].validation_losses
+            if progress and not stored:
+                milestone = _milestone(training, target, params, numbers, losses, time.monotonic() - begun)
+                progress.save(address, blocks[-1], milestone)
             if best_point(losses, params.patience)[1]:
                 break
     ensemble = assemble(kind, [block.trees for block in blocks])
     return BoostedModel(ensemble, fitted.encoding, target, params, losses, fingerprint).best_within(params.trees)
 
 
+def _milestone(
+    rows: TrainingSet, target: str, params: BoostParams, numbers: range, losses: Sequence[float], seconds: float
+) -> Milestone:
+    best, out_of_patience = best_point(losses, params.patience)
+    return Milestone(
+        group=rows.group,
+        left_out_fold=rows.left_out_fold,
+        target=target,
+        settings=params.label.removeprefix(f"trees-{params.trees}+"),
+        fingerprint=rows.fingerprint(target),
+        planned_trees=params.trees,
+        first_tree=numbers.start,
+        grown_trees=numbers.stop,
+        best_trees=best + 1 if losses else numbers.stop,
+        best_loss=losses[best] if losses else None,
+        out_of_patience=out_of_patience,
+        seconds=seconds,
+    )
+
+
 def _first_block(kind: type[Ensemble], rows: TrainingSet, target: str, params: BoostParams, numbers: range) -> Block:
     fitted, validation = rows.fitted_and_validation
     learner = GBTClassifier if kind is GBTClassificationModel else GBTRegressor

@@ -67,7 +67,11 @@ def score_out_of_fold(rows: DataFrame, models: Mapping[int, BoostedModel], outpu
 
 
 def cv_curves(
-    spark: SparkSession, training: TrainingSet | None, params: Mapping[str, BoostParams], folds: int
+    spark: SparkSession,
+    training: TrainingSet | None,
+    params: Mapping[str, BoostParams],
+    folds: int,
+    progress: FitProgress | None = None,
 ) -> DataFrame:
     """Per target and ``iter``, the folds' mean and sample deviation of the RMSE after ``iter + 1`` trees.
 
@@ -78,7 +82,7 @@ def cv_curves(
     def curve(task: tuple[str, int]) -> list[tuple]:
         target, fold = task
         fitted, left_out = training.without_validation().leave_out(fold)
-        model = fit_regressor(fitted, target, params[target])
+        model = fit_regressor(fitted, target, params[target], progress)
         losses = enumerate(zip(model.losses(fitted), model.losses(left_out)))
         return [(target, step, math.sqrt(train), math.sqrt(test)) for step, (train, test) in losses]
 
@@ -148,13 +152,15 @@ def sample_parameters(grid: Sequence[BoostParams], count: int, seed: int) -> lis
     return random.Random(seed).sample(list(grid), count)
 
 
-def cross_validated_mae(training: TrainingSet, target: str, trials: Sequence[BoostParams]) -> list[list[float]]:
+def cross_validated_mae(
+    training: TrainingSet, target: str, trials: Sequence[BoostParams], progress: FitProgress | None = None
+) -> list[list[float]]:
     """For each trial, the mean absolute error on each left-out fold."""
 
     def left_out_error(task: tuple[BoostParams, int]) -> float:
         params, fold = task
         fitted, left_out = training.leave_out(fold)
-        return fit_regressor(fitted, target, params).losses(left_out, "absolute")[-1]
+        return fit_regressor(fitted, target, params, progress).losses(left_out, "absolute")[-1]
 
     errors = iter(map_jobs(training.rows.sparkSession, left_out_error, itertools.product(trials, training.folds)))
     return [[next(errors) for _ in training.folds] for _ in trials]

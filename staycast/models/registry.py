@@ -47,6 +47,12 @@ class ModelRegistry:
         """The versions at an address."""
         return VersionedEnsemble(self.spark, self.path(country, target, params))
 
+    def current_version(self, country: str, target: str, params: BoostParams) -> str:
+        """The name under which the current version stays loadable. Raises ``ModelNotFound`` unless it is whole."""
+        version = max(self.history(country, target, params).versions(), default=None)
+        self._card(country, target, params, version)
+        return version
+
     def has(self, country: str, target: str, params: BoostParams, fingerprint: str | None = None) -> bool:
         """Whether the current version is whole and, if a fingerprint is given, was trained on rows that have it."""
         card = self.history(country, target, params).card()

@@ -39,6 +39,8 @@ class TrainingSet:
     features: FeatureSet
     parts: Sequence[Part]
     partitions: int
+    group: str
+    left_out_fold: int | None = None
 
     @property
     def n_rows(self) -> int:
@@ -67,7 +69,8 @@ class TrainingSet:
 
     def leave_out(self, fold: int) -> tuple["TrainingSet", "TrainingSet"]:
         """The other folds, and that fold."""
-        return self._divide("fold", fold)
+        others, left_out = self._divide("fold", fold)
+        return replace(others, left_out_fold=fold), left_out
 
     @cached_property
     def fitted_and_validation(self) -> tuple["TrainingSet", "TrainingSet"]:
@@ -122,7 +125,7 @@ def training_sets(
         for group in sorted(sizes, key=sizes.get, reverse=True):
             partitions = _partitions_for(sizes[group], spark.sparkContext.defaultParallelism)
             ordered = rows.where(F.col(by) == group).repartition(partitions, row_key).sortWithinPartitions(row_key)
-            sets[group] = TrainingSet(ordered.select(*columns).persist(), features, parts[group], partitions)
+            sets[group] = TrainingSet(ordered.select(*columns).persist(), features, parts[group], partitions, group)
         yield sets
     finally:
         for training in sets.values():

@@ -8,13 +8,15 @@ from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models.ensembles import Ensemble
+from staycast.sources.figures import figures_table
 from staycast.sources.files import Files
 
 _CARDS = "cards"
 _TREES = "trees"
+_VERSION_GLOB = "[0-9]*-*"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,12 @@ class VersionedEnsemble:
         folder = self._folder(card.trees)
         return card if self._files.exists(folder) and self._files.size_of(folder) == card.n_bytes else None
 
+    def predecessor(self, version: str) -> str | None:
+        """The latest version before the named one that has other trees and is still whole, if there is one."""
+        trees = self._read(version).trees
+        earlier = (name for name in reversed(self.versions()) if name < version)
+        return next((name for name in earlier if (card := self.card(name)) and card.trees != trees), None)
+
     def load(self, card: Card) -> Ensemble:
         return (GBTClassificationModel if card.classifier else GBTRegressionModel).load(self._folder(card.trees))
 
@@ -80,3 +88,11 @@ class VersionedEnsemble:
 
     def _folder(self, trees: str) -> str:
         return f"{self.path}/{_TREES}/{trees}"
+
+
+def read_details(spark: SparkSession, root: str, columns: str) -> DataFrame:
+    """The declared details of all published cards below a folder, which need not exist. Those it lacks are null."""
+    if not Files(spark).exists(root):
+        return figures_table(spark, [], columns)
+    cards = spark.read.json(root, f"details struct<{columns}>", recursiveFileLookup=True, pathGlobFilter=_VERSION_GLOB)
+    return cards.select("details.*")

@@ -161,18 +161,20 @@ def cross_validate_booking_chance(
     return stored
 
 
-def cross_validate_open_weeks(inputs: Inputs, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS) -> DataFrame:
+def cross_validate_open_weeks(
+    inputs: Inputs, country: str, params: ParamsPerTarget = OPEN_WEEKS_PARAMS, progress: FitProgress | None = None
+) -> DataFrame:
     """The three-fold loss curves of the open-weeks study's training side, beside the loss of a constant."""
     properties = panel.model_properties(inputs, with_geography, [country])
-    return _cross_validate(panel.modelling_rows(inputs, [country], properties), country, params)
+    return _cross_validate(panel.modelling_rows(inputs, [country], properties), country, params, progress)
 
 
 def cross_validate_booked_weeks(
-    inputs: Inputs, country: str, params: ParamsPerTarget = BOOKED_WEEKS_PARAMS
+    inputs: Inputs, country: str, params: ParamsPerTarget = BOOKED_WEEKS_PARAMS, progress: FitProgress | None = None
 ) -> DataFrame:
     """The same curves for the booked-weeks study."""
     booked = panel.booked_panel(inputs, [country], panel.model_properties(inputs, with_geography, [country]))
-    return _cross_validate(quality.clean_rows(booked, quality.BOOKED_WEEK_RULES), country, params)
+    return _cross_validate(quality.clean_rows(booked, quality.BOOKED_WEEK_RULES), country, params, progress)
 
 
 def all_open_weeks(inputs: Inputs, properties: DataFrame) -> DataFrame:
@@ -275,11 +277,13 @@ def _pooled_folds(weeks: DataFrame, folds: int) -> DataFrame:
     return splits.random_folds(weeks.where(F.col("side") == "train").withColumn("pool", F.lit("all")), "line_id", folds)
 
 
-def _cross_validate(weeks: DataFrame, country: str, params: ParamsPerTarget, folds: int = 3) -> DataFrame:
+def _cross_validate(
+    weeks: DataFrame, country: str, params: ParamsPerTarget, progress: FitProgress | None, folds: int = 3
+) -> DataFrame:
     train = _model_columns(weeks.where(splits.side_of() == "train"))
     dealt = materialize(splits.random_folds(train, "line_id", folds))
     with training_sets(dealt, WEEKLY_EXTENDED, list(params), "line_id") as sets:
-        curves = fitting.cv_curves(weeks.sparkSession, sets.get(country), params, folds)
+        curves = fitting.cv_curves(weeks.sparkSession, sets.get(country), params, folds, progress)
     spreads = dealt.agg(*[F.stddev_pop(name).alias(name) for name in params])
     baselines = spreads.unpivot([], list(params), "target", "baseline_rmse")
     best_first = Window.partitionBy("target").orderBy("test_mean", "iter")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staycast import cli
 from staycast.functions.numbers import uniform
 from staycast.models import blocks, boosting, fitting
 from staycast.models.blocks import FitProgress
@@ -15,7 +16,7 @@ from staycast.models.features import FeatureSet
 from staycast.models.training_sets import training_sets
 from staycast.operators import splits
 from staycast.sources.scratch import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 
 FEATURES = FeatureSet(("kind", "size"), categorical=("kind",))
 PARAMS = BoostParams(trees=6, block_trees=2, depth=1, rate=0.6, min_leaf_rows=5, row_share=0.8)
@@ -118,6 +119,50 @@ def test_a_stopped_fit_goes_on_from_its_last_block_and_equals_one_that_ran_throu
             fit_regressor(*unrelated)
 
 
+def test_the_progress_report_follows_a_fit_through_a_stop_and_a_repetition(spark, training, store, nursery, capsys):
+    progress, rows, params = FitProgress.within(store), training.leave_out(2)[0], replace(PARAMS, trees=4)
+
+    def states() -> list[tuple]:
+        counts = "grown_trees", "n_blocks", "regrown_trees"
+        return tuples(progress.fits().select("group", "left_out_fold", "state", *counts, F.col("seconds_left") > 0))
+
+    assert states() == []
+    nursery.stop_at = 2
+    with pytest.raises(RuntimeError, match="on purpose"):
+        fit_regressor(rows, "y", params, progress)
+    assert states() == [("A", 2, "unfinished", 2, 1, 0, True)]
+    cli.main(["progress", "--store", store.root], spark)
+    assert "unfinished" in capsys.readouterr().out
+
+    nursery.stop_at = None
+    model = fit_regressor(rows, "y", params, progress)
+    assert states() == [("A", 2, "finished", 4, 2, 0, False)]
+    best = model.ensemble.getNumTrees, min(model.validation_losses)
+    assert tuples(progress.fits().select("best_trees", "best_loss")) == [best]
+
+    fit_regressor(rows, "y", params, replace(progress, resume=False))
+    assert states() == [("A", 2, "finished", 4, 4, 4, False)]
+
+
+def test_a_fit_without_gains_is_reported_as_out_of_patience(planted, store):
+    progress = FitProgress.within(store)
+    with training_sets(planted.withColumn("y", F.lit(1.0)), FEATURES, ["y"], "id") as sets:
+        fit_regressor(sets["A"], "y", replace(PARAMS, patience=1), progress)
+    outcome = progress.fits().select("state", "planned_trees", "grown_trees", "best_trees", "seconds_left")
+    assert tuples(outcome) == [("out_of_patience", 6, 2, 1, 0)]
+
+
+def test_repeated_tuning_grows_only_the_trials_that_are_new(spark, training, store, nursery):
+    progress, rows = FitProgress.within(store, min_blocks=1), training.without_validation()
+    trials = [replace(PARAMS, trees=1, depth=depth) for depth in (1, 2)]
+    curves = fitting.cv_curves(spark, rows, {"y": trials[0]}, 3, progress)
+    assert_same_rows(fitting.cv_curves(spark, rows, {"y": trials[0]}, 3, progress), curves)
+    assert len(nursery.grown) == 3
+    errors = fitting.cross_validated_mae(rows, "y", trials, progress)
+    assert len(nursery.grown) == 6
+    assert np.allclose(errors, fitting.cross_validated_mae(rows, "y", trials))
+
+
 def test_the_accuracy_curve_equals_the_scoring_of_shortened_models(spark, planted, training):
     params = replace(PARAMS, trees=4, block_trees=4, depth=3)
     curve = fitting.cv_accuracy_curve(spark, training, "high", params, 3).toPandas().sort_values("iter")
