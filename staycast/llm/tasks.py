@@ -1,21 +1,19 @@
 """How the operators hand batches of rows to NumPy inside Spark tasks, and keep results between jobs."""
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from itertools import chain
 from typing import Any
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staycast.llm import arrays
 from staycast.llm.texts import SLICE_BYTES, Texts
+from staycast.session import freeing_shuffles
 from staycast.shipping import ship_package
 from staycast.sources.files import Files
 from staycast.sources.layouts import Layout, read_buckets, write_buckets
@@ -24,10 +22,6 @@ from staycast.sources.scratch import materialize, scratch_path
 Columns = Mapping[str, Any]
 """Column names with NumPy arrays, Arrow arrays or lists of equal length."""
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
-_setting_lock = threading.Lock()
-
 
 def text_of(column: str) -> Column:
     """A text column as valid UTF-8, with an empty text for null."""
@@ -112,7 +106,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Spark would otherwise keep the shuffles of all earlier steps on disk until a garbage collection.
     With a ``scratch_folder``, the copy goes when that does.
     """
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, folder)
 
 
@@ -120,24 +114,11 @@ def stored_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like ``stored`` for rows that are already together by bucket. Joins on ``key`` need not shuffle the copy."""
     spark, layout = rows.sparkSession, Layout(bucket_keys=[key], buckets=buckets)
     path = Files(spark).qualified(scratch_path(spark, "buckets"))
-    with _freeing_shuffles(spark):
+    with freeing_shuffles(spark):
         write_buckets(rows, path, layout, shuffle=False)
     return read_buckets(spark, path, rows.schema, layout)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Switch the setting on. Of several threads, the last to leave restores what the first one found."""
-    with _setting_lock:
-        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES_SETTING))
-        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        with _setting_lock:
-            spark.conf.set(_FREE_SHUFFLES_SETTING, _earlier_settings[spark].pop())
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
