@@ -75,3 +75,13 @@ def test_sampling_on_bins_does_not_depend_on_the_order_of_the_rows(planted, binn
         reordered = fit_regressor(sets["A"], "y", params)
     assert_same_rows(score(planted, reordered, "p"), score(planted, fit_regressor(binned, "y", params), "p"))
     assert reordered.validation_losses != fit_regressor(binned, "y", replace(params, row_share=1)).validation_losses
+
+
+def test_all_targets_and_rates_share_one_cached_copy_which_goes_with_the_set(planted, binned):
+    with training_sets(planted, FEATURES, TARGETS, "id") as sets:
+        for target, rate in zip(TARGETS, (0.1, 0.2)):
+            fit_regressor(sets["A"], target, replace(PARAMS, trees=1, rate=rate))
+        (copy,) = sets["A"].binned_copies.values()
+        assert copy.batches.is_cached and not sets["A"].rows.is_cached
+        assert copy.batches.map(lambda batch: len(batch.seeds)).sum() == planted.where("NOT validation").count()
+    assert not copy.batches.is_cached
