@@ -85,3 +85,8 @@ def test_all_targets_and_rates_share_one_cached_copy_which_goes_with_the_set(pla
         assert copy.batches.is_cached and not sets["A"].rows.is_cached
         assert copy.batches.map(lambda batch: len(batch.seeds)).sum() == planted.where("NOT validation").count()
     assert not copy.batches.is_cached
+
+
+def test_a_classifier_on_bins_is_validated_like_that_of_mllib(plain, binned):
+    found, expected = (fit_classifier(rows, "high", PARAMS) for rows in (binned, plain))
+    assert found.is_classifier and found.validation_losses == pytest.approx(expected.validation_losses)
