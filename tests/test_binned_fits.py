@@ -90,3 +90,8 @@ def test_all_targets_and_rates_share_one_cached_copy_which_goes_with_the_set(pla
 def test_a_classifier_on_bins_is_validated_like_that_of_mllib(plain, binned):
     found, expected = (fit_classifier(rows, "high", PARAMS) for rows in (binned, plain))
     assert found.is_classifier and found.validation_losses == pytest.approx(expected.validation_losses)
+
+
+def test_importances_on_bins_equal_those_of_mllib(plain, binned):
+    found, expected = (fit_regressor(rows, "y", PARAMS) for rows in (binned, plain))
+    assert found.importances() == pytest.approx(expected.importances())
