@@ -95,3 +95,7 @@ def test_a_classifier_on_bins_is_validated_like_that_of_mllib(plain, binned):
 def test_importances_on_bins_equal_those_of_mllib(plain, binned):
     found, expected = (fit_regressor(rows, "y", PARAMS) for rows in (binned, plain))
     assert found.importances() == pytest.approx(expected.importances())
+
+
+def test_loss_curves_on_bins_equal_those_of_mllib(spark, plain, binned):
+    assert_same_rows(*[fitting.cv_curves(spark, rows, {"y": replace(PARAMS, trees=2)}, 3) for rows in (binned, plain)])
