@@ -31,6 +31,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
 
 
+def test_rows_are_written_per_country_without_a_sort(spark, odd_inputs, store):
+    with executed_plans(spark) as plans:
+        panel.store_nights(odd_inputs, store)
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
 def test_a_forecast_gets_more_tasks_for_more_properties(spark):
     properties = spark.range(2_000_000).withColumn("country", F.lit("DE"))
     assert forecasts.full_year_forecast(properties, "id", {}, 2019).rdd.getNumPartitions() >= 100
