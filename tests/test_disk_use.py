@@ -40,3 +40,13 @@ def test_rows_are_written_per_country_without_a_sort(spark, odd_inputs, store):
 def test_a_forecast_gets_more_tasks_for_more_properties(spark):
     properties = spark.range(2_000_000).withColumn("country", F.lit("DE"))
     assert forecasts.full_year_forecast(properties, "id", {}, 2019).rdd.getNumPartitions() >= 100
+
+
+def test_a_stored_panel_keeps_the_weeks_of_a_property_together(spark, odd_inputs, store):
+    lines = spark.range(500).selectExpr(
+        "id AS line_id", f"concat('FR-', id % 7) AS {CODE}", "2019 AS year", "int(id % 50) AS week", "1D AS availability"
+    )
+    panel.build_panel(odd_inputs.using(weekly_availability=lines), store)
+    files = Path(store.path(panel.PANEL)).rglob("*.parquet")
+    codes = [pq.ParquetFile(file).read([CODE])[CODE].to_pylist() for file in files]
+    assert codes and all(of_file == sorted(of_file) for of_file in codes)
