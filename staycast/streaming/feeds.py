@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staycast.session import WRITE_TUNING, tune
 from staycast.sources.inputs import without_nan
 from staycast.sources.merged import MergedTable
 from staycast.sources.schemas import SCHEMAS
@@ -31,7 +32,11 @@ class Feed:
         return without_nan(reader.parquet(self.folder))
 
     def append_to(self, store: Store, table: str, rows: DataFrame) -> StreamingQuery:
-        """Append a stream's rows to a table, in one folder per country if they have that column."""
+        """Append a stream's rows to a table, in one folder per country if they have that column.
+
+        This applies ``session.WRITE_TUNING`` to the stream's session.
+        """
+        tune(rows.sparkSession, WRITE_TUNING)
         store.record_schema(table, rows.schema)
         by_country = "country" in rows.columns
         writer = to_country_folders(rows).writeStream.partitionBy("country") if by_country else rows.writeStream

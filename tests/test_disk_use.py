@@ -50,3 +50,10 @@ def test_a_stored_panel_keeps_the_weeks_of_a_property_together(spark, odd_inputs
     files = Path(store.path(panel.PANEL)).rglob("*.parquet")
     codes = [pq.ParquetFile(file).read([CODE])[CODE].to_pylist() for file in files]
     assert codes and all(of_file == sorted(of_file) for of_file in codes)
+
+
+def test_a_stream_writes_without_a_sort_also_in_a_session_that_was_not_tuned(spark, odd_inputs, tmp_path):
+    session, feed = spark.newSession(), Feed(str(tmp_path / "feed"))
+    odd_inputs["bookings"].write.parquet(feed.folder)
+    await_all(*bookings.start_nights(feed, Store(session, str(tmp_path / "store"))))
+    assert {key: session.conf.get(key) for key in WRITE_TUNING} == WRITE_TUNING
