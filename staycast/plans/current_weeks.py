@@ -31,5 +31,7 @@ def apply_delivery(delivery: Inputs, store: Store, name: str) -> bool:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
+    """Most weeks have one row. Adding up before the shuffle would save nothing, and spill all that a task reads."""
+    rows = rows.repartition(*stays.WEEK_KEY)
     newest_line = F.max("line_id").alias("line_id"), or_zero(F.max_by("availability", "line_id")).alias("availability")
     return stays.weekly_totals(rows, *newest_line).select(*ROW_KEY, "availability", *FIGURES)

@@ -57,3 +57,11 @@ def test_a_stream_writes_without_a_sort_also_in_a_session_that_was_not_tuned(spa
     odd_inputs["bookings"].write.parquet(feed.folder)
     await_all(*bookings.start_nights(feed, Store(session, str(tmp_path / "store"))))
     assert {key: session.conf.get(key) for key in WRITE_TUNING} == WRITE_TUNING
+
+
+def test_a_delivery_is_added_up_only_after_its_shuffle(spark, odd_inputs, store):
+    with executed_plans(spark) as plans:
+        current_weeks.apply_delivery(odd_inputs, store, "start")
+    tree = plans[-1].split("== Initial Plan ==")[-1].split("\n\n")[0]
+    after_shuffle, _, before_shuffle = tree.partition(" Exchange ")
+    assert "HashAggregate" in after_shuffle and before_shuffle and "HashAggregate" not in before_shuffle
