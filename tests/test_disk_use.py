@@ -65,3 +65,8 @@ def test_a_delivery_is_added_up_only_after_its_shuffle(spark, odd_inputs, store)
     tree = plans[-1].split("== Initial Plan ==")[-1].split("\n\n")[0]
     after_shuffle, _, before_shuffle = tree.partition(" Exchange ")
     assert "HashAggregate" in after_shuffle and before_shuffle and "HashAggregate" not in before_shuffle
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, store):
+    (file,) = store.write("table", spark.range(10, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
