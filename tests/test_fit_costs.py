@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import uniform
+from staycast.models import histogram_boosting
 from staycast.models.bins import Binning
-from staycast.models.boosting import BoostedModel, BoostParams
+from staycast.models.boosting import BoostedModel, BoostParams, fit_regressor
 from staycast.models.features import WEEKLY
-from staycast.models.training_sets import BINNED_ROWS_SETTING
+from staycast.models.training_sets import BINNED_ROWS_SETTING, training_sets
 from staycast.plans import sweeps
 from staycast.plans.panel import TARGETS
 from staycast.sources.scratch import materialize
@@ -71,3 +72,18 @@ def test_a_sweep_on_bins_copes_with_a_missing_side_or_target(weeks, store, kept,
     rows = weeks.where(kept).withColumn("revenue", F.when(F.col("line_id") != unknown, F.col("revenue")))
     (entry,) = swept(rows, store, [PARAMS], ["revenue"])
     assert_errors_of_stored_models([entry], rows, store)
+
+
+def test_a_level_below_the_root_counts_at_most_half_of_the_rows(weeks, monkeypatch):
+    counted, histograms = [], histogram_boosting.HistogramBooster._histograms
+
+    def recording(*arguments):
+        found = histograms(*arguments)
+        counted.append(found[0].sum() / len(WEEKLY.names))
+        return found
+
+    monkeypatch.setattr(histogram_boosting.HistogramBooster, "_histograms", recording)
+    with training_sets(weeks, WEEKLY, TARGETS, "line_id") as sets:
+        fit_regressor(sets["DE"], "revenue", replace(PARAMS, trees=1, depth=3))
+    root, *below = counted
+    assert root == N_ROWS and len(below) == 2 and max(below) <= N_ROWS / 2
