@@ -1,5 +1,6 @@
 """Jobs do not sort, spill or keep more than they must."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -37,6 +38,26 @@ def test_rows_are_written_per_country_without_a_sort(spark, odd_inputs, store):
     assert plans and not any("Sort" in plan for plan in plans)
 
 
+def test_the_nights_of_many_countries_are_written_by_tasks_of_a_bounded_size(spark, odd_inputs, store):
+    # Made-up bookings of one night in 40 countries, of which the last has more than half.
+    n_rows = 300_000
+    many = spark.range(n_rows, numPartitions=1).selectExpr(
+        f"concat('C', least(id % 100, 39), '-1') AS {CODE}",
+        "id AS booking_id",
+        "'2019-05-01' AS arrival_date",
+        "'2019-05-02' AS departure_date",
+        "'2019-01-01' AS booking_date",
+        "1D AS gbv",
+        "'BOOKING' AS booking_status",
+    )
+    stored = panel.store_nights(odd_inputs.using(bookings=many), store)
+    of_task = Counter()
+    for file in Path(store.path(panel.NIGHTS)).rglob("*.parquet"):
+        of_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert of_task.total() == n_rows and max(of_task.values()) < 0.6 * n_rows
+    assert tuple(stored.agg(F.count_distinct("booking_id"), F.count_distinct("country")).first()) == (n_rows, 40)
+
+
 def test_a_forecast_gets_more_tasks_for_more_properties(spark):
     properties = spark.range(2_000_000).withColumn("country", F.lit("DE"))
     assert forecasts.full_year_forecast(properties, "id", {}, 2019).rdd.getNumPartitions() >= 100
